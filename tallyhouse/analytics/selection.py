@@ -1,0 +1,23 @@
+"""The selections of staged transactions that reports start from."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.models.valuation import TRANSACTION_COLUMNS
+
+
+def filled(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows without a null in any of the columns."""
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
+def without_repeats(transactions: DataFrame) -> DataFrame:
+    """One of each set of identical transactions."""
+    return transactions.select(TRANSACTION_COLUMNS).distinct()
+
+
+def unambiguous(transactions: DataFrame) -> DataFrame:
+    """One row per non-null ``txn_id`` whose rows all agree. An id with conflicting rows is left out."""
+    row = F.struct(*TRANSACTION_COLUMNS[1:])
+    extremes = filled(transactions, "txn_id").groupBy(F.xxhash64("txn_id"), "txn_id")
+    return extremes.agg(F.min(row).alias("low"), F.max(row).alias("high")).where("low = high").select("txn_id", "low.*")
