@@ -1,13 +1,12 @@
 """Plain SQL statements of the queries' results, for checking them with DuckDB.
 
 Each area keeps ``sql/NAME.sql`` beside its code. The statements favour the obvious way over the fast
-one and share nothing with the Spark code. They read the input tables under their own names, and
-may read other statements as if those were tables. Times are plain UTC timestamps.
+one and share nothing with the Spark code. They read the input tables under their own names, in a
+session whose time zone is UTC, and ``{{name}}`` stands for the rows of another statement.
 """
 
 import re
 from functools import cache
-from graphlib import TopologicalSorter
 from pathlib import Path
 
 
@@ -17,23 +16,6 @@ def statements() -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8") for file in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 
-def crosscheck_sql(name: str, **replaced: str) -> str:
-    """One self-contained SELECT for a statement, with those that it reads in a WITH clause.
-
-    ``replaced`` supplies other text for statements, to state the same result over other rows.
-    A statement asks for that itself with a line ``-- with: NAME = OTHER``.
-    """
-    texts = statements() | replaced
-    for target, source in re.findall(r"^-- with: (\w+) = (\w+)$", texts[name], re.MULTILINE):
-        texts[target] = crosscheck_sql(source)
-
-    reads: dict[str, list[str]] = {}
-    waiting = [name]
-    while waiting:
-        current = waiting.pop()
-        own_clauses = re.findall(r"(\w+) AS \(", texts[current])
-        tables = re.findall(r"\b(?:FROM|JOIN) (\w+)", texts[current])
-        reads[current] = [table for table in tables if table in texts and table not in own_clauses]
-        waiting += [table for table in reads[current] if table not in reads]
-    clauses = ",\n".join(f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(reads).static_order())
-    return f"WITH {clauses}\nSELECT * FROM {name}\n"
+def crosscheck_sql(name: str) -> str:
+    """The statement as one self-contained SELECT."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda other: f"(\n{crosscheck_sql(other[1])})", statements()[name])
