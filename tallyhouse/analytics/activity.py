@@ -1,7 +1,7 @@
 """Who trades when: retention, active users and sessions.
 
-Each report first reduces a user's transactions to calendar periods (months, days, half hours).
-The calendar then bounds what the busiest account can bring to a window.
+Retention and active users first reduce a user's transactions to months or days, so the calendar
+bounds what the busiest account can bring to a join or a window.
 """
 
 from collections.abc import Sequence
@@ -10,17 +10,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.selection import filled, without_repeats
-from tallyhouse.functions.times import MINUTE, floor_time, interval, month_of
-from tallyhouse.models.fact import completed
+from tallyhouse.functions.times import MINUTE, micros, month_of
+from tallyhouse.models.selection import completed, filled, without_repeats
+from tallyhouse.operators.joins import every_day
+from tallyhouse.operators.timeline import Timelines, previous, running_sum
 from tallyhouse.settings import COMPLETED
 
 
 def cohort_retention(users: DataFrame, transactions: DataFrame) -> DataFrame:
     """The share of each signup month's users who complete a transaction in that and each later month."""
-    members = (
-        filled(users, "user_id", "created_at").groupBy("user_id").agg(month_of(F.min("created_at")).alias("cohort_month"))
-    )
+    signups = filled(users, "user_id", "created_at").groupBy("user_id")
+    members = signups.agg(month_of(F.min("created_at")).alias("cohort_month"))
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     active = completed(transactions).select("user_id", month_of("created_at").alias("month")).distinct()
     return (
@@ -29,7 +29,8 @@ def cohort_retention(users: DataFrame, transactions: DataFrame) -> DataFrame:
         .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
         .agg(F.count("*").alias("active_users"))
         .join(sizes, "cohort_month")
-        .selectExpr("cohort_month", "months_since", "cohort_size", "active_users", "active_users / cohort_size AS retention")
+        .select("cohort_month", "months_since", "cohort_size", "active_users")
+        .withColumn("retention", F.col("active_users") / F.col("cohort_size"))
     )
 
 
@@ -56,40 +57,31 @@ def rolling_active_users(transactions: DataFrame, spans: Sequence[int] = (1, 7,
         .agg(
             *(F.sum(F.when(F.col("age") < span, F.col("users"))).alias(f"active_{span}d") for span in spans),
             F.sum(F.when(F.col("is_first") & (F.col("age") == 0), F.col("users"))).alias("new_users"),
+            F.min("age").alias("least_age"),
         )
     )
-    span_of_days = trades.agg(F.sequence(F.to_date(F.min("created_at")), F.to_date(F.max("created_at"))).alias("days"))
-    return span_of_days.select(F.explode("days").alias("activity_date")).join(counted, "activity_date", "left").fillna(0)
+    return every_day(counted, "activity_date", "least_age = 0").drop("least_age")
 
 
 def trading_sessions(transactions: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
-    """Each user's bursts of transactions. A pause longer than ``gap`` starts the next session.
+    """Each user's bursts of transactions. A pause longer than ``gap`` starts the next session."""
 
-    The clock is cut into slots as long as the gap. No session can end inside a slot, so sessions
-    are put together from slot summaries instead of single transactions.
-    """
-    slots = (
-        without_repeats(filled(transactions, "user_id", "created_at"))
-        .groupBy("user_id", floor_time("created_at", gap).alias("slot"), "destination_currency")
-        .agg(
-            F.min("created_at").alias("first_at"),
-            F.max("created_at").alias("last_at"),
-            F.count("*").alias("trades"),
-            F.count_if(F.col("status") == COMPLETED).alias("completed"),
-        )
-    )
-    in_order = Window.partitionBy("user_id").orderBy("first_at", "destination_currency")
-    last_before = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    starts_session = last_before.isNull() | (F.col("first_at") > last_before + interval(gap))
-    return (
-        slots.withColumn("starts_session", starts_session)
-        .withColumn("session_no", F.count_if("starts_session").over(in_order))
-        .groupBy("user_id", "session_no")
-        .agg(
-            F.min("first_at").alias("started_at"),
-            F.max("last_at").alias("ended_at"),
-            F.sum("trades").alias("transaction_count"),
-            F.sum("completed").alias("completed_count"),
+    def summarize(trades: DataFrame) -> DataFrame:
+        return trades.groupBy("user_id", "session_no").agg(
+            F.min("created_at").alias("started_at"),
+            F.max("created_at").alias("ended_at"),
+            F.count("*").alias("transaction_count"),
+            F.count_if("is_completed").alias("completed_count"),
             F.count_distinct("destination_currency").alias("currency_count"),
         )
+
+    kept = filled(transactions, "user_id", "created_at")
+    is_completed = (F.col("status") == COMPLETED).alias("is_completed")
+    trades = without_repeats(kept).select("user_id", "created_at", "destination_currency", is_completed)
+    return (
+        Timelines.of(trades, ["user_id"], ["created_at"], like=kept)
+        .measure(last_at=previous("unix_micros(created_at)"))
+        .measure(session_no=running_sum(f"if(unix_micros(created_at) - last_at <= {micros(gap)}, 0, 1)"))
+        .transform(summarize)
+        .rows()
     )

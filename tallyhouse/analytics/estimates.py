@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.selection import filled
 from tallyhouse.functions.times import calendar_periods, month_of
-from tallyhouse.models.fact import completed
+from tallyhouse.models.selection import completed, filled
 from tallyhouse.operators.ranking import exact_percentiles, top_per_key
 
 # 2**15 HyperLogLog registers: at most 32 KB a day, and a standard error of about 0.6%.
@@ -56,7 +55,7 @@ def heavy_hitters(transactions: DataFrame, one_in: int = 100) -> DataFrame:
     users = rows.groupBy("month_start", "user_id").agg(F.count("*").alias("approx_count"))
     months = users.groupBy("month_start").agg(F.sum("approx_count").alias("month_rows"))
     return (
-        top_per_key(users, ["month_start"], [F.desc("approx_count")], one_in, "place")
+        top_per_key(users, ["month_start"], "approx_count DESC", one_in, "place")
         .join(months, "month_start")
         .where(F.col("approx_count") * one_in >= F.col("month_rows"))
         .select("month_start", "user_id", "month_rows", "approx_count")

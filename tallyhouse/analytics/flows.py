@@ -5,29 +5,30 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.selection import filled, unambiguous, without_repeats
 from tallyhouse.functions.money import AMOUNT, amount_difference, sum_or_zero
-from tallyhouse.functions.times import HOUR, floor_time, interval, month_of
-from tallyhouse.models.fact import completed
+from tallyhouse.functions.times import HOUR, interval, month_of
+from tallyhouse.models.selection import completed, filled, unambiguous, without_repeats
 from tallyhouse.operators.forest import with_roots
 from tallyhouse.operators.joins import look_up
-from tallyhouse.operators.timeline import Timelines, earlier_max, overall_max, position, running_sum
+from tallyhouse.operators.timeline import Timelines, earlier_max, last_known, overall_max, running_sum
 from tallyhouse.settings import USDT
 from tallyhouse.storage.scratch import materialize
 
-# The search for a conversion's parent runs in blocks of time that are this many look-backs long.
-_LOOK_BACKS_PER_BLOCK = 4
+# Generator: what a trade pays, and what it receives.
+_SIDES = """inline(array(
+    struct(source_currency AS currency, source_amount AS amount, false AS is_receipt),
+    struct(destination_currency AS currency, destination_amount AS amount, true AS is_receipt)))"""
+
+# A payment spends a receipt only if the two agree in these.
+_MONEY = ("user_id", "currency", "amount")
 
 
 def _net_flows(trades: DataFrame, *groups: Column | str) -> DataFrame:
     """``bought``, ``sold`` and their difference ``net`` per currency and group."""
-    sides = """inline(array(
-        struct(source_currency AS currency, source_amount AS amount, false AS is_bought),
-        struct(destination_currency AS currency, destination_amount AS amount, true AS is_bought)))"""
-    bought = sum_or_zero(F.when(F.col("is_bought"), F.col("amount")))
-    sold = sum_or_zero(F.when(~F.col("is_bought"), F.col("amount")))
+    bought = sum_or_zero(F.when(F.col("is_receipt"), F.col("amount")))
+    sold = sum_or_zero(F.when(~F.col("is_receipt"), F.col("amount")))
     return (
-        filled(without_repeats(trades).selectExpr("user_id", "created_at", sides), "currency", "amount")
+        filled(without_repeats(trades).selectExpr("user_id", "created_at", _SIDES), "currency", "amount")
         .groupBy("currency", *groups)
         .agg(bought.alias("bought"), sold.alias("sold"), amount_difference(bought, sold).alias("net"))
     )
@@ -65,25 +66,22 @@ def fifo_cost_basis(transactions: DataFrame, usdt: str = USDT) -> DataFrame:
     over purchases so far, and the lots are used up from the front by the total that was matched.
     Both follow from running sums and maxima.
     """
-    holder = ["user_id", "currency"]
-    quantity, is_sale, zero = F.col("quantity"), F.col("is_sale"), F.lit(0).cast(AMOUNT)
     kept = filled(completed(transactions), "user_id", "created_at")
-    timelines = Timelines(_coin_trades(kept, usdt), holder)
-    totals = timelines.measure(
-        _coin_trades(without_repeats(kept), usdt),
-        ["created_at", "is_sale", "quantity", "usdt"],
-        place=position(),
-        bought=running_sum(F.when(is_sale, zero).otherwise(quantity)),
-        sold=running_sum(F.when(is_sale, quantity).otherwise(zero)),
-    ).withColumn("excess", amount_difference(F.col("sold"), F.col("bought")))
-    trades = timelines.measure(
-        timelines.settle(totals),
-        ["created_at", "place"],
-        earlier_excess=earlier_max("excess"),
-        peak_excess=overall_max("excess"),
-        all_sold=overall_max("sold"),
+    trades, order = _coin_trades(without_repeats(kept), usdt), ["created_at", "is_sale", "quantity", "usdt"]
+    return (
+        Timelines.of(trades, ["user_id", "currency"], order, like=_coin_trades(kept, usdt))
+        .measure(bought=running_sum("if(is_sale, 0, quantity)"), sold=running_sum("if(is_sale, quantity, 0)"))
+        .transform(lambda rows: rows.withColumn("excess", amount_difference(F.col("sold"), F.col("bought"))))
+        .measure(earlier_excess=earlier_max("excess"), peak_excess=overall_max("excess"), all_sold=overall_max("sold"))
+        .transform(_holdings)
+        .rows()
     )
 
+
+def _holdings(trades: DataFrame) -> DataFrame:
+    """Each holder's cost-basis figures, from trades with their running totals."""
+    quantity, is_sale, zero = F.col("quantity"), F.col("is_sale"), F.lit(0).cast(AMOUNT)
+
     def usdt_for(part: Column) -> Column:
         share = F.least(F.greatest(part, zero), quantity).cast("double") / quantity.cast("double")
         return F.col("usdt").cast("double") * share
@@ -92,7 +90,7 @@ def fifo_cost_basis(transactions: DataFrame, usdt: str = USDT) -> DataFrame:
     matched = amount_difference(F.col("all_sold"), unmatched)
     uncovered = amount_difference(F.col("excess"), F.greatest("earlier_excess", zero))
     left_in_lot = amount_difference(F.col("bought"), matched)
-    return trades.groupBy(holder).agg(
+    return trades.groupBy("user_id", "currency").agg(
         F.max(matched).alias("matched_quantity"),
         F.max(unmatched).alias("unmatched_quantity"),
         F.max(left_in_lot).alias("held_quantity"),
@@ -121,48 +119,32 @@ def _coin_trades(transactions: DataFrame, usdt: str) -> DataFrame:
 
 def conversion_chains(transactions: DataFrame, look_back: timedelta = HOUR) -> DataFrame:
     """Each completed transaction with the one whose proceeds it spends, and its place in that chain."""
-    trades = unambiguous(filled(completed(transactions), "user_id", "created_at"))
-    nodes = with_roots(materialize(_with_parents(trades, look_back), "conversions"), "txn_id", "parent_txn_id")
+    kept = filled(completed(transactions), "user_id", "created_at")
+    nodes = with_roots(materialize(_with_parents(kept, look_back), "conversions"), "txn_id", "parent_txn_id")
     descendants = nodes.where("depth > 0").groupBy("root").agg(F.count("*").alias("descendants"))
-    return look_up(nodes, descendants, ["root"]).selectExpr(
-        "txn_id", "user_id", "parent_txn_id", "root AS root_txn_id", "depth", "coalesce(descendants, 0) + 1 AS chain_size"
-    )
+    chain = ["root AS root_txn_id", "depth", "zeroifnull(descendants) + 1 AS chain_size"]
+    return look_up(nodes, descendants, ["root"]).selectExpr("txn_id", "user_id", "parent_txn_id", *chain)
 
 
 def _with_parents(trades: DataFrame, look_back: timedelta) -> DataFrame:
     """``txn_id``, ``user_id`` and the latest earlier trade within reach that received exactly what it pays.
 
-    Payments and receipts of one user, currency and amount are put in time order, so each payment
-    just takes the last receipt before it. That happens per block of time, with receipts near a
-    block's end repeated in the next, so an account that trades one amount forever is still split.
+    No trades are paired. Payments and receipts of one user, currency and amount are put in time
+    order, and each payment just takes the last receipt before it.
     """
-    block_length = look_back * _LOOK_BACKS_PER_BLOCK
-    own_block = floor_time("created_at", block_length)
-    last_block_reached = floor_time(F.col("created_at") + interval(look_back), block_length)
-
-    def movement(side: str, block: Column) -> Column:
-        return F.struct(
-            F.col(f"{side}_currency").alias("currency"),
-            F.col(f"{side}_amount").alias("amount"),
-            F.lit(side == "destination").alias("is_receipt"),
-            block.alias("block"),
-        )
-
-    spill = F.when(last_block_reached != own_block, last_block_reached)
-    movements = F.array(movement("source", own_block), movement("destination", own_block), movement("destination", spill))
-    matchable = "NOT is_receipt OR (currency IS NOT NULL AND amount IS NOT NULL AND block IS NOT NULL)"
-    same_money = ["user_id", "currency", "amount", "block"]
-    so_far = (
-        Window.partitionBy(F.xxhash64(*same_money), *same_money)
-        .orderBy("created_at", "is_receipt", F.desc("txn_id"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = ["created_at", "is_receipt", F.desc("txn_id")]
+    movements = Timelines.of(_movements(unambiguous(trades)), ["money_hash", *_MONEY], order, like=_movements(trades))
+    matched = movements.measure(
+        receipt=last_known("if(is_receipt, txn_id, NULL)"), received_at=last_known("if(is_receipt, created_at, NULL)")
     )
-    last_receipt = F.last(F.when(F.col("is_receipt"), F.struct("txn_id", "created_at")), ignorenulls=True).over(so_far)
-    within_reach = F.col("receipt.created_at") >= F.col("created_at") - interval(look_back)
+    parent = F.when(F.col("received_at") >= F.col("created_at") - interval(look_back), F.col("receipt"))
+    return matched.rows().where("NOT is_receipt").select("txn_id", "user_id", parent.alias("parent_txn_id"))
+
+
+def _movements(trades: DataFrame) -> DataFrame:
+    """Each trade's payment, and its receipt if that is known. The hash spares the sort from comparing amounts."""
     return (
-        trades.select("txn_id", "user_id", "created_at", F.inline(movements))
-        .where(matchable)
-        .withColumn("receipt", last_receipt)
-        .where("NOT is_receipt")
-        .select("txn_id", "user_id", F.when(within_reach, F.col("receipt.txn_id")).alias("parent_txn_id"))
+        trades.selectExpr("txn_id", "user_id", "created_at", _SIDES)
+        .where("NOT is_receipt OR (currency IS NOT NULL AND amount IS NOT NULL)")
+        .withColumn("money_hash", F.xxhash64(*_MONEY))
     )

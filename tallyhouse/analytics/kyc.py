@@ -2,14 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.selection import filled
 from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.functions.times import DAY, elapsed, interval, month_of
-from tallyhouse.models.fact import completed
 from tallyhouse.models.kyc_history import END_OF_TIME
+from tallyhouse.models.selection import completed, filled
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.ranking import exact_medians, first_per_key, top_per_key
 from tallyhouse.operators.timeline import Timelines, following, overall_max, position, previous, running_sum
@@ -17,27 +16,22 @@ from tallyhouse.operators.timeline import Timelines, following, overall_max, pos
 
 def level_spells(history: DataFrame) -> DataFrame:
     """One row per stay of a user at a level, however many profile edits it spans. Null is a level."""
-    versions = history.where("user_id IS NOT NULL AND valid_from < valid_to").select("user_id", "kyc_level", "valid_from")
-    timelines = Timelines(history, ["user_id"])
-    compared = timelines.measure(
-        timelines.settle(versions), ["valid_from"], place=position(), previous_level=previous("kyc_level")
+    lasting = history.where("user_id IS NOT NULL AND valid_from < valid_to")
+    spells = (
+        Timelines.of(lasting.select("user_id", "kyc_level", "valid_from"), ["user_id"], ["valid_from"], like=history)
+        .measure(place=position(), previous_level=previous("kyc_level"))
+        .measure(versions=overall_max("place"))
+        .transform(lambda versions: versions.where("place = 1 OR NOT kyc_level <=> previous_level"))
+        .measure(spell_no=position(), next_start=following("valid_from"), next_place=following("place"))
     )
-    counted = timelines.measure(timelines.settle(compared), ["valid_from"], versions=overall_max("place"))
-    spells = timelines.measure(
-        timelines.settle(counted.where("place = 1 OR NOT kyc_level <=> previous_level")),
-        ["valid_from"],
-        spell_no=position(),
-        next_start=following("valid_from"),
-        next_place=following("place"),
-    )
-    return spells.select(
+    return spells.rows().selectExpr(
         "user_id",
-        F.col("spell_no").cast("int"),
+        "int(spell_no) AS spell_no",
         "kyc_level",
         "previous_level",
         "valid_from",
-        F.coalesce("next_start", F.lit(END_OF_TIME)).alias("valid_to"),
-        (F.coalesce("next_place", F.col("versions") + 1) - F.col("place")).alias("version_count"),
+        f"coalesce(next_start, {END_OF_TIME}) AS valid_to",
+        "coalesce(next_place, versions + 1) - place AS version_count",
     )
 
 
@@ -64,7 +58,8 @@ def month_end_population(snapshots: DataFrame) -> DataFrame:
 
     This follows the snapshot's own validity columns, so deleted users drop out.
     """
-    runs = snapshots.agg(F.struct(month_of(F.min("loaded_at")).alias("first"), month_of(F.max("loaded_at")).alias("last")))
+    first_run, last_run = month_of(F.min("loaded_at")), month_of(F.max("loaded_at"))
+    runs = snapshots.agg(F.struct(first_run.alias("first"), last_run.alias("last")))
     spans = (
         filled(snapshots, "user_id", "snapshot_valid_from")
         .withColumn("runs", runs.scalar())
@@ -72,10 +67,9 @@ def month_end_population(snapshots: DataFrame) -> DataFrame:
         .withColumn("last_month", F.least(F.add_months(month_of("snapshot_valid_to"), -1), "runs.last"))
         .where("first_month <= last_month")
     )
-    in_force = spans.withColumn("month", F.explode(F.sequence("first_month", "last_month", F.expr("INTERVAL 1 MONTH"))))
-    latest = [F.desc_nulls_last(name) for name in ("snapshot_valid_from", "loaded_at", "kyc_level")]
+    in_force = spans.withColumn("month", F.expr("explode(sequence(first_month, last_month, INTERVAL 1 MONTH))"))
     return (
-        first_per_key(in_force, ["user_id", "month"], latest)
+        first_per_key(in_force, ["user_id", "month"], "snapshot_valid_from DESC, loaded_at DESC, kyc_level DESC")
         .groupBy(F.add_months("month", 1).cast("timestamp").alias("as_of"), "kyc_level")
         .agg(F.count("*").alias("user_count"))
     )
@@ -100,13 +94,15 @@ def upgrade_impact(spells: DataFrame, fact: DataFrame, period: timedelta = 30 *
     )
     # A mark sorts before a trade of the same instant, so it reads what happened strictly earlier.
     events = marks.unionByName(trades, allowMissingColumns=True)
-    readings = Timelines(events, ["user_id"]).measure(
-        events, ["at", "trades"], count_so_far=running_sum("trades"), usd_so_far=running_sum("usd")
-    )
+    users = fact.select("user_id").union(marks.select("user_id"))
+    timelines = Timelines.of(events, ["user_id"], ["at", "trades"], like=users)
+    readings = timelines.measure(count_so_far=running_sum("trades"), usd_so_far=running_sum("usd")).rows()
+
+    def difference(total: str, end: int) -> Column:
+        return sum_or_zero(F.expr(f"CASE mark WHEN {end} THEN {total} WHEN {end - 1} THEN -{total} END"))
+
     figures = [
-        sum_or_zero(F.expr(f"CASE mark WHEN {end} THEN {figure}_so_far WHEN {end - 1} THEN -{figure}_so_far END")).alias(
-            f"{figure}_{side}"
-        )
+        difference(f"{figure}_so_far", end).alias(f"{figure}_{side}")
         for figure in ("count", "usd")
         for side, end in (("before", 0), ("after", 1))
     ]
@@ -132,8 +128,8 @@ def audit_sample(fact: DataFrame, seed: str = "audit-1:", size: int = 25) -> Dat
     stratum = ["month_start", "historical_kyc_level"]
     population = filled(completed(fact), "txn_id").withColumn("month_start", month_of("created_at"))
     sizes = population.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
-    draw = F.sha2(F.concat(F.lit(seed), "txn_id"), 256)
-    sample = top_per_key(population, stratum, [draw, F.col("txn_id")], size, "draw_no").join(sizes, stratum)
+    draws = population.withColumn("draw", F.sha2(F.concat(F.lit(seed), "txn_id"), 256))
+    sample = top_per_key(draws, stratum, "draw, txn_id", size, "draw_no").join(sizes, stratum)
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
     return sample.select(
         "txn_id", *stratum, "user_id", "created_at", "usd_value_estimated", "stratum_size", weight.alias("weight")

@@ -7,10 +7,9 @@ hour they cannot multiply transactions, and the hour in the join key spreads eve
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.selection import without_repeats
 from tallyhouse.functions.money import to_usd
 from tallyhouse.functions.times import HOUR, hour_of, interval, month_of
-from tallyhouse.models.fact import completed
+from tallyhouse.models.selection import completed, without_repeats
 from tallyhouse.models.valuation import DIRECT_USDT, UNKNOWN, VIA_RATE, usdt_amount
 from tallyhouse.operators.joins import look_up
 from tallyhouse.rates.series import forward_fill
@@ -75,8 +74,9 @@ def execution_spread(transactions: DataFrame, prices: DataFrame) -> DataFrame:
         "source_amount > 0 AND destination_amount > 0 AND source_currency != destination_currency"
     )
     paid, received = (F.col(f"{side}_amount").cast("double") * F.col(f"{side}_close_rate") for side in SIDES)
+    closes = prices.withColumn("close_rate", F.col("close_rate").cast("double"))
     return (
-        _with_prices(without_repeats(trades), prices.withColumn("close_rate", F.col("close_rate").cast("double")), "inner")
+        _with_prices(without_repeats(trades), closes, "inner")
         .groupBy(F.to_date("created_at").alias("transaction_date"), "source_currency", "destination_currency")
         .agg(
             F.count("*").alias("trade_count"),

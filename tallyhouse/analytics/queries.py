@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import activity, estimates, flows, kyc, pricing, volume
 from tallyhouse.models.dataset import Dataset
-from tallyhouse.models.fact import completed
+from tallyhouse.models.selection import completed
 from tallyhouse.rates.series import hourly_prices
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import MARTS, Warehouse
@@ -137,9 +137,9 @@ def trading_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return activity.trading_sessions(_transactions(spark, folder))
 
 
-def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_users(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Store a small sketch of each day's users, and estimate days, months and quarters from those."""
-    sketches = Warehouse.scratch(spark).table(MARTS, "daily_user_sketches", key=["day"])
+    sketches = Warehouse(spark, warehouse).table(MARTS, "daily_user_sketches", key=["day"])
     sketches.upsert(estimates.daily_user_sketches(_transactions(spark, folder)))
     return estimates.active_users_from_sketches(sketches.read())
 

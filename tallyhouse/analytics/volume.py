@@ -3,15 +3,14 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.selection import filled
 from tallyhouse.functions.money import USD, sum_or_zero
-from tallyhouse.functions.times import DAY, calendar_periods, interval, month_of
-from tallyhouse.models.fact import completed
+from tallyhouse.functions.times import DAY, calendar_periods, month_of
+from tallyhouse.models.selection import completed, filled
 from tallyhouse.operators.ranking import exact_percentiles, rank_values, top_per_key
-from tallyhouse.operators.timeline import Timelines, running_sum_with_ties
+from tallyhouse.operators.timeline import with_trailing_sums
 from tallyhouse.storage.scratch import materialize
 
 _MONTH_AND_LEVEL = ["month_start", "historical_kyc_level"]
@@ -22,41 +21,37 @@ def _valued(fact: DataFrame) -> DataFrame:
 
 
 def trailing_volume(fact: DataFrame, period: timedelta = DAY) -> DataFrame:
-    """Each completed transaction with its user's count and USD volume over the period that ends with it.
-
-    A sliding frame would add up the whole period again for every row. Instead each transaction
-    enters a running total at its own time and leaves it one period later.
-    """
-    shown = ["txn_id", "user_id", "created_at", "historical_kyc_level"]
-    trades = materialize(completed(fact).select(*shown, "usd_value_estimated"), "trades")
-    usd = F.zeroifnull("usd_value_estimated")
-    entering = trades.select(*shown, F.lit(1).alias("step"), usd.alias("usd"))
-    leaving = trades.select(
-        "user_id", (F.col("created_at") + interval(period)).alias("created_at"), F.lit(-1).alias("step"), (-usd).alias("usd")
-    )
-    totals = Timelines(trades, ["user_id"]).measure(
-        entering.unionByName(leaving, allowMissingColumns=True),
-        ["created_at"],
-        trailing_count=running_sum_with_ties("step"),
-        trailing_usd=running_sum_with_ties("usd"),
-    )
-    return totals.where("step = 1").select(*shown, "trailing_count", "trailing_usd")
+    """Each completed transaction with its user's count and USD volume over the period that ends with it."""
+    usd = "usd_value_estimated"
+    trades = completed(fact).select("txn_id", "user_id", "created_at", "historical_kyc_level", usd)
+    stored = materialize(trades, "trades")
+    return with_trailing_sums(stored, ["user_id"], "created_at", period, trailing_count="1", trailing_usd=usd).drop(usd)
 
 
 def calendar_rollup(fact: DataFrame) -> DataFrame:
-    """Completed count, volume and exact active users per day, month, quarter and year, and over all."""
+    """Completed count, volume and exact active users per day, month, quarter and year, and over all.
+
+    A user counts for a period on their first active day in it, which is the one whose previous active
+    day lies before the period. That makes the users a plain sum, so no row is repeated per grain.
+    """
+    previous_day = F.lag("transaction_date").over(Window.partitionBy("user_id").orderBy("transaction_date"))
     user_days = (
         completed(fact)
         .groupBy("user_id", "transaction_date")
         .agg(F.count("*").alias("trades"), F.sum("usd_value_estimated").alias("usd"))
+        .withColumn("previous_day", previous_day)
+    )
+    days = user_days.groupBy("transaction_date", "previous_day").agg(
+        F.count("*").alias("users"), F.sum("trades").alias("trades"), F.sum("usd").alias("usd")
     )
+    is_first_in_period = F.col("previous_day").isNull() | (F.col("previous_day") < F.col("period_start"))
     return (
-        user_days.select("*", calendar_periods("transaction_date", ["day", "month", "quarter", "year", "all"]))
+        days.select("*", calendar_periods("transaction_date", ["day", "month", "quarter", "year", "all"]))
         .groupBy("grain", "period_start")
         .agg(
             F.sum("trades").alias("transaction_count"),
             sum_or_zero("usd").alias("total_usd_volume"),
-            F.count_distinct("user_id").alias("active_users"),
+            F.sum(F.when(is_first_in_period, F.col("users"))).alias("active_users"),
         )
     )
 
@@ -65,7 +60,7 @@ def top_users(fact: DataFrame, count: int = 10) -> DataFrame:
     """The users with the highest completed USD volume in each month and KYC level."""
     figures = [F.sum("usd_value_estimated").alias("total_usd_volume"), F.count("*").alias("transaction_count")]
     users = _valued(fact).groupBy(*_MONTH_AND_LEVEL, "user_id").agg(*figures)
-    ranked = top_per_key(users, _MONTH_AND_LEVEL, [F.desc("total_usd_volume"), F.asc("user_id")], count, "volume_rank")
+    ranked = top_per_key(users, _MONTH_AND_LEVEL, "total_usd_volume DESC, user_id", count, "volume_rank")
     return ranked.select(*_MONTH_AND_LEVEL, "volume_rank", "user_id", "total_usd_volume", "transaction_count")
 
 
@@ -101,5 +96,5 @@ def size_percentiles(fact: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
     return (
         exact_percentiles(values, _MONTH_AND_LEVEL, value, list(names))
         .groupBy(*_MONTH_AND_LEVEL, F.col("group_size").alias("value_count"))
-        .agg(*(F.max(F.when(F.col("percent") == percent, F.col(value))).alias(name) for percent, name in names.items()))
+        .agg(*(F.expr(f"max({value}) FILTER (WHERE percent = {it}) AS {name}") for it, name in names.items()))
     )

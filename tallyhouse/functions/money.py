@@ -8,6 +8,9 @@ AMOUNT = DecimalType(38, 10)
 RATE = DecimalType(38, 27)
 USD = DecimalType(38, 6)
 
+# Any amount times a smaller rate fits a USD value.
+LEAST_OVERFLOWING_RATE = 10 ** (AMOUNT.scale - USD.scale)
+
 
 def to_usd(amount: Column | str, rate: Column | str) -> Column:
     """``amount`` times ``rate`` to six places, half away from zero; null if it does not fit."""

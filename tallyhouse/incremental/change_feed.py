@@ -1,7 +1,6 @@
-"""The feed of new and corrected transactions, cut into daily batches."""
+"""The append-only feed of new and corrected transactions, taken in daily batches."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,45 +8,51 @@ from pyspark.sql import functions as F
 from tallyhouse.models.staging import clean
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.sources.schemas import INPUT_TABLES
-from tallyhouse.storage.table import Progress, Table
-
-
-@dataclass(frozen=True)
-class DailyBatch:
-    """The cleaned changes of one day, and the progress that a table records when it takes them."""
-
-    changes: DataFrame
-    progress: Progress
+from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.table import Table
 
 
 def clean_changes(feed: DataFrame) -> DataFrame:
-    """The feed with the same cleaning as staged transactions."""
-    return clean(feed, INPUT_TABLES["transaction_changes"])
+    """The feed with the same cleaning as staged transactions, and each message's UTC ``arrival_date``."""
+    return clean(feed, INPUT_TABLES["transaction_changes"]).withColumn("arrival_date", F.to_date("arrived_at"))
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """The last change of each non-null ``txn_id``. A change holds the transaction's whole new state."""
-    return first_per_key(changes.where("txn_id IS NOT NULL"), ["txn_id"], [F.desc("arrived_at"), F.desc("change_id")])
+def last_changes_per_day(changes: DataFrame) -> DataFrame:
+    """Each day's last change of each non-null ``txn_id``. A change holds the transaction's whole new state."""
+    identified = changes.where("txn_id IS NOT NULL")
+    return first_per_key(identified, ["txn_id", "arrival_date"], "arrived_at DESC, change_id DESC")
 
 
-def pending_batches(feed: DataFrame, target: Table) -> Iterator[DailyBatch]:
-    """The batches, one per UTC day of arrival and oldest first, that ``target`` has yet to take.
+def apply_daily_batches(
+    feed: DataFrame, target: Table, to_rows: Callable[[DataFrame], DataFrame], delete_if: str = "false"
+) -> list[str]:
+    """Upsert the days of the feed that ``target`` has yet to take, oldest first, and return those days.
 
-    The target records how many messages of each day it has seen. If a day has grown since, that day
-    and all after it are due again, so a straggler cannot undo a later change.
+    ``to_rows`` turns cleaned changes into at most one row per key and ``arrival_date``. It runs once
+    over the whole backlog, so what it joins to is read once and not once a day. Each day is then
+    committed together with its number of messages, which is how a restart knows where to go on.
     """
-    days = feed.groupBy(F.to_date("arrived_at").cast("string").alias("day")).count()
-    sizes = dict(sorted(days.collect()))
+    counts = feed.groupBy(F.expr("string(to_date(arrived_at))")).count()
+    sizes = dict(sorted(counts.collect()))
     applied = target.progress.get("batches", {})
-    first_due = next((day for day, size in sizes.items() if size > applied.get(day, 0)), None)
-    if first_due is None:
-        return
-    if gone := [day for day, size in applied.items() if day > first_due and sizes.get(day, 0) < size]:
-        raise ValueError(f"changes of {first_due} came late, and those of {', '.join(gone)} are no longer in the feed")
-
-    applied = {day: size for day, size in applied.items() if day < first_due}
-    for day, size in sizes.items():
-        if day >= first_due:
-            applied = applied | {day: size}
-            that_day = f"arrived_at >= TIMESTAMP '{day}' AND arrived_at < TIMESTAMP '{day}' + INTERVAL 1 DAY"
-            yield DailyBatch(clean_changes(feed.where(that_day)), {"batches": applied})
+    due = _due_days(sizes, applied)
+    if not due:
+        return []
+
+    rows = materialize(to_rows(clean_changes(feed.where(f"arrived_at >= TIMESTAMP '{due[0]}'"))), "backlog")
+    applied = {day: size for day, size in applied.items() if day < due[0]}
+    for day in due:
+        applied = applied | {day: sizes[day]}
+        batch = rows.where(f"arrival_date = DATE '{day}'").drop("arrival_date")
+        target.upsert(batch, {"batches": applied}, delete_if)
+    return due
+
+
+def _due_days(sizes: dict[str, int], applied: dict[str, int]) -> list[str]:
+    """The first day that is new or has grown and all after it, so that a straggler cannot undo a later change."""
+    first = next((day for day, size in sizes.items() if size > applied.get(day, 0)), None)
+    if first is None:
+        return []
+    if gone := [day for day, size in applied.items() if day > first and sizes.get(day, 0) < size]:
+        raise ValueError(f"changes of {first} came late, and those of {', '.join(gone)} are no longer in the feed")
+    return [day for day in sizes if day >= first]

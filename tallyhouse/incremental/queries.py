@@ -1,54 +1,62 @@
-"""Named queries for the incremental jobs. Each builds its starting tables in a scratch warehouse."""
+"""Named jobs for late and corrected data.
+
+They update the warehouse at ``warehouse``, or a scratch one, and first build any starting table that it lacks.
+"""
+
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.incremental import rates, transactions, users
 from tallyhouse.models.dataset import Dataset
-from tallyhouse.models.snapshot import update_snapshot
+from tallyhouse.models.kyc_history import kyc_history
+from tallyhouse.models.snapshot import merge_snapshot
+from tallyhouse.session import side_by_side
+from tallyhouse.settings import DEFAULT_RUN_TIME
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.storage.scratch import materialize
 
 
-def transactions_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def transactions_upsert(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The staged transactions after merging the daily batches of the change feed."""
-    return transactions.upsert_transactions(Dataset.on_scratch(spark, folder)).read()
+    return transactions.upsert_transactions(Dataset.for_job(spark, folder, warehouse)).read()
 
 
-def fct_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+def fct_incremental_merge(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The stored fact after merging the daily batches of the change feed."""
-    return transactions.merge_fact_changes(Dataset.on_scratch(spark, folder)).read()
+    return transactions.merge_fact_changes(Dataset.for_job(spark, folder, warehouse)).read()
 
 
-def agg_daily_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def agg_daily_incremental_refresh(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The stored daily mart after refreshing the dates that the change feed touches."""
-    return transactions.merge_daily_mart_changes(Dataset.on_scratch(spark, folder)).read()
+    return transactions.merge_daily_mart_changes(Dataset.for_job(spark, folder, warehouse)).read()
 
 
-def rates_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def rates_upsert(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The rates table after merging the landed candles."""
-    return rates.upsert_rates(Dataset.on_scratch(spark, folder)).read()
+    return rates.upsert_rates(Dataset.for_job(spark, folder, warehouse)).read()
 
 
-def late_rate_revaluation(spark: SparkSession, folder: str) -> DataFrame:
+def late_rate_revaluation(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Revalue the stored fact with the landed candles, and list the transactions whose value changes."""
-    data = Dataset.on_scratch(spark, folder)
-    return rates.revalue_fact(data, rates.upsert_rates(data).read())
+    data = Dataset.for_job(spark, folder, warehouse)
+    merged, _ = side_by_side(spark, partial(rates.upsert_rates, data), partial(transactions.stored_fact, data))
+    return rates.revalue_fact(data, merged.read())
 
 
-def snapshot_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_catch_up(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The type-2 history of user profiles after working off the backlog of daily exports."""
-    data = Dataset.on_scratch(spark, folder)
+    data = Dataset.for_job(spark, folder, warehouse)
     users.catch_up_snapshot(data)
     return data["snapshot_users"]
 
 
-def kyc_fact_restatement(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact rows that enter, leave or change KYC level through today's snapshot run."""
-    data = Dataset.on_scratch(spark, folder)
-    before = materialize(data["int_user_kyc_history"], "history")
-    update_snapshot(data.table("snapshot_users"), data["stg_users"], data.parameters.run_time, data["snapshot_users"])
-    after = materialize(data["int_user_kyc_history"], "history")
-    return users.fact_restatement(data["stg_transactions"], before, after)
+def kyc_fact_restatement(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The fact rows that today's snapshot run makes enter, leave or change KYC level. Nothing is updated."""
+    data = Dataset(spark, folder)
+    merged = materialize(merge_snapshot(data["snapshot_users"], data["stg_users"], run_time), "snapshot")
+    return users.fact_restatement(data["stg_transactions"], data["int_user_kyc_history"], kyc_history(merged))
 
 
 def user_extract_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,13 +4,16 @@ A batch and the note that it was applied are one commit, so each job can be stop
 and started again.
 """
 
-from pyspark.sql import functions as F
+from functools import partial
 
-from tallyhouse.incremental.change_feed import latest_changes, pending_batches
+from pyspark.sql import DataFrame
+
+from tallyhouse.incremental.change_feed import apply_daily_batches, last_changes_per_day
 from tallyhouse.models.dataset import Dataset
-from tallyhouse.models.fact import fact_from_staging
+from tallyhouse.models.fact import as_fact, preferred_rows, with_kyc_level, with_possible_values
 from tallyhouse.models.marts import daily_volume
-from tallyhouse.models.valuation import TRANSACTION_COLUMNS
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.schemas import TRANSACTION_COLUMNS
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import QUARANTINE, STAGING
 
@@ -23,41 +26,45 @@ def upsert_transactions(data: Dataset) -> Table:
     target = data.warehouse.table(STAGING, "current_transactions", key=["txn_id"])
     quarantine = data.warehouse.table(QUARANTINE, "transaction_changes", key=["change_id"])
     if not target.exists():
-        untouched = F.lit(None).cast("bigint").alias("last_change_id")
-        target.replace(data["stg_transactions"].select(*TRANSACTION_COLUMNS, untouched))
-    for batch in pending_batches(data["transaction_changes"], target):
-        quarantine.upsert(batch.changes.where("txn_id IS NULL").distinct())
-        rows = latest_changes(batch.changes).select(*TRANSACTION_COLUMNS, F.col("change_id").alias("last_change_id"))
-        target.upsert(rows, progress=batch.progress)
+        target.replace(data["stg_transactions"].selectExpr(*TRANSACTION_COLUMNS, "bigint(NULL) AS last_change_id"))
+
+    def accepted(changes: DataFrame) -> DataFrame:
+        quarantine.upsert(changes.where("txn_id IS NULL").distinct())
+        columns = [*TRANSACTION_COLUMNS, "change_id AS last_change_id", "arrival_date"]
+        return last_changes_per_day(changes).selectExpr(columns)
+
+    apply_daily_batches(data["transaction_changes"], target, accepted)
     return target
 
 
 def merge_fact_changes(data: Dataset) -> Table:
     """Value each changed transaction afresh and put it into the stored fact.
 
-    Every changed id is taken out first, so a transaction that no longer finds a KYC level leaves
-    the fact, and one whose time was corrected moves to its new date.
+    A transaction that no longer finds a KYC level leaves the fact, and one whose time was corrected
+    moves to its new date.
     """
     fact = stored_fact(data)
-    rates, history = data["int_usdt_rates"], data["int_user_kyc_history"]
-    for batch in pending_batches(data["transaction_changes"], fact):
-        changed = latest_changes(batch.changes).select(TRANSACTION_COLUMNS)
-        rows = fact_from_staging(changed, rates, history, data.parameters.usdt)
-        fact.upsert(rows, removed=changed, progress=batch.progress)
+
+    def fact_rows(changes: DataFrame) -> DataFrame:
+        levelled = with_kyc_level(last_changes_per_day(changes), data["int_user_kyc_history"], "left")
+        valued = with_possible_values(levelled, data["int_usdt_rates"], data.parameters.usdt)
+        return as_fact(preferred_rows(valued, within=["arrival_date"]), "arrival_date")
+
+    apply_daily_batches(data["transaction_changes"], fact, fact_rows, delete_if="historical_kyc_level IS NULL")
     return fact
 
 
 def refresh_daily_mart(data: Dataset) -> Table:
     """Aggregate anew just those dates on which the stored fact has changed since the mart was made from it.
 
-    A mart that does not exist, or does not say which fact it was made from, is built in full.
+    A mart that does not exist, or was not made from the stored fact, is built in full.
     """
     fact, mart = stored_fact(data), data.table("agg_daily_transactions")
     reflected = mart.progress.get("made_from", {}).get("fct_transactions")
-    progress = {"made_from": {"fct_transactions": fact.version.number}, "batches": fact.progress.get("batches", {})}
+    progress = {"made_from": {"fct_transactions": fact.version}, "batches": fact.progress.get("batches", {})}
     if not reflected:
         mart.replace(daily_volume(fact.read()), progress)
-    elif reflected != fact.version.number:
+    elif reflected != fact.version:
         dates = fact.dates_changed_since(reflected)
         mart.replace_dates(daily_volume(fact.read_dates(dates)), dates, progress)
     return mart
@@ -75,6 +82,5 @@ def merge_daily_mart_changes(data: Dataset) -> Table:
 
 def stored_fact(data: Dataset) -> Table:
     """The fact's table. It is built first if need be, after the rates and history that belong to it."""
-    data.stored("int_usdt_rates")
-    data.stored("int_user_kyc_history")
+    side_by_side(data.spark, partial(data.stored, "int_usdt_rates"), partial(data.stored, "int_user_kyc_history"))
     return data.stored("fct_transactions")

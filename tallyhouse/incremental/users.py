@@ -9,9 +9,8 @@ from tallyhouse.models.dataset import Dataset
 from tallyhouse.models.fact import preferred_rows, with_kyc_level
 from tallyhouse.models.snapshot import update_snapshot
 from tallyhouse.models.staging import clean
-from tallyhouse.models.valuation import TRANSACTION_COLUMNS
 from tallyhouse.operators.joins import look_up, matching
-from tallyhouse.sources.schemas import INPUT_TABLES
+from tallyhouse.sources.schemas import INPUT_TABLES, TRANSACTION_COLUMNS
 from tallyhouse.storage.scratch import materialize
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -31,7 +30,7 @@ def export_times(extracts: DataFrame) -> list[datetime]:
 def catch_up_snapshot(data: Dataset) -> list[datetime]:
     """Merge each export that the stored snapshot has not seen yet, oldest first; return their times."""
     extracts = clean_extracts(data["user_extracts"])
-    snapshot, inherited = data.table("snapshot_users"), data.derive("snapshot_users")
+    snapshot, inherited = data.table("snapshot_users"), data["snapshot_users"]
     applied = []
     for taken_at in export_times(extracts):
         if update_snapshot(snapshot, extracts.where(F.col("extract_at") == taken_at), taken_at, inherited):
@@ -73,18 +72,16 @@ def fact_restatement(transactions: DataFrame, old_history: DataFrame, new_histor
 
     Neither fact is built in full. Only ids with a row of a user whose intervals differ can change,
     and which of an id's rows the fact keeps does not hinge on USD values, so no rates are needed.
-    Both histories are read several times; pass in stored rows.
     """
-    rows = transactions.select(TRANSACTION_COLUMNS)
-    affected = look_up(rows, _users_with_other_intervals(old_history, new_history), ["user_id"], "left_semi")
-    candidates = materialize(matching(rows, affected.select("txn_id").distinct(), ["txn_id"]), "restated")
-    old, new = (
-        preferred_rows(with_kyc_level(candidates, history)).withColumn("is_new", F.lit(is_new))
-        for history, is_new in ((old_history, False), (new_history, True))
-    )
+    both = old_history.withColumn("is_new", F.lit(False)).unionByName(new_history.withColumn("is_new", F.lit(True)))
+    histories = materialize(both, "histories")
+    rows = transactions.selectExpr(TRANSACTION_COLUMNS)
+    affected = look_up(rows, _users_with_other_intervals(histories), ["user_id"], "left_semi")
+    candidates = matching(rows, materialize(affected.select("txn_id").distinct(), "restated-ids"), ["txn_id"])
+    kept = preferred_rows(with_kyc_level(candidates, histories), within=["is_new"])
     row = F.struct("user_id", "created_at", F.col("historical_kyc_level").alias("kyc_level"))
     sides = [_side(~F.col("is_new"), row).alias("old"), _side(F.col("is_new"), row).alias("new")]
-    pairs = old.union(new).groupBy("txn_id").agg(*sides).withColumn("shown", F.coalesce("new", "old"))
+    pairs = kept.groupBy("txn_id").agg(*sides).withColumn("shown", F.coalesce("new", "old"))
     change_type = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")
@@ -94,10 +91,10 @@ def fact_restatement(transactions: DataFrame, old_history: DataFrame, new_histor
     return changes.where("change_type IS NOT NULL")
 
 
-def _users_with_other_intervals(old_history: DataFrame, new_history: DataFrame) -> DataFrame:
-    both = old_history.withColumn("sign", F.lit(-1)).unionByName(new_history.withColumn("sign", F.lit(1)))
-    balance = both.groupBy("user_id", "valid_from", "valid_to", "kyc_level").agg(F.sum("sign").alias("balance"))
-    return balance.where("balance != 0").select("user_id").distinct()
+def _users_with_other_intervals(histories: DataFrame) -> DataFrame:
+    intervals = histories.groupBy("user_id", "valid_from", "valid_to", "kyc_level")
+    in_one_only = intervals.agg(F.expr("min(is_new) = max(is_new) AS differs")).where("differs")
+    return in_one_only.select("user_id").distinct()
 
 
 def _side(belongs: Column, value: Column) -> Column:

@@ -6,23 +6,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.selection import filled
 from tallyhouse.ml.logistic import Logistic
+from tallyhouse.models.selection import filled
+from tallyhouse.storage.folder import Folder
 
-# A user counts as active after a transaction in the last ACTIVE_DAYS, and as churned without one in the next HORIZON_DAYS.
+# A user is active with a transaction in the last ACTIVE_DAYS, and churns without one in the next HORIZON_DAYS.
 ACTIVE_DAYS, HORIZON_DAYS = 60, 30
 # The model learns from this many earlier cutoffs, one horizon apart.
 _TRAINING_CUTOFFS = 3
 
-_LOGISTIC = Logistic(
-    categories=(),
-    numbers=("silence", "missed_days", "tenure", "recent_days", "active_days", "trades"),
-    penalty=1.0,
-)
+_FEATURES = ("silence", "missed_days", "tenure", "recent_days", "active_days", "trades")
 
 
 def daily_activity(transactions: DataFrame) -> DataFrame:
@@ -35,27 +31,28 @@ def daily_activity(transactions: DataFrame) -> DataFrame:
 class ChurnModel:
     """A logistic regression on how recently, how regularly and for how long a user has traded."""
 
-    regression: LogisticRegressionModel
+    regression: Logistic
 
     @classmethod
     def fit(cls, activity: DataFrame, cutoff: date) -> ChurnModel:
         """Learn from the days before ``cutoff`` alone, by replaying earlier cutoffs whose outcome is known."""
         earlier = [cutoff - timedelta(days=HORIZON_DAYS * steps) for steps in range(1, _TRAINING_CUTOFFS + 1)]
-        return cls(_LOGISTIC.fit(_users_at(activity.where(F.col("day") < cutoff), earlier), "churned"))
+        examples = _users_at(activity.where(F.col("day") < cutoff), earlier)
+        return cls(Logistic.fit(examples, "churned", _FEATURES, categories={}, penalty=1))
 
     def score(self, activity: DataFrame, cutoff: date) -> DataFrame:
         """The users active at ``cutoff`` with their ``churn_probability``, and whether later days bore it out."""
-        scored = _LOGISTIC.predict(self.regression, _users_at(activity, [cutoff]), "churn_probability")
-        return scored.select("user_id", "last_transaction_at", "churned", "churn_probability")
+        probability = self.regression.probability().alias("churn_probability")
+        return _users_at(activity, [cutoff]).select("user_id", "last_transaction_at", "churned", probability)
 
-    def save(self, location: str) -> None:
+    def save(self, spark: SparkSession, location: str) -> None:
         """Write the model to a new folder."""
-        self.regression.save(location)
+        self.regression.save(Folder(spark, location))
 
     @classmethod
-    def load(cls, location: str) -> ChurnModel:
+    def load(cls, spark: SparkSession, location: str) -> ChurnModel:
         """Read a saved model."""
-        return cls(LogisticRegressionModel.load(location))
+        return cls(Logistic.load(Folder(spark, location)))
 
 
 def _users_at(activity: DataFrame, cutoffs: Sequence[date]) -> DataFrame:

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.selection import filled, unambiguous
 from tallyhouse.ml.logistic import Logistic
+from tallyhouse.models.selection import filled, unambiguous
 from tallyhouse.operators.interval_join import join_valid_at
-from tallyhouse.settings import COMPLETED, FAILED
+from tallyhouse.settings import COMPLETED, FAILED, KYC_LEVELS
+from tallyhouse.storage.folder import Folder
 from tallyhouse.storage.scratch import materialize
 
-_LOGISTIC = Logistic(
-    categories=("kyc_level", "hour", "source_currency", "destination_currency"), numbers=("size",), penalty=10.0
-)
+_LOG_AMOUNT = "ln(nullifzero(abs(double(source_amount))))"
 # Amounts more than this many factors of e from their currency's usual one all count as extreme.
-_MAX_SIZE = 5.0
+_MAX_SIZE = 5
+# A currency's failures are counted as if it had this many more, at the overall rate.
+_PRIOR_FAILURES = 10
 
 
 def settled_transactions(transactions: DataFrame) -> DataFrame:
@@ -27,45 +27,57 @@ def settled_transactions(transactions: DataFrame) -> DataFrame:
     return unambiguous(settled).withColumn("failed", F.col("status") == FAILED).drop("status")
 
 
+def with_circumstances(transactions: DataFrame, history: DataFrame) -> DataFrame:
+    """Add what the model looks at besides the currency: ``kyc_level`` at the time, ``hour`` and ``log_amount``."""
+    levels = history.select("user_id", "kyc_level", "valid_from", "valid_to")
+    return join_valid_at(transactions, levels, "user_id", "created_at", "left").selectExpr(
+        *transactions.columns, "kyc_level", "hour(created_at) AS hour", f"{_LOG_AMOUNT} AS log_amount"
+    )
+
+
 @dataclass(frozen=True)
 class FailureModel:
-    """A logistic regression on KYC level, hour of day, currencies and the amount's size for its currency."""
+    """A logistic regression on KYC level, hour of day, the paid currency's record and the amount's size for it.
 
-    usual_amounts: DataFrame
-    regression: LogisticRegressionModel
+    Currencies keep being added, so they are not terms of the regression: ``currencies`` holds each
+    one's usual amount and relative risk, and an unknown currency counts as average.
+    """
+
+    currencies: DataFrame
+    regression: Logistic
 
     @classmethod
-    def fit(cls, settled: DataFrame, history: DataFrame) -> FailureModel:
-        """Learn from settled transactions and the KYC history."""
-        usual = materialize(settled.groupBy("source_currency").agg(F.avg(_log_amount()).alias("usual")), "amounts")
-        return cls(usual, _LOGISTIC.fit(_features(settled, history, usual), "failed"))
-
-    def score(self, transactions: DataFrame, history: DataFrame) -> DataFrame:
-        """Add ``failure_probability``. The transactions' own status is not looked at."""
-        features = _features(transactions, history, self.usual_amounts)
-        scored = _LOGISTIC.predict(self.regression, features, "failure_probability")
-        return scored.select(*transactions.columns, "failure_probability")
-
-    def save(self, location: str) -> None:
+    def fit(cls, examples: DataFrame) -> FailureModel:
+        """Learn from settled transactions with their circumstances. They are read twice; pass in stored rows."""
+        figures = ["avg(log_amount) AS usual", "count_if(failed) AS failures", "count(*) AS trades"]
+        counts = materialize(examples.groupBy("source_currency").agg(*map(F.expr, figures)), "currencies")
+        expected = F.col("trades") * counts.selectExpr("sum(failures) / sum(trades)").scalar()
+        risk = F.log((F.col("failures") + _PRIOR_FAILURES) / (expected + _PRIOR_FAILURES))
+        currencies = counts.select("source_currency", "usual", risk.alias("relative_risk"))
+        features, categories = _features(examples, currencies), {"kyc_level": KYC_LEVELS, "hour": range(24)}
+        return cls(currencies, Logistic.fit(features, "failed", ["size", "risk"], categories, penalty=10))
+
+    def score(self, transactions: DataFrame) -> DataFrame:
+        """Add ``failure_probability`` to transactions with their circumstances. Their status is not looked at."""
+        probability = self.regression.probability().alias("failure_probability")
+        return _features(transactions, self.currencies).select(*transactions.columns, probability)
+
+    def save(self, spark: SparkSession, location: str) -> None:
         """Write the model to a new folder."""
-        self.usual_amounts.write.parquet(f"{location}/usual_amounts")
-        self.regression.save(f"{location}/regression")
+        folder = Folder(spark, location)
+        self.currencies.write.parquet(folder.path("currencies"))
+        self.regression.save(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> FailureModel:
         """Read a saved model."""
-        return cls(spark.read.parquet(f"{location}/usual_amounts"), LogisticRegressionModel.load(f"{location}/regression"))
-
+        folder = Folder(spark, location)
+        return cls(spark.read.parquet(folder.path("currencies")), Logistic.load(folder))
 
-def _log_amount() -> Column:
-    return F.log(F.nullifzero(F.abs(F.col("source_amount").cast("double"))))
 
-
-def _features(transactions: DataFrame, history: DataFrame, usual_amounts: DataFrame) -> DataFrame:
-    levels = history.select("user_id", "kyc_level", "valid_from", "valid_to")
-    size = F.round(F.zeroifnull(_log_amount() - F.col("usual")))
-    return (
-        join_valid_at(transactions, levels, "user_id", "created_at", "left")
-        .join(usual_amounts, "source_currency", "left")
-        .withColumns({"hour": F.hour("created_at"), "size": F.greatest(F.least(size, F.lit(_MAX_SIZE)), F.lit(-_MAX_SIZE))})
+def _features(transactions: DataFrame, currencies: DataFrame) -> DataFrame:
+    return transactions.join(currencies, "source_currency", "left").selectExpr(
+        "*",
+        f"least(greatest(rint(zeroifnull(log_amount - usual)), -{_MAX_SIZE}), {_MAX_SIZE}) AS size",
+        "rint(zeroifnull(relative_risk) * 10) / 10 AS risk",
     )

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.selection import filled
+from tallyhouse.models.selection import filled
 
 # Whole weeks before the cutoff that the forecast learns from.
 _TRAINING_WEEKS = 8

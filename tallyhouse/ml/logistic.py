@@ -1,57 +1,71 @@
 """Logistic regression on named columns, fitted on counts instead of single rows."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.folder import Folder
 
-_HASHED_FEATURES = 2**14
+_FILE = "regression.json"
 # Digits beyond these depend on the order in which partial sums reach the optimizer.
 _PROBABILITY_PLACES = 6
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """The columns that a model uses. Categories are hashed, so new values need no index; nulls add nothing.
+    """A fitted model: the log-odds are the intercept plus each term, an SQL expression, times its weight.
 
-    ``penalty`` is the precision of a normal prior on each coefficient, so it fades as rows accrue.
+    Scoring is a plain expression, so it needs no feature vectors and stays in generated code.
     """
 
-    categories: Sequence[str]
-    numbers: Sequence[str]
-    penalty: float
+    intercept: float
+    weights: dict[str, float]
 
-    def fit(self, examples: DataFrame, label: str) -> LogisticRegressionModel:
-        """Fit to a boolean label.
+    @classmethod
+    def fit(
+        cls,
+        examples: DataFrame,
+        label: str,
+        numbers: Sequence[str],
+        categories: Mapping[str, Sequence[int]],
+        penalty: float,
+    ) -> Logistic:
+        """Fit a boolean label to non-null ``numbers`` and to the listed values of ``categories``.
 
         Examples with equal features are merged into one weighted row first. With coarse features
         the optimizer's many passes then run over a small table, and the data is read once.
+        ``penalty`` is the precision of a normal prior on each standardised weight; it fades as rows accrue.
         """
-        features = [*self.categories, *self.numbers]
-        counts = examples.groupBy(*features, F.col(label).cast("int").alias("label")).agg(F.count("*").alias("weight"))
-        # One featureless example of each outcome keeps the fit defined when an outcome never occurs.
-        prior = examples.sparkSession.range(2).selectExpr("CAST(id AS int) AS label", "1L AS weight")
-        cells = materialize(counts.unionByName(prior, allowMissingColumns=True), "examples")
-        total = cells.agg(F.sum("weight")).first()[0]
-        learner = LogisticRegression(weightCol="weight", regParam=self.penalty / total, standardization=False, tol=1e-5)
-        return learner.fit(self._encode(cells))
-
-    def predict(self, model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
-        """Add the probability of a true label as column ``name``."""
-        probability = F.round(vector_to_array(F.col("probability"))[1], _PROBABILITY_PLACES)
-        return model.transform(self._encode(rows)).select(*rows.columns, probability.alias(name))
-
-    def _encode(self, rows: DataFrame) -> DataFrame:
-        hasher = FeatureHasher(
-            inputCols=[*self.categories, *self.numbers],
-            categoricalCols=list(self.categories),
-            numFeatures=_HASHED_FEATURES,
-            outputCol="features",
-        )
-        return hasher.transform(rows)
+        terms = [*numbers, *(f"int({name} <=> {value})" for name, values in categories.items() for value in values)]
+        counts = examples.groupBy(*numbers, *categories, label).count()
+        observed = counts.selectExpr(f"array({', '.join(terms)}) AS terms", f"int({label}) AS label", "count AS weight")
+        # One blank example of each outcome keeps the fit defined when an outcome never occurs.
+        blank = examples.sparkSession.range(0, 2, 1, 1).selectExpr(f"array_repeat(0D, {len(terms)})", "int(id)", "1")
+        cells = observed.union(blank).persist()
+        try:
+            total = cells.agg(F.sum("weight")).first()[0]
+            learner = LogisticRegression(weightCol="weight", regParam=penalty / total, tol=1e-4)
+            fitted = learner.fit(cells.withColumn("features", array_to_vector("terms")))
+        finally:
+            cells.unpersist()
+        return cls(fitted.intercept, dict(zip(terms, fitted.coefficients.toArray().tolist())))
+
+    def probability(self) -> Column:
+        """The probability of a true label."""
+        log_odds = " + ".join([f"{self.intercept}D", *(f"{weight}D * {term}" for term, weight in self.weights.items())])
+        return F.expr(f"round(1 / (1 + exp(-({log_odds}))), {_PROBABILITY_PLACES})")
+
+    def save(self, folder: Folder) -> None:
+        """Write the model into a folder that does not hold one yet."""
+        folder.publish_json(_FILE, asdict(self))
+
+    @classmethod
+    def load(cls, folder: Folder) -> Logistic:
+        """Read a saved model."""
+        return cls(**folder.read_json(_FILE))

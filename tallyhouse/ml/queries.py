@@ -1,6 +1,10 @@
-"""Named queries that fit a model and return its scores. Fitted models are saved in a scratch warehouse."""
+"""Named jobs that fit a model and return its scores.
+
+A model that can score later rows is saved in the warehouse at ``warehouse``, or in a scratch one.
+"""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,25 +14,32 @@ from tallyhouse.ml import churn, failure, forecast, segments, suspicion
 from tallyhouse.models.dataset import Dataset
 from tallyhouse.rates.series import hourly_prices
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.warehouse import FITTED, Warehouse
+from tallyhouse.storage.warehouse import FITTED
 
 
-def transaction_failure_model(spark: SparkSession, folder: str, cutoff: date = date(2025, 3, 1)) -> DataFrame:
+def transaction_failure_model(
+    spark: SparkSession, folder: str, warehouse: str | None = None, cutoff: date = date(2025, 3, 1)
+) -> DataFrame:
     """Learn before the cutoff which transactions fail, and score those from the cutoff on."""
-    data = Dataset(spark, folder)
-    settled = materialize(failure.settled_transactions(data["stg_transactions"]), "settled")
-    history = data["int_user_kyc_history"]
-    model = failure.FailureModel.fit(settled.where(F.col("created_at") < cutoff), history)
-    Warehouse.scratch(spark).files(FITTED, "transaction_failure").replace(model.save)
-    scored = model.score(settled.where(F.col("created_at") >= cutoff), history)
+    data = Dataset.for_job(spark, folder, warehouse)
+    settled = failure.settled_transactions(data["stg_transactions"])
+    described = failure.with_circumstances(settled, data["int_user_kyc_history"])
+    unused = ("user_id", "destination_currency", "source_amount", "destination_amount")
+    examples = materialize(described.drop(*unused), "examples")
+    model = failure.FailureModel.fit(examples.where(F.col("created_at") < cutoff))
+    data.warehouse.files(FITTED, "transaction_failure").replace(partial(model.save, spark))
+    scored = model.score(examples.where(F.col("created_at") >= cutoff))
     return scored.select("txn_id", "created_at", "failed", "failure_probability")
 
 
-def user_churn_model(spark: SparkSession, folder: str, cutoff: date = date(2025, 4, 1)) -> DataFrame:
+def user_churn_model(
+    spark: SparkSession, folder: str, warehouse: str | None = None, cutoff: date = date(2025, 4, 1)
+) -> DataFrame:
     """Predict which users who were active before the cutoff make no transaction in the 30 days after it."""
-    activity = materialize(churn.daily_activity(Dataset(spark, folder)["stg_transactions"]), "activity")
+    data = Dataset.for_job(spark, folder, warehouse)
+    activity = materialize(churn.daily_activity(data["stg_transactions"]), "activity")
     model = churn.ChurnModel.fit(activity, cutoff)
-    Warehouse.scratch(spark).files(FITTED, "user_churn").replace(model.save)
+    data.warehouse.files(FITTED, "user_churn").replace(partial(model.save, spark))
     return model.score(activity, cutoff)
 
 

@@ -39,9 +39,8 @@ def suspicion_scores(valued_fact: DataFrame, users: DataFrame) -> DataFrame:
     """
     stays = materialize(_activity(valued_fact), "activity")
     signals = _signals()
-    peers = stays.groupBy("kyc_level").agg(
-        *(F.struct(F.avg(it).alias("mean"), F.stddev_pop(it).alias("spread")).alias(name) for name, it in signals.items())
-    )
+    norms = {name: F.struct(F.avg(it).alias("mean"), F.stddev_pop(it).alias("spread")) for name, it in signals.items()}
+    peers = stays.groupBy("kyc_level").agg(*(norm.alias(name) for name, norm in norms.items()))
     excess = {
         name: F.greatest(F.try_divide(signal - F.col(f"{name}.mean"), F.col(f"{name}.spread")), F.lit(0.0))
         for name, signal in signals.items()
@@ -51,7 +50,7 @@ def suspicion_scores(valued_fact: DataFrame, users: DataFrame) -> DataFrame:
     scored = stays.join(peers, "kyc_level").select(
         *stays.columns, score.alias("score"), F.when(score > 0, strongest["name"]).alias("main_reason")
     )
-    worst = materialize(first_per_key(scored, ["user_id"], [F.desc("score"), F.asc("kyc_level")]), "scores")
+    worst = materialize(first_per_key(scored, ["user_id"], "score DESC, kyc_level"), "scores")
     ranks = rank_values(worst, [], "score").selectExpr("score", "group_size - below - copies + 1 AS review_rank")
     current = latest_profiles(users).selectExpr("user_id", "kyc_level AS current_kyc_level")
     return (

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +25,12 @@ class Parameters:
     def __post_init__(self) -> None:
         if self.run_time.tzinfo is None:
             raise ValueError("the run time needs a time zone")
+        if self.rate_mode not in valuation.RATE_MODES:
+            raise ValueError(f"the rate mode must be one of {', '.join(valuation.RATE_MODES)}")
+
+    def as_json(self) -> dict[str, str]:
+        """The parameters as a table records them."""
+        return vars(self) | {"run_time": self.run_time.astimezone(UTC).isoformat()}
 
 
 @dataclass(frozen=True)
@@ -42,8 +48,8 @@ class Model:
 
     @property
     def tags(self) -> tuple[str, ...]:
-        """The words by which a build can select the model: its layer and its topics."""
-        return (self.layer, *self.topics)
+        """The words by which a build can select the model: its name, its layer and its topics."""
+        return (self.name, self.layer, *self.topics)
 
     def compute(self, frames: Iterable[DataFrame], parameters: Parameters) -> DataFrame:
         """The model's rows, given those of its inputs."""

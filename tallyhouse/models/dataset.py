@@ -1,14 +1,17 @@
-"""Access to the models by name, for reports that do not care how their rows came about."""
+"""Access to the models by name, for jobs and reports that do not care how their rows came about."""
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.catalog import MODELS, SNAPSHOT, Parameters
 from tallyhouse.models.fact import fact_from_staging
+from tallyhouse.models.snapshot import update_snapshot
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.schemas import USER_SNAPSHOTS
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.table import Progress, Table
 from tallyhouse.storage.warehouse import RAW, Warehouse
 
 
@@ -23,49 +26,63 @@ class Dataset:
     def __init__(
         self, spark: SparkSession, folder: str, warehouse: Warehouse | None = None, parameters: Parameters | None = None
     ):
+        self.spark = spark
         self.inputs = Inputs(spark, folder)
         self.warehouse = warehouse or Warehouse(spark, folder)
         self.parameters = parameters or Parameters()
 
     @classmethod
-    def on_scratch(cls, spark: SparkSession, folder: str) -> Dataset:
-        """The folder's inputs with an empty scratch warehouse to write to."""
-        return cls(spark, folder, Warehouse.scratch(spark))
+    def for_job(cls, spark: SparkSession, folder: str, warehouse: str | None, **parameters: Any) -> Dataset:
+        """The folder's inputs with a warehouse to write to: the one at ``warehouse``, or else a scratch one."""
+        return cls(spark, folder, Warehouse(spark, warehouse), Parameters(**parameters))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in MODELS:
-            return self._input(name)
-        table = self.table(name)
-        return table.read() if table.exists() else self.derive(name)
+        return self._resolve(name, {})
 
     def table(self, name: str) -> Table:
-        """The model's table in the warehouse, whether or not it has been written."""
-        return MODELS[name].table(self.warehouse)
+        """The warehouse's table for a model or a raw input, whether or not it has been written."""
+        if name in MODELS:
+            return MODELS[name].table(self.warehouse)
+        return self.warehouse.table(RAW, name.removeprefix("raw_"))
+
+    def origin(self, name: str) -> Progress:
+        """What a table records if it is written now: the run's parameters and the versions of its inputs."""
+        sources = MODELS[name].inputs if name in MODELS else ()
+        return self.parameters.as_json() | {"made_from": {source: self.table(source).version for source in sources}}
 
-    def derive(self, name: str) -> DataFrame:
-        """The model's rows as its inputs give them now, whatever is stored under its own name."""
+    def build(self, name: str) -> Table:
+        """Store the model as its inputs give it now. The snapshot is merged into; any other table is replaced."""
+        table, rows = self.table(name), self._derive(name, {})
         if name == SNAPSHOT.name:
-            return self._inherited_snapshot()
-        if name == "fct_transactions" and not self.table("int_transactions_with_usd").exists():
-            transactions, rates = self["stg_transactions"], self["int_usdt_rates"]
-            return fact_from_staging(transactions, rates, self["int_user_kyc_history"], self.parameters.usdt)
-        return MODELS[name].compute([self[source] for source in MODELS[name].inputs], self.parameters)
+            update_snapshot(table, self["stg_users"], self.parameters.run_time, inherited=rows)
+        else:
+            table.replace(rows, self.origin(name))
+        return table
 
     def stored(self, name: str) -> Table:
         """The model's table, which is built first if the warehouse lacks it."""
         table = self.table(name)
-        if not table.exists():
-            table.replace(self.derive(name))
-        return table
+        return table if table.exists() else self.build(name)
+
+    def _resolve(self, name: str, known: dict[str, DataFrame]) -> DataFrame:
+        if name not in MODELS:
+            was_loaded = name.startswith("raw_") and not self.inputs.has(name)
+            return self.table(name).read() if was_loaded else self.inputs.table(name)
+        if name not in known:
+            table = self.table(name)
+            known[name] = table.read() if table.exists() else self._derive(name, known)
+        return known[name]
 
-    def _input(self, name: str) -> DataFrame:
-        """A delivered table, or else what the warehouse has loaded of it from CSV files."""
-        if name.startswith("raw_") and not self.inputs.has(name):
-            return self.warehouse.table(RAW, name.removeprefix("raw_")).read()
-        return self.inputs.table(name)
+    def _derive(self, name: str, known: dict[str, DataFrame]) -> DataFrame:
+        if name == SNAPSHOT.name:
+            return self._inherited_snapshot()
+        if name == "fct_transactions" and not self.table("int_transactions_with_usd").exists():
+            sources = ("stg_transactions", "int_usdt_rates", "int_user_kyc_history")
+            return fact_from_staging(*(self._resolve(source, known) for source in sources), self.parameters.usdt)
+        return MODELS[name].compute([self._resolve(source, known) for source in MODELS[name].inputs], self.parameters)
 
     def _inherited_snapshot(self) -> DataFrame:
         """The history that earlier runs have left among the inputs; empty if there is none."""
         if self.inputs.has("user_snapshots"):
             return self.inputs.table("user_snapshots")
-        return self.inputs.spark.createDataFrame([], USER_SNAPSHOTS)
+        return self.spark.createDataFrame([], USER_SNAPSHOTS)

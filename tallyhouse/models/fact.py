@@ -1,12 +1,23 @@
 """The transaction fact: one row per transaction, with its USD value and the KYC level of its time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import LEAST_OVERFLOWING_RATE
 from tallyhouse.models.valuation import VALUED_COLUMNS, value_in_usd
 from tallyhouse.operators.interval_join import join_valid_at
 from tallyhouse.operators.ranking import first_per_key
-from tallyhouse.settings import COMPLETED, USDT
+from tallyhouse.settings import USDT
+
+_DAY = "to_date(created_at)"
+# The fact's calendar columns, all in UTC.
+_CALENDAR = {
+    "transaction_date": _DAY,
+    **{f"transaction_{part}": f"{part}({_DAY})" for part in ("year", "month", "quarter")},
+    **{f"transaction_{period}_start": f"timestamp(trunc({_DAY}, '{period}'))" for period in ("month", "quarter")},
+}
 
 
 def transaction_fact(valued: DataFrame, history: DataFrame) -> DataFrame:
@@ -15,56 +26,52 @@ def transaction_fact(valued: DataFrame, history: DataFrame) -> DataFrame:
     A transaction without a known level at its time is left out;
     ``tallyhouse.quality.audits.fact_exclusions`` lists those.
     """
-    return with_calendar(preferred_rows(with_kyc_level(valued, history))).drop("kyc_valid_from")
+    return as_fact(preferred_rows(with_kyc_level(valued, history)))
 
 
 def fact_from_staging(transactions: DataFrame, rates: DataFrame, history: DataFrame, usdt: str = USDT) -> DataFrame:
     """The same fact straight from staged transactions, for when the valued table is not needed."""
-    return transaction_fact(value_in_usd(transactions, distinct_rates(rates), usdt), history)
-
+    return as_fact(preferred_rows(with_possible_values(with_kyc_level(transactions, history), rates, usdt)))
 
-def distinct_rates(rates: DataFrame) -> DataFrame:
-    """The USDT rates without exact repeats, which would only multiply rows that the fact then drops."""
-    return rates.select("hour_start", "base_currency", "effective_usdt_rate").distinct()
 
+def with_kyc_level(transactions: DataFrame, history: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the level, number and start (``kyc_valid_from``) of the version that the user had at the time.
 
-def with_kyc_level(transactions: DataFrame, history: DataFrame) -> DataFrame:
-    """The transactions whose user had a level at the time, with that version's level, number and start."""
+    Transactions without a level are dropped, or kept with nulls if ``how`` is ``left``.
+    """
     versions = history.where("kyc_level IS NOT NULL").drop("is_current")
-    return join_valid_at(transactions, versions, "user_id", "created_at").select(
-        *transactions.columns,
-        F.col("kyc_level").alias("historical_kyc_level"),
-        "kyc_version",
-        F.col("valid_from").alias("kyc_valid_from"),
+    paired = join_valid_at(transactions, versions, "user_id", "created_at", how).drop("valid_to")
+    return paired.withColumnsRenamed({"kyc_level": "historical_kyc_level", "valid_from": "kyc_valid_from"})
+
+
+def with_possible_values(transactions: DataFrame, rates: DataFrame, usdt: str = USDT) -> DataFrame:
+    """Like ``value_in_usd``, but without multiplying a row by rates that the fact would never choose.
+
+    The fact keeps the smallest value, which comes from an hour's lowest or highest rate however
+    often the hour is repeated. Only a rate so large that it can overflow has to be tried by itself.
+    """
+    rate = "effective_usdt_rate"
+    if_overflowing = F.expr(f"CASE WHEN abs({rate}) >= {LEAST_OVERFLOWING_RATE} THEN {rate} END")
+    extremes = (
+        rates.groupBy("hour_start", "base_currency", if_overflowing)
+        .agg(F.expr(f"array_distinct(array(min({rate}), max({rate}))) AS extremes"))
+        .selectExpr("hour_start", "base_currency", f"explode(extremes) AS {rate}")
     )
+    return value_in_usd(transactions, extremes, usdt)
 
 
-def preferred_rows(candidates: DataFrame) -> DataFrame:
-    """One row per ``txn_id``: that of the latest KYC version, then the smallest.
+def preferred_rows(candidates: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per ``txn_id`` and ``within`` columns: that of the latest KYC version, then the smallest.
 
     The order is total, so the choice depends neither on the input's order nor on its batches.
     Candidates may leave out columns that cannot tell them apart.
     """
-    order = {"kyc_valid_from": F.desc} | dict.fromkeys(VALUED_COLUMNS[1:], F.asc_nulls_last)
-    present = candidates.columns
-    return first_per_key(candidates, ["txn_id"], [direction(name) for name, direction in order.items() if name in present])
-
-
-def with_calendar(transactions: DataFrame) -> DataFrame:
-    """Add the UTC date, year, month and quarter of ``created_at``."""
-    day = F.to_date("created_at")
-    return transactions.withColumns(
-        {
-            "transaction_date": day,
-            "transaction_year": F.year(day),
-            "transaction_month": F.month(day),
-            "transaction_quarter": F.quarter(day),
-            "transaction_month_start": F.trunc(day, "month").cast("timestamp"),
-            "transaction_quarter_start": F.trunc(day, "quarter").cast("timestamp"),
-        }
-    )
+    directions = {"kyc_valid_from": "DESC"} | dict.fromkeys(VALUED_COLUMNS[1:], "ASC NULLS LAST")
+    order = ", ".join(f"{name} {direction}" for name, direction in directions.items() if name in candidates.columns)
+    return first_per_key(candidates, ["txn_id", *within], order)
 
 
-def completed(transactions: DataFrame) -> DataFrame:
-    """The rows whose status is exactly ``completed``."""
-    return transactions.where(F.col("status") == COMPLETED)
+def as_fact(rows: DataFrame, *extra_columns: str) -> DataFrame:
+    """Valued rows with a KYC level in the fact's columns, followed by any extra ones."""
+    calendar = [f"{value} AS {name}" for name, value in _CALENDAR.items()]
+    return rows.selectExpr(*VALUED_COLUMNS, "historical_kyc_level", "kyc_version", *calendar, *extra_columns)

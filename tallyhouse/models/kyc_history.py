@@ -1,16 +1,13 @@
 """KYC validity intervals: which verification level each user held from when to when."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.timeline import Timelines, following, position
 
 # A snapshot row is voided by giving it this end.
-VOIDED = datetime(1900, 1, 1, tzinfo=UTC)
+VOIDED = "TIMESTAMP '1900-01-01 00:00:00Z'"
 # The end of a version that is still current.
-END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
+END_OF_TIME = "TIMESTAMP '9999-12-31 00:00:00Z'"
 
 
 def kyc_history(snapshots: DataFrame) -> DataFrame:
@@ -21,16 +18,14 @@ def kyc_history(snapshots: DataFrame) -> DataFrame:
     captured last have an empty interval.
     """
     order = ["updated_at", "loaded_at", "kyc_level"]
-    end = F.col("snapshot_valid_to")
-    versions = snapshots.where(end.isNull() | (end > VOIDED)).select("user_id", *order)
-    timelines = Timelines(versions, ["user_id"])
-    numbered = timelines.measure(versions, order, kyc_version=position(), next_edit=following("updated_at"))
-    valid_to = F.coalesce("next_edit", F.lit(END_OF_TIME))
-    return numbered.select(
+    versions = snapshots.where(f"(snapshot_valid_to <= {VOIDED}) IS NOT TRUE").selectExpr("user_id", *order)
+    numbered = Timelines.of(versions, ["user_id"], order).measure(number=position(), next_edit=following("updated_at"))
+    end = f"coalesce(next_edit, {END_OF_TIME})"
+    return numbered.rows().selectExpr(
         "user_id",
         "kyc_level",
-        F.col("updated_at").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        (valid_to == END_OF_TIME).alias("is_current"),
-        F.col("kyc_version").cast("int"),
+        "updated_at AS valid_from",
+        f"{end} AS valid_to",
+        f"{end} = {END_OF_TIME} AS is_current",
+        "int(number) AS kyc_version",
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.models.fact import completed
+from tallyhouse.models.selection import completed
 from tallyhouse.operators.joins import look_up
 from tallyhouse.settings import COMPLETED
 

@@ -1,77 +1,80 @@
-"""Named queries for the single models. Each stores its table in a scratch warehouse and returns it."""
+"""Named jobs that build one model each and return its stored table.
 
-from pyspark.sql import DataFrame, SparkSession
+They write to the warehouse at ``warehouse``, or to a scratch one. Upstream models are read from
+there if they are stored, and otherwise computed on the way without being written.
+"""
 
-from tallyhouse.models.catalog import MODELS, SNAPSHOT
-from tallyhouse.models.dataset import Dataset
-from tallyhouse.models.snapshot import update_snapshot
-from tallyhouse.storage.warehouse import Warehouse
+from datetime import datetime
 
+from pyspark.sql import DataFrame, SparkSession
 
-def _build(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    table = MODELS[name].table(Warehouse.scratch(spark))
-    table.replace(Dataset(spark, folder).derive(name))
-    return table.read()
+from tallyhouse.models.dataset import Dataset
+from tallyhouse.settings import DEFAULT_RUN_TIME
 
 
-def stg_users(spark: SparkSession, folder: str) -> DataFrame:
+def stg_users(
+    spark: SparkSession, folder: str, warehouse: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """The users export with trimmed ids and a load time."""
-    return _build(spark, folder, "stg_users")
+    return Dataset.for_job(spark, folder, warehouse, run_time=run_time).build("stg_users").read()
 
 
-def stg_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def stg_transactions(
+    spark: SparkSession, folder: str, warehouse: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """The transactions with trimmed text, exact amounts and a load time."""
-    return _build(spark, folder, "stg_transactions")
+    return Dataset.for_job(spark, folder, warehouse, run_time=run_time).build("stg_transactions").read()
 
 
-def stg_rates(spark: SparkSession, folder: str) -> DataFrame:
+def stg_rates(
+    spark: SparkSession, folder: str, warehouse: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """The hourly candles with trimmed names, renamed prices and a load time."""
-    return _build(spark, folder, "stg_rates")
+    return Dataset.for_job(spark, folder, warehouse, run_time=run_time).build("stg_rates").read()
 
 
-def snapshot_users(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_users(
+    spark: SparkSession, folder: str, warehouse: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """The type-2 history of user profiles after merging today's export into it."""
-    data = Dataset(spark, folder)
-    table = SNAPSHOT.table(Warehouse.scratch(spark))
-    update_snapshot(table, data["stg_users"], data.parameters.run_time, inherited=data["snapshot_users"])
-    return table.read()
+    return Dataset.for_job(spark, folder, warehouse, run_time=run_time).build("snapshot_users").read()
 
 
-def int_usdt_rates(spark: SparkSession, folder: str) -> DataFrame:
+def int_usdt_rates(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Hourly USDT closes with the effective rate that valuation uses."""
-    return _build(spark, folder, "int_usdt_rates")
+    return Dataset.for_job(spark, folder, warehouse).build("int_usdt_rates").read()
 
 
-def int_transactions_with_usd(spark: SparkSession, folder: str) -> DataFrame:
+def int_transactions_with_usd(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Each transaction with its estimated USD value and the method behind it."""
-    return _build(spark, folder, "int_transactions_with_usd")
+    return Dataset.for_job(spark, folder, warehouse).build("int_transactions_with_usd").read()
 
 
-def int_user_kyc_history(spark: SparkSession, folder: str) -> DataFrame:
+def int_user_kyc_history(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Each user's numbered KYC versions with the interval in which each was valid."""
-    return _build(spark, folder, "int_user_kyc_history")
+    return Dataset.for_job(spark, folder, warehouse).build("int_user_kyc_history").read()
 
 
-def fct_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def fct_transactions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """One row per transaction with its USD value, the KYC level of its time and calendar fields."""
-    return _build(spark, folder, "fct_transactions")
+    return Dataset.for_job(spark, folder, warehouse).build("fct_transactions").read()
 
 
-def dim_users(spark: SparkSession, folder: str) -> DataFrame:
+def dim_users(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Each user's current level with lifetime KYC and trading figures."""
-    return _build(spark, folder, "dim_users")
+    return Dataset.for_job(spark, folder, warehouse).build("dim_users").read()
 
 
-def agg_daily_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def agg_daily_transactions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Counts and completed USD volume per day and currency pair."""
-    return _build(spark, folder, "agg_daily_transactions")
+    return Dataset.for_job(spark, folder, warehouse).build("agg_daily_transactions").read()
 
 
-def agg_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+def agg_monthly_volume(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Completed USD volume, transactions, active users and average size per month."""
-    return _build(spark, folder, "agg_monthly_volume")
+    return Dataset.for_job(spark, folder, warehouse).build("agg_monthly_volume").read()
 
 
-def transactions_with_historical_kyc(spark: SparkSession, folder: str) -> DataFrame:
+def transactions_with_historical_kyc(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Completed transactions with the user's KYC level then and now."""
-    return _build(spark, folder, "transactions_with_historical_kyc")
+    return Dataset.for_job(spark, folder, warehouse).build("transactions_with_historical_kyc").read()

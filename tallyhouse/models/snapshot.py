@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import look_up
-from tallyhouse.operators.ranking import first_per_key
-from tallyhouse.sources.schemas import USER_SNAPSHOTS, USERS
+from tallyhouse.sources.schemas import USER_SNAPSHOTS
 from tallyhouse.storage.table import Table
 
+# Of a user's rows in one export the greatest of these counts: the latest edit, then the highest level.
+_PROFILE = "struct(updated_at, kyc_level, created_at)"
+
 
 def latest_profiles(users: DataFrame) -> DataFrame:
-    """One row per non-null id of a staged export: the latest edit, then the highest level."""
-    newest_first = [F.desc_nulls_last(name) for name in ("updated_at", "kyc_level", "created_at")]
-    return first_per_key(users.where("user_id IS NOT NULL").select(USERS.fieldNames()), ["user_id"], newest_first)
+    """One row per non-null id of a staged export: the one that the snapshot would capture."""
+    newest = users.where("user_id IS NOT NULL").groupBy("user_id").agg(F.expr(f"max({_PROFILE}) AS profile"))
+    return newest.select("user_id", "profile.*")
 
 
 def merge_snapshot(history: DataFrame, users: DataFrame, run_time: datetime) -> DataFrame:
@@ -23,23 +25,44 @@ def merge_snapshot(history: DataFrame, users: DataFrame, run_time: datetime) ->
     An open version closes at the profile's ``updated_at`` if that is strictly later than its start,
     and at ``run_time`` if the user is no longer exported. Every exported user who is then without
     an open version gets one, so a deleted user who returns starts afresh even with an unchanged
-    profile. Merging the same export again changes nothing. Closed versions are not shuffled.
+    profile. Merging the same export again changes nothing.
+
+    One aggregation compares the export with the open versions. Only the few users who differ are
+    joined back, and closed versions are not shuffled at all.
     """
-    profiles = latest_profiles(users)
-    edits = profiles.select("user_id", F.col("updated_at").alias("edited_at"), F.lit(True).alias("exported"))
-    edited_at = F.col("edited_at")
-    end = F.when(F.col("exported").isNull(), F.lit(run_time)).when(edited_at > F.col("snapshot_valid_from"), edited_at)
-    formerly_open = look_up(history.where("snapshot_valid_to IS NULL"), edits, ["user_id"])
-    reviewed = formerly_open.withColumn("snapshot_valid_to", end).select(history.columns)
-
-    still_open = reviewed.where("snapshot_valid_to IS NULL").select("user_id").distinct()
-    opened = profiles.join(still_open, "user_id", "left_anti").select(
-        "*",
-        F.lit(run_time).alias("loaded_at"),
-        F.col("updated_at").alias("snapshot_valid_from"),
-        F.lit(None).cast("timestamp").alias("snapshot_valid_to"),
+    now = f"TIMESTAMP '{run_time.isoformat()}'"
+    open_versions = history.where("snapshot_valid_to IS NULL")
+    compared = _compare(open_versions, users)
+
+    endings = compared.where("profile IS NULL OR profile.updated_at > first_start").selectExpr(
+        "user_id", "profile IS NULL AS is_gone", "profile.updated_at AS edited_at"
     )
-    return history.where("snapshot_valid_to IS NOT NULL").unionByName(reviewed).unionByName(opened)
+    end = f"CASE WHEN is_gone OR user_id IS NULL THEN {now} WHEN edited_at > snapshot_valid_from THEN edited_at END"
+    reviewed = look_up(open_versions, endings, ["user_id"]).withColumn("snapshot_valid_to", F.expr(end))
+
+    opened = compared.where("open_versions = 0 OR (undated = 0 AND profile.updated_at > last_start)").selectExpr(
+        "user_id",
+        "profile.*",
+        f"{now} AS loaded_at",
+        "profile.updated_at AS snapshot_valid_from",
+        "timestamp(NULL) AS snapshot_valid_to",
+    )
+    closed_before = history.where("snapshot_valid_to IS NOT NULL")
+    return closed_before.unionByName(reviewed.drop("is_gone", "edited_at")).unionByName(opened)
+
+
+def _compare(open_versions: DataFrame, users: DataFrame) -> DataFrame:
+    """Per user on either side: the exported ``profile``, if any, and the starts of their open versions."""
+    exported = users.selectExpr("user_id", f"{_PROFILE} AS profile", "NULL AS start")
+    captured = open_versions.selectExpr("user_id", "NULL AS profile", "snapshot_valid_from AS start")
+    figures = [
+        "max(profile) AS profile",
+        "count_if(profile IS NULL) AS open_versions",
+        "count_if(profile IS NULL AND start IS NULL) AS undated",
+        "min(start) AS first_start",
+        "max(start) AS last_start",
+    ]
+    return exported.union(captured).where("user_id IS NOT NULL").groupBy("user_id").agg(*map(F.expr, figures))
 
 
 def last_snapshot_run(table: Table) -> datetime | None:
@@ -59,6 +82,6 @@ def update_snapshot(table: Table, users: DataFrame, run_time: datetime, inherite
         return False
     history = table.read() if table.exists() else inherited
     if history is None:
-        history = table.spark.createDataFrame([], USER_SNAPSHOTS)
+        history = users.sparkSession.createDataFrame([], USER_SNAPSHOTS)
     table.replace(merge_snapshot(history, users, run_time), {"run_time": run_time.isoformat()})
     return True

@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import RATE, USD, to_usd
 from tallyhouse.functions.times import hour_of
 from tallyhouse.settings import USDT
-from tallyhouse.sources.schemas import TRANSACTIONS
+from tallyhouse.sources.schemas import TRANSACTION_COLUMNS
 
 # How a transaction got its value.
 VIA_RATE, DIRECT_USDT, UNKNOWN = "calculated_via_rate", "direct_usdt", "unknown"
 
 # Whether the effective rate is the inverse of the close, or the close itself.
-INVERSE, DIRECT = "inverse", "direct"
+RATE_MODES = INVERSE, DIRECT = "inverse", "direct"
 
-TRANSACTION_COLUMNS = TRANSACTIONS.fieldNames()
 VALUED_COLUMNS = [*TRANSACTION_COLUMNS, "usd_value_estimated", "usd_calculation_method"]
 
 
@@ -52,10 +51,11 @@ def value_in_usd(transactions: DataFrame, rates: DataFrame, usdt: str = USDT) ->
     destination side. If that yields nothing, a side that is in USDT counts at face value. A rate
     that is listed twice yields the transaction twice; the fact settles such repeats.
     """
+    quotes = rates.selectExpr("hour_start", "base_currency", "effective_usdt_rate")
     priced = transactions.withColumn("hour_start", hour_of("created_at"))
     for side in ("source", "destination"):
-        quotes = rates.selectExpr("hour_start", f"base_currency AS {side}_currency", f"effective_usdt_rate AS {side}_rate")
-        priced = priced.join(quotes, ["hour_start", f"{side}_currency"], "left")
+        key = ["hour_start", f"{side}_currency"]
+        priced = priced.join(quotes.toDF(*key, f"{side}_rate"), key, "left")
 
     amount = F.when(F.col("source_rate").isNotNull(), F.col("source_amount")).otherwise(F.col("destination_amount"))
     via_rate = to_usd(amount, F.coalesce("source_rate", "destination_rate"))

@@ -4,11 +4,11 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 AREAS = ("plans", "sources", "models", "rates", "quality", "incremental", "analytics", "streaming", "ml")
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 
 def named_queries() -> dict[str, Query]:

@@ -1,9 +1,9 @@
 """The point-in-time join: each event meets the interval of its key that holds its time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import busiest_keys
+from tallyhouse.operators.skew import busiest_keys, key_hash
 
 # A key with more intervals than this has its history cut into cells.
 LONG_HISTORY = 16
@@ -17,14 +17,15 @@ def join_valid_at(events: DataFrame, intervals: DataFrame, key: str, at: str, ho
     A plain join would test every event against every interval of its key, and the account with
     the most events also has the longest history. So a long history is cut into equal cells of
     time, as many as it needs, and the cell becomes part of the join key: an event meets only the
-    few intervals near it, and a hot key spreads over many tasks. Short histories have one cell.
+    few intervals near it, and a hot key spreads over many tasks. A short history has one cell, and
+    if its key is hot all the same, adaptive execution splits it.
     """
-    grids = _grids(intervals, key)
-    located = events.join(grids, key, "left").select(*events.columns, _cell(at).alias("_cell"))
+    grids, own_grid = F.broadcast(_grids(intervals, key)), F.expr(f"{key_hash([key])} = key_hash")
+    located = events.join(grids, own_grid, "left").selectExpr(*events.columns, f"{_cell(at)} AS _cell")
     spread = (
         intervals.where("valid_from < valid_to")
-        .join(grids, key, "left")
-        .select(*intervals.columns, F.explode(F.sequence(_cell("valid_from"), _cell("valid_to"))).alias("_covers"))
+        .join(grids, own_grid, "left")
+        .selectExpr(*intervals.columns, f"explode(sequence({_cell('valid_from')}, {_cell('valid_to')})) AS _covers")
         .withColumnRenamed(key, "_owner")
     )
     holds = F.expr(f"`{key}` = _owner AND _cell = _covers AND `{at}` >= valid_from AND `{at}` < valid_to")
@@ -32,15 +33,13 @@ def join_valid_at(events: DataFrame, intervals: DataFrame, key: str, at: str, ho
 
 
 def _grids(intervals: DataFrame, key: str) -> DataFrame:
-    """Origin, number and width of the cells of each long history; at most MAX_BUSY_KEYS rows."""
-    start = F.unix_micros("valid_from")
-    spans = busiest_keys(intervals, [key], LONG_HISTORY, F.min(start).alias("_origin"), F.max(start).alias("_end"))
+    """Origin, number and width of the cells of each long history: at most MAX_BUSY_KEYS rows of four numbers."""
+    start = "unix_micros(valid_from)"
+    spans = busiest_keys(intervals, [key], LONG_HISTORY, f"min({start}) AS _origin", f"max({start}) AS _end")
     cells = f"least(key_rows DIV {INTERVALS_PER_CELL}, {MAX_CELLS})"
-    return F.broadcast(
-        spans.selectExpr(key, "_origin", f"{cells} AS _cells", f"(_end - _origin) DIV {cells} + 1 AS _width")
-    )
+    return spans.selectExpr("key_hash", "_origin", f"{cells} AS _cells", f"(_end - _origin) DIV {cells} + 1 AS _width")
 
 
-def _cell(time: str) -> Column:
-    """The cell that holds a time; times outside the grid fall into its outermost cells."""
-    return F.expr(f"least(greatest((unix_micros(`{time}`) - _origin) DIV _width, 0), coalesce(_cells, 0))")
+def _cell(time: str) -> str:
+    """SQL for the cell that holds a time; times outside the grid fall into its outermost cells."""
+    return f"least(greatest((unix_micros(`{time}`) - _origin) DIV _width, 0), coalesce(_cells, 0))"

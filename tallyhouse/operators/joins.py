@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import key_hash
+
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a lookup that was aggregated by the same keys.
@@ -13,9 +15,8 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     would skip the shuffle for a side that is already grouped by the keys. Joining on their hash
     as well keeps that shuffle. A lookup below the broadcast threshold needs neither.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("_hash", key_hash).join(lookup.withColumn("_hash", key_hash), ["_hash", *keys], how)
-    return joined.drop("_hash")
+    hashed = ["*", f"{key_hash(keys)} AS _hash"]
+    return rows.selectExpr(hashed).join(lookup.selectExpr(hashed), ["_hash", *keys], how).drop("_hash")
 
 
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,6 +29,17 @@ def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return _filter_by_keys(rows, other, keys, "left_anti")
 
 
+def overlaid(rows: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``newer`` rows, and those of ``rows`` whose keys are not among them."""
+    return not_matching(rows, newer, keys).unionByName(newer)
+
+
+def every_day(daily: DataFrame, day: str, is_active: str) -> DataFrame:
+    """Daily counts for each date from the first through the last that ``is_active``; zeros where there are none."""
+    span = daily.where(is_active).selectExpr(f"sequence(min({day}), max({day})) AS days")
+    return span.selectExpr(f"explode(days) AS {day}").join(daily, day, "left").fillna(0)
+
+
 def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = other.selectExpr(*(f"`{key}` AS `_other_{key}`" for key in keys))
     return rows.join(wanted, F.expr(" AND ".join(f"`{key}` <=> `_other_{key}`" for key in keys)), how)

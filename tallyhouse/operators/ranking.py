@@ -5,23 +5,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import key_hash
+
 # Histogram bins per factor e of magnitude: each bin is a thousandth as wide as its values are large.
 BINS_PER_E_FOLD = 1000
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
-    """The first ``count`` rows of each key, numbered from 1 in column ``rank``. Null is a key.
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int, rank: str) -> DataFrame:
+    """The first ``count`` rows of each key in the SQL ``order``, numbered from 1 in column ``rank``.
 
-    Spark applies a limit of up to 1,000 on each input partition before it shuffles, so a hot key
-    sends at most ``count`` rows per partition. The keys' hash leads the sort because ids share
-    long prefixes, which would force a comparison of whole rows at every step.
+    Null is a key. Spark applies a limit of up to 1,000 on each input partition before it shuffles,
+    so a hot key sends at most ``count`` rows per partition. The keys' hash leads the sort because
+    ids share long prefixes, which would force a comparison of whole rows at every step.
     """
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
-    return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= count)
+    window = f"PARTITION BY {key_hash(keys)}, {', '.join(keys)} ORDER BY {order}"
+    return rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {count}")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The one row of each key that comes first in ``order``."""
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The one row of each key that comes first in the SQL ``order``. ``DESC`` puts nulls last."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 

@@ -1,152 +1,199 @@
 """Window functions along each key's timeline, for keys of any size.
 
-A window partitioned by user puts all rows of the busiest account into one task. ``Timelines``
-first counts the rows per key. If no key is busy it runs the plain window. Otherwise it cuts the
-busy keys' timelines into hours and
+A window partitioned by user puts all rows of the busiest account into one task. ``Timelines`` runs
+that plain window for ordinary keys only. The rows of busy keys are range-partitioned into slices of
+about equal size, however they are bunched in time, and for each set of measures
 
-1. reduces each hour to one summary row,
-2. runs a small window over the summaries to learn what lies before and after each hour,
-3. adds that to the hour as one opening and one closing row, and
-4. runs the ordinary window function within each hour, where those two rows stand in for the rest.
+1. every slice is reduced to one summary row,
+2. a small window over the summaries tells what lies before and after each slice,
+3. that is added to the slice as one opening and one closing row, and
+4. the ordinary window function runs within each slice, where those two rows stand in for the rest.
 
-Both ways give the same result. Other keys are shuffled once, as they would be anyway.
+Both ways give the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import hour_of
-from tallyhouse.operators.skew import busiest_keys
+from tallyhouse.functions.times import interval, micros
+from tallyhouse.operators.skew import split_busy
 from tallyhouse.storage.scratch import materialize
 
-# Session setting: a key with more rows than this is cut into hours.
-BUSY_KEY_ROWS_SETTING = "spark.tallyhouse.busyKeyRows"
-DEFAULT_BUSY_KEY_ROWS = 50_000
-
 _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-WindowFunction = Callable[[Column, WindowSpec], Column]
-
+# Slices are dealt out to tasks by their hash, which comes out even only with several per task.
+_SLICES_PER_TASK = 4
 
-def _nothing(value: Column, _: WindowSpec) -> Column:
-    return F.when(F.lit(False), value)
+WindowFunction = Callable[[str, WindowSpec], Column]
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function, and how one hour of a timeline learns what it needs from the others."""
+    """A window function of the SQL expression ``value``, and how a slice learns what it needs from the others.
+
+    ``summarize`` reduces a slice, and ``carry`` runs over those summaries. Its result goes before the
+    slice's rows, or after them for a measure that ``looks_ahead``.
+    """
 
-    value: Column | str
+    value: str
     compute: WindowFunction
-    summarize: Callable[[Column, Column], Column]
-    opening: WindowFunction = _nothing
-    closing: WindowFunction = _nothing
+    summarize: Callable[[str], Column]
+    carry: WindowFunction
+    looks_ahead: bool = False
 
 
-def _over(aggregate: Callable[[Column], Column], frame: tuple[int, int]) -> WindowFunction:
-    return lambda value, window: aggregate(value).over(window.rowsBetween(*frame))
+def _over(function: Callable[[str], Column], frame: tuple[int, int] | None = None) -> WindowFunction:
+    return lambda column, window: function(column).over(window.rowsBetween(*frame) if frame else window)
 
 
-def running_sum(value: Column | str) -> Measure:
+def running_sum(value: str) -> Measure:
     """The sum through the current row."""
-    return Measure(value, _over(F.sum, _SO_FAR), lambda it, _: F.sum(it), opening=_over(F.sum, _EARLIER))
-
-
-def running_sum_with_ties(value: Column | str) -> Measure:
-    """The sum through the last row that ties with the current one."""
-    return Measure(
-        value,
-        lambda it, window: F.sum(it).over(window.rangeBetween(*_SO_FAR)),
-        lambda it, _: F.sum(it),
-        opening=_over(F.sum, _EARLIER),
-    )
+    return Measure(value, _over(F.sum, _SO_FAR), F.sum, _over(F.sum, _EARLIER))
 
 
 def position() -> Measure:
     """The row's number, from 1."""
-    return running_sum(F.lit(1))
+    return running_sum("1")
 
 
-def earlier_max(value: Column | str) -> Measure:
+def earlier_max(value: str) -> Measure:
     """The greatest value before the current row."""
-    return Measure(value, _over(F.max, _EARLIER), lambda it, _: F.max(it), opening=_over(F.max, _EARLIER))
+    return Measure(value, _over(F.max, _EARLIER), F.max, _over(F.max, _EARLIER))
 
 
-def overall_max(value: Column | str) -> Measure:
+def overall_max(value: str) -> Measure:
     """The greatest value of the whole timeline."""
-    return Measure(value, _over(F.max, _ALL), lambda it, _: F.max(it), opening=_over(F.max, _ALL))
+    return Measure(value, _over(F.max, _ALL), F.max, _over(F.max, _ALL))
 
 
-def previous(value: Column | str) -> Measure:
+def previous(value: str) -> Measure:
     """The value of the row before."""
+    return Measure(value, _over(F.lag), lambda column: F.max_by(column, "_place"), _over(F.lag))
 
-    def lag(it: Column, window: WindowSpec) -> Column:
-        return F.lag(it).over(window)
 
-    return Measure(value, lag, F.max_by, opening=lag)
+def following(value: str) -> Measure:
+    """The value of the row after."""
+    return Measure(value, _over(F.lead), lambda column: F.min_by(column, "_place"), _over(F.lead), looks_ahead=True)
 
 
-def following(value: Column | str) -> Measure:
-    """The value of the row after."""
+def last_known(value: str) -> Measure:
+    """The last non-null value through the current row."""
+    last = partial(F.last, ignorenulls=True)
 
-    def lead(it: Column, window: WindowSpec) -> Column:
-        return F.lead(it).over(window)
+    def last_of_slice(column: str) -> Column:
+        return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("_place")))
 
-    return Measure(value, lead, F.min_by, closing=lead)
+    return Measure(value, _over(last, _SO_FAR), last_of_slice, _over(last, _EARLIER))
 
 
+@dataclass(frozen=True)
 class Timelines:
-    """Windows per key. Creating it runs one count per key over ``rows``; null is a key.
+    """Rows in order per key: ``Timelines.of(rows, keys, order).measure(total=running_sum("x")).rows()``."""
+
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+    whole: DataFrame
+    sliced: DataFrame | None
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], like: DataFrame | None = None
+    ) -> Timelines:
+        """Look for busy keys as ``split_busy`` does, and store their rows in slices. Null is a key."""
+        ordinary, busy = split_busy(rows, keys, like)
+        return cls(keys, order, ordinary, None if busy is None else _slice(busy, [*keys, *order]))
+
+    def measure(self, **measures: Measure) -> Timelines:
+        """Add one column per measure."""
+        values = [f"{measure.value} AS {_input(name)}" for name, measure in measures.items()]
+        marked = self.transform(lambda rows: rows.selectExpr("*", *values))
+        whole = _compute(marked.whole, measures, Window.partitionBy(*self.keys).orderBy(*self.order))
+        if marked.sliced is None:
+            return replace(self, whole=whole)
+        edges = _edges(marked.sliced, self.keys, measures)
+        framed = marked.sliced.withColumn("_edge", F.lit(0)).unionByName(edges, allowMissingColumns=True)
+        sliced = _compute(framed, measures, Window.partitionBy("_slice", *self.keys).orderBy("_edge", "_place"))
+        return replace(self, whole=whole, sliced=sliced.where("_edge = 0").drop("_edge"))
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timelines:
+        """Filter rows or add columns between measures.
+
+        A last step may also aggregate within the keys, which spares the ordinary keys another shuffle.
+        """
+        return replace(self, whole=step(self.whole), sliced=None if self.sliced is None else step(self.sliced))
+
+    def rows(self) -> DataFrame:
+        """The rows of all keys."""
+        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop("_slice", "_place"))
+
+
+def with_trailing_sums(rows: DataFrame, keys: Sequence[str], time: str, period: timedelta, **values: str) -> DataFrame:
+    """Add the sum of each SQL expression over the key's rows in the ``period`` that ends at the row's ``time``.
+
+    The period's start is excluded, its end is included, and a sum of nothing is 0. A sliding frame
+    would add up the whole period again for every row; here a sum is the difference of two running
+    totals. For a busy key each row instead enters one total at its time and leaves it a period later.
+    ``rows`` is read several times; pass in stored rows.
+    """
+    ordinary, busy = split_busy(rows, keys)
+    clock = Window.partitionBy(*keys).orderBy("_clock")
 
-    The object serves any frame whose keys are about as busy as those of ``rows``, such as the
-    steps derived from them. The count decides only how the work is split, never the result.
+    def total(value: str, until: int) -> Column:
+        return F.zeroifnull(F.sum(F.expr(value)).over(clock.rangeBetween(Window.unboundedPreceding, until)))
+
+    sums = {name: total(value, 0) - total(value, -micros(period)) for name, value in values.items()}
+    summed = ordinary.withColumn("_clock", F.unix_micros(time)).withColumns(sums).drop("_clock")
+    if busy is None:
+        return summed
+
+    entering = busy.selectExpr(*keys, time, *(f"zeroifnull({value}) AS {name}_step" for name, value in values.items()))
+    steps = [f"{name}_step" for name in values]
+    leaving = entering.withColumns({time: F.col(time) + interval(period)} | {step: -F.col(step) for step in steps})
+    moves = entering.union(leaving).withColumn("_reads", F.lit(False))
+    events = busy.withColumn("_reads", F.lit(True)).unionByName(moves, allowMissingColumns=True)
+    totals = Timelines.of(events, keys, [time, "_reads"]).measure(**dict(zip(values, map(running_sum, steps))))
+    return summed.union(totals.rows().where("_reads").select(summed.columns))
+
+
+def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Store the rows with the number of their ``_slice`` and an ascending ``_place``.
+
+    Rows that tie are told apart by the partition they come from, so even a mass of copies is split,
+    and in the same way if a task has to run again.
     """
+    count = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(count, *order, "_origin")
+    numbers = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return materialize(ranges.sortWithinPartitions(*order).withColumns(numbers).drop("_origin"), "slices")
+
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._keys = list(keys)
-        limit = int(rows.sparkSession.conf.get(BUSY_KEY_ROWS_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
-        hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
-        self._busy = [row.key_hash for row in busiest_keys(hashes, ["key_hash"], limit).collect()]
-
-    def measure(self, rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
-        """Add one column per measure. ``order`` starts with a timestamp and ascends, nulls first."""
-        marked = rows.withColumns({f"_{name}": _column(measure.value) for name, measure in measures.items()})
-        if not self._busy:
-            return marked.select(*rows.columns, *_compute(measures, Window.partitionBy(*self._keys).orderBy(*order)))
-
-        is_busy = F.xxhash64(*self._keys).isin(self._busy)
-        sliced = marked.withColumns({"_hour": F.when(is_busy, hour_of(order[0])), "_edge": F.lit(0)})
-        framed = sliced.unionByName(self._edges(sliced.where(is_busy), order, measures), allowMissingColumns=True)
-        window = Window.partitionBy(*self._keys, "_hour").orderBy("_edge", *order)
-        return framed.select(*rows.columns, "_edge", *_compute(measures, window)).where("_edge = 0").drop("_edge")
-
-    def settle(self, rows: DataFrame) -> DataFrame:
-        """Store a costly input of ``measure`` if busy keys are going to make it read the rows twice."""
-        return materialize(rows, "timeline") if self._busy else rows
-
-    def _edges(self, busy_rows: DataFrame, order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
-        """The opening and the closing row of each hour of each busy key."""
-        place = F.struct(*order)
-        summaries = busy_rows.groupBy(*self._keys, "_hour").agg(
-            *(measure.summarize(F.col(f"_{name}"), place).alias(f"_{name}") for name, measure in measures.items())
-        )
-        hours = Window.partitionBy(*self._keys).orderBy("_hour")
-        opening = [measure.opening(F.col(f"_{name}"), hours).alias(f"_{name}") for name, measure in measures.items()]
-        closing = [measure.closing(F.col(f"_{name}"), hours).alias(f"_{name}") for name, measure in measures.items()]
-        both = F.array(F.struct(F.lit(-1).alias("_edge"), *opening), F.struct(F.lit(1).alias("_edge"), *closing))
-        return summaries.select(*self._keys, "_hour", both.alias("_both")).select(*self._keys, "_hour", F.inline("_both"))
-
-
-def _compute(measures: dict[str, Measure], window: WindowSpec) -> list[Column]:
-    return [measure.compute(F.col(f"_{name}"), window).alias(name) for name, measure in measures.items()]
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _input(name: str) -> str:
+    """The column that holds a measure's value until the measure is computed."""
+    return f"_{name}_input"
+
+
+def _compute(rows: DataFrame, measures: dict[str, Measure], window: WindowSpec) -> DataFrame:
+    results = {name: measure.compute(_input(name), window) for name, measure in measures.items()}
+    return rows.withColumns(results).drop(*map(_input, measures))
+
+
+def _edges(sliced: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    """The opening row (``_edge`` -1) and the closing row (1) of each slice of each key."""
+    by_column = {_input(name): measure for name, measure in measures.items()}
+    summaries = sliced.groupBy(*keys, "_slice").agg(*(it.summarize(name).alias(name) for name, it in by_column.items()))
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    is_closing = F.col("_edge") == 1
+    return (
+        summaries.withColumns({name: it.carry(name, slices) for name, it in by_column.items()})
+        .withColumn("_edge", F.explode(F.lit([-1, 1])))
+        .withColumns({name: F.when(is_closing == it.looks_ahead, F.col(name)) for name, it in by_column.items()})
+    )

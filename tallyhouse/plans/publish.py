@@ -17,7 +17,7 @@ def publish(warehouse: Warehouse, schema_prefix: str = "") -> list[str]:
         table = model.table(warehouse)
         if not table.exists():
             continue
-        table.compact()
+        table.fold_changes()
         schema = f"{schema_prefix}{model.layer}"
         warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(schema)}")
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(schema)}.{model.name} AS {_select_statement(table)}")

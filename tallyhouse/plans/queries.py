@@ -1,28 +1,37 @@
-"""Named queries that run whole builds, each into a scratch warehouse."""
+"""Named jobs that run whole builds, into the warehouse at ``warehouse`` or a scratch one."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models.catalog import SNAPSHOT, with_upstream
+from tallyhouse.models.catalog import MODELS
 from tallyhouse.models.dataset import Dataset
 from tallyhouse.plans.build import build_models
 from tallyhouse.plans.nightly import rebuild_tagged, run_nightly
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.settings import DEFAULT_RUN_TIME
+from tallyhouse.storage.warehouse import MARTS
 
 
-def daily_warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+def daily_warehouse_build(
+    spark: SparkSession, folder: str, warehouse: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Run the nightly build with its checks, and report each table's rows and USD total."""
-    return run_nightly(Dataset.on_scratch(spark, folder)).tables
+    return run_nightly(Dataset.for_job(spark, folder, warehouse, run_time=run_time)).tables
 
 
-def daily_build_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop the nightly build once the snapshot is stored, start it again, and return its user dimension."""
-    warehouse = Warehouse.scratch(spark)
-    build_models(Dataset(spark, folder, warehouse), with_upstream([SNAPSHOT]))
-    restarted = Dataset(spark, folder, warehouse)
+def daily_build_resume(
+    spark: SparkSession, folder: str, warehouse: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """A recovery drill: stop the nightly build short of the fact, start it again, and return its user dimension."""
+    stopped = Dataset.for_job(spark, folder, warehouse, run_time=run_time)
+    build_models(stopped, [model for model in MODELS.values() if model.layer != MARTS])
+    restarted = Dataset.for_job(spark, folder, stopped.warehouse.folder.location, run_time=run_time)
     run_nightly(restarted)
     return restarted["dim_users"]
 
 
-def model_build_by_tag(spark: SparkSession, folder: str, tag: str = "aggregation") -> DataFrame:
+def model_build_by_tag(
+    spark: SparkSession, folder: str, warehouse: str | None = None, tag: str = "aggregation"
+) -> DataFrame:
     """Build only the models with a tag and those they are made from, and report their row counts."""
-    return rebuild_tagged(Dataset.on_scratch(spark, folder), tag)
+    return rebuild_tagged(Dataset.for_job(spark, folder, warehouse), tag)

@@ -77,9 +77,8 @@ def snapshot_defects(snapshots: DataFrame) -> DataFrame:
         F.when(covers_time, start).alias("starts_at"),
         F.when(covers_time, F.coalesce(F.unix_micros(end), F.lit(_NEVER))).alias("ends"),
     )
-    swept = Timelines(rows, ["user_id"]).measure(
-        rows, ["starts_at"], reach=earlier_max("ends"), next_start=following("starts_at")
-    )
+    timelines = Timelines.of(rows, ["user_id"], ["starts_at"])
+    swept = timelines.measure(reach=earlier_max("ends"), next_start=following("starts_at")).rows()
     overlaps = (F.col("reach") > F.unix_micros("starts_at")) | (F.unix_micros("next_start") < F.col("ends"))
     return (
         swept.groupBy("user_id")

@@ -1,38 +1,56 @@
 """Monitors of volume, freshness and completeness."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, TimestampType
+from pyspark.sql.types import DataType, TimestampType
 
 from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.functions.times import SECOND, whole_elapsed
+from tallyhouse.models.selection import filled
+from tallyhouse.operators.joins import every_day
 
 # A day is a spike above, and a drop below, these multiples of its baseline.
 SPIKE_FACTOR, DROP_FACTOR = 1.5, 0.5
 
 
 def profile_tables(tables: Mapping[str, DataFrame], run_time: datetime) -> DataFrame:
-    """Per column of each table: rows, nulls and exact distinct values; for times also the lag of the latest."""
-    profiles = [_profile_column(name, rows, field) for name, rows in tables.items() for field in rows.schema]
-    lag = whole_elapsed("latest_time", F.lit(run_time), SECOND)
-    return reduce(DataFrame.union, profiles).withColumn("lag_seconds", lag)
+    """Per column of each table: rows, nulls and exact distinct values; for times also the lag of the latest.
 
+    Columns of one type are stacked and counted together, so a shuffled row is just a column's
+    number and one of its distinct values.
+    """
+    columns = [(table, field) for table, rows in tables.items() for field in rows.schema]
+    stacks: dict[DataType, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
+    for number, (table, field) in enumerate(columns):
+        stacks[field.dataType][table].append(f"struct({number} AS column_no, `{field.name}` AS value)")
 
-def _profile_column(table: str, rows: DataFrame, field: StructField) -> DataFrame:
-    """Each column is scanned by itself, so its shuffle carries nothing but its own distinct values."""
-    column = f"`{field.name}`"
-    latest = f"max({column})" if field.dataType == TimestampType() else "CAST(NULL AS timestamp)"
-    return rows.selectExpr(
-        f"'{table}' AS table_name",
-        f"'{field.name}' AS column_name",
-        "count(*) AS row_count",
-        f"count_if({column} IS NULL) AS null_count",
-        f"count(DISTINCT {column}) AS distinct_count",
-        f"{latest} AS latest_time",
+    values = []
+    for data_type, cells in stacks.items():
+        stacked = [tables[table].selectExpr(f"inline(array({', '.join(own)}))") for table, own in cells.items()]
+        time = "value" if data_type == TimestampType() else "timestamp(NULL)"
+        counted = reduce(DataFrame.union, stacked).groupBy("column_no", "value").count()
+        values.append(counted.selectExpr("column_no", "count AS copies", "value IS NULL AS is_null", f"{time} AS time"))
+    # One blank row per column keeps the columns of an empty table in the result.
+    blanks = values[0].sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id)", "0", "true", "NULL")
+
+    names = ", ".join(f"struct({table!r} AS table_name, {field.name!r} AS column_name)" for table, field in columns)
+    figures = {
+        "row_count": F.sum("copies"),
+        "null_count": F.sum(F.when(F.col("is_null"), F.col("copies"))),
+        "distinct_count": F.count_if(~F.col("is_null")),
+        "latest_time": F.max("time"),
+        "lag_seconds": whole_elapsed(F.max("time"), F.lit(run_time), SECOND),
+    }
+    profiles = reduce(DataFrame.union, [*values, blanks]).groupBy("column_no")
+    return (
+        profiles.agg(*(figure.alias(name) for name, figure in figures.items()))
+        .withColumn("name", F.expr(f"array({names})[column_no]"))
+        .select("name.*", *figures)
     )
 
 
@@ -57,16 +75,8 @@ def reconcile_layers(staged: DataFrame, valued: DataFrame, fact: DataFrame) -> D
 
 def volume_anomalies(transactions: DataFrame) -> DataFrame:
     """Each day's row count, silent days included, against the median of the same weekday's last four."""
-    days = transactions.select(F.to_date("created_at").alias("transaction_date"))
-    span = days.agg(F.sequence(F.min("transaction_date"), F.max("transaction_date")).alias("dates"))
-    calendar = span.select(F.explode("dates").alias("transaction_date"), F.lit(0).alias("rows"))
-    counts = (
-        days.withColumn("rows", F.lit(1))
-        .where("transaction_date IS NOT NULL")
-        .unionByName(calendar)
-        .groupBy("transaction_date")
-        .agg(F.sum("rows").alias("transaction_count"))
-    )
+    days = filled(transactions, "created_at").groupBy(F.to_date("created_at").alias("transaction_date"))
+    counts = every_day(days.agg(F.count("*").alias("transaction_count")), "transaction_date", "transaction_count > 0")
 
     weekday = Window.partitionBy(F.dayofweek("transaction_date")).orderBy("transaction_date").rowsBetween(-4, -1)
     earlier = F.sort_array(F.collect_list("transaction_count").over(weekday))

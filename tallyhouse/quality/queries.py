@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tallyhouse.models.dataset import Dataset
 from tallyhouse.models.valuation import VALUED_COLUMNS
 from tallyhouse.quality import audits, checks, monitors
-from tallyhouse.quality.suite import REQUIRED_COLUMNS, SUITE
+from tallyhouse.quality.suite import REQUIRED_COLUMNS, run_suite
 
 
-def data_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+def data_quality_suite(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The number of failures of every declared check on the staging tables and the fact."""
-    return checks.count_failures(SUITE, Dataset(spark, folder))
+    data = Dataset.for_job(spark, folder, warehouse)
+    return run_suite(data, data.warehouse).results
 
 
 def dq_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:

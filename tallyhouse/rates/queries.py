@@ -1,4 +1,4 @@
-"""Named queries about market rates. Those that write files do so in a scratch warehouse."""
+"""Named queries about market rates. Files go to the warehouse at ``warehouse``, or to a scratch one."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,10 +25,10 @@ def rate_fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
     return acquisition.fetch_plan(data["raw_transactions"], usdt_listings(data["exchange_listings"]))
 
 
-def rates_acquisition(spark: SparkSession, folder: str) -> DataFrame:
+def rates_acquisition(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Run the whole rates job and return the rows of the combined CSV."""
     plan, candles = rate_fetch_plan(spark, folder), _candles(spark, folder)
-    return acquisition.acquire_rates(plan, candles, Warehouse.scratch(spark)).combined.rates
+    return acquisition.acquire_rates(plan, candles, Warehouse(spark, warehouse)).combined.rates
 
 
 def rate_acquisition_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,10 +37,10 @@ def rate_acquisition_summary(spark: SparkSession, folder: str) -> DataFrame:
     return acquisition.acquisition_summary(plan, acquisition.planned_rates(plan, _candles(spark, folder)))
 
 
-def rate_files_combine(spark: SparkSession, folder: str) -> DataFrame:
+def rate_files_combine(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Combine the per-currency JSON-lines files into one typed CSV and return its rows."""
     rates = parse_rate_lines(Inputs(spark, folder).rate_file_lines())
-    return acquisition.combine_rates(rates, Warehouse.scratch(spark)).rates
+    return acquisition.combine_rates(rates, Warehouse(spark, warehouse)).rates
 
 
 def rate_gap_ranges(spark: SparkSession, folder: str) -> DataFrame:

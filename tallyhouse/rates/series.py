@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR, interval, is_on_the_hour, micros, whole_elapsed
+from tallyhouse.models.selection import filled
 from tallyhouse.operators.correlation import correlation_matrix
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.operators.smoothing import exponentially_smoothed
@@ -95,8 +96,8 @@ def smoothing_outliers(prices: DataFrame, weight: float = 0.1, tolerance: float
 def daily_candles(staged_rates: DataFrame) -> DataFrame:
     """Daily open, high, low, close and volume per pair. Of repeated candles the most traded one counts."""
     key = ["base_currency", "quote_currency", "open_time"]
-    fullest = [F.desc_nulls_last(name) for name in ("volume", "close_rate", "open_rate", "high_rate", "low_rate")]
-    candles = first_per_key(staged_rates.dropna(subset=key), key, fullest)
+    fullest = "volume DESC, close_rate DESC, open_rate DESC, high_rate DESC, low_rate DESC"
+    candles = first_per_key(filled(staged_rates, *key), key, fullest)
 
     def time_if_known(price: str) -> Column:
         return F.when(F.col(price).isNotNull(), F.col("open_time"))

@@ -1,7 +1,14 @@
-"""Spark session settings that the jobs rely on."""
+"""The Spark session: the settings that the jobs rely on, and running several Spark jobs at once."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Results depend on these: days and hours are UTC, and a product of decimals keeps six places.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -15,18 +22,20 @@ PREFERRED_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small mart spans hundreds of date folders; do not leave all of them to one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    # A few compressed megabytes are a lot of rows; let idle cores share their row groups.
+    "spark.sql.files.openCostInBytes": "1MB",
 }
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to an existing session and return it."""
-    for key, value in REQUIRED_SETTINGS.items():
+    cores = str(spark.sparkContext.defaultParallelism)
+    sized_to_machine = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    preferred = PREFERRED_SETTINGS | (dict.fromkeys(sized_to_machine, cores) if is_local(spark) else {})
+    unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
+    for key, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    for key, value in (PREFERRED_SETTINGS | listing).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
     return spark
 
 
@@ -36,7 +45,21 @@ def create_session(settings: dict[str, str] | None = None) -> SparkSession:
         "spark.app.name": "tallyhouse",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        # Recording the Python call site of every expression triples the time to build a plan.
+        # Recording the Python call site of every expression makes plans much slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One nightly build generates more classes than the default cache of 100 holds.
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     return prepare(SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate())
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in one process, not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at the same time, so that small ones leave no cores idle; return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -11,5 +11,8 @@ FAILED = "failed"
 CANCELLED = "cancelled"
 PENDING = "pending"
 
+# The verification levels that an account can hold.
+KYC_LEVELS = (0, 1, 2, 3, 4)
+
 # The run time that a named query assumes unless it is given one, so that its result is repeatable.
 DEFAULT_RUN_TIME = datetime(2025, 5, 1, 2, tzinfo=UTC)

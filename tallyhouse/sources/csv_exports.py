@@ -7,10 +7,12 @@ accepted only if its shape and all of its values are right.
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_csv_value, split_csv_line, unquote_csv_field
+from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.schemas import CSV_EXPORTS
 from tallyhouse.storage.table import Progress, Table
 from tallyhouse.storage.warehouse import QUARANTINE, RAW, Warehouse
@@ -45,13 +47,17 @@ def judge_lines(lines: DataFrame, export: str) -> DataFrame:
     return typed.select("file_name", "line", verdict.alias("verdict"), *names)
 
 
-def load_export(lines: DataFrame, export: str, warehouse: Warehouse, progress: Progress | None = None) -> Table:
+def load_export(inputs: Inputs, export: str, warehouse: Warehouse, progress: Progress | None = None) -> Table:
     """Replace the export's raw table with its accepted lines, and its quarantine with the others."""
-    judged = judge_lines(lines, export)
-    rejected = judged.where(F.col("verdict") != ACCEPTED).select("file_name", "line", F.col("verdict").alias("reason"))
-    warehouse.table(QUARANTINE, f"{export}_csv").replace(rejected)
-    table = warehouse.table(RAW, export)
-    table.replace(judged.where(F.col("verdict") == ACCEPTED).select(CSV_EXPORTS[export].fieldNames()), progress)
+    table, is_accepted = warehouse.table(RAW, export), F.col("verdict") == ACCEPTED
+    judged = judge_lines(inputs.csv_lines(export), export).withColumn("line", F.when(~is_accepted, F.col("line")))
+    judged.persist(StorageLevel.DISK_ONLY)
+    try:
+        rejected = judged.where(~is_accepted).selectExpr("file_name", "line", "verdict AS reason")
+        warehouse.table(QUARANTINE, f"{export}_csv").replace(rejected)
+        table.replace(judged.where(is_accepted).drop("file_name", "line", "verdict"), progress)
+    finally:
+        judged.unpersist()
     return table
 
 

@@ -13,6 +13,11 @@ RATE_FILE_SUFFIX = "_rates.json"
 # split file is the header.
 _WHOLE_LINES = {"header": "true", "sep": "\u0000\u001f\u0000", "quote": "", "escape": ""}
 
+# Tables of text that costs far more to parse than to read. Within these sizes in bytes, such a table
+# is worth sharing out but may have too few row groups to keep all cores busy.
+_TEXT_TABLES = ("candle_pages", "csv_lines", "rate_file_lines")
+_SPREAD_FROM, _SPREAD_UP_TO_PER_CORE = 2**19, 2**24
+
 
 class Inputs:
     """A landing folder. A table in it is ``NAME.parquet``, either one file or a folder of files.
@@ -30,25 +35,41 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """Read a table with its declared schema."""
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.folder.path(f"{name}.parquet"))
+        rows = self.spark.read.schema(INPUT_TABLES[name]).parquet(self.folder.path(f"{name}.parquet"))
+        return self._spread(name, rows)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as they arrive, with its declared schema."""
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
+        # By default a stream skips files stamped a week before the newest one, as copied backfills are.
+        reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a plain path for a folder; a glob matches a single file too.
-        return reader.parquet(self.folder.path(f"{name}.{{parquet}}"))
+        return self._spread(name, reader.parquet(self.folder.path(f"{name}.{{parquet}}")))
+
+    def csv_lines(self, export: str | None = None) -> DataFrame:
+        """``file_name`` and ``line`` of the CSV files. An archived header is kept as a null line.
 
-    def csv_lines(self) -> DataFrame:
-        """``file_name`` and ``line`` of the CSV files. An archived header is kept as a null line."""
+        If an export is named, the files of others may be left out, and it is an error if it has none:
+        taking a missing export for an empty one would make the snapshot close every user.
+        """
         if self.has("csv_lines"):
-            return self.table("csv_lines").select("file_name", F.when(F.col("line_no") != 1, F.col("line")).alias("line"))
-        lines = self.spark.read.options(pathGlobFilter="*.csv", **_WHOLE_LINES).csv(self.folder.location, "line string")
-        return lines.select("_metadata.file_name", "line")
+            return self.table("csv_lines").selectExpr("file_name", "if(line_no = 1, NULL, line) AS line")
+        pattern = f"{export}{{,_*}}.csv" if export else "*.csv"
+        if export and not self.folder.names(pattern):
+            raise FileNotFoundError(f"{self.folder.location} holds no {export} export")
+        reader = self.spark.read.options(pathGlobFilter=pattern, **_WHOLE_LINES)
+        return reader.csv(self.folder.location, "line string").select("_metadata.file_name", "line")
 
     def rate_file_lines(self) -> DataFrame:
         """The ``line`` column of the JSON-lines files named ``CURRENCY_rates.json``."""
         if self.has("rate_file_lines"):
             return self.table("rate_file_lines").where(F.col("file_name").endswith(RATE_FILE_SUFFIX)).select("line")
         return self.spark.read.text(self.folder.location, pathGlobFilter=f"*{RATE_FILE_SUFFIX}").toDF("line")
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        if name not in _TEXT_TABLES or not self.has(name):
+            return rows
+        size, cores = self.folder.size(f"{name}.parquet"), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if _SPREAD_FROM <= size < _SPREAD_UP_TO_PER_CORE * cores else rows

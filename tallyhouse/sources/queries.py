@@ -1,34 +1,31 @@
-"""Named queries that load landed files. Loads write to a warehouse in scratch space."""
+"""Named jobs that read landed files. Loads write to the warehouse at ``warehouse``, or to a scratch one."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources import csv_exports, market
+from tallyhouse.sources import market
+from tallyhouse.sources.csv_exports import load_export, load_report
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.storage.warehouse import Warehouse
 
 
-def _load(spark: SparkSession, folder: str, export: str) -> DataFrame:
-    return csv_exports.load_export(Inputs(spark, folder).csv_lines(), export, Warehouse.scratch(spark)).read()
-
-
-def load_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
+def load_transactions_csv(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Load the transaction CSV files into the typed raw table, setting malformed lines aside."""
-    return _load(spark, folder, "transactions")
+    return load_export(Inputs(spark, folder), "transactions", Warehouse(spark, warehouse)).read()
 
 
-def load_users_csv(spark: SparkSession, folder: str) -> DataFrame:
+def load_users_csv(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Load the user CSV files into the typed raw table, setting malformed lines aside."""
-    return _load(spark, folder, "users")
+    return load_export(Inputs(spark, folder), "users", Warehouse(spark, warehouse)).read()
 
 
-def load_rates_csv(spark: SparkSession, folder: str) -> DataFrame:
+def load_rates_csv(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Load the candle CSV files into the typed raw table, setting malformed lines aside."""
-    return _load(spark, folder, "rates")
+    return load_export(Inputs(spark, folder), "rates", Warehouse(spark, warehouse)).read()
 
 
 def csv_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count each CSV file's accepted and rejected lines."""
-    return csv_exports.load_report(Inputs(spark, folder).csv_lines())
+    return load_report(Inputs(spark, folder).csv_lines())
 
 
 def usdt_listing_map(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.functions.parsing import json_document, parse_json_value
 from tallyhouse.sources.schemas import RATES
 
+_TIMES = ("open_time", "close_time")
+
 # Standard quoting, text kept as it is and times to the millisecond, so that nothing is lost on the way.
 _CSV_FORMAT = {
     "header": "true",
@@ -27,19 +30,15 @@ def parse_rate_lines(lines: DataFrame) -> DataFrame:
 
 def write_currency_files(rates: DataFrame, location: str) -> None:
     """Write JSON lines, times in epoch milliseconds, into a subfolder ``currency=NAME`` per currency."""
-    lines = rates.withColumns(
-        {
-            "open_time": F.unix_millis("open_time"),
-            "close_time": F.unix_millis("close_time"),
-            "currency": F.col("base_currency"),
-        }
-    )
+    lines = rates.withColumns({name: F.unix_millis(name) for name in _TIMES} | {"currency": F.col("base_currency")})
     lines.hint("rebalance", "currency").write.partitionBy("currency").json(location, ignoreNullFields=False)
 
 
 def read_currency_files(spark: SparkSession, location: str) -> DataFrame:
     """The rates that ``write_currency_files`` wrote."""
-    return parse_rate_lines(spark.read.text(location, recursiveFileLookup=True).toDF("line"))
+    written = StructType([StructField(it.name, LongType()) if it.name in _TIMES else it for it in RATES])
+    lines = spark.read.json(location, written, mode="FAILFAST", recursiveFileLookup=True)
+    return lines.withColumns({name: F.timestamp_millis(name) for name in _TIMES})
 
 
 def write_rates_csv(rates: DataFrame, location: str) -> None:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from copy import copy
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,47 +14,59 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
         self.location = str(location).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._entry("").getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def path(self, name: str = "") -> str:
-        """The full path of an entry, or of the folder itself."""
-        return f"{self.location}/{name}" if name else self.location
+    def path(self, name: str) -> str:
+        """The full path of an entry."""
+        return f"{self.location}/{name}"
 
-    def exists(self, name: str = "") -> bool:
+    def subfolder(self, name: str) -> Folder:
+        """A folder within this one, whether or not it exists."""
+        inner = copy(self)
+        inner.location = self.path(name)
+        return inner
+
+    def exists(self, name: str) -> bool:
         """Whether the entry exists."""
         return self._files.exists(self._entry(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The last path element of every entry that matches a glob pattern, sorted."""
         return sorted(status.getPath().getName() for status in self._files.globStatus(self._entry(pattern)) or [])
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
+    def read_json(self, name: str) -> Any:
+        """The content of a small JSON file."""
         stream = self._files.open(self._entry(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. An existing file is never replaced."""
+    def publish_json(self, name: str, content: Any) -> None:
+        """Create a small JSON file that appears whole or not at all. An existing file is never replaced."""
         draft = self._entry(f"{name}.{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps(content).encode())
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"another job has written {self.path(name)}")
 
-    def new_temporary_folder(self, prefix: str) -> str:
+    def new_temporary_folder(self, prefix: str) -> Folder:
         """Make a subfolder with a fresh name, which is removed again when the application ends."""
         name = f"{prefix}-{uuid4().hex}"
-        self._files.mkdirs(self._entry(name))
-        self._files.deleteOnExit(self._entry(name))
-        return self.path(name)
+        made = self._entry(name)
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
+        return self.subfolder(name)
 
     def _entry(self, name: str):
         return self._hadoop_path(self.path(name))

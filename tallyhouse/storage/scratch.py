@@ -4,12 +4,13 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import is_local
 from tallyhouse.storage.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new, empty folder that every executor can reach and that lasts as long as the application."""
     return Folder(spark, _shared_root(spark)).new_temporary_folder(f"tallyhouse-{purpose}")
 
@@ -20,7 +21,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that outlives any executor. Later steps also get column pruning
     and a true size to choose their joins by.
     """
-    location = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    location = scratch_folder(rows.sparkSession, purpose).path("rows")
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
@@ -30,7 +31,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()

@@ -1,34 +1,26 @@
-"""Parquet tables whose changes are all-or-nothing.
+"""Plain Parquet tables that a job can change without ever showing half of the change::
 
-Spark cannot overwrite a folder that it is reading, and an overwrite that stops midway leaves
-neither the old rows nor the new. So every write goes to a fresh folder, and a small numbered file
-then names the folders that make up the table::
-
-    versions/00000003.json                        the current version
+    _manifest/00000003.json                       which folders are current, and the writer's progress
     data/write=4f2a/transaction_date=2025-01-31/  rows
-    changes/write=9c1e/                           upserts that are not folded into data/ yet
+    changes/write=9c1e/                           recent upserts, not yet folded into data/
 
-The version file also carries the writing job's progress (its run, its last batch), so rows and
-progress become visible together and a restarted job repeats nothing. Files are never changed or
-removed. A table takes one writer at a time.
+Rows and progress (a run, a batch) become visible together, so a restarted job repeats nothing.
+Files are never changed or removed. A table takes one writer at a time.
 """
 
-from __future__ import annotations
-
-import json
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import matching, not_matching
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.storage.folder import Folder
+from tallyhouse.storage.manifest import Manifest
 
 # Upserts that may wait beside the data before they are folded into it.
 MAX_PENDING_UPSERTS = 16
@@ -36,17 +28,6 @@ MAX_PENDING_UPSERTS = 16
 Progress = dict[str, Any]
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. Number 0 is the table before its first write."""
-
-    number: int = 0
-    schema: dict | None = None
-    data: Sequence[str] = ()
-    changes: Sequence[str] = ()
-    progress: Progress = field(default_factory=dict)
-
-
 def dates_in(rows: DataFrame, column: str) -> list[date]:
     """The distinct dates of a column, for pruning partitions. The calendar bounds their number."""
     return sorted(day for (day,) in rows.select(F.to_date(column)).dropna().distinct().collect())
@@ -55,36 +36,32 @@ def dates_in(rows: DataFrame, column: str) -> list[date]:
 class Table:
     """A stored table, optionally partitioned by a never-null date column and upserted by a key."""
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None, key: Sequence[str] = ()):
-        self.spark = spark
-        self.folder = Folder(spark, location)
+    def __init__(self, folder: Folder, partition_by: str | None = None, key: Sequence[str] = ()):
+        self.folder = folder
         self.partition_by = partition_by
         self.key = list(key)
-        self._known = Version()
+        self._manifest = Manifest(folder)
 
     @property
-    def version(self) -> Version:
-        """The newest committed version."""
-        if self._known.number == 0 or self.folder.exists(_version_file(self._known.number + 1)):
-            for name in self.folder.names("versions/*.json")[-1:]:
-                self._known = self._load(f"versions/{name}")
-        return self._known
+    def version(self) -> int:
+        """How many writes have finished."""
+        return self._manifest.current()[0]
 
     @property
     def progress(self) -> Progress:
         """What the jobs that wrote the table have recorded with it."""
-        return self.version.progress
+        return self._state.get("progress", {})
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self.version.number > 0
+        return self.version > 0
 
     def read(self) -> DataFrame:
         """The current rows. The frame stays valid, and the same, while the table moves on."""
-        version = self.version
-        if version.number == 0:
+        state = self._state
+        if not state:
             raise FileNotFoundError(f"no table has been stored at {self.folder.location}")
-        return self._read(version)
+        return self._read(state)
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The current rows of some dates; the files of other dates are not opened."""
@@ -93,106 +70,104 @@ class Table:
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace all rows, and the recorded progress with them."""
         data = [self._write_data(rows)]
-        self._commit(schema=rows.schema.jsonValue(), data=data, changes=[], progress=progress or {})
+        self._manifest.update(schema=rows.schema.jsonValue(), data=data, changes=[], progress=progress or {})
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows."""
         if not self.exists():
             self.replace(rows, progress)
             return
-        self.compact()
-        self._commit(data=[*self.version.data, self._write_data(rows)], progress=self.progress | (progress or {}))
+        self.fold_changes()
+        self._advance(progress, data=[*self._state["data"], self._write_data(rows)])
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date], progress: Progress | None = None) -> None:
         """Make ``rows`` the whole content of the given dates. The files of other dates stay as they are."""
-        self.compact()
-        self._commit(data=self._rewrite_dates(rows, dates), progress=self.progress | (progress or {}))
+        self.fold_changes()
+        self._advance(progress, data=self._rewrite_dates(rows, dates))
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, progress: Progress | None = None) -> None:
-        """Delete the keys in ``removed``, then let each row take the place of all rows with its key.
+    def upsert(self, rows: DataFrame, progress: Progress | None = None, delete_if: str = "false") -> None:
+        """Let each row take the place of all rows with its key, or just delete them if ``delete_if`` holds for it.
 
-        ``rows`` holds at most one row per key, and null is a key like any other. Corrections are
-        usually few but scattered over all dates, so they are stored beside the data and applied on
+        ``rows`` has at most one row per key, and null is a key like any other. Corrections are few
+        but scattered over nearly all dates, so they are stored beside the data and applied on
         reading: an upsert costs what its batch costs, not what the table does.
         """
+        if not self.key:
+            raise ValueError(f"{self.folder.location} has no key to upsert by")
         if not self.exists():
-            self.replace(rows, progress)
+            self.replace(rows.where(f"({delete_if}) IS NOT TRUE"), progress)
             return
-        changes = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            removals = removed.select(*self.key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
         folder = _new_folder("changes")
-        changes.withColumn("_version", F.lit(self.version.number + 1)).write.parquet(self.folder.path(folder))
-        self._commit(changes=[*self.version.changes, folder], progress=self.progress | (progress or {}))
-        if len(self.version.changes) > MAX_PENDING_UPSERTS:
-            self.compact()
+        changes = rows.selectExpr("*", f"({delete_if}) IS TRUE AS _deleted", f"{self.version + 1} AS _version")
+        changes.write.parquet(self.folder.path(folder))
+        self._advance(progress, key=self.key, changes=[*self._state["changes"], folder])
+        if len(self._state["changes"]) > MAX_PENDING_UPSERTS:
+            self.fold_changes()
 
-    def compact(self) -> None:
+    def fold_changes(self) -> None:
         """Fold pending upserts into the data, rewriting only the dates that rows leave or enter."""
-        version = self.version
-        if not version.changes:
+        state = self._state
+        if not state["changes"]:
             return
         if self.partition_by is None:
-            self.replace(self.read(), version.progress)
+            self.replace(self.read(), self.progress)
             return
-        dates = self._touched_dates(self._read_data(version), version.changes)
-        self._commit(data=self._rewrite_dates(self.read(), dates), changes=[])
+        dates = self._touched_dates(self._read_data(state), state["changes"])
+        self._manifest.update(data=self._rewrite_dates(self.read(), dates), changes=[])
 
-    def dates_changed_since(self, number: int) -> list[date]:
+    def dates_changed_since(self, version: int) -> list[date]:
         """The dates whose rows may differ between an earlier version and the current one."""
-        earlier, current = self._load(_version_file(number)), self.version
-        before, now = ({day for write in it.data for day in self._date_folders(write)} for it in (earlier, current))
-        rewritten = {date.fromisoformat(folder.rpartition("=")[2]) for folder in before ^ now}
-        upserted = self._touched_dates(self._read(earlier), set(earlier.changes) ^ set(current.changes))
-        return sorted(rewritten.union(upserted))
+        earlier, current = self._manifest.earlier(version), self._state
+        rewritten = set(self._date_folders(earlier["data"])) ^ set(self._date_folders(current["data"]))
+        upserted = self._touched_dates(self._read(earlier), set(earlier["changes"]) ^ set(current["changes"]))
+        return sorted({date.fromisoformat(folder.rpartition("=")[2]) for folder in rewritten}.union(upserted))
 
     def data_folders(self) -> list[str]:
         """The folders, relative to the table, that hold the current data files; one per date if partitioned."""
-        if self.partition_by is None:
-            return list(self.version.data)
-        return [folder for write in self.version.data for folder in self._date_folders(write)]
+        return self._date_folders(self._state["data"]) if self.partition_by else self._state["data"]
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to clear between runs."""
-        version = self.version
-        used = {"/".join(folder.split("/")[:2]) for folder in (*version.data, *version.changes)}
-        writes = [f"{area}/{name}" for area in ("data", "changes") for name in self.folder.names(f"{area}/write=*")]
-        unused = [write for write in writes if write not in used]
-        for write in sorted(used - {*version.data, *version.changes}):
-            unused += [folder for folder in self._date_folders(write) if folder not in version.data]
-        return [self.folder.path(folder) for folder in unused]
-
-    def _load(self, file: str) -> Version:
-        return Version(**json.loads(self.folder.read_text(file)))
-
-    def _read(self, version: Version) -> DataFrame:
-        rows = self._read_data(version)
-        if not version.changes:
+        used = {*self._state.get("data", ()), *self._state.get("changes", ())}
+        unused = []
+        for area in ("data", "changes"):
+            for write in {f"{area}/{name}" for name in self.folder.names(f"{area}/write=*")} - used:
+                parts = {f"{write}/{name}" for name in self.folder.names(f"{write}/*=*")}
+                unused += parts - used if parts & used else [write]
+        return sorted(map(self.folder.path, unused))
+
+    @property
+    def _state(self) -> dict[str, Any]:
+        return self._manifest.current()[1]
+
+    def _advance(self, progress: Progress | None, **entries: Any) -> None:
+        self._manifest.update(progress=self.progress | (progress or {}), **entries)
+
+    def _read(self, state: dict[str, Any]) -> DataFrame:
+        rows = self._read_data(state)
+        if not state["changes"]:
             return rows
-        changes = self._read_changes(version.changes)
-        newest = first_per_key(changes, self.key, [F.desc("_version"), F.asc("_removed")])
-        return not_matching(rows, changes, self.key).unionByName(newest.where("NOT _removed").select(rows.columns))
+        changes = self._read_changes(state["changes"])
+        newest = first_per_key(changes, state["key"], "_version DESC").where("NOT _deleted")
+        return not_matching(rows, changes, state["key"]).union(newest.drop("_deleted", "_version"))
 
-    def _read_data(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        columns = schema.fieldNames()
-        reader = self.spark.read.schema(schema.add("write", "string")).option("basePath", self.folder.path("data"))
-        return reader.parquet(*map(self.folder.path, version.data)).select(columns)
+    def _read_data(self, state: dict[str, Any]) -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
+        columns = [f"`{name}`" for name in schema.names]
+        reader = self.folder.spark.read.schema(schema.add("write", "string"))
+        return reader.load(self._paths(state["data"]), "parquet", basePath=self.folder.path("data")).selectExpr(columns)
 
     def _read_changes(self, folders: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(self.version.schema).add("_removed", "boolean").add("_version", "integer")
-        return self.spark.read.schema(schema).parquet(*map(self.folder.path, folders))
+        schema = StructType.fromJson(self._state["schema"]).add("_deleted", "boolean").add("_version", "integer")
+        return self.folder.spark.read.schema(schema).parquet(*self._paths(folders))
 
     def _touched_dates(self, rows: DataFrame, change_folders: Collection[str]) -> list[date]:
         """The dates that the changes take some of ``rows`` from, or put rows into."""
-        changes = self._read_changes(change_folders)
-        outdated = matching(rows, changes, self.key)
-        return dates_in(outdated.select(self.partition_by).union(changes.select(self.partition_by)), self.partition_by)
-
-    def _is_among(self, dates: Collection[date]) -> str:
-        literals = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
-        return f"{self.partition_by} IN ({literals})" if dates else "false"
+        if not change_folders:
+            return []
+        changes, day = self._read_changes(change_folders), self.partition_by
+        left, entered = matching(rows, changes, self.key), changes.where("NOT _deleted")
+        return dates_in(left.select(day).union(entered.select(day)), day)
 
     def _write_data(self, rows: DataFrame) -> str:
         folder = _new_folder("data")
@@ -203,23 +178,47 @@ class Table:
         return folder
 
     def _rewrite_dates(self, rows: DataFrame, dates: Collection[date]) -> list[str]:
+        if not dates:
+            return self._state["data"]
         retired = tuple(f"/{self.partition_by}={day.isoformat()}" for day in dates)
         kept = [folder for folder in self.data_folders() if not folder.endswith(retired)]
         return [*kept, self._write_data(rows.where(self._is_among(dates)))]
 
-    def _date_folders(self, folder: str) -> list[str]:
-        if f"/{self.partition_by}=" in folder:
-            return [folder]
-        return [f"{folder}/{name}" for name in self.folder.names(f"{folder}/{self.partition_by}=*")]
-
-    def _commit(self, **changed: Any) -> None:
-        version = replace(self.version, number=self.version.number + 1, **changed)
-        self.folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
-        self._known = version
-
+    def _is_among(self, dates: Collection[date]) -> str:
+        literals = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
+        return f"{self.partition_by} IN ({literals})" if dates else "false"
 
-def _version_file(number: int) -> str:
-    return f"versions/{number:08d}.json"
+    def _date_folders(self, folders: Collection[str]) -> list[str]:
+        """The folders, with each whole write among them replaced by its folders per date."""
+        dated = [folder for folder in folders if f"/{self.partition_by}=" in folder]
+        for write in set(folders).difference(dated):
+            dated += [f"{write}/{name}" for name in self.folder.names(f"{write}/{self.partition_by}=*")]
+        return sorted(dated)
+
+    def _paths(self, folders: Collection[str]) -> list[str]:
+        return [self.folder.path(folder) for folder in folders]
+
+
+class FileSet:
+    """Files in any format that are replaced as a whole, such as an export or a fitted model."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        self._manifest = Manifest(folder)
+
+    def replace(self, write: Callable[[str], object]) -> str:
+        """Let ``write`` fill a fresh folder, then make that the current one and return it."""
+        name = _new_folder("data")
+        write(self._folder.path(name))
+        self._manifest.update(data=[name])
+        return self._folder.path(name)
+
+    def current(self) -> str:
+        """The folder of the last ``replace`` that finished."""
+        version, state = self._manifest.current()
+        if version == 0:
+            raise FileNotFoundError(f"no files have been stored at {self._folder.location}")
+        return self._folder.path(state["data"][0])
 
 
 def _new_folder(area: str) -> str:

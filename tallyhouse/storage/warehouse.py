@@ -1,16 +1,13 @@
 """The warehouse's layout: one folder per schema, and in it one folder per table or file set."""
 
-from __future__ import annotations
-
-from collections.abc import Callable, Sequence
-from uuid import uuid4
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.session import prepare
 from tallyhouse.storage.folder import Folder
 from tallyhouse.storage.scratch import scratch_folder
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.table import FileSet, Table
 
 # The schemas of the nightly build, in the order in which data flows through them.
 RAW, STAGING, SNAPSHOTS, INTERMEDIATE, MARTS = "raw", "staging", "snapshots", "intermediate", "marts"
@@ -18,46 +15,29 @@ RAW, STAGING, SNAPSHOTS, INTERMEDIATE, MARTS = "raw", "staging", "snapshots", "i
 QUARANTINE, AUDIT, LIVE, EXPORTS, FITTED = "quarantine", "audit", "live", "exports", "fitted"
 
 
-class FileSet:
-    """Files in any format that are replaced as a whole, such as an export or a fitted model."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        self._folder = Folder(spark, location)
-
-    def replace(self, write: Callable[[str], object]) -> str:
-        """Let ``write`` fill a fresh folder, then make that the current one and return it."""
-        name = f"files-{uuid4().hex}"
-        write(self._folder.path(name))
-        self._folder.publish_text(f"versions/{self._newest_number() + 1:08d}.txt", name)
-        return self._folder.path(name)
-
-    def current(self) -> str:
-        """The folder of the last ``replace`` that finished."""
-        number = self._newest_number()
-        if number == 0:
-            raise FileNotFoundError(f"no files have been stored at {self._folder.location}")
-        return self._folder.path(self._folder.read_text(f"versions/{number:08d}.txt"))
-
-    def _newest_number(self) -> int:
-        return max((int(name.removesuffix(".txt")) for name in self._folder.names("versions/*.txt")), default=0)
-
-
 class Warehouse:
-    """A warehouse at a location that all executors share."""
+    """A warehouse at a location that all executors share.
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = prepare(spark)
-        self.folder = Folder(spark, location)
+    Without a location it is an empty one in scratch space, for running a job without lasting effect.
+    """
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared checkpoint folder, for running a job without lasting effect."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+    def __init__(self, spark: SparkSession, location: str | None = None):
+        self.spark = prepare(spark)
+        self.folder = scratch_folder(spark, "warehouse") if location is None else Folder(spark, location)
 
     def table(self, schema: str, name: str, partition_by: str | None = None, key: Sequence[str] = ()) -> Table:
         """A table of the warehouse, whether or not it has been written yet."""
-        return Table(self.spark, self.folder.path(f"{schema}/{name}"), partition_by, key)
+        return Table(self.folder.subfolder(f"{schema}/{name}"), partition_by, key)
 
     def files(self, schema: str, name: str) -> FileSet:
         """A file set of the warehouse, whether or not it has been written yet."""
-        return FileSet(self.spark, self.folder.path(f"{schema}/{name}"))
+        return FileSet(self.folder.subfolder(f"{schema}/{name}"))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that earlier versions and unfinished writes have left. Ask while no job is writing."""
+        return [
+            folder
+            for schema in self.folder.names("*")
+            for name in self.folder.names(f"{schema}/*")
+            for folder in self.table(schema, name).superseded_folders()
+        ]

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import DAY, SECOND, interval, whole_elapsed
 from tallyhouse.incremental.change_feed import clean_changes
-from tallyhouse.models.valuation import TRANSACTION_COLUMNS
 from tallyhouse.operators.joins import look_up
 from tallyhouse.settings import CANCELLED, COMPLETED, FAILED, PENDING
+from tallyhouse.sources.schemas import TRANSACTION_COLUMNS
 from tallyhouse.storage.warehouse import LIVE
 from tallyhouse.streaming.job import MicroBatch, StreamJob, unseen, with_stored
 
@@ -24,7 +24,7 @@ class TransactionState(StreamJob):
     key = ("txn_id",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_changes(stream).where("txn_id IS NOT NULL").withColumn("arrival_date", F.to_date("arrived_at"))
+        return clean_changes(stream).where("txn_id IS NOT NULL")
 
     def apply(self, batch: MicroBatch) -> None:
         log = self.data.warehouse.table(LIVE, "transaction_state_log", partition_by="arrival_date")

@@ -2,7 +2,7 @@
 
 Rows arrive days late here and none may be dropped, so there is no watermark behind which Spark
 could forget its state. A job whose state grows with the transactions therefore keeps it in stored
-tables, of which a batch reads only its own dates or keys, instead of in the executors' state store.
+tables, of which a batch takes only its own dates or keys, instead of in the executors' state store.
 """
 
 from __future__ import annotations
@@ -35,13 +35,16 @@ class MicroBatch:
         if self._is_new_to(table):
             table.append(rows, {"batch": self.number})
 
-    def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
+    def upsert(self, table: Table, rows: DataFrame, delete_if: str = "false") -> None:
         """Upsert rows into the table, unless it has taken this batch already."""
         if self._is_new_to(table):
-            table.upsert(rows, removed, {"batch": self.number})
+            table.upsert(rows, {"batch": self.number}, delete_if)
 
     def _is_new_to(self, table: Table) -> bool:
-        return table.progress.get("batch", -1) < self.number
+        taken = table.progress.get("batch", -1)
+        if taken > self.number:
+            raise RuntimeError(f"{table.folder.location} is ahead of its stream, whose checkpoint must have been lost")
+        return taken < self.number
 
 
 class StreamJob(ABC):
@@ -74,7 +77,7 @@ class StreamJob(ABC):
         return (
             self.prepare(self.data.inputs.stream(self.source, files_per_batch))
             .writeStream.outputMode("update")
-            .option("checkpointLocation", self.table.folder.path("checkpoint"))
+            .option("checkpointLocation", self.table.folder.path("_checkpoint"))
             .foreachBatch(lambda rows, number: self.apply(MicroBatch(rows, number)))
             .trigger(**trigger)
             .start()
@@ -87,10 +90,16 @@ class StreamJob(ABC):
 
 
 def with_stored(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
-    """The rows, together with the table's rows that share their keys."""
+    """The rows, together with the table's rows that share their keys.
+
+    In a partitioned table the keys alone are searched first, and only dates that hold one are read in full.
+    """
     if not table.exists():
         return rows
-    return rows.unionByName(matching(table.read(), rows.select(*keys).distinct(), keys))
+    stored, wanted = table.read(), rows.select(*keys).distinct()
+    if table.partition_by:
+        stored = table.read_dates(dates_in(matching(stored, wanted, keys), table.partition_by))
+    return rows.unionByName(matching(stored, wanted, keys))
 
 
 def unseen(rows: DataFrame, log: Table, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Named queries that run a streaming job over all landed files, into a scratch warehouse."""
+"""Named jobs that run a stream until it has caught up, into the warehouse at ``warehouse`` or a scratch one."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,42 +8,57 @@ from tallyhouse.streaming.changes import SettlementTimes, TransactionState
 from tallyhouse.streaming.transactions import FactEnrichment, HourlyPairVolume, TransactionIngest, VelocityAlerts
 from tallyhouse.streaming.users import KycChangeAlerts
 
-
-def stream_transaction_ingest(spark: SparkSession, folder: str) -> DataFrame:
+# The streaming jobs, by the name of the table that each keeps.
+STREAM_JOBS = {
+    job.name: job
+    for job in (
+        TransactionIngest,
+        FactEnrichment,
+        HourlyPairVolume,
+        VelocityAlerts,
+        TransactionState,
+        SettlementTimes,
+        KycChangeAlerts,
+        CandleIngest,
+    )
+}
+
+
+def stream_transaction_ingest(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Stream transactions into a clean table exactly once, setting incomplete rows aside."""
-    return TransactionIngest(Dataset.on_scratch(spark, folder)).catch_up()
+    return TransactionIngest(Dataset.for_job(spark, folder, warehouse)).catch_up()
 
 
-def stream_fact_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+def stream_fact_enrichment(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Stream transactions into the fact, with their USD value and the KYC level of their time."""
-    return FactEnrichment(Dataset.on_scratch(spark, folder)).catch_up()
+    return FactEnrichment(Dataset.for_job(spark, folder, warehouse)).catch_up()
 
 
-def stream_hourly_pair_volume(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_pair_volume(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Keep hourly counts and completed amounts per currency pair as transactions stream in."""
-    return HourlyPairVolume(Dataset.on_scratch(spark, folder)).catch_up()
+    return HourlyPairVolume(Dataset.for_job(spark, folder, warehouse)).catch_up()
 
 
-def stream_velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_velocity_alerts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Alert on users who make five or more transactions within ten minutes."""
-    return VelocityAlerts(Dataset.on_scratch(spark, folder)).catch_up()
+    return VelocityAlerts(Dataset.for_job(spark, folder, warehouse)).catch_up()
 
 
-def stream_transaction_state(spark: SparkSession, folder: str) -> DataFrame:
+def stream_transaction_state(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Keep each transaction's latest state from the change feed."""
-    return TransactionState(Dataset.on_scratch(spark, folder)).catch_up()
+    return TransactionState(Dataset.for_job(spark, folder, warehouse)).catch_up()
 
 
-def stream_settlement_times(spark: SparkSession, folder: str) -> DataFrame:
+def stream_settlement_times(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Match pending transactions in the change feed with their outcome within a day."""
-    return SettlementTimes(Dataset.on_scratch(spark, folder)).catch_up()
+    return SettlementTimes(Dataset.for_job(spark, folder, warehouse)).catch_up()
 
 
-def stream_kyc_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_kyc_change_alerts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Announce KYC upgrades and downgrades as user exports stream in."""
-    return KycChangeAlerts(Dataset.on_scratch(spark, folder)).catch_up()
+    return KycChangeAlerts(Dataset.for_job(spark, folder, warehouse)).catch_up()
 
 
-def stream_candle_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_candle_ingest(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Parse candle responses as they land and keep the newest reading of each symbol's hour."""
-    return CandleIngest(Dataset.on_scratch(spark, folder)).catch_up()
+    return CandleIngest(Dataset.for_job(spark, folder, warehouse)).catch_up()

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.selection import filled
 from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.functions.times import hour_of
-from tallyhouse.models.fact import distinct_rates, preferred_rows, with_calendar, with_kyc_level
+from tallyhouse.models.fact import as_fact, preferred_rows, with_kyc_level, with_possible_values
+from tallyhouse.models.selection import filled
 from tallyhouse.models.staging import clean
-from tallyhouse.models.valuation import TRANSACTION_COLUMNS, value_in_usd
 from tallyhouse.operators.joins import matching
 from tallyhouse.quality.audits import missing_fields
 from tallyhouse.quality.suite import REQUIRED_COLUMNS
 from tallyhouse.settings import COMPLETED
-from tallyhouse.sources.schemas import TRANSACTIONS
+from tallyhouse.sources.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
 from tallyhouse.storage.table import dates_in
 from tallyhouse.storage.warehouse import LIVE, QUARANTINE
 from tallyhouse.streaming.job import MicroBatch, StreamJob, unseen, with_stored
@@ -52,10 +51,10 @@ class FactEnrichment(StreamJob):
         return clean(stream, TRANSACTIONS)
 
     def apply(self, batch: MicroBatch) -> None:
-        rates = distinct_rates(self.data.stored("int_usdt_rates").read())
-        history = self.data.stored("int_user_kyc_history").read()
-        candidates = with_calendar(with_kyc_level(value_in_usd(batch.rows, rates, self.data.parameters.usdt), history))
-        batch.upsert(self.table, preferred_rows(with_stored(candidates, self.table, self.key)))
+        rates, history = (self.data.stored(name).read() for name in ("int_usdt_rates", "int_user_kyc_history"))
+        valued = with_possible_values(with_kyc_level(batch.rows, history), rates, self.data.parameters.usdt)
+        candidates = with_stored(as_fact(valued, "kyc_valid_from"), self.table, self.key)
+        batch.upsert(self.table, preferred_rows(candidates))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("kyc_valid_from")

@@ -29,21 +29,20 @@ class KycChangeAlerts(StreamJob):
     def apply(self, batch: MicroBatch) -> None:
         known = self.data.warehouse.table(LIVE, "kyc_versions", key=self.key)
         sightings = with_stored(batch.rows.withColumn("batch", F.lit(batch.number)), known, ["user_id"])
-        versions = first_per_key(sightings, self.key, [F.asc("seen_at"), F.desc("kyc_level"), F.asc("batch")]).persist()
+        versions = first_per_key(sightings, self.key, "seen_at, kyc_level DESC, batch").persist()
         try:
             news = versions.where(F.col("batch") == batch.number)
-            affected = look_up(versions, news.select("user_id").distinct(), ["user_id"], "left_semi").drop("batch")
+            affected = look_up(versions, news.select("user_id").distinct(), ["user_id"], "left_semi")
             # The versions go last: after a stop in between, the same ones still count as news.
-            batch.upsert(self.table, level_changes(affected), removed=affected)
+            batch.upsert(self.table, with_direction(affected), delete_if="direction IS NULL")
             batch.upsert(known, news)
         finally:
             versions.unpersist()
 
 
-def level_changes(versions: DataFrame) -> DataFrame:
-    """The versions whose level differs from the user's previous one, with that level and the ``direction``."""
-    compared = Timelines(versions, ["user_id"]).measure(versions, ["updated_at"], previous_level=previous("kyc_level"))
-    direction = F.when(F.col("kyc_level") > F.col("previous_level"), "upgrade").otherwise("downgrade")
-    return compared.where("kyc_level != previous_level").select(
-        "user_id", "updated_at", "seen_at", "previous_level", "kyc_level", direction.alias("direction")
-    )
+def with_direction(versions: DataFrame) -> DataFrame:
+    """Each version with the level of the user's previous one and, if that differs, the ``direction`` of the move."""
+    compared = Timelines.of(versions, ["user_id"], ["updated_at"]).measure(previous_level=previous("kyc_level"))
+    level, before = F.col("kyc_level"), F.col("previous_level")
+    direction = F.when(level > before, "upgrade").when(level < before, "downgrade")
+    return compared.rows().select("user_id", "updated_at", "seen_at", before, level, direction.alias("direction"))

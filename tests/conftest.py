@@ -8,6 +8,8 @@ import pytest
 
 from tallyhouse.session import create_session
 from tallyhouse.storage.warehouse import Warehouse
+from tests.support.odd_tables import odd_tables
+from tests.support.tables import land
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +37,12 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory) -> str:
+    """A landing folder with the odd tables."""
+    return land(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse."""
