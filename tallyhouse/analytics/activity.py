@@ -17,11 +17,17 @@ from tallyhouse.operators.timeline import Timelines, previous, running_sum
 from tallyhouse.settings import COMPLETED
 
 
+def signup_cohorts(users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each user's earliest ``signed_up_at`` with its ``cohort_month``, and each such month's ``cohort_size``."""
+    signup = F.min("created_at")
+    by_user = filled(users, "user_id", "created_at").groupBy("user_id")
+    members = by_user.agg(signup.alias("signed_up_at"), month_of(signup).alias("cohort_month"))
+    return members, members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+
+
 def cohort_retention(users: DataFrame, transactions: DataFrame) -> DataFrame:
     """The share of each signup month's users who complete a transaction in that and each later month."""
-    signups = filled(users, "user_id", "created_at").groupBy("user_id")
-    members = signups.agg(month_of(F.min("created_at")).alias("cohort_month"))
-    sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    members, sizes = signup_cohorts(users)
     active = completed(transactions).select("user_id", month_of("created_at").alias("month")).distinct()
     return (
         active.join(members, "user_id")

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.activity import signup_cohorts
 from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.functions.times import DAY, elapsed, interval, month_of
 from tallyhouse.models.kyc_history import END_OF_TIME
@@ -12,6 +13,8 @@ from tallyhouse.models.selection import completed, filled
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.ranking import exact_medians, first_per_key, top_per_key
 from tallyhouse.operators.timeline import Timelines, following, overall_max, position, previous, running_sum
+from tallyhouse.settings import KYC_LEVELS
+from tallyhouse.storage.scratch import materialize
 
 
 def level_spells(history: DataFrame) -> DataFrame:
@@ -50,7 +53,27 @@ def transition_matrix(spells: DataFrame) -> DataFrame:
     )
     cell = ["month_start", "from_level", "to_level"]
     counts = moves.groupBy(cell).agg(F.count("*").alias("move_count"), F.count_distinct("user_id").alias("user_count"))
-    return counts.join(exact_medians(moves, cell, "days").withColumnRenamed("median", "median_days"), cell)
+    return counts.join(exact_medians(moves, cell, "days").selectExpr(*cell, "median AS median_days"), cell)
+
+
+def verification_funnel(users: DataFrame, history: DataFrame) -> DataFrame:
+    """Per signup month and level above the lowest: how many users ever reached it, and their median wait in days.
+
+    A user who skips a level has reached it too, and a later downgrade takes nothing back. Unknown
+    levels are ignored. The wait ends when the snapshot first shows the level, so it is an upper bound.
+    """
+    members, sizes = signup_cohorts(users)
+    verified = history.where(F.col("kyc_level").isin(*KYC_LEVELS[1:]) & (F.col("valid_from") < F.col("valid_to")))
+    reached = (
+        verified.withColumn("kyc_level", F.explode(F.sequence(F.lit(KYC_LEVELS[1]), "kyc_level")))
+        .groupBy("user_id", "kyc_level")
+        .agg(F.min("valid_from").alias("reached_at"))
+    )
+    step = ["cohort_month", "kyc_level"]
+    days = F.greatest(elapsed("signed_up_at", "reached_at", DAY), F.lit(0.0))
+    waits = materialize(reached.join(members, "user_id").select(*step, days.alias("days")), "waits")
+    figures = ["group_size AS verified_users", "group_size / cohort_size AS verified_share", "median AS median_days"]
+    return exact_medians(waits, step, "days").join(sizes, "cohort_month").selectExpr(*step, "cohort_size", *figures)
 
 
 def month_end_population(snapshots: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import to_usd
 from tallyhouse.functions.times import HOUR, hour_of, interval, month_of
-from tallyhouse.models.selection import completed, without_repeats
+from tallyhouse.models.selection import completed, filled, without_repeats
 from tallyhouse.models.valuation import DIRECT_USDT, UNKNOWN, VIA_RATE, usdt_amount
 from tallyhouse.operators.joins import look_up
 from tallyhouse.rates.series import forward_fill
@@ -88,6 +88,23 @@ def execution_spread(transactions: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def market_gap(fact: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per month and paid currency: how far the completed USD volume of the marts is from that at market prices.
+
+    Only transactions that have a value both ways are compared. One is misvalued if it is off by
+    more than a hundredth. The gap shows what a change to ``rate_mode="direct"`` would restate.
+    """
+    reported, market = F.col("usd_value_estimated"), F.col("usd_value")
+    compared = filled(value_at_market(completed(fact), prices), "usd_value_estimated", "usd_value")
+    return compared.groupBy(month_of("transaction_date").alias("month_start"), "source_currency").agg(
+        F.count("*").alias("compared_transactions"),
+        F.count_if(F.abs(reported - market) * 100 > F.abs(market)).alias("misvalued_transactions"),
+        F.sum(reported).alias("reported_usd"),
+        F.sum(market).alias("market_usd"),
+        (F.sum(reported) - F.sum(market)).alias("gap_usd"),
+    )
+
+
 def valuation_coverage(valued: DataFrame) -> DataFrame:
     """Per month and pair: how many of the warehouse's valued rows got their value by which method."""
     counted = {"via_rate_rows": VIA_RATE, "direct_usdt_rows": DIRECT_USDT, "unknown_rows": UNKNOWN}

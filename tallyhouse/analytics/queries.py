@@ -39,6 +39,11 @@ def valuation_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.valuation_coverage(Dataset(spark, folder)["int_transactions_with_usd"])
 
 
+def valuation_market_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the marts' completed USD volume is from market prices, per month and paid currency."""
+    return pricing.market_gap(_fact(spark, folder), _prices(spark, folder))
+
+
 def execution_spread(spark: SparkSession, folder: str) -> DataFrame:
     """What users paid and received at market prices, per day and pair."""
     return pricing.execution_spread(_transactions(spark, folder), _prices(spark, folder))
@@ -59,6 +64,12 @@ def kyc_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return kyc.transition_matrix(materialize(kyc_level_spells(spark, folder), "spells"))
 
 
+def kyc_verification_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each signup month's users who reach each KYC level, and how long they take."""
+    data = Dataset(spark, folder)
+    return kyc.verification_funnel(data["stg_users"], data["int_user_kyc_history"])
+
+
 def kyc_month_end_population(spark: SparkSession, folder: str) -> DataFrame:
     """The number of users at each KYC level at each month's end."""
     return kyc.month_end_population(Dataset(spark, folder)["snapshot_users"])

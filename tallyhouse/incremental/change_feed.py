@@ -1,16 +1,20 @@
 """The append-only feed of new and corrected transactions, taken in daily batches."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.staging import clean
+from tallyhouse.operators.joins import overlaid
 from tallyhouse.operators.ranking import first_per_key
-from tallyhouse.sources.schemas import INPUT_TABLES
+from tallyhouse.sources.schemas import INPUT_TABLES, TRANSACTION_COLUMNS
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table import Table
 
+_LATEST_FIRST = "arrived_at DESC, change_id DESC"
+
 
 def clean_changes(feed: DataFrame) -> DataFrame:
     """The feed with the same cleaning as staged transactions, and each message's UTC ``arrival_date``."""
@@ -20,7 +24,14 @@ def clean_changes(feed: DataFrame) -> DataFrame:
 def last_changes_per_day(changes: DataFrame) -> DataFrame:
     """Each day's last change of each non-null ``txn_id``. A change holds the transaction's whole new state."""
     identified = changes.where("txn_id IS NOT NULL")
-    return first_per_key(identified, ["txn_id", "arrival_date"], "arrived_at DESC, change_id DESC")
+    return first_per_key(identified, ["txn_id", "arrival_date"], _LATEST_FIRST)
+
+
+def transactions_as_of(transactions: DataFrame, feed: DataFrame, time: datetime) -> DataFrame:
+    """The staged transactions with each id replaced by its last change that had arrived by ``time``."""
+    arrived = clean_changes(feed).where(F.col("txn_id").isNotNull() & (F.col("arrived_at") <= time))
+    latest = first_per_key(arrived, ["txn_id"], _LATEST_FIRST)
+    return overlaid(transactions.select(TRANSACTION_COLUMNS), latest.select(TRANSACTION_COLUMNS), ["txn_id"])
 
 
 def apply_daily_batches(

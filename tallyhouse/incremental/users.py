@@ -70,13 +70,13 @@ def extract_changes(extracts: DataFrame) -> DataFrame:
 def fact_restatement(transactions: DataFrame, old_history: DataFrame, new_history: DataFrame) -> DataFrame:
     """The fact rows that are added, removed or get another KYC level when the history is replaced.
 
-    Neither fact is built in full. Only ids with a row of a user whose intervals differ can change,
-    and which of an id's rows the fact keeps does not hinge on USD values, so no rates are needed.
+    Neither fact is built in full. An id can change only if it has a row from after its user's two
+    histories part, and which of its rows the fact keeps does not hinge on USD values, so no rates are needed.
     """
     both = old_history.withColumn("is_new", F.lit(False)).unionByName(new_history.withColumn("is_new", F.lit(True)))
     histories = materialize(both, "histories")
     rows = transactions.selectExpr(TRANSACTION_COLUMNS)
-    affected = look_up(rows, _users_with_other_intervals(histories), ["user_id"], "left_semi")
+    affected = look_up(rows, _first_differences(histories), ["user_id"], "inner").where("created_at >= parted_at")
     candidates = matching(rows, materialize(affected.select("txn_id").distinct(), "restated-ids"), ["txn_id"])
     kept = preferred_rows(with_kyc_level(candidates, histories), within=["is_new"])
     row = F.struct("user_id", "created_at", F.col("historical_kyc_level").alias("kyc_level"))
@@ -91,10 +91,11 @@ def fact_restatement(transactions: DataFrame, old_history: DataFrame, new_histor
     return changes.where("change_type IS NOT NULL")
 
 
-def _users_with_other_intervals(histories: DataFrame) -> DataFrame:
-    intervals = histories.groupBy("user_id", "valid_from", "valid_to", "kyc_level")
-    in_one_only = intervals.agg(F.expr("min(is_new) = max(is_new) AS differs")).where("differs")
-    return in_one_only.select("user_id").distinct()
+def _first_differences(histories: DataFrame) -> DataFrame:
+    """Per user whose histories differ: ``parted_at``, the start of the first version that only one of them has."""
+    versions = histories.where("valid_from < valid_to").groupBy("user_id", "valid_from", "kyc_level")
+    in_one_only = versions.agg(F.expr("min(is_new) = max(is_new) AS differs")).where("differs")
+    return in_one_only.groupBy("user_id").agg(F.min("valid_from").alias("parted_at"))
 
 
 def _side(belongs: Column, value: Column) -> Column:

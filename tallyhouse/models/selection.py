@@ -18,8 +18,8 @@ def filled(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def without_repeats(transactions: DataFrame) -> DataFrame:
-    """One of each set of identical transactions."""
-    return transactions.selectExpr(TRANSACTION_COLUMNS).distinct()
+    """One of each set of identical transactions. As a struct a row is moved as bytes, not decimal by decimal."""
+    return transactions.selectExpr(f"struct({', '.join(TRANSACTION_COLUMNS)}) AS row").distinct().select("row.*")
 
 
 def unambiguous(transactions: DataFrame) -> DataFrame:

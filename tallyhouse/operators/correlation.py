@@ -1,53 +1,74 @@
 """The correlation matrix of many time series, computed tile by tile."""
 
+from collections.abc import Callable
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SERIES_PER_BAND = 64
+from tallyhouse.functions.times import DAY, floor_time
 
-_RESULT = "first string, second string, common bigint, correlation double"
+_MOMENTS = """first string, second string, n bigint, mean_x double, mean_y double, xx double, yy double, xy double,
+    min_x double, max_x double, min_y double, max_y double"""
 
 
 def correlation_matrix(
-    rows: DataFrame, series: str, time: str, value: str, min_common: int, series_per_band: int = SERIES_PER_BAND
+    points: DataFrame, min_common: int, series_per_band: int = 64, block: timedelta = 30 * DAY
 ) -> DataFrame:
     """Pearson's coefficient for each two series over the times that both have.
 
-    ``rows`` holds at most one non-null value per series and time. Returns ``first``, ``second``
-    (ordered by code point), the number of ``common`` times and the ``correlation``, which is null
-    if either series is constant there. Pairs with fewer than ``min_common`` times are left out.
+    ``points`` holds at most one non-null ``value`` per ``series`` and ``time``. Returns ``first``,
+    ``second`` (ordered by code point), the number of ``common`` times and the ``correlation``, which
+    is null if either series is constant there. Pairs with fewer than ``min_common`` times are left out.
 
     A self-join on time would produce a row per pair and time. Here the series are hashed into
-    bands, and a task gets two bands as a dense matrix and returns just its tile of the result.
+    bands and time is cut into blocks. A task gets one block of two bands as a small dense matrix
+    and returns each pair's moments there, which Spark then merges over the blocks.
     """
-    points = rows.select(F.col(series).alias("series"), F.unix_micros(time).alias("time"), F.col(value).alias("value"))
     bands = points.agg(F.ceil(F.count_distinct("series") / series_per_band)).scalar()
-    copies = (
+    tiles = (
         points.withColumn("bands", bands)
         .withColumn("band", F.pmod(F.xxhash64("series"), "bands"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
         .withColumns({"low": F.least("band", "partner"), "high": F.greatest("band", "partner")})
+        .select("low", "high", floor_time("time", block).alias("block"), "band", "series", "time", "value")
+        .groupBy("low", "high", "block")
     )
+    return _merge(tiles.applyInPandas(_tile_moments(), _MOMENTS)).where(F.col("common") >= min_common)
+
 
-    # Defined here so that it travels to the executors by value; they need not have the library.
-    def correlate_tile(tile: pd.DataFrame) -> pd.DataFrame:
+def _tile_moments() -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The task's function. As an inner one it travels by value, so executors need not have the library."""
+
+    def moments(tile: pd.DataFrame) -> pd.DataFrame:
         wide = tile.pivot(index="time", columns="series", values="value")
-        names, matrix = wide.columns.to_numpy(), wide.to_numpy()
-        band_of = tile.groupby("series")["band"].first().to_numpy()
-        on_diagonal = tile["low"].iat[0] == tile["high"].iat[0]
-        present = ~np.isnan(matrix)
-        common = present.T.astype(float) @ present
-        wanted = np.triu((common >= min_common) & (on_diagonal | (band_of[:, None] != band_of)), k=1)
-
-        def pearson(first: int, second: int) -> float | None:
-            both = present[:, first] & present[:, second]
-            x, y = matrix[both, first], matrix[both, second]
-            return np.corrcoef(x, y)[0, 1] if np.ptp(x) > 0 and np.ptp(y) > 0 else None
-
-        results = [(names[i], names[j], int(common[i, j]), pearson(i, j)) for i, j in np.argwhere(wanted)]
-        return pd.DataFrame(results, columns=["first", "second", "common", "correlation"])
-
-    tiles = copies.select("low", "high", "band", "series", "time", "value").groupBy("low", "high")
-    return tiles.applyInPandas(correlate_tile, _RESULT)
+        matrix, present = wide.to_numpy(), wide.notna().to_numpy()
+        band = tile.groupby("series")["band"].first().to_numpy()
+        in_this_tile = (tile["low"].iat[0] == tile["high"].iat[0]) | (band[:, None] != band)
+        first, second = np.nonzero(np.triu(in_this_tile & (present.T @ present), k=1))
+
+        both = present[:, first] & present[:, second]
+        result = {"first": wide.columns[first], "second": wide.columns[second], "n": both.sum(0)}
+        deviations = {}
+        for axis, columns in (("x", first), ("y", second)):
+            values = np.where(both, matrix[:, columns], np.nan)
+            mean = np.nanmean(values, 0)
+            result |= {f"mean_{axis}": mean, f"min_{axis}": np.nanmin(values, 0), f"max_{axis}": np.nanmax(values, 0)}
+            deviations[axis] = values - mean
+        result |= {a + b: np.nansum(deviations[a] * deviations[b], 0) for a, b in ("xx", "yy", "xy")}
+        return pd.DataFrame(result)
+
+    return moments
+
+
+def _merge(moments: DataFrame) -> DataFrame:
+    """Add up each pair's blocks. Deviations are moved to the pair's overall mean, so that nothing cancels."""
+    pair = Window.partitionBy("first", "second")
+    means = {axis: F.sum(F.col("n") * F.col(f"mean_{axis}")).over(pair) / F.sum("n").over(pair) for axis in "xy"}
+    shifted = moments.withColumns({f"shift_{axis}": F.col(f"mean_{axis}") - mean for axis, mean in means.items()})
+    xx, yy, xy = (f"sum({a}{b} + n * shift_{a} * shift_{b})" for a, b in ("xx", "yy", "xy"))
+    both_vary = "min(min_x) < max(max_x) AND min(min_y) < max(max_y)"
+    correlation = f"CASE WHEN {both_vary} THEN greatest(-1, least(1, {xy} / sqrt({xx} * {yy}))) END"
+    return shifted.groupBy("first", "second").agg(F.sum("n").alias("common"), F.expr(correlation).alias("correlation"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import busiest_keys, key_hash
+from tallyhouse.operators.skew import key_hash, largest_groups
 
 # A key with more intervals than this has its history cut into cells.
 LONG_HISTORY = 16
@@ -34,8 +34,8 @@ def join_valid_at(events: DataFrame, intervals: DataFrame, key: str, at: str, ho
 
 def _grids(intervals: DataFrame, key: str) -> DataFrame:
     """Origin, number and width of the cells of each long history: at most MAX_BUSY_KEYS rows of four numbers."""
-    start = "unix_micros(valid_from)"
-    spans = busiest_keys(intervals, [key], LONG_HISTORY, f"min({start}) AS _origin", f"max({start}) AS _end")
+    histories, start = intervals.groupBy(F.expr(f"{key_hash([key])} AS key_hash")), "unix_micros(valid_from)"
+    spans = largest_groups(histories, LONG_HISTORY, f"min({start}) AS _origin", f"max({start}) AS _end")
     cells = f"least(key_rows DIV {INTERVALS_PER_CELL}, {MAX_CELLS})"
     return spans.selectExpr("key_hash", "_origin", f"{cells} AS _cells", f"(_end - _origin) DIV {cells} + 1 AS _width")
 

@@ -81,12 +81,13 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The keys and the ``median`` of their non-null values; of an even number, the mean of the middle two."""
+    """Per key: ``group_size`` and ``median`` of the non-null values; of an even number, the mean of the middle two."""
 
     def is_in_the_middle() -> Column:
         return F.col("group_size").between(2 * F.col("below"), 2 * (F.col("below") + F.col("copies")))
 
-    return rank_values(rows, keys, value, wanted=is_in_the_middle).groupBy(*keys).agg(F.avg(value).alias("median"))
+    middle = rank_values(rows, keys, value, wanted=is_in_the_middle)
+    return middle.groupBy(*keys, "group_size").agg(F.avg(value).alias("median"))
 
 
 def _bin(value: str) -> Column:

@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 # At most this many keys get special treatment, which bounds what is broadcast or collected.
 # Every other key is processed in the plain way, and holds less than 1/MAX_BUSY_KEYS of the rows.
 MAX_BUSY_KEYS = 10_000
 
-# Session setting: about how many rows of one key a single task may be left with.
+# Session setting: a key with no more than about this many rows is never worth splitting.
 BUSY_KEY_ROWS_SETTING = "spark.tallyhouse.busyKeyRows"
-DEFAULT_BUSY_KEY_ROWS = 200_000
+DEFAULT_BUSY_KEY_ROWS = 50_000
 
-# Keys are counted in a sample in which a key at that limit has this many rows.
+# Keys are counted in a sample in which a key of that size has this many rows.
 _SAMPLED_ROWS_AT_LIMIT = 100
 
 
@@ -22,15 +22,15 @@ def key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
 
 
-def busiest_keys(rows: DataFrame, keys: Sequence[str], more_than: int, *aggregates: str) -> DataFrame:
-    """``key_hash``, ``key_rows`` and the SQL ``aggregates`` of the busiest keys with over ``more_than`` rows."""
-    return (
-        rows.groupBy(F.expr(f"{key_hash(keys)} AS key_hash"))
-        .agg(*map(F.expr, ["count(*) AS key_rows", *aggregates]))
-        .where(f"key_rows > {more_than}")
-        .orderBy(F.expr("-key_rows"), "key_hash")
-        .limit(MAX_BUSY_KEYS)
-    )
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks among which a shuffle shares out its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def largest_groups(groups: GroupedData, more_than: int, *aggregates: str) -> DataFrame:
+    """``key_rows`` and the SQL ``aggregates`` of the largest groups by ``key_hash`` with over ``more_than`` rows."""
+    counted = groups.agg(*map(F.expr, ["count(*) AS key_rows", *aggregates])).where(f"key_rows > {more_than}")
+    return counted.orderBy(F.expr("-key_rows"), "key_hash").limit(MAX_BUSY_KEYS)
 
 
 def split_busy(
@@ -38,13 +38,17 @@ def split_busy(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of busy keys if there are any. Every row is in one of the two.
 
-    This runs a count per key over a sample of ``rows``, or of ``like`` if that has about the same
-    keys and is cheaper to read. The count decides only how work is shared out, never a result.
+    A key is busy if it alone has more rows than an average task. That is judged by a sample of
+    ``rows``, or of ``like`` if that has about the same keys and is cheaper to read. The sample
+    decides only how work is shared out, never a result.
     """
     limit = int(rows.sparkSession.conf.get(BUSY_KEY_ROWS_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
     sampled_limit = min(limit, _SAMPLED_ROWS_AT_LIMIT)
     sample = (rows if like is None else like).sample(sampled_limit / limit, seed=0)
-    hashes = [str(row.key_hash) for row in busiest_keys(sample, keys, sampled_limit).collect()]
+    groups = sample.selectExpr(f"{key_hash(keys)} AS key_hash").rollup("key_hash")
+    counts = dict(largest_groups(groups, sampled_limit).collect())
+    average_task = counts.pop(None, 0) / shuffle_tasks(rows.sparkSession)
+    hashes = [str(key) for key, count in counts.items() if count > average_task]
     if not hashes:
         return rows, None
     is_busy = f"{key_hash(keys)} IN ({', '.join(hashes)})"

@@ -23,16 +23,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import interval, micros
-from tallyhouse.operators.skew import split_busy
+from tallyhouse.operators.skew import shuffle_tasks, split_busy
 from tallyhouse.storage.scratch import materialize
 
 _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-# Slices are dealt out to tasks by their hash, which comes out even only with several per task.
-_SLICES_PER_TASK = 4
-
 WindowFunction = Callable[[str, WindowSpec], Column]
 
 
@@ -121,7 +118,8 @@ class Timelines:
             return replace(self, whole=whole)
         edges = _edges(marked.sliced, self.keys, measures)
         framed = marked.sliced.withColumn("_edge", F.lit(0)).unionByName(edges, allowMissingColumns=True)
-        sliced = _compute(framed, measures, Window.partitionBy("_slice", *self.keys).orderBy("_edge", "_place"))
+        one_per_task = framed.repartitionById(shuffle_tasks(framed.sparkSession), "_slice")
+        sliced = _compute(one_per_task, measures, Window.partitionBy("_slice", *self.keys).orderBy("_edge", "_place"))
         return replace(self, whole=whole, sliced=sliced.where("_edge = 0").drop("_edge"))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timelines:
@@ -137,7 +135,7 @@ class Timelines:
 
 
 def with_trailing_sums(rows: DataFrame, keys: Sequence[str], time: str, period: timedelta, **values: str) -> DataFrame:
-    """Add the sum of each SQL expression over the key's rows in the ``period`` that ends at the row's ``time``.
+    """Add the sum of each count or USD value over the key's rows in the ``period`` that ends at the row's ``time``.
 
     The period's start is excluded, its end is included, and a sum of nothing is 0. A sliding frame
     would add up the whole period again for every row; here a sum is the difference of two running
@@ -170,7 +168,7 @@ def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     Rows that tie are told apart by the partition they come from, so even a mass of copies is split,
     and in the same way if a task has to run again.
     """
-    count = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = shuffle_tasks(rows.sparkSession)
     ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(count, *order, "_origin")
     numbers = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     return materialize(ranges.sortWithinPartitions(*order).withColumns(numbers).drop("_origin"), "slices")

@@ -18,7 +18,7 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """Non-null keys that repeat. ``distinct_rows`` is 1 for plain repeats and more for conflicts."""
     return (
         rows.where(F.col(key).isNotNull())
-        .groupBy(*rows.columns)
+        .groupBy(key, F.struct(*(name for name in rows.columns if name != key)))
         .agg(F.count("*").alias("copies"))
         .groupBy(F.col(key).alias("key_value"))
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))

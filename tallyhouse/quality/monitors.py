@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampType
 
 from tallyhouse.functions.money import sum_or_zero
-from tallyhouse.functions.times import SECOND, whole_elapsed
+from tallyhouse.functions.times import HOUR, SECOND, whole_elapsed
 from tallyhouse.models.selection import filled
-from tallyhouse.operators.joins import every_day
+from tallyhouse.operators.joins import every_day, look_up
+from tallyhouse.operators.ranking import first_per_key
+from tallyhouse.settings import OUTCOMES, PENDING
 
 # A day is a spike above, and a drop below, these multiples of its baseline.
 SPIKE_FACTOR, DROP_FACTOR = 1.5, 0.5
 
+# Where the age bands of pending transactions start: at once, after an hour, a day, a week and 30 days.
+AGE_BAND_HOURS = (0, 1, 24, 168, 720)
+
 
 def profile_tables(tables: Mapping[str, DataFrame], run_time: datetime) -> DataFrame:
     """Per column of each table: rows, nulls and exact distinct values; for times also the lag of the latest.
@@ -73,6 +78,29 @@ def reconcile_layers(staged: DataFrame, valued: DataFrame, fact: DataFrame) -> D
     )
 
 
+def pending_by_age(transactions: DataFrame, run_time: datetime) -> DataFrame:
+    """The transactions still pending at ``run_time``, counted and summed per paid currency and age band.
+
+    An id with an outcome in any of its rows is no longer pending; any other counts once, by its oldest row.
+    """
+    is_pending = (F.col("status") == PENDING) & (F.col("created_at") <= run_time)
+    oldest_first = "created_at, source_currency DESC, source_amount DESC"
+    pending = first_per_key(filled(transactions, "txn_id").where(is_pending), ["txn_id"], oldest_first)
+    # Nearly every id has an outcome. Cutting those down to the few pending ones first keeps the anti-join small.
+    outcomes = look_up(transactions.where(F.col("status").isin(*OUTCOMES)), pending, ["txn_id"], "left_semi")
+    age = whole_elapsed("created_at", F.lit(run_time), HOUR)
+    band = F.greatest(*(F.when(age >= hours, hours) for hours in AGE_BAND_HOURS))
+    return (
+        pending.join(outcomes.select("txn_id").distinct(), "txn_id", "left_anti")
+        .groupBy("source_currency", band.alias("min_age_hours"))
+        .agg(
+            F.count("*").alias("pending_count"),
+            sum_or_zero("source_amount").alias("pending_amount"),
+            F.min("created_at").alias("oldest_created_at"),
+        )
+    )
+
+
 def volume_anomalies(transactions: DataFrame) -> DataFrame:
     """Each day's row count, silent days included, against the median of the same weekday's last four."""
     days = filled(transactions, "created_at").groupBy(F.to_date("created_at").alias("transaction_date"))

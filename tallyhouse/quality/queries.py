@@ -1,14 +1,17 @@
 """Named queries about data quality."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.incremental.change_feed import transactions_as_of
 from tallyhouse.models.dataset import Dataset
 from tallyhouse.models.valuation import VALUED_COLUMNS
 from tallyhouse.quality import audits, checks, monitors
 from tallyhouse.quality.suite import REQUIRED_COLUMNS, run_suite
+from tallyhouse.settings import DEFAULT_RUN_TIME
 
 
 def data_quality_suite(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -76,11 +79,18 @@ def daily_layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def source_profile(spark: SparkSession, folder: str) -> DataFrame:
+def source_profile(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Volume, nulls, distinct values and freshness of each column of the three raw sources."""
     data = Dataset(spark, folder)
     sources = {name: data[name] for name in ("raw_users", "raw_transactions", "raw_rates")}
-    return monitors.profile_tables(sources, data.parameters.run_time)
+    return monitors.profile_tables(sources, run_time)
+
+
+def pending_transaction_aging(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """How many transactions, and how much of each currency, are stuck as pending and for how long."""
+    data = Dataset(spark, folder)
+    current = transactions_as_of(data["stg_transactions"], data["transaction_changes"], run_time)
+    return monitors.pending_by_age(current, run_time)
 
 
 def daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,11 @@ def rate_fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
     return acquisition.fetch_plan(data["raw_transactions"], usdt_listings(data["exchange_listings"]))
 
 
+def rate_request_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests, of up to 30 days each, that would fetch the candles which have not landed yet."""
+    return acquisition.request_plan(rate_fetch_plan(spark, folder), _candles(spark, folder))
+
+
 def rates_acquisition(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Run the whole rates job and return the rows of the combined CSV."""
     plan, candles = rate_fetch_plan(spark, folder), _candles(spark, folder)

@@ -80,7 +80,7 @@ def rolling_volatility(prices: DataFrame, hours: int = 24) -> DataFrame:
 def return_correlations(prices: DataFrame, min_common_hours: int = 24) -> DataFrame:
     """How closely each two currencies' hourly returns move together, over the hours that both have."""
     returns = log_returns(prices).where("log_return IS NOT NULL")
-    matrix = correlation_matrix(returns, "base_currency", "hour_start", "log_return", min_common_hours)
+    matrix = correlation_matrix(returns.toDF("series", "time", "value"), min_common_hours)
     return matrix.toDF("currency_a", "currency_b", "common_hours", "correlation")
 
 

@@ -25,6 +25,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     # A few compressed megabytes are a lot of rows; let idle cores share their row groups.
     "spark.sql.files.openCostInBytes": "1MB",
+    # Let a step that recurs from batch to batch use the code that was compiled for it before.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

@@ -10,6 +10,7 @@ COMPLETED = "completed"
 FAILED = "failed"
 CANCELLED = "cancelled"
 PENDING = "pending"
+OUTCOMES = (COMPLETED, FAILED, CANCELLED)
 
 # The verification levels that an account can hold.
 KYC_LEVELS = (0, 1, 2, 3, 4)

@@ -16,7 +16,7 @@ _WHOLE_LINES = {"header": "true", "sep": "\u0000\u001f\u0000", "quote": "", "esc
 # Tables of text that costs far more to parse than to read. Within these sizes in bytes, such a table
 # is worth sharing out but may have too few row groups to keep all cores busy.
 _TEXT_TABLES = ("candle_pages", "csv_lines", "rate_file_lines")
-_SPREAD_FROM, _SPREAD_UP_TO_PER_CORE = 2**19, 2**24
+_SPREAD_FROM, _SPREAD_UP_TO_PER_CORE = 2**17, 2**24
 
 
 class Inputs:
@@ -49,18 +49,20 @@ class Inputs:
         return self._spread(name, reader.parquet(self.folder.path(f"{name}.{{parquet}}")))
 
     def csv_lines(self, export: str | None = None) -> DataFrame:
-        """``file_name`` and ``line`` of the CSV files. An archived header is kept as a null line.
+        """``file_name`` and ``line`` of the CSV files, with a null line in place of each header.
 
         If an export is named, the files of others may be left out, and it is an error if it has none:
         taking a missing export for an empty one would make the snapshot close every user.
+        In real files Spark passes over lines that hold nothing but white space.
         """
         if self.has("csv_lines"):
             return self.table("csv_lines").selectExpr("file_name", "if(line_no = 1, NULL, line) AS line")
         pattern = f"{export}{{,_*}}.csv" if export else "*.csv"
         if export and not self.folder.names(pattern):
             raise FileNotFoundError(f"{self.folder.location} holds no {export} export")
-        reader = self.spark.read.options(pathGlobFilter=pattern, **_WHOLE_LINES)
-        return reader.csv(self.folder.location, "line string").select("_metadata.file_name", "line")
+        lines = self.spark.read.load(self.folder.location, "csv", "line string", pathGlobFilter=pattern, **_WHOLE_LINES)
+        files = self.spark.read.load(self.folder.location, "binaryFile", pathGlobFilter=pattern)
+        return lines.select("_metadata.file_name", "line").union(files.selectExpr("_metadata.file_name", "NULL"))
 
     def rate_file_lines(self) -> DataFrame:
         """The ``line`` column of the JSON-lines files named ``CURRENCY_rates.json``."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import DAY, SECOND, interval, whole_elapsed
 from tallyhouse.incremental.change_feed import clean_changes
 from tallyhouse.operators.joins import look_up
-from tallyhouse.settings import CANCELLED, COMPLETED, FAILED, PENDING
+from tallyhouse.settings import OUTCOMES, PENDING
 from tallyhouse.sources.schemas import TRANSACTION_COLUMNS
 from tallyhouse.storage.warehouse import LIVE
 from tallyhouse.streaming.job import MicroBatch, StreamJob, unseen, with_stored
@@ -65,7 +65,7 @@ class SettlementTimes(StreamJob):
     deadline = DAY
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        relevant = F.col("txn_id").isNotNull() & F.col("status").isin(PENDING, COMPLETED, FAILED, CANCELLED)
+        relevant = F.col("txn_id").isNotNull() & F.col("status").isin(PENDING, *OUTCOMES)
         return clean_changes(stream).where(relevant).select("txn_id", "arrived_at", "change_id", "status")
 
     def apply(self, batch: MicroBatch) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.functions.times import hour_of
 from tallyhouse.models.fact import as_fact, preferred_rows, with_kyc_level, with_possible_values
-from tallyhouse.models.selection import filled
+from tallyhouse.models.selection import filled, without_repeats
 from tallyhouse.models.staging import clean
 from tallyhouse.operators.joins import matching
 from tallyhouse.quality.audits import missing_fields
@@ -31,7 +31,7 @@ class TransactionIngest(StreamJob):
     def apply(self, batch: MicroBatch) -> None:
         required = REQUIRED_COLUMNS["stg_transactions"]
         batch.append(self.data.warehouse.table(QUARANTINE, "live_transactions"), missing_fields(batch.rows, required))
-        rows = filled(batch.rows, *required).withColumn("transaction_date", F.to_date("created_at")).distinct()
+        rows = without_repeats(filled(batch.rows, *required)).withColumn("transaction_date", F.to_date("created_at"))
         batch.append(self.table, unseen(rows, self.table, TRANSACTION_COLUMNS))
 
 

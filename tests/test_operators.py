@@ -107,7 +107,7 @@ def test_percentiles_and_medians_are_those_of_the_sorted_values(spark):
     percents = [1, 50, 99, 100]
     expected = [(key, p, sorted(xs)[ceil(p * len(xs) / 100) - 1]) for key, xs in groups.items() for p in percents]
     assert values(exact_percentiles(rows, ["key"], "x", percents), "key", "percent", "x") == expected
-    assert values(exact_medians(rows, ["key"], "x")) == [(key, median(xs)) for key, xs in groups.items()]
+    assert values(exact_medians(rows, ["key"], "x")) == [(key, len(xs), median(xs)) for key, xs in groups.items()]
 
 
 def test_roots_are_found_in_a_deep_chain_and_a_wide_star(spark):
@@ -132,7 +132,7 @@ def test_each_pair_of_series_is_correlated_once_whatever_its_tile(spark):
     series = {name: {n: draw.gauss(0, 1) for n in range(30) if draw.random() < 0.7} for name in "ABCDEFGab"}
     series["flat"] = dict.fromkeys(range(30), 0.1)
     points = [(name, START + n * MINUTE, x) for name, xs in series.items() for n, x in xs.items()]
-    matrix = correlation_matrix(table(spark, points, "name time x"), "name", "time", "x", 14, series_per_band=3)
+    matrix = correlation_matrix(table(spark, points, "series time value"), 14, series_per_band=3, block=7 * MINUTE)
 
     expected = []
     for first, second in combinations(sorted(series), 2):

@@ -51,8 +51,8 @@ def test_calendars_and_ranges_need_no_cross_join(spark, odd_folder, plan_of, que
 
 
 @pytest.mark.parametrize("query", [analytics.trading_sessions, analytics.fifo_cost_basis])
-def test_all_windows_and_the_last_aggregation_share_one_shuffle(spark, odd_folder, plan_of, query):
-    assert plan_of(query(spark, odd_folder)).count("Exchange hashpartitioning(user_id") == 1
+def test_one_shuffle_drops_repeats_and_a_second_serves_all_windows_and_sums(spark, odd_folder, plan_of, query):
+    assert plan_of(query(spark, odd_folder)).count("Exchange") == 2
 
 
 def test_a_report_reads_only_its_columns_and_pushes_its_filter(spark, odd_folder, plan_of):

@@ -15,7 +15,7 @@ from tallyhouse.functions import parsing
 from tallyhouse.rates import acquisition
 from tallyhouse.rates.queries import rate_fetch_plan, rate_files_combine
 from tallyhouse.sources import rate_files
-from tallyhouse.sources.csv_exports import load_export
+from tallyhouse.sources.csv_exports import load_export, load_report
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.market import parse_candles
 from tallyhouse.storage.warehouse import EXPORTS, QUARANTINE
@@ -89,11 +89,16 @@ def test_csv_files_load_like_their_archived_lines_even_when_split(spark, tmp_pat
     assert_same_rows(loaded, expected_rows(f"load_{export}_csv", odd_folder))
 
     rejected = values(warehouse.table(QUARANTINE, f"{export}_csv").read(), "file_name", "line")
-    data_lines = [(f"{export}_1.csv", line) for line in CSV_FILES[f"{export}_1.csv"][1:] if line]
+    data_lines = [(f"{export}_1.csv", line) for line in CSV_FILES[f"{export}_1.csv"][1:] if line.strip()]
     assert set(rejected) <= set(data_lines)
     assert loaded.count() + len(rejected) == len(data_lines)
 
 
+def test_the_report_shows_a_real_file_that_has_only_its_header(spark, tmp_path):
+    (tmp_path / "users_2.csv").write_text("user_id,kyc_level,created_at,updated_at\n")
+    assert values(load_report(Inputs(spark, str(tmp_path)).csv_lines())) == [("users_2.csv", "users", 0, 0, 0, 0)]
+
+
 def test_rate_files_combine_like_their_archived_lines(spark, tmp_path, odd_folder):
     for name, _, line in odd_tables()["rate_file_lines"]:
         with (tmp_path / name).open("a") as file:
