@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.storage.folder import Folder
+from tallyhouse.storage.scratch import materialize
 
 _FILE = "regression.json"
 # Digits beyond these depend on the order in which partial sums reach the optimizer.
@@ -47,13 +48,10 @@ class Logistic:
         observed = counts.selectExpr(f"array({', '.join(terms)}) AS terms", f"int({label}) AS label", "count AS weight")
         # One blank example of each outcome keeps the fit defined when an outcome never occurs.
         blank = examples.sparkSession.range(0, 2, 1, 1).selectExpr(f"array_repeat(0D, {len(terms)})", "int(id)", "1")
-        cells = observed.union(blank).persist()
-        try:
-            total = cells.agg(F.sum("weight")).first()[0]
-            learner = LogisticRegression(weightCol="weight", regParam=penalty / total, tol=1e-4)
-            fitted = learner.fit(cells.withColumn("features", array_to_vector("terms")))
-        finally:
-            cells.unpersist()
+        cells = materialize(observed.union(blank), "cells")
+        total = cells.agg(F.sum("weight")).first()[0]
+        learner = LogisticRegression(weightCol="weight", regParam=penalty / total, tol=1e-4)
+        fitted = learner.fit(cells.withColumn("features", array_to_vector("terms")))
         return cls(fitted.intercept, dict(zip(terms, fitted.coefficients.toArray().tolist())))
 
     def probability(self) -> Column:

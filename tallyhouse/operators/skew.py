@@ -1,8 +1,10 @@
 """Finding the keys that are too busy for one task."""
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # At most this many keys get special treatment, which bounds what is broadcast or collected.
@@ -15,6 +17,8 @@ DEFAULT_BUSY_KEY_ROWS = 50_000
 
 # Keys are counted in a sample in which a key of that size has this many rows.
 _SAMPLED_ROWS_AT_LIMIT = 100
+# Busy keys are cut into pieces this many times smaller than an average task.
+_SPLIT_FACTOR = 4
 
 
 def key_hash(keys: Sequence[str]) -> str:
@@ -22,34 +26,39 @@ def key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """The number of tasks among which a shuffle shares out its rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def largest_groups(groups: GroupedData, more_than: int, *aggregates: str) -> DataFrame:
     """``key_rows`` and the SQL ``aggregates`` of the largest groups by ``key_hash`` with over ``more_than`` rows."""
     counted = groups.agg(*map(F.expr, ["count(*) AS key_rows", *aggregates])).where(f"key_rows > {more_than}")
     return counted.orderBy(F.expr("-key_rows"), "key_hash").limit(MAX_BUSY_KEYS)
 
 
-def split_busy(
-    rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of busy keys if there are any. Every row is in one of the two.
+class KeySplit(NamedTuple):
+    """The rows of ordinary keys; those of busy keys, if there are any; and how many tasks the latter call for."""
+
+    ordinary: DataFrame
+    busy: DataFrame | None = None
+    busy_tasks: int = 0
+
 
-    A key is busy if it alone has more rows than an average task. That is judged by a sample of
-    ``rows``, or of ``like`` if that has about the same keys and is cheaper to read. The sample
-    decides only how work is shared out, never a result.
+def split_busy(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> KeySplit:
+    """Set apart the keys that alone have more rows than an average task. Every row ends up on one side.
+
+    That is judged by a sample of ``rows``, or of ``like`` if that has about the same keys and is
+    cheaper to read. The sample decides only how work is shared out, never a result.
     """
-    limit = int(rows.sparkSession.conf.get(BUSY_KEY_ROWS_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
+    settings = rows.sparkSession.conf
+    limit = int(settings.get(BUSY_KEY_ROWS_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+
     sampled_limit = min(limit, _SAMPLED_ROWS_AT_LIMIT)
     sample = (rows if like is None else like).sample(sampled_limit / limit, seed=0)
     groups = sample.selectExpr(f"{key_hash(keys)} AS key_hash").rollup("key_hash")
     counts = dict(largest_groups(groups, sampled_limit).collect())
-    average_task = counts.pop(None, 0) / shuffle_tasks(rows.sparkSession)
-    hashes = [str(key) for key, count in counts.items() if count > average_task]
-    if not hashes:
-        return rows, None
-    is_busy = f"{key_hash(keys)} IN ({', '.join(hashes)})"
-    return rows.where(f"NOT {is_busy}"), rows.where(is_busy)
+    average_task = counts.pop(None, 0) / tasks
+    busy = {key: count for key, count in counts.items() if count > average_task}
+    if not busy:
+        return KeySplit(rows)
+
+    is_busy = f"{key_hash(keys)} IN ({', '.join(map(str, busy))})"
+    busy_tasks = min(tasks, math.ceil(_SPLIT_FACTOR * sum(busy.values()) / average_task))
+    return KeySplit(rows.where(f"NOT {is_busy}"), rows.where(is_busy), busy_tasks)

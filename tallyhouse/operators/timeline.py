@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import interval, micros
-from tallyhouse.operators.skew import shuffle_tasks, split_busy
+from tallyhouse.operators.skew import split_busy
 from tallyhouse.storage.scratch import materialize
 
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -100,14 +100,15 @@ class Timelines:
     order: Sequence[Column | str]
     whole: DataFrame
     sliced: DataFrame | None
+    slices: int
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], like: DataFrame | None = None
     ) -> Timelines:
         """Look for busy keys as ``split_busy`` does, and store their rows in slices. Null is a key."""
-        ordinary, busy = split_busy(rows, keys, like)
-        return cls(keys, order, ordinary, None if busy is None else _slice(busy, [*keys, *order]))
+        ordinary, busy, slices = split_busy(rows, keys, like)
+        return cls(keys, order, ordinary, None if busy is None else _slice(busy, [*keys, *order], slices), slices)
 
     def measure(self, **measures: Measure) -> Timelines:
         """Add one column per measure."""
@@ -118,7 +119,7 @@ class Timelines:
             return replace(self, whole=whole)
         edges = _edges(marked.sliced, self.keys, measures)
         framed = marked.sliced.withColumn("_edge", F.lit(0)).unionByName(edges, allowMissingColumns=True)
-        one_per_task = framed.repartitionById(shuffle_tasks(framed.sparkSession), "_slice")
+        one_per_task = framed.repartitionById(self.slices, "_slice")
         sliced = _compute(one_per_task, measures, Window.partitionBy("_slice", *self.keys).orderBy("_edge", "_place"))
         return replace(self, whole=whole, sliced=sliced.where("_edge = 0").drop("_edge"))
 
@@ -142,7 +143,7 @@ def with_trailing_sums(rows: DataFrame, keys: Sequence[str], time: str, period:
     totals. For a busy key each row instead enters one total at its time and leaves it a period later.
     ``rows`` is read several times; pass in stored rows.
     """
-    ordinary, busy = split_busy(rows, keys)
+    ordinary, busy, _ = split_busy(rows, keys)
     clock = Window.partitionBy(*keys).orderBy("_clock")
 
     def total(value: str, until: int) -> Column:
@@ -162,13 +163,12 @@ def with_trailing_sums(rows: DataFrame, keys: Sequence[str], time: str, period:
     return summed.union(totals.rows().where("_reads").select(summed.columns))
 
 
-def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _slice(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """Store the rows with the number of their ``_slice`` and an ascending ``_place``.
 
     Rows that tie are told apart by the partition they come from, so even a mass of copies is split,
     and in the same way if a task has to run again.
     """
-    count = shuffle_tasks(rows.sparkSession)
     ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(count, *order, "_origin")
     numbers = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     return materialize(ranges.sortWithinPartitions(*order).withColumns(numbers).drop("_origin"), "slices")

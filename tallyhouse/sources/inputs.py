@@ -56,7 +56,9 @@ class Inputs:
         In real files Spark passes over lines that hold nothing but white space.
         """
         if self.has("csv_lines"):
-            return self.table("csv_lines").selectExpr("file_name", "if(line_no = 1, NULL, line) AS line")
+            # In an archive only the parts, NAME_*.csv, count as an export.
+            parts = self.table("csv_lines").where("contains(file_name, '_')")
+            return parts.selectExpr("file_name", "if(line_no = 1, NULL, line) AS line")
         pattern = f"{export}{{,_*}}.csv" if export else "*.csv"
         if export and not self.folder.names(pattern):
             raise FileNotFoundError(f"{self.folder.location} holds no {export} export")

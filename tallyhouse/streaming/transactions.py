@@ -11,6 +11,7 @@ from tallyhouse.models.staging import clean
 from tallyhouse.operators.joins import matching
 from tallyhouse.quality.audits import missing_fields
 from tallyhouse.quality.suite import REQUIRED_COLUMNS
+from tallyhouse.session import side_by_side
 from tallyhouse.settings import COMPLETED
 from tallyhouse.sources.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
 from tallyhouse.storage.table import dates_in
@@ -30,9 +31,13 @@ class TransactionIngest(StreamJob):
 
     def apply(self, batch: MicroBatch) -> None:
         required = REQUIRED_COLUMNS["stg_transactions"]
-        batch.append(self.data.warehouse.table(QUARANTINE, "live_transactions"), missing_fields(batch.rows, required))
+        quarantine = self.data.warehouse.table(QUARANTINE, "live_transactions")
         rows = without_repeats(filled(batch.rows, *required)).withColumn("transaction_date", F.to_date("created_at"))
-        batch.append(self.table, unseen(rows, self.table, TRANSACTION_COLUMNS))
+        side_by_side(
+            self.data.spark,
+            lambda: batch.append(quarantine, missing_fields(batch.rows, required)),
+            lambda: batch.append(self.table, unseen(rows, self.table, TRANSACTION_COLUMNS)),
+        )
 
 
 class FactEnrichment(StreamJob):
@@ -117,8 +122,12 @@ class VelocityAlerts(StreamJob):
             F.min("created_at").alias("first_at"),
             F.max("created_at").alias("last_at"),
         )
-        batch.upsert(self.table, counts.where(F.col("transaction_count") >= self.min_transactions))
-        batch.append(log, batch.rows.withColumn("transaction_date", F.to_date("created_at")))
+        # Ids are counted distinctly, so it does no harm if a repeated batch finds itself in the log.
+        side_by_side(
+            self.data.spark,
+            lambda: batch.upsert(self.table, counts.where(F.col("transaction_count") >= self.min_transactions)),
+            lambda: batch.append(log, batch.rows.withColumn("transaction_date", F.to_date("created_at"))),
+        )
 
     def _by_period(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("period", F.window("created_at", self.period, self.slide)).selectExpr(

@@ -63,7 +63,7 @@ def test_a_mass_of_copies_is_cut_into_slices_and_still_numbered_without_gaps(spa
 
 def test_busy_keys_are_found_in_a_sample(spark):
     rows = spark.range(1_500_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key")
-    ordinary, busy = split_busy(rows, ["key"])
+    ordinary, busy, _ = split_busy(rows, ["key"])
     assert (ordinary.count(), values(busy.groupBy("key").count())) == (1_000_000, [(-1, 500_000)])
 
 
