@@ -60,7 +60,7 @@ def _stream(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run a named job or report, and show or store its rows."""
     query = named_queries()[options.query]
-    given = {name: value for name in ("warehouse", "run_time", "cutoff") if (value := getattr(options, name))}
+    given = _given(options, "warehouse", "run_time", "cutoff")
     if unknown := given.keys() - inspect.signature(query).parameters.keys():
         options.usage_error(f"{options.query} does not take {', '.join(sorted(unknown))}")
     rows = query(create_session(), options.inputs, **given)
@@ -87,10 +87,14 @@ def _superseded(options: argparse.Namespace) -> None:
 
 
 def _dataset(options: argparse.Namespace) -> Dataset:
-    parameters = {name: getattr(options, name) for name in ("run_time", "usdt", "rate_mode")}
+    parameters = _given(options, "run_time", "usdt", "rate_mode")
     return Dataset.for_job(create_session(), options.inputs, options.warehouse, **parameters)
 
 
+def _given(options: argparse.Namespace, *names: str) -> dict[str, object]:
+    return {name: value for name in names if (value := getattr(options, name)) is not None}
+
+
 def _check_status(report: CheckReport, warehouse: Warehouse) -> int:
     report.store_failing_rows(warehouse)
     _show(report.results)
@@ -159,5 +163,6 @@ def _add_job_arguments(parser: argparse.ArgumentParser, needs_run_time: bool = F
         default=datetime.now(UTC),
         help="the ISO time that identifies the run; UTC unless it has an offset",
     )
-    parser.add_argument("--usdt", default=USDT, help="the currency that stands in for the US dollar")
-    parser.add_argument("--rate-mode", choices=RATE_MODES, default=INVERSE, help="multiply by 1/close, or by close")
+    valuation = parser.add_argument_group("valuation", f"Default: as the warehouse has it, else {USDT} and {INVERSE}.")
+    valuation.add_argument("--usdt", help="the currency that stands in for the US dollar")
+    valuation.add_argument("--rate-mode", choices=RATE_MODES, help="multiply amounts by 1/close, or by close")

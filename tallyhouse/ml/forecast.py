@@ -21,24 +21,27 @@ def forecast_demand(demand: DataFrame, cutoff: date, days: int = 28) -> DataFram
     """Forecast each known currency's next ``days`` from the days before ``cutoff``, beside the actual counts.
 
     Most currencies are too thinly traded to show a weekly rhythm of their own, so the forecast works
-    top down: the exchange's typical total for the weekday, which as a median ignores rallies and
-    outages, times the currency's recent share. The count given is the median of a Poisson variable
+    top down: the exchange's median total for the weekday times the currency's mean daily share, so
+    that no single rally or outage sways it. The count given is the median of a Poisson variable
     with that mean, which is the forecast with the least absolute error.
     ``demand`` is read several times; pass in stored rows.
     """
     past = demand.where(F.col("day") < cutoff)
-    recent_rows = F.when(F.col("day") >= cutoff - timedelta(weeks=_TRAINING_WEEKS), F.col("rows")).otherwise(0)
+    totals = _daily_totals(past, cutoff)
+    trading_days = totals.agg(F.count_if(F.col("total") > 0)).scalar()
     shares = (
-        past.groupBy("source_currency")
-        .agg(F.sum(recent_rows).alias("recent"))
-        .withColumn("share", F.try_divide("recent", past.agg(F.sum(recent_rows)).scalar()))
+        past.join(totals, "day", "left")
+        .groupBy("source_currency")
+        .agg(F.sum(F.col("rows") / F.col("total")).alias("daily_shares"))
+        .withColumn("share", F.try_divide("daily_shares", trading_days))
     )
+    typical = totals.groupBy(F.dayofweek("day").alias("weekday")).agg(F.median("total").alias("typical_total"))
     horizon = F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days=days - 1)))
     expected = F.zeroifnull(F.col("share") * F.col("typical_total"))
     return (
         shares.withColumn("day", F.explode(horizon))
         .withColumn("weekday", F.dayofweek("day"))
-        .join(_weekday_totals(past, cutoff), "weekday", "left")
+        .join(typical, "weekday", "left")
         .join(demand, ["source_currency", "day"], "left")
         .select(
             "source_currency",
@@ -49,13 +52,12 @@ def forecast_demand(demand: DataFrame, cutoff: date, days: int = 28) -> DataFram
     )
 
 
-def _weekday_totals(past: DataFrame, cutoff: date) -> DataFrame:
-    """The median total of each weekday in the training weeks. Silent days since trading began count as 0."""
+def _daily_totals(past: DataFrame, cutoff: date) -> DataFrame:
+    """The ``total`` of each day of the training weeks. Silent days since trading began count as 0."""
     first_day = F.greatest(F.min("day"), F.lit(cutoff - timedelta(weeks=_TRAINING_WEEKS)))
     calendar = past.agg(F.sequence(first_day, F.lit(cutoff - timedelta(days=1))).alias("days"))
     totals = past.groupBy("day").agg(F.sum("rows").alias("total"))
-    days = calendar.select(F.explode("days").alias("day")).join(totals, "day", "left")
-    return days.groupBy(F.dayofweek("day").alias("weekday")).agg(F.median(F.zeroifnull("total")).alias("typical_total"))
+    return calendar.select(F.explode("days").alias("day")).join(totals, "day", "left").fillna(0)
 
 
 def _poisson_median(mean: Column) -> Column:

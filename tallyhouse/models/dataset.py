@@ -33,8 +33,14 @@ class Dataset:
 
     @classmethod
     def for_job(cls, spark: SparkSession, folder: str, warehouse: str | None, **parameters: Any) -> Dataset:
-        """The folder's inputs with a warehouse to write to: the one at ``warehouse``, or else a scratch one."""
-        return cls(spark, folder, Warehouse(spark, warehouse), Parameters(**parameters))
+        """The folder's inputs with a warehouse to write to: the one at ``warehouse``, or else a scratch one.
+
+        Unless told otherwise, a job values transactions the way that the warehouse's rates were made.
+        """
+        target = Warehouse(spark, warehouse)
+        recorded = MODELS["int_usdt_rates"].table(target).progress
+        inherited = {name: recorded[name] for name in ("usdt", "rate_mode") if name in recorded}
+        return cls(spark, folder, target, Parameters(**inherited | parameters))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._resolve(name, {})

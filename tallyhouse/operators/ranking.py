@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import key_hash
+from tallyhouse.operators.timeline import Timelines, running_sum
 
 # Histogram bins per factor e of magnitude: each bin is a thousandth as wide as its values are large.
 BINS_PER_E_FOLD = 1000
@@ -34,7 +35,8 @@ def rank_values(
 
     Returns the keys and the value with ``copies`` (rows that hold it), ``below`` (rows with a
     smaller value) and ``group_size``. A histogram on a log scale, whose size does not depend on
-    the number of rows, gives each bin its offset; values are then ordered within their bin only.
+    the number of rows, gives each bin its offset. Values are then ordered within their bin only, and
+    a crowded bin in slices.
 
     ``wanted`` is a condition on the three counts. It is applied to bins as well as to values, so
     rows of bins that cannot matter are never sorted.
@@ -52,12 +54,13 @@ def rank_values(
         .where(keep)
         .drop("copies")
     )
-    within_bin = Window.partitionBy("_group", "_bin").orderBy(value)
+    in_kept_bins = binned.join(offsets, ["_group", "_bin"])
+    counted = in_kept_bins.groupBy(*offsets.columns, value).agg(F.count("*").alias("copies"))
     return (
-        binned.join(offsets, ["_group", "_bin"])
-        .groupBy("_group", "_bin", "below", "group_size", value)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("below", F.col("below") + F.sum("copies").over(within_bin) - F.col("copies"))
+        Timelines.of(counted, ["_group", "_bin"], [value], like=binned)
+        .measure(so_far=running_sum("copies"))
+        .rows()
+        .withColumn("below", F.expr("below + so_far - copies"))
         .where(keep)
         .select(*(f"_group.{key}" for key in keys), value, "copies", "below", "group_size")
     )

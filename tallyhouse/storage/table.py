@@ -8,6 +8,7 @@ Rows and progress (a run, a batch) become visible together, so a restarted job r
 Files are never changed or removed. A table takes one writer at a time.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from typing import Any
@@ -22,8 +23,8 @@ from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.storage.folder import Folder
 from tallyhouse.storage.manifest import Manifest
 
-# Upserts that may wait beside the data before they are folded into it.
-MAX_PENDING_UPSERTS = 16
+# After this many small writes, the dates that they touch are rewritten into one folder each.
+WRITES_BETWEEN_MERGES = 16
 
 Progress = dict[str, Any]
 
@@ -79,11 +80,13 @@ class Table:
             return
         self.fold_changes()
         self._advance(progress, data=[*self._state["data"], self._write_data(rows)])
+        if self.version % WRITES_BETWEEN_MERGES == 0:
+            self._rewrite(self._scattered_dates() if self.partition_by else None)
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date], progress: Progress | None = None) -> None:
         """Make ``rows`` the whole content of the given dates. The files of other dates stay as they are."""
         self.fold_changes()
-        self._advance(progress, data=self._rewrite_dates(rows, dates))
+        self._advance(progress, data=self._with_dates(rows, dates))
 
     def upsert(self, rows: DataFrame, progress: Progress | None = None, delete_if: str = "false") -> None:
         """Let each row take the place of all rows with its key, or just delete them if ``delete_if`` holds for it.
@@ -101,26 +104,21 @@ class Table:
         changes = rows.selectExpr("*", f"({delete_if}) IS TRUE AS _deleted", f"{self.version + 1} AS _version")
         changes.write.parquet(self.folder.path(folder))
         self._advance(progress, key=self.key, changes=[*self._state["changes"], folder])
-        if len(self._state["changes"]) > MAX_PENDING_UPSERTS:
+        if len(self._state["changes"]) >= WRITES_BETWEEN_MERGES:
             self.fold_changes()
 
     def fold_changes(self) -> None:
         """Fold pending upserts into the data, rewriting only the dates that rows leave or enter."""
         state = self._state
-        if not state["changes"]:
-            return
-        if self.partition_by is None:
-            self.replace(self.read(), self.progress)
-            return
-        dates = self._touched_dates(self._read_data(state), state["changes"])
-        self._manifest.update(data=self._rewrite_dates(self.read(), dates), changes=[])
+        if state["changes"]:
+            self._rewrite(self._touched_dates(self._read_data(state), state["changes"]) if self.partition_by else None)
 
     def dates_changed_since(self, version: int) -> list[date]:
         """The dates whose rows may differ between an earlier version and the current one."""
         earlier, current = self._manifest.earlier(version), self._state
         rewritten = set(self._date_folders(earlier["data"])) ^ set(self._date_folders(current["data"]))
         upserted = self._touched_dates(self._read(earlier), set(earlier["changes"]) ^ set(current["changes"]))
-        return sorted({date.fromisoformat(folder.rpartition("=")[2]) for folder in rewritten}.union(upserted))
+        return sorted({*map(_date_of, rewritten), *upserted})
 
     def data_folders(self) -> list[str]:
         """The folders, relative to the table, that hold the current data files; one per date if partitioned."""
@@ -177,7 +175,16 @@ class Table:
         rows.write.parquet(self.folder.path(folder), partitionBy=self.partition_by)
         return folder
 
-    def _rewrite_dates(self, rows: DataFrame, dates: Collection[date]) -> list[str]:
+    def _scattered_dates(self) -> list[date]:
+        return [day for day, folders in Counter(map(_date_of, self.data_folders())).items() if folders > 1]
+
+    def _rewrite(self, dates: Collection[date] | None) -> None:
+        """Store the current rows of some dates afresh, or all rows of a table without dates."""
+        data = [self._write_data(self.read())] if dates is None else self._with_dates(self.read(), dates)
+        self._manifest.update(data=data, changes=[])
+
+    def _with_dates(self, rows: DataFrame, dates: Collection[date]) -> list[str]:
+        """Write the rows of some dates, and return the table's folders with those dates replaced."""
         if not dates:
             return self._state["data"]
         retired = tuple(f"/{self.partition_by}={day.isoformat()}" for day in dates)
@@ -221,5 +228,9 @@ class FileSet:
         return self._folder.path(state["data"][0])
 
 
+def _date_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("=")[2])
+
+
 def _new_folder(area: str) -> str:
     return f"{area}/write={uuid4().hex}"

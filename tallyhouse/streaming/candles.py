@@ -12,6 +12,7 @@ class CandleIngest(StreamJob):
     name = "candles"
     source = "candle_pages"
     key = ("symbol", "open_time")
+    hidden = ("candle_no",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         prices = ["open", "high", "low", "close", "volume"]
@@ -19,6 +20,3 @@ class CandleIngest(StreamJob):
 
     def apply(self, batch: MicroBatch) -> None:
         batch.upsert(self.table, newest_readings(with_stored(batch.rows, self.table, self.key), self.key))
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop("candle_no")

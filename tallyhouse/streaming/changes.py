@@ -22,6 +22,8 @@ class TransactionState(StreamJob):
     name = "transaction_state"
     source = "transaction_changes"
     key = ("txn_id",)
+    partition_by = "arrival_date"
+    hidden = ("arrival_date",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_changes(stream).where("txn_id IS NOT NULL")
@@ -35,8 +37,9 @@ class TransactionState(StreamJob):
             "arrived_at AS first_arrived_at",
             "arrived_at AS last_arrived_at",
             "1L AS change_count",
+            "arrival_date",
         )
-        latest = F.struct("last_arrived_at", "last_change_id", *TRANSACTION_COLUMNS[1:])
+        latest = F.struct("last_arrived_at", "last_change_id", "arrival_date", *TRANSACTION_COLUMNS[1:])
         merged = (
             with_stored(states, self.table, self.key)
             .groupBy("txn_id")
@@ -61,15 +64,18 @@ class SettlementTimes(StreamJob):
     name = "settlement_times"
     source = "transaction_changes"
     key = ("txn_id",)
+    partition_by = "pending_date"
+    hidden = ("pending_date",)
 
     deadline = DAY
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         relevant = F.col("txn_id").isNotNull() & F.col("status").isin(PENDING, *OUTCOMES)
-        return clean_changes(stream).where(relevant).select("txn_id", "arrived_at", "change_id", "status")
+        messages = clean_changes(stream).where(relevant)
+        return messages.select("txn_id", "arrived_at", "change_id", "status", "arrival_date")
 
     def apply(self, batch: MicroBatch) -> None:
-        log = self.data.warehouse.table(LIVE, "settlement_log")
+        log = self.data.warehouse.table(LIVE, "settlement_log", partition_by="arrival_date")
         batch.upsert(self.table, self._match(with_stored(batch.rows, log, self.key)))
         batch.append(log, batch.rows)
 
@@ -87,5 +93,6 @@ class SettlementTimes(StreamJob):
                 F.coalesce("first.status", F.lit("unsettled")).alias("outcome"),
                 F.col("first.arrived_at").alias("settled_at"),
                 whole_elapsed("pending_at", "first.arrived_at", SECOND).alias("wait_seconds"),
+                F.to_date("pending_at").alias("pending_date"),
             )
         )

@@ -48,12 +48,16 @@ class MicroBatch:
 
 
 class StreamJob(ABC):
-    """Streams the input table ``source`` into the table ``live.<name>``, resuming from its checkpoint."""
+    """Streams the input table ``source`` into the table ``live.<name>``, resuming from its checkpoint.
+
+    ``hidden`` names columns that the table keeps only for the job's own use.
+    """
 
     name: str
     source: str
     key: Sequence[str] = ()
     partition_by: str | None = None
+    hidden: Sequence[str] = ()
 
     def __init__(self, data: Dataset):
         self.data = data
@@ -69,7 +73,7 @@ class StreamJob(ABC):
 
     def result(self) -> DataFrame:
         """The job's table as it stands."""
-        return self.table.read()
+        return self.table.read().drop(*self.hidden)
 
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Start the stream. It polls at the interval ``every``, or without one ends when it has caught up."""

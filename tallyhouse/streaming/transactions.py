@@ -51,6 +51,7 @@ class FactEnrichment(StreamJob):
     source = "raw_transactions"
     key = ("txn_id",)
     partition_by = "transaction_date"
+    hidden = ("kyc_valid_from",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean(stream, TRANSACTIONS)
@@ -61,9 +62,6 @@ class FactEnrichment(StreamJob):
         candidates = with_stored(as_fact(valued, "kyc_valid_from"), self.table, self.key)
         batch.upsert(self.table, preferred_rows(candidates))
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop("kyc_valid_from")
-
 
 class HourlyPairVolume(StreamJob):
     """Counts and completed amounts per hour and currency pair.

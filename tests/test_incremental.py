@@ -92,6 +92,14 @@ def test_a_revised_rate_rewrites_one_date_of_the_fact_once(spark, three_days):
     assert values(fact.read(), "txn_id", "usd_value_estimated") == [("t1", 4), ("t2", 2), ("t3", 4)]
 
 
+def test_a_later_job_values_the_way_the_warehouse_was_built(spark, three_days):
+    locations = three_days.inputs.folder.location, three_days.warehouse.folder.location
+    stored_fact(Dataset.for_job(spark, *locations, rate_mode="direct"))
+    for close in (3, 5):
+        rates = frame(spark, "raw_rates", [candle("AAA", f"2025-01-0{day}", close) for day in (1, 2, 3)])
+        assert values(revalue_fact(Dataset.for_job(spark, *locations), rates), "new_usd_value") == [(8 * close,)] * 3
+
+
 def test_merging_the_same_candles_again_changes_nothing(spark, odd_folder, warehouse):
     data = Dataset(spark, odd_folder, warehouse)
     upsert_rates(data)

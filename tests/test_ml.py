@@ -1,6 +1,6 @@
 """The learned models: accuracy on held-out periods, no look into the future, and scoring from saved models."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -11,6 +11,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.ml import churn, failure, queries
+from tallyhouse.ml.forecast import forecast_demand
 from tallyhouse.models.dataset import Dataset
 from tallyhouse.storage.warehouse import FITTED
 from tests.support.compare import assert_same_rows, expected_rows
@@ -123,6 +124,13 @@ def test_the_forecast_beats_a_flat_one_and_ignores_what_comes_later(spark, sampl
     assert_same_rows(blind.drop("actual_count"), forecast.drop("actual_count"))
 
 
+def test_one_wild_day_does_not_sway_the_forecast(spark):
+    days = [date(2025, 4, 3) - timedelta(days=ago) for ago in range(1, 57)]
+    demand = [("AAA", day, 100) for day in days] + [("BBB", days[40], 1_000_000)]
+    forecast = forecast_demand(spark.createDataFrame(demand, ["source_currency", "day", "rows"]), date(2025, 4, 3))
+    assert set(values(forecast, "source_currency", "forecast_count")) == {("AAA", 98), ("BBB", 2)}
+
+
 def test_the_same_trading_is_suspicious_at_a_low_level_and_ordinary_at_a_high_one(spark, tmp_path):
     sizes = {(f"small{n}", 0): 10 + n for n in range(30)} | {(f"large{n}", 3): 90_000 + 1000 * n for n in range(30)}
     sizes["whale", 0] = 100_000

@@ -96,15 +96,15 @@ def test_each_event_meets_the_interval_that_holds_it_in_short_and_long_histories
     assert values(joined, "n", "valid_from") == [*expected, (600, None)]
 
 
-def test_percentiles_and_medians_are_those_of_the_sorted_values(spark):
+def test_percentiles_and_medians_are_those_of_the_sorted_values(spark, either_way):
     draw = Random(4)
-    choices = [0.0, 5.0, 5.0001, -3.0]
-    groups = {
-        key: [draw.choice([*choices, draw.lognormvariate(0, 6), -draw.random()]) for _ in range(size)]
-        for key, size in (("a", 1), ("b", 2), ("c", 7), ("hot", 400))
-    }
+
+    def amount():
+        return draw.choice([0.0, -3.0, draw.uniform(5, 5.0001), draw.lognormvariate(0, 6), -draw.random()])
+
+    groups = {key: [amount() for _ in range(size)] for key, size in (("a", 1), ("b", 2), ("c", 7), ("hot", 400))}
     rows = table(spark, [(key, x) for key, xs in groups.items() for x in [*xs, None]], "key x")
-    percents = [1, 50, 99, 100]
+    percents = [1, 50, 80, 85, 99, 100]
     expected = [(key, p, sorted(xs)[ceil(p * len(xs) / 100) - 1]) for key, xs in groups.items() for p in percents]
     assert values(exact_percentiles(rows, ["key"], "x", percents), "key", "percent", "x") == expected
     assert values(exact_medians(rows, ["key"], "x")) == [(key, len(xs), median(xs)) for key, xs in groups.items()]

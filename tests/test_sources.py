@@ -21,7 +21,7 @@ from tallyhouse.sources.market import parse_candles
 from tallyhouse.storage.warehouse import EXPORTS, QUARANTINE
 from tests.support.compare import assert_same_rows, expected_rows
 from tests.support.odd_tables import CSV_FILES, odd_tables
-from tests.support.tables import at, candle, frame, settings, values
+from tests.support.tables import at, candle, frame, land, settings, values
 
 LARGEST = "9" * 28 + "." + "9" * 10
 
@@ -106,6 +106,11 @@ def test_rate_files_combine_like_their_archived_lines(spark, tmp_path, odd_folde
     assert_same_rows(rate_files_combine(spark, str(tmp_path)), expected_rows("rate_files_combine", odd_folder))
 
 
+def test_an_archive_of_nothing_but_leftover_files_combines_to_no_rates(spark, tmp_path):
+    leftovers = [("AAA_rates.bak", number, Random(number).randbytes(100).hex()) for number in range(1, 2000)]
+    assert rate_files_combine(spark, land(tmp_path, rate_file_lines=leftovers)).isEmpty()
+
+
 def test_json_lines_and_csv_lose_no_digit_millisecond_or_character(spark, tmp_path):
     names = ["AAA", "aaa", " a/b=c ", 'q"u,o\\te', "two\nlines", "cr\rlf\r\n", "", "null", "#1"]
     rows = [candle(name, "2025-01-01 00:00:00.999", price) for name in names for price in (LARGEST, "-1e-10", None)]

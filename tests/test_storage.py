@@ -69,13 +69,22 @@ def test_folding_rewrites_only_the_dates_that_rows_leave_or_enter(table, rows):
 
 
 def test_upserts_do_not_pile_up(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 1)
+    monkeypatch.setattr(table_module, "WRITES_BETWEEN_MERGES", 2)
     for n in (10, 11):
         table.upsert(rows(("a", MONDAY, n)))
     assert not any("/changes/" in file for file in table.read().inputFiles())
     assert values(table.read_dates([MONDAY])) == [("a", MONDAY, 11)]
 
 
+def test_appends_end_up_in_one_folder_per_date(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "WRITES_BETWEEN_MERGES", 3)
+    before = set(table.data_folders())
+    for n in (10, 11):
+        table.append(rows(("a", MONDAY, n)))
+    assert (len(table.data_folders()), len(before & set(table.data_folders()))) == (3, 2)
+    assert values(table.read(), "n") == [(1,), (2,), (3,), (10,), (11,)]
+
+
 def test_replacing_dates_can_empty_one(table, rows):
     table.replace_dates(rows(("z", MONDAY, 9)), [MONDAY, TUESDAY])
     assert values(table.read()) == [(None, WEDNESDAY, 3), ("z", MONDAY, 9)]
