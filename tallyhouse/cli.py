@@ -3,11 +3,13 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.models.catalog import TAGS
 from tallyhouse.models.dataset import Dataset
 from tallyhouse.models.valuation import INVERSE, RATE_MODES
 from tallyhouse.named_queries import named_queries
@@ -30,7 +32,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except FileNotFoundError as missing:
+        print(f"tallyhouse: {missing}", file=sys.stderr)
+        return 1
 
 
 def _nightly(options: argparse.Namespace) -> int:
@@ -125,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
 
     build = command(_build)
     _add_job_arguments(build)
-    build.add_argument("--select", required=True, metavar="TAG", help="a tag, a layer or a model's name")
+    build.add_argument("--select", required=True, choices=TAGS, metavar="TAG", help="a tag, a layer or a model's name")
 
     _add_job_arguments(command(_check))
 

@@ -12,6 +12,7 @@ from tallyhouse.incremental import rates, transactions, users
 from tallyhouse.models.dataset import Dataset
 from tallyhouse.models.kyc_history import kyc_history
 from tallyhouse.models.snapshot import merge_snapshot
+from tallyhouse.models.staging import stage_users
 from tallyhouse.session import side_by_side
 from tallyhouse.settings import DEFAULT_RUN_TIME
 from tallyhouse.sources.inputs import Inputs
@@ -52,10 +53,13 @@ def snapshot_catch_up(spark: SparkSession, folder: str, warehouse: str | None =
     return data["snapshot_users"]
 
 
-def kyc_fact_restatement(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """The fact rows that today's snapshot run makes enter, leave or change KYC level. Nothing is updated."""
-    data = Dataset(spark, folder)
-    merged = materialize(merge_snapshot(data["snapshot_users"], data["stg_users"], run_time), "snapshot")
+def kyc_fact_restatement(
+    spark: SparkSession, folder: str, warehouse: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """A preview of the fact rows that enter, leave or change KYC level once the landed users export is captured."""
+    data = Dataset.for_job(spark, folder, warehouse)
+    export = stage_users(data["raw_users"], run_time)
+    merged = materialize(merge_snapshot(data["snapshot_users"], export, run_time), "snapshot")
     return users.fact_restatement(data["stg_transactions"], data["int_user_kyc_history"], kyc_history(merged))
 
 

@@ -129,15 +129,15 @@ _IN_BUILD_ORDER = (
 
 MODELS = {model.name: model for model in _IN_BUILD_ORDER}
 
+_REBUILDABLE = [model for model in _IN_BUILD_ORDER if model is not SNAPSHOT]
+TAGS = sorted({tag for model in _REBUILDABLE for tag in model.tags})
+
 
 def tagged(tag: str) -> list[Model]:
     """The rebuildable models that carry a tag."""
-    rebuildable = [model for model in MODELS.values() if model is not SNAPSHOT]
-    models = [model for model in rebuildable if tag in model.tags]
-    if not models:
-        known = sorted({known for model in rebuildable for known in model.tags})
-        raise ValueError(f"no model is tagged {tag!r}; the tags are {', '.join(known)}")
-    return models
+    if tag not in TAGS:
+        raise ValueError(f"no model is tagged {tag!r}; the tags are {', '.join(TAGS)}")
+    return [model for model in _REBUILDABLE if tag in model.tags]
 
 
 def with_upstream(models: Iterable[Model]) -> list[Model]:

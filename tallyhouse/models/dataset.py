@@ -72,8 +72,7 @@ class Dataset:
 
     def _resolve(self, name: str, known: dict[str, DataFrame]) -> DataFrame:
         if name not in MODELS:
-            was_loaded = name.startswith("raw_") and not self.inputs.has(name)
-            return self.table(name).read() if was_loaded else self.inputs.table(name)
+            return self._input(name)
         if name not in known:
             table = self.table(name)
             known[name] = table.read() if table.exists() else self._derive(name, known)
@@ -87,6 +86,14 @@ class Dataset:
             return fact_from_staging(*(self._resolve(source, known) for source in sources), self.parameters.usdt)
         return MODELS[name].compute([self._resolve(source, known) for source in MODELS[name].inputs], self.parameters)
 
+    def _input(self, name: str) -> DataFrame:
+        """A delivered table, or else what the warehouse has loaded of it from CSV files."""
+        if self.inputs.has(name):
+            return self.inputs.table(name)
+        if not self.table(name).exists():
+            raise FileNotFoundError(f"{self.inputs.folder.location} has no {name}.parquet")
+        return self.table(name).read()
+
     def _inherited_snapshot(self) -> DataFrame:
         """The history that earlier runs have left among the inputs; empty if there is none."""
         if self.inputs.has("user_snapshots"):

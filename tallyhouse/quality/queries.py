@@ -12,12 +12,12 @@ from tallyhouse.models.valuation import VALUED_COLUMNS
 from tallyhouse.quality import audits, checks, monitors
 from tallyhouse.quality.suite import REQUIRED_COLUMNS, run_suite
 from tallyhouse.settings import DEFAULT_RUN_TIME
+from tallyhouse.storage.warehouse import Warehouse
 
 
 def data_quality_suite(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The number of failures of every declared check on the staging tables and the fact."""
-    data = Dataset.for_job(spark, folder, warehouse)
-    return run_suite(data, data.warehouse).results
+    return run_suite(Dataset.for_job(spark, folder, warehouse or folder), Warehouse(spark, warehouse)).results
 
 
 def dq_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,8 @@ from tallyhouse.named_queries import named_queries
 from tallyhouse.plans import build
 from tallyhouse.plans.nightly import rebuild_tagged, run_nightly
 from tallyhouse.plans.publish import publish
+from tallyhouse.quality.queries import data_quality_suite
+from tallyhouse.quality.suite import SUITE
 from tallyhouse.sources.schemas import CSV_EXPORTS
 from tallyhouse.storage.warehouse import AUDIT, MARTS, QUARANTINE
 from tests.support.compare import assert_same_rows, expected_rows
@@ -113,6 +115,7 @@ def test_two_nights_from_csv_files_on_the_command_line(spark, tmp_path, warehous
     assert values(then_and_now, *columns) == [("t1", 20, 1, "changed"), ("t3", 3, 2, "unchanged")]
     assert_same_rows(spark.table("test_marts.fct_transactions"), MODELS["fct_transactions"].table(warehouse).read())
 
+    assert data_quality_suite(spark, location).where("passed").count() == len(SUITE)
     assert cli.main(["run", "top_users_by_kyc_level", location, "--output", str(tmp_path / "top")]) == 0
     assert values(spark.read.parquet(str(tmp_path / "top")), "total_usd_volume") == [(3,), (20,)]
 
@@ -123,6 +126,11 @@ def test_an_option_that_a_query_does_not_take_is_refused(capsys):
     assert "does not take cutoff" in capsys.readouterr().err
 
 
+def test_a_missing_input_is_named(spark, tmp_path, capsys):
+    assert cli.main(["run", "daily_candles", str(tmp_path)]) == 1
+    assert "has no raw_rates.parquet" in capsys.readouterr().err
+
+
 def test_every_query_is_listed_and_documented(capsys):
     assert cli.main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())

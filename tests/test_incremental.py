@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.incremental.queries import kyc_fact_restatement
 from tallyhouse.incremental.rates import revalue_fact, upsert_rates
 from tallyhouse.incremental.transactions import (
     merge_daily_mart_changes,
@@ -100,6 +101,16 @@ def test_a_later_job_values_the_way_the_warehouse_was_built(spark, three_days):
         assert values(revalue_fact(Dataset.for_job(spark, *locations), rates), "new_usd_value") == [(8 * close,)] * 3
 
 
+def test_a_restatement_previews_a_new_export_against_the_stored_snapshot(spark, three_days, tmp_path):
+    land(tmp_path, raw_users=[("u1", 1, None, "2024-01-01")])
+    for name in ("stg_users", "stg_transactions", "snapshot_users"):
+        three_days.build(name)
+    tomorrow = land(tmp_path / "tomorrow", raw_users=[("u1", 2, None, "2025-01-03")])
+    preview = kyc_fact_restatement(spark, tomorrow, three_days.warehouse.folder.location)
+    assert values(preview, "txn_id", "change_type", "new_kyc_level") == [("t3", "relevelled", 2)]
+    assert three_days.table("snapshot_users").version == 1
+
+
 def test_merging_the_same_candles_again_changes_nothing(spark, odd_folder, warehouse):
     data = Dataset(spark, odd_folder, warehouse)
     upsert_rates(data)

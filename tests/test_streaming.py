@@ -7,11 +7,11 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.models.dataset import Dataset
 from tallyhouse.storage.warehouse import QUARANTINE
-from tallyhouse.streaming.queries import STREAM_JOBS
+from tallyhouse.streaming.queries import STREAM_JOBS, stream_transaction_ingest
 from tests.support.compare import assert_same_rows, expected_rows
 from tests.support.faults import stopping_before_commit
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import land, trade, values
+from tests.support.tables import land, settings, trade, values
 
 # Per job: the statement of its result, and the table that a batch writes last.
 CASES = {
@@ -51,6 +51,20 @@ def test_an_incomplete_row_is_quarantined_once_although_its_batch_runs_twice(spa
     assert values(warehouse.table(QUARANTINE, "live_transactions").read(), "null_columns") == [("txn_id,created_at",)]
 
 
+def test_within_a_batch_a_busy_date_is_split_and_a_quiet_one_gathered(spark, tmp_path, warehouse):
+    for part in range(4):
+        land(tmp_path, raw_transactions=[trade(f"t{part}-{n}", "2025-01-01") for n in range(5000)])
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
+    }
+    with settings(spark, small_tasks):
+        stored = STREAM_JOBS["transactions"](Dataset(spark, str(tmp_path), warehouse)).catch_up()
+    assert len(stored.inputFiles()) > 1 and stored.count() == 20_000
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB"}):
+        assert len(stream_transaction_ingest(spark, str(tmp_path)).inputFiles()) == 1
+
+
 def test_a_late_version_moves_a_kyc_alert(spark, tmp_path, warehouse):
     def alerts_after(*versions):
         extracts = [("2025-05-01", "u1", level, None, f"2025-01-0{day}") for day, level in versions]
