@@ -57,15 +57,17 @@ def merge_fact_changes(data: Dataset) -> Table:
 def refresh_daily_mart(data: Dataset) -> Table:
     """Aggregate anew just those dates on which the stored fact has changed since the mart was made from it.
 
-    A mart that does not exist, or was not made from the stored fact, is built in full.
+    The mart is built in full if it does not exist, or if the fact has been rebuilt in the meantime.
     """
     fact, mart = stored_fact(data), data.table("agg_daily_transactions")
-    reflected = mart.progress.get("made_from", {}).get("fct_transactions")
+    reflected = mart.progress.get("made_from", {}).get("fct_transactions", 0)
+    if reflected == fact.version:
+        return mart
     progress = {"made_from": {"fct_transactions": fact.version}, "batches": fact.progress.get("batches", {})}
-    if not reflected:
+    dates = fact.dates_changed_since(reflected)
+    if dates is None:
         mart.replace(daily_volume(fact.read()), progress)
-    elif reflected != fact.version:
-        dates = fact.dates_changed_since(reflected)
+    else:
         mart.replace_dates(daily_volume(fact.read_dates(dates)), dates, progress)
     return mart
 

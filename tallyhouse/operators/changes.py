@@ -1,0 +1,35 @@
+"""Upserts as plain rows: a base table, plus batches of changes that are reconciled with it on reading.
+
+A change has the table's columns, the number of its ``_batch``, and whether its key is ``_deleted``.
+Null is a key like any other.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from tallyhouse.operators.joins import matching, not_matching
+from tallyhouse.operators.ranking import first_per_key
+
+
+def as_changes(rows: DataFrame, batch: int, delete_if: str) -> DataFrame:
+    """Rows, at most one per key, as a batch of changes."""
+    return rows.selectExpr("*", f"{batch} AS _batch", f"({delete_if}) IS TRUE AS _deleted")
+
+
+def change_schema(schema: StructType) -> StructType:
+    """The schema of the changes to a table."""
+    return StructType(list(schema)).add("_batch", "integer").add("_deleted", "boolean")
+
+
+def reconciled(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The base with all rows of each changed key replaced by its last change, or deleted."""
+    last = first_per_key(changes, key, "_batch DESC").where("NOT _deleted")
+    return not_matching(base, changes, key).unionByName(last.drop("_batch", "_deleted"))
+
+
+def touched_rows(base: DataFrame, changes: DataFrame, key: Sequence[str], after_batch: int) -> DataFrame:
+    """Every row, old or new, of the keys that have changed after a batch."""
+    every_state = base.unionByName(changes.where("NOT _deleted").drop("_batch", "_deleted"))
+    return matching(every_state, changes.where(f"_batch > {after_batch}"), key)

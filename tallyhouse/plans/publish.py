@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 from tallyhouse.models.catalog import MODELS
+from tallyhouse.storage.dates import date_of, is_among
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -29,15 +30,13 @@ def _select_statement(table: Table) -> str:
     """A SELECT per write that the table uses, restricted to the dates that it still takes from it."""
     schema = table.read().schema
     columns = ", ".join(map(_quoted, schema.fieldNames()))
-    conditions = defaultdict(list)
-    for folder in table.data_folders():
-        write, _, day = folder.partition(f"/{table.partition_by}=")
-        conditions[write].append(f"DATE '{day}'")
-    selects = [
-        f"SELECT {columns} FROM parquet.{_quoted(table.folder.path(write))}"
-        + (f" WHERE {table.partition_by} IN ({', '.join(days)})" if table.partition_by else "")
-        for write, days in conditions.items()
-    ]
+    sources = [f"parquet.{_quoted(table.folder.path(folder))}" for folder in table.data_folders()]
+    if table.partition_by:
+        dates = defaultdict(list)
+        for folder in table.data_folders():
+            dates[table.folder.path(folder.rpartition("/")[0])].append(date_of(folder))
+        sources = [f"parquet.{_quoted(write)} WHERE {is_among(table.partition_by, dates[write])}" for write in dates]
+    selects = [f"SELECT {columns} FROM {source}" for source in sources]
     nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {_quoted(field.name)}" for field in schema)
     return " UNION ALL ".join(selects) or f"SELECT {nulls} WHERE false"
 

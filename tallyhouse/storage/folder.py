@@ -41,6 +41,10 @@ class Folder:
         """The last path element of every entry that matches a glob pattern, sorted."""
         return sorted(status.getPath().getName() for status in self._files.globStatus(self._entry(pattern)) or [])
 
+    def entries(self, subfolder: str, pattern: str) -> list[str]:
+        """Like ``names`` within a subfolder, but each relative to this folder."""
+        return [f"{subfolder}/{name}" for name in self.names(f"{subfolder}/{pattern}")]
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
         stream = self._files.open(self._entry(name))

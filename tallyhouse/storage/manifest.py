@@ -6,34 +6,37 @@ complete does a new manifest point to it.
 """
 
 from typing import Any
+from uuid import uuid4
 
 from tallyhouse.storage.folder import Folder
 
 
+def fresh_folder(area: str = "data") -> str:
+    """A name for the folder of one write, relative to the table."""
+    return f"{area}/write={uuid4().hex}"
+
+
 class Manifest:
-    """A JSON document kept as ``_manifest/00000001.json`` and so on. The highest number is current."""
+    """A JSON document kept as ``_manifest/00000001.json`` and so on. The highest ``version`` is current."""
 
     def __init__(self, folder: Folder):
         self._folder = folder.subfolder("_manifest")
-        self._version = 0
-        self._content: dict[str, Any] = {}
+        self._known: dict[str, Any] = {"version": 0}
 
-    def current(self) -> tuple[int, dict[str, Any]]:
-        """The current version and its content; 0 and nothing before the first write."""
-        if self._version == 0 or self._folder.exists(_file(self._version + 1)):
+    def current(self) -> dict[str, Any]:
+        """The current content. Before the first write it holds only the version, 0."""
+        version = self._known["version"]
+        if version == 0 or self._folder.exists(_file(version + 1)):
             for name in self._folder.names("*.json")[-1:]:
-                self._content, self._version = self._folder.read_json(name), int(name.removesuffix(".json"))
-        return self._version, self._content
-
-    def earlier(self, version: int) -> dict[str, Any]:
-        """The content of an earlier version."""
-        return self._folder.read_json(_file(version))
+                self._known = self._folder.read_json(name)
+        return self._known
 
     def update(self, **entries: Any) -> None:
         """Write the next version, with the given entries replaced."""
-        version, content = self.current()
-        self._folder.publish_json(_file(version + 1), content | entries)
-        self._content, self._version = content | entries, version + 1
+        content = self.current() | entries
+        content["version"] += 1
+        self._folder.publish_json(_file(content["version"]), content)
+        self._known = content
 
 
 def _file(version: int) -> str:

@@ -1,4 +1,4 @@
-"""Plain Parquet tables that a job can change without ever showing half of the change::
+"""Plain Parquet folders that a job can change without ever showing half of the change::
 
     _manifest/00000003.json                       which folders are current, and the writer's progress
     data/write=4f2a/transaction_date=2025-01-31/  rows
@@ -9,19 +9,17 @@ Files are never changed or removed. A table takes one writer at a time.
 """
 
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import matching, not_matching
-from tallyhouse.operators.ranking import first_per_key
+from tallyhouse.operators.changes import as_changes, change_schema, reconciled, touched_rows
+from tallyhouse.storage.dates import date_of, dates_in, is_among
 from tallyhouse.storage.folder import Folder
-from tallyhouse.storage.manifest import Manifest
+from tallyhouse.storage.manifest import Manifest, fresh_folder
 
 # After this many small writes, the dates that they touch are rewritten into one folder each.
 WRITES_BETWEEN_MERGES = 16
@@ -29,11 +27,6 @@ WRITES_BETWEEN_MERGES = 16
 Progress = dict[str, Any]
 
 
-def dates_in(rows: DataFrame, column: str) -> list[date]:
-    """The distinct dates of a column, for pruning partitions. The calendar bounds their number."""
-    return sorted(day for (day,) in rows.select(F.to_date(column)).dropna().distinct().collect())
-
-
 class Table:
     """A stored table, optionally partitioned by a never-null date column and upserted by a key."""
 
@@ -46,7 +39,7 @@ class Table:
     @property
     def version(self) -> int:
         """How many writes have finished."""
-        return self._manifest.current()[0]
+        return self._state["version"]
 
     @property
     def progress(self) -> Progress:
@@ -60,18 +53,30 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows. The frame stays valid, and the same, while the table moves on."""
         state = self._state
-        if not state:
+        if state["version"] == 0:
             raise FileNotFoundError(f"no table has been stored at {self.folder.location}")
-        return self._read(state)
+        rows = self._read_data(state)
+        return reconciled(rows, self._read_changes(state), state["key"]) if state["changes"] else rows
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The current rows of some dates; the files of other dates are not opened."""
-        return self.read().where(self._is_among(dates))
+        return self.read().where(is_among(self.partition_by, dates))
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace all rows, and the recorded progress with them."""
-        data = [self._write_data(rows)]
-        self._manifest.update(schema=rows.schema.jsonValue(), data=data, changes=[], progress=progress or {})
+        self._manifest.update(
+            schema=rows.schema.jsonValue(),
+            data=[self._write_data(rows)],
+            changes=[],
+            replaced_in=self.version + 1,
+            dates_replaced_in={},
+            progress=progress or {},
+        )
+
+    def replace_dates(self, rows: DataFrame, dates: Collection[date], progress: Progress | None = None) -> None:
+        """Make ``rows`` the whole content of the given dates. The files of other dates stay as they are."""
+        self.fold_changes()
+        self._swap_dates(rows, dates, progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows."""
@@ -81,156 +86,101 @@ class Table:
         self.fold_changes()
         self._advance(progress, data=[*self._state["data"], self._write_data(rows)])
         if self.version % WRITES_BETWEEN_MERGES == 0:
-            self._rewrite(self._scattered_dates() if self.partition_by else None)
-
-    def replace_dates(self, rows: DataFrame, dates: Collection[date], progress: Progress | None = None) -> None:
-        """Make ``rows`` the whole content of the given dates. The files of other dates stay as they are."""
-        self.fold_changes()
-        self._advance(progress, data=self._with_dates(rows, dates))
+            self._merge_small_writes()
 
     def upsert(self, rows: DataFrame, progress: Progress | None = None, delete_if: str = "false") -> None:
         """Let each row take the place of all rows with its key, or just delete them if ``delete_if`` holds for it.
 
-        ``rows`` has at most one row per key, and null is a key like any other. Corrections are few
-        but scattered over nearly all dates, so they are stored beside the data and applied on
-        reading: an upsert costs what its batch costs, not what the table does.
+        ``rows`` has at most one row per key. Corrections are few but scattered over nearly all dates,
+        so they are stored beside the data: an upsert costs what its batch costs, not what the table does.
         """
         if not self.key:
             raise ValueError(f"{self.folder.location} has no key to upsert by")
         if not self.exists():
             self.replace(rows.where(f"({delete_if}) IS NOT TRUE"), progress)
             return
-        folder = _new_folder("changes")
-        changes = rows.selectExpr("*", f"({delete_if}) IS TRUE AS _deleted", f"{self.version + 1} AS _version")
-        changes.write.parquet(self.folder.path(folder))
+        folder = fresh_folder("changes")
+        as_changes(rows, self.version + 1, delete_if).write.parquet(self.folder.path(folder))
         self._advance(progress, key=self.key, changes=[*self._state["changes"], folder])
         if len(self._state["changes"]) >= WRITES_BETWEEN_MERGES:
-            self.fold_changes()
+            self._merge_small_writes()
 
     def fold_changes(self) -> None:
         """Fold pending upserts into the data, rewriting only the dates that rows leave or enter."""
-        state = self._state
-        if state["changes"]:
-            self._rewrite(self._touched_dates(self._read_data(state), state["changes"]) if self.partition_by else None)
+        if self._state["changes"]:
+            self._merge_small_writes()
 
-    def dates_changed_since(self, version: int) -> list[date]:
-        """The dates whose rows may differ between an earlier version and the current one."""
-        earlier, current = self._manifest.earlier(version), self._state
-        rewritten = set(self._date_folders(earlier["data"])) ^ set(self._date_folders(current["data"]))
-        upserted = self._touched_dates(self._read(earlier), set(earlier["changes"]) ^ set(current["changes"]))
-        return sorted({*map(_date_of, rewritten), *upserted})
+    def dates_changed_since(self, version: int) -> list[date] | None:
+        """The dates that have been replaced or upserted into after a version; None if the whole table was replaced."""
+        state = self._state
+        if state["replaced_in"] > version:
+            return None
+        replaced = [date.fromisoformat(day) for day, last in state["dates_replaced_in"].items() if last > version]
+        return sorted({*replaced, *self._upserted_dates(version)})
 
     def data_folders(self) -> list[str]:
         """The folders, relative to the table, that hold the current data files; one per date if partitioned."""
-        return self._date_folders(self._state["data"]) if self.partition_by else self._state["data"]
+        folders = []
+        for folder in self._state["data"]:
+            if self.partition_by is None or f"/{self.partition_by}=" in folder:
+                folders.append(folder)
+            else:
+                folders += self.folder.entries(folder, f"{self.partition_by}=*")
+        return folders
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to clear between runs."""
         used = {*self._state.get("data", ()), *self._state.get("changes", ())}
         unused = []
-        for area in ("data", "changes"):
-            for write in {f"{area}/{name}" for name in self.folder.names(f"{area}/write=*")} - used:
-                parts = {f"{write}/{name}" for name in self.folder.names(f"{write}/*=*")}
-                unused += parts - used if parts & used else [write]
+        for write in {*self.folder.entries("data", "write=*"), *self.folder.entries("changes", "write=*")} - used:
+            dates = set(self.folder.entries(write, "*=*"))
+            unused += dates - used if dates & used else [write]
         return sorted(map(self.folder.path, unused))
 
     @property
     def _state(self) -> dict[str, Any]:
-        return self._manifest.current()[1]
+        return self._manifest.current()
 
     def _advance(self, progress: Progress | None, **entries: Any) -> None:
         self._manifest.update(progress=self.progress | (progress or {}), **entries)
 
-    def _read(self, state: dict[str, Any]) -> DataFrame:
-        rows = self._read_data(state)
-        if not state["changes"]:
-            return rows
-        changes = self._read_changes(state["changes"])
-        newest = first_per_key(changes, state["key"], "_version DESC").where("NOT _deleted")
-        return not_matching(rows, changes, state["key"]).union(newest.drop("_deleted", "_version"))
-
     def _read_data(self, state: dict[str, Any]) -> DataFrame:
         schema = StructType.fromJson(state["schema"])
         columns = [f"`{name}`" for name in schema.names]
         reader = self.folder.spark.read.schema(schema.add("write", "string"))
-        return reader.load(self._paths(state["data"]), "parquet", basePath=self.folder.path("data")).selectExpr(columns)
+        rows = reader.option("basePath", self.folder.path("data")).parquet(*map(self.folder.path, state["data"]))
+        return rows.selectExpr(columns)
 
-    def _read_changes(self, folders: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(self._state["schema"]).add("_deleted", "boolean").add("_version", "integer")
-        return self.folder.spark.read.schema(schema).parquet(*self._paths(folders))
-
-    def _touched_dates(self, rows: DataFrame, change_folders: Collection[str]) -> list[date]:
-        """The dates that the changes take some of ``rows`` from, or put rows into."""
-        if not change_folders:
-            return []
-        changes, day = self._read_changes(change_folders), self.partition_by
-        left, entered = matching(rows, changes, self.key), changes.where("NOT _deleted")
-        return dates_in(left.select(day).union(entered.select(day)), day)
+    def _read_changes(self, state: dict[str, Any]) -> DataFrame:
+        schema = change_schema(StructType.fromJson(state["schema"]))
+        return self.folder.spark.read.schema(schema).parquet(*map(self.folder.path, state["changes"]))
 
     def _write_data(self, rows: DataFrame) -> str:
-        folder = _new_folder("data")
+        folder = fresh_folder()
         if self.partition_by:
             # Rebalancing gathers a quiet date into one file and splits a busy date over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
         rows.write.parquet(self.folder.path(folder), partitionBy=self.partition_by)
         return folder
 
-    def _scattered_dates(self) -> list[date]:
-        return [day for day, folders in Counter(map(_date_of, self.data_folders())).items() if folders > 1]
-
-    def _rewrite(self, dates: Collection[date] | None) -> None:
-        """Store the current rows of some dates afresh, or all rows of a table without dates."""
-        data = [self._write_data(self.read())] if dates is None else self._with_dates(self.read(), dates)
-        self._manifest.update(data=data, changes=[])
-
-    def _with_dates(self, rows: DataFrame, dates: Collection[date]) -> list[str]:
-        """Write the rows of some dates, and return the table's folders with those dates replaced."""
-        if not dates:
-            return self._state["data"]
-        retired = tuple(f"/{self.partition_by}={day.isoformat()}" for day in dates)
-        kept = [folder for folder in self.data_folders() if not folder.endswith(retired)]
-        return [*kept, self._write_data(rows.where(self._is_among(dates)))]
-
-    def _is_among(self, dates: Collection[date]) -> str:
-        literals = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
-        return f"{self.partition_by} IN ({literals})" if dates else "false"
-
-    def _date_folders(self, folders: Collection[str]) -> list[str]:
-        """The folders, with each whole write among them replaced by its folders per date."""
-        dated = [folder for folder in folders if f"/{self.partition_by}=" in folder]
-        for write in set(folders).difference(dated):
-            dated += [f"{write}/{name}" for name in self.folder.names(f"{write}/{self.partition_by}=*")]
-        return sorted(dated)
-
-    def _paths(self, folders: Collection[str]) -> list[str]:
-        return [self.folder.path(folder) for folder in folders]
-
-
-class FileSet:
-    """Files in any format that are replaced as a whole, such as an export or a fitted model."""
-
-    def __init__(self, folder: Folder):
-        self._folder = folder
-        self._manifest = Manifest(folder)
-
-    def replace(self, write: Callable[[str], object]) -> str:
-        """Let ``write`` fill a fresh folder, then make that the current one and return it."""
-        name = _new_folder("data")
-        write(self._folder.path(name))
-        self._manifest.update(data=[name])
-        return self._folder.path(name)
-
-    def current(self) -> str:
-        """The folder of the last ``replace`` that finished."""
-        version, state = self._manifest.current()
-        if version == 0:
-            raise FileNotFoundError(f"no files have been stored at {self._folder.location}")
-        return self._folder.path(state["data"][0])
-
-
-def _date_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
-
+    def _swap_dates(self, rows: DataFrame, dates: Collection[date], progress: Progress | None = None) -> None:
+        data = self._state["data"]
+        if dates:
+            kept = [folder for folder in self.data_folders() if date_of(folder) not in dates]
+            data = [*kept, self._write_data(rows.where(is_among(self.partition_by, dates)))]
+        versions = self._state["dates_replaced_in"] | dict.fromkeys(map(date.isoformat, dates), self.version + 1)
+        self._advance(progress, data=data, changes=[], dates_replaced_in=versions)
+
+    def _merge_small_writes(self) -> None:
+        if self.partition_by is None:
+            self.replace(self.read(), self.progress)
+            return
+        scattered = [day for day, folders in Counter(map(date_of, self.data_folders())).items() if folders > 1]
+        self._swap_dates(self.read(), {*scattered, *self._upserted_dates(0)})
 
-def _new_folder(area: str) -> str:
-    return f"{area}/write={uuid4().hex}"
+    def _upserted_dates(self, after_version: int) -> list[date]:
+        state = self._state
+        if not state["changes"]:
+            return []
+        touched = touched_rows(self._read_data(state), self._read_changes(state), state["key"], after_version)
+        return dates_in(touched, self.partition_by)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tallyhouse.session import prepare
+from tallyhouse.storage.file_set import FileSet
 from tallyhouse.storage.folder import Folder
 from tallyhouse.storage.scratch import scratch_folder
-from tallyhouse.storage.table import FileSet, Table
+from tallyhouse.storage.table import Table
 
 # The schemas of the nightly build, in the order in which data flows through them.
 RAW, STAGING, SNAPSHOTS, INTERMEDIATE, MARTS = "raw", "staging", "snapshots", "intermediate", "marts"

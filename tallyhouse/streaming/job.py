@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.models.dataset import Dataset
 from tallyhouse.operators.joins import matching, not_matching
-from tallyhouse.storage.table import Table, dates_in
+from tallyhouse.storage.dates import dates_in
+from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import LIVE
 
 

@@ -14,7 +14,7 @@ from tallyhouse.quality.suite import REQUIRED_COLUMNS
 from tallyhouse.session import side_by_side
 from tallyhouse.settings import COMPLETED
 from tallyhouse.sources.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
-from tallyhouse.storage.table import dates_in
+from tallyhouse.storage.dates import dates_in
 from tallyhouse.storage.warehouse import LIVE, QUARANTINE
 from tallyhouse.streaming.job import MicroBatch, StreamJob, unseen, with_stored
 

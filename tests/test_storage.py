@@ -68,6 +68,17 @@ def test_folding_rewrites_only_the_dates_that_rows_leave_or_enter(table, rows):
     assert [Path(folder).name for folder in before & set(table.data_folders())] == [f"day={WEDNESDAY}"]
 
 
+def test_changed_dates_follow_a_row_that_moves_twice_and_are_unknown_after_a_rebuild(table, rows):
+    thursday = date(2025, 1, 9)
+    table.upsert(rows(("new", thursday, 4)))
+    table.upsert(rows(("new", MONDAY, 4)))
+    assert (table.dates_changed_since(2), table.dates_changed_since(3)) == ([MONDAY, thursday], [])
+    table.fold_changes()
+    assert table.dates_changed_since(2) == [MONDAY, thursday]
+    table.replace(table.read())
+    assert table.dates_changed_since(4) is None
+
+
 def test_upserts_do_not_pile_up(table, rows, monkeypatch):
     monkeypatch.setattr(table_module, "WRITES_BETWEEN_MERGES", 2)
     for n in (10, 11):
