@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import AMOUNT, amount_difference, sum_or_zero
+from tallyhouse.functions.money import AMOUNT, amount_difference, negated, sum_or_zero
 from tallyhouse.functions.times import HOUR, interval, month_of
 from tallyhouse.models.selection import completed, filled, unambiguous, without_repeats
 from tallyhouse.operators.forest import with_roots
@@ -25,12 +25,14 @@ _MONEY = ("user_id", "currency", "amount")
 
 def _net_flows(trades: DataFrame, *groups: Column | str) -> DataFrame:
     """``bought``, ``sold`` and their difference ``net`` per currency and group."""
-    bought = sum_or_zero(F.when(F.col("is_receipt"), F.col("amount")))
-    sold = sum_or_zero(F.when(~F.col("is_receipt"), F.col("amount")))
+    is_receipt, amount = F.col("is_receipt"), F.col("amount")
+    bought, sold = sum_or_zero(F.when(is_receipt, amount)), sum_or_zero(F.when(~is_receipt, amount))
+    # Summed, not subtracted: a difference of two 38-digit sums would give up the tenth decimal place.
+    net = F.sum(F.when(is_receipt, amount).otherwise(negated(amount)))
     return (
         filled(without_repeats(trades).selectExpr("user_id", "created_at", _SIDES), "currency", "amount")
         .groupBy("currency", *groups)
-        .agg(bought.alias("bought"), sold.alias("sold"), amount_difference(bought, sold).alias("net"))
+        .agg(bought.alias("bought"), sold.alias("sold"), net.alias("net"))
     )
 
 

@@ -1,5 +1,7 @@
 """Exact decimal arithmetic for amounts and USD values."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -17,11 +19,17 @@ def to_usd(amount: Column | str, rate: Column | str) -> Column:
     return F.try_multiply(amount, rate).cast(USD)
 
 
+def negated(amount: Column) -> Column:
+    """Minus the amount. Spark's own minus keeps 34 digits, so a longer amount gets its sign as text."""
+    as_text = F.regexp_replace(F.concat(F.lit("-"), amount.cast("string")), "^--", "").cast(AMOUNT)
+    return F.when(F.abs(amount) < Decimal(10) ** (34 - AMOUNT.scale), -amount).otherwise(as_text)
+
+
 def amount_difference(minuend: Column, subtrahend: Column) -> Column:
     """Subtract two amounts and keep all ten places.
 
     Spark makes room for the carry of a 38-digit subtraction by giving up the tenth decimal place,
-    so the operands are narrowed by one leading digit first.
+    so the operands are narrowed by one leading digit first. They must be below 10**27.
     """
     narrow = DecimalType(AMOUNT.precision - 1, AMOUNT.scale)
     return minuend.cast(narrow) - subtrahend.cast(narrow)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import look_up
-from tallyhouse.sources.schemas import USER_SNAPSHOTS
+from tallyhouse.sources.schemas import USER_SNAPSHOTS, USERS
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table import Table
 
 # Of a user's rows in one export the greatest of these counts: the latest edit, then the highest level.
@@ -28,31 +29,24 @@ def merge_snapshot(history: DataFrame, users: DataFrame, run_time: datetime) ->
     profile. Merging the same export again changes nothing.
 
     One aggregation compares the export with the open versions. Only the few users who differ are
-    joined back, and closed versions are not shuffled at all.
+    stored and joined back, and closed versions are not shuffled at all.
     """
     now = f"TIMESTAMP '{run_time.isoformat()}'"
     open_versions = history.where("snapshot_valid_to IS NULL")
-    compared = _compare(open_versions, users)
+    news = materialize(_differing_users(open_versions, users), "profile-changes")
 
-    endings = compared.where("profile IS NULL OR profile.updated_at > first_start").selectExpr(
-        "user_id", "profile IS NULL AS is_gone", "profile.updated_at AS edited_at"
-    )
+    endings = news.selectExpr("user_id", "is_gone", "updated_at AS edited_at")
     end = f"CASE WHEN is_gone OR user_id IS NULL THEN {now} WHEN edited_at > snapshot_valid_from THEN edited_at END"
     reviewed = look_up(open_versions, endings, ["user_id"]).withColumn("snapshot_valid_to", F.expr(end))
 
-    opened = compared.where("open_versions = 0 OR (undated = 0 AND profile.updated_at > last_start)").selectExpr(
-        "user_id",
-        "profile.*",
-        f"{now} AS loaded_at",
-        "profile.updated_at AS snapshot_valid_from",
-        "timestamp(NULL) AS snapshot_valid_to",
-    )
+    validity = ["updated_at AS snapshot_valid_from", "timestamp(NULL) AS snapshot_valid_to"]
+    opened = news.where("needs_version").selectExpr(*USERS.names, f"{now} AS loaded_at", *validity)
     closed_before = history.where("snapshot_valid_to IS NOT NULL")
     return closed_before.unionByName(reviewed.drop("is_gone", "edited_at")).unionByName(opened)
 
 
-def _compare(open_versions: DataFrame, users: DataFrame) -> DataFrame:
-    """Per user on either side: the exported ``profile``, if any, and the starts of their open versions."""
+def _differing_users(open_versions: DataFrame, users: DataFrame) -> DataFrame:
+    """The users with a version to close or to open: their exported profile, ``is_gone`` and ``needs_version``."""
     exported = users.selectExpr("user_id", f"{_PROFILE} AS profile", "NULL AS start")
     captured = open_versions.selectExpr("user_id", "NULL AS profile", "snapshot_valid_from AS start")
     figures = [
@@ -62,7 +56,11 @@ def _compare(open_versions: DataFrame, users: DataFrame) -> DataFrame:
         "min(start) AS first_start",
         "max(start) AS last_start",
     ]
-    return exported.union(captured).where("user_id IS NOT NULL").groupBy("user_id").agg(*map(F.expr, figures))
+    compared = exported.union(captured).where("user_id IS NOT NULL").groupBy("user_id").agg(*map(F.expr, figures))
+    none_stays_open = "open_versions = 0 OR (undated = 0 AND profile.updated_at > last_start)"
+    differing = compared.where(f"profile IS NULL OR profile.updated_at > first_start OR {none_stays_open}")
+    verdicts = ["profile IS NULL AS is_gone", f"{none_stays_open} AS needs_version"]
+    return differing.selectExpr("user_id", "profile.*", *verdicts)
 
 
 def last_snapshot_run(table: Table) -> datetime | None:

@@ -21,6 +21,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where each task's share of the smaller side turns out to be this small, join without sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # A small mart spans hundreds of date folders; do not leave all of them to one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     # A few compressed megabytes are a lot of rows; let idle cores share their row groups.

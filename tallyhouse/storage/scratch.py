@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import is_local
 from tallyhouse.storage.folder import Folder
+from tallyhouse.storage.parquet import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -22,7 +23,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     and a true size to choose their joins by.
     """
     location = scratch_folder(rows.sparkSession, purpose).path("rows")
-    rows.write.parquet(location)
+    write_parquet(rows, location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

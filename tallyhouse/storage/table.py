@@ -20,6 +20,7 @@ from tallyhouse.operators.changes import as_changes, change_schema, reconciled,
 from tallyhouse.storage.dates import date_of, dates_in, is_among
 from tallyhouse.storage.folder import Folder
 from tallyhouse.storage.manifest import Manifest, fresh_folder
+from tallyhouse.storage.parquet import write_parquet
 
 # After this many small writes, the dates that they touch are rewritten into one folder each.
 WRITES_BETWEEN_MERGES = 16
@@ -100,7 +101,7 @@ class Table:
             self.replace(rows.where(f"({delete_if}) IS NOT TRUE"), progress)
             return
         folder = fresh_folder("changes")
-        as_changes(rows, self.version + 1, delete_if).write.parquet(self.folder.path(folder))
+        write_parquet(as_changes(rows, self.version + 1, delete_if), self.folder.path(folder))
         self._advance(progress, key=self.key, changes=[*self._state["changes"], folder])
         if len(self._state["changes"]) >= WRITES_BETWEEN_MERGES:
             self._merge_small_writes()
@@ -157,10 +158,7 @@ class Table:
 
     def _write_data(self, rows: DataFrame) -> str:
         folder = fresh_folder()
-        if self.partition_by:
-            # Rebalancing gathers a quiet date into one file and splits a busy date over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.parquet(self.folder.path(folder), partitionBy=self.partition_by)
+        write_parquet(rows, self.folder.path(folder), self.partition_by)
         return folder
 
     def _swap_dates(self, rows: DataFrame, dates: Collection[date], progress: Progress | None = None) -> None:

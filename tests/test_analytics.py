@@ -22,6 +22,13 @@ def staged(folder, *required, status=None):
     return [row for row in rows if status in (None, row["status"]) and None not in map(row.get, required)]
 
 
+def test_net_flows_keep_all_38_digits(spark, tmp_path):
+    huge = Decimal("9876543210987654321098765432.1098765432")
+    folder = land(tmp_path, raw_transactions=[trade("t1", "2025-01-01", pays=(huge, "AAA"), gets=("1e-10", "AAA"))])
+    net = Decimal("-9876543210987654321098765432.1098765431")
+    assert values(queries.currency_net_flow(spark, folder), "sold", "net_flow", "cumulative_net") == [(huge, net, net)]
+
+
 def test_a_later_purchase_never_covers_an_earlier_sale(spark, tmp_path):
     trades = [
         trade("t1", "2025-01-01", pays=(10, "USDT"), gets=(2, "AAA")),
