@@ -67,8 +67,11 @@ def _run(options: argparse.Namespace) -> None:
     """Run a named job or report, and show or store its rows."""
     query = named_queries()[options.query]
     given = _given(options, "warehouse", "run_time", "cutoff")
-    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+    accepted = inspect.signature(query).parameters.keys()
+    if unknown := given.keys() - accepted:
         options.usage_error(f"{options.query} does not take {', '.join(sorted(unknown))}")
+    if "run_time" in accepted:
+        given.setdefault("run_time", datetime.now(UTC))
     rows = query(create_session(), options.inputs, **given)
     if options.output:
         rows.write.parquet(options.output)
@@ -145,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=named_queries(), metavar="NAME", help="see the list command")
     run.add_argument("inputs", help="the landing folder; for a report, a built warehouse will do")
     run.add_argument("--warehouse", help="where a job keeps its tables (default: scratch space)")
-    run.add_argument("--run-time", type=_time, help="the time of the run, for jobs that stamp or compare it")
+    run.add_argument("--run-time", type=_time, help="the time of the run, for jobs that need one (default: now)")
     run.add_argument("--cutoff", type=date.fromisoformat, help="the date up to which a model learns")
     run.add_argument("--output", help="a new folder for the rows as Parquet (default: show the first ones)")
 

@@ -56,11 +56,17 @@ class Dataset:
         sources = MODELS[name].inputs if name in MODELS else ()
         return self.parameters.as_json() | {"made_from": {source: self.table(source).version for source in sources}}
 
+    def is_current(self, name: str) -> bool:
+        """Whether this run has written the table, from its inputs as they are now."""
+        return self.origin(name).items() <= self.table(name).progress.items()
+
     def build(self, name: str) -> Table:
         """Store the model as its inputs give it now. The snapshot is merged into; any other table is replaced."""
         table, rows = self.table(name), self._derive(name, {})
         if name == SNAPSHOT.name:
-            update_snapshot(table, self["stg_users"], self.parameters.run_time, inherited=rows)
+            # A run is captured only once, so it must not be spent on the users that an earlier one staged.
+            users = self["stg_users"] if self.is_current("stg_users") else self._derive("stg_users", {})
+            update_snapshot(table, users, self.parameters.run_time, inherited=rows)
         else:
             table.replace(rows, self.origin(name))
         return table

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.models.dataset import Dataset
 from tallyhouse.operators.joins import matching, not_matching
 from tallyhouse.storage.dates import dates_in
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.table import Progress, Table
 from tallyhouse.storage.warehouse import LIVE
 
 
@@ -25,27 +25,33 @@ from tallyhouse.storage.warehouse import LIVE
 class MicroBatch:
     """A batch's rows, and writes that take effect once even if Spark hands the batch over again.
 
-    The batch's number is committed together with the rows, and a table that has it ignores the write.
+    The batch's stream and number are committed together with the rows, and a table that has them
+    ignores the write.
     """
 
     rows: DataFrame
+    stream_id: str
     number: int
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table, unless it has taken this batch already."""
         if self._is_new_to(table):
-            table.append(rows, {"batch": self.number})
+            table.append(rows, self._progress())
 
     def upsert(self, table: Table, rows: DataFrame, delete_if: str = "false") -> None:
         """Upsert rows into the table, unless it has taken this batch already."""
         if self._is_new_to(table):
-            table.upsert(rows, {"batch": self.number}, delete_if)
+            table.upsert(rows, self._progress(), delete_if)
+
+    def _progress(self) -> Progress:
+        return {"stream": self.stream_id, "batch": self.number}
 
     def _is_new_to(self, table: Table) -> bool:
-        taken = table.progress.get("batch", -1)
-        if taken > self.number:
-            raise RuntimeError(f"{table.folder.location} is ahead of its stream, whose checkpoint must have been lost")
-        return taken < self.number
+        taken = table.progress
+        # A stream without its checkpoint counts from 0 again, and new rows would pass for old ones.
+        if taken.get("stream", self.stream_id) != self.stream_id:
+            raise RuntimeError(f"{table.folder.location} was written from another checkpoint than the present one")
+        return taken.get("batch", -1) < self.number
 
 
 class StreamJob(ABC):
@@ -79,11 +85,16 @@ class StreamJob(ABC):
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Start the stream. It polls at the interval ``every``, or without one ends when it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        checkpoint = self.table.folder.subfolder("_checkpoint")
+
+        def apply(rows: DataFrame, number: int) -> None:
+            self.apply(MicroBatch(rows, checkpoint.read_json("metadata")["id"], number))
+
         return (
             self.prepare(self.data.inputs.stream(self.source, files_per_batch))
             .writeStream.outputMode("update")
-            .option("checkpointLocation", self.table.folder.path("_checkpoint"))
-            .foreachBatch(lambda rows, number: self.apply(MicroBatch(rows, number)))
+            .option("checkpointLocation", checkpoint.location)
+            .foreachBatch(apply)
             .trigger(**trigger)
             .start()
         )

@@ -5,6 +5,7 @@ import pytest
 from tallyhouse.named_queries import named_queries
 from tallyhouse.operators import timeline
 from tallyhouse.operators.skew import BUSY_KEY_ROWS_SETTING
+from tallyhouse.storage.scratch import materialize
 from tests.support.compare import assert_same_rows, expected_rows
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import land, settings, trade, version
@@ -22,8 +23,13 @@ def folder(tmp_path_factory):
     "name", ["int_user_kyc_history", "dq_snapshot_integrity", "trading_sessions", "conversion_chains"]
 )
 def test_the_instant_is_cut_into_slices_and_the_result_is_whole(spark, folder, monkeypatch, name):
-    stored, store = [], timeline.materialize
-    monkeypatch.setattr(timeline, "materialize", lambda *arguments: stored.append(store(*arguments)) or stored[-1])
+    stored = []
+
+    def store_and_keep(rows, purpose):
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(timeline, "materialize", store_and_keep)
     with settings(spark, {BUSY_KEY_ROWS_SETTING: "20"}):
         assert_same_rows(named_queries()[name](spark, folder), expected_rows(name, folder))
     assert stored[0].select("_slice").distinct().count() > 1

@@ -25,8 +25,8 @@ def dataset(spark, tmp_path):
 
 
 def test_staging_trims_spaces_and_nothing_else(dataset):
-    users = [(text, 1, None, None) for text in ("  a ", "\tb", "c ", "   ", None)]
-    assert values(dataset(users=users)["stg_users"], "user_id") == [(None,), ("",), ("\tb",), ("a",), ("c ",)]
+    users = [(text, 1, None, None) for text in ("  a ", "\tb", "c\u00a0", "   ", None)]
+    assert values(dataset(users=users)["stg_users"], "user_id") == [(None,), ("",), ("\tb",), ("a",), ("c\u00a0",)]
 
 
 def test_valuation_tries_source_rate_then_destination_rate_then_a_usdt_amount(dataset):

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import datetime
 
 from tallyhouse.incremental.users import catch_up_snapshot
+from tallyhouse.models import queries
 from tallyhouse.models.catalog import SNAPSHOT
 from tallyhouse.models.dataset import Dataset
 from tallyhouse.models.snapshot import merge_snapshot, update_snapshot
@@ -27,6 +28,13 @@ def test_a_user_is_added_changed_ignored_deleted_and_returns(spark, warehouse):
         assert not update_snapshot(table, frame(spark, "raw_users", []), utc(seen_before))
 
 
+def test_the_job_by_itself_captures_todays_export_and_not_yesterdays_staging(spark, tmp_path, warehouse):
+    location = warehouse.folder.location
+    yesterday, today = (land(tmp_path / f"day{n}", raw_users=[("u1", n, None, f"2025-01-0{n}")]) for n in (1, 2))
+    queries.stg_users(spark, yesterday, location, utc("2025-01-01"))
+    assert values(queries.snapshot_users(spark, today, location, utc("2025-01-02")), "kyc_level") == [(2,)]
+
+
 def test_merging_the_same_export_again_changes_nothing(spark, odd_folder):
     data = Dataset(spark, odd_folder)
     once = materialize(merge_snapshot(data["snapshot_users"], data["stg_users"], DEFAULT_RUN_TIME), "once")

@@ -1,5 +1,6 @@
 """A stream's result depends neither on the order of arrival, nor on batch boundaries, nor on restarts."""
 
+import shutil
 from random import Random
 
 import pytest
@@ -51,6 +52,15 @@ def test_an_incomplete_row_is_quarantined_once_although_its_batch_runs_twice(spa
     assert values(warehouse.table(QUARANTINE, "live_transactions").read(), "null_columns") == [("txn_id,created_at",)]
 
 
+def test_a_stream_that_has_lost_its_checkpoint_stops_instead_of_skipping_rows(spark, tmp_path, warehouse):
+    folder = land(tmp_path, raw_transactions=[trade("t1", "2025-01-01")])
+    stream_transaction_ingest(spark, folder, warehouse.folder.location)
+    copy = shutil.copytree(warehouse.folder.location, tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoint"))
+    land(tmp_path, raw_transactions=[trade("t2", "2025-01-01")])
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        stream_transaction_ingest(spark, folder, str(copy))
+
+
 def test_within_a_batch_a_busy_date_is_split_and_a_quiet_one_gathered(spark, tmp_path, warehouse):
     for part in range(4):
         land(tmp_path, raw_transactions=[trade(f"t{part}-{n}", "2025-01-01") for n in range(5000)])
