@@ -1,43 +1,59 @@
-"""The point-in-time join: each event meets the interval of its key that holds its time."""
+"""The point-in-time join: each event meets the interval of its key that holds its time.
 
+A plain join would test every event against every interval of its key, and the account with the
+most events also has the longest history. So a long history is cut into equal cells of time, and the
+cell becomes part of the join key: an event meets only the intervals near it, and a hot key spreads
+over many tasks. Where intervals come in bursts, the crowded cells are cut in turn. A hot key with
+a short history is left to adaptive execution to split. Cutting never changes the result.
+"""
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import key_hash, largest_groups
+from tallyhouse.operators.skew import MAX_BUSY_KEYS, key_hash, largest_groups
 
-# A key with more intervals than this has its history cut into cells.
-LONG_HISTORY = 16
+# A key is cut if it has more intervals than the first number, a cell if more than the second start in it.
+LONG_HISTORY, CROWDED_CELL = 16, 500
 INTERVALS_PER_CELL = 2
-MAX_CELLS = 1_000_000
+# Each cut of a crowded cell divides it by 250 or more, so six of them get from years to microseconds.
+MAX_CUTS = 6
 
 
 def join_valid_at(events: DataFrame, intervals: DataFrame, key: str, at: str, how: str = "inner") -> DataFrame:
-    """Join events to the intervals of equal ``key`` that have ``valid_from <= at < valid_to``.
-
-    A plain join would test every event against every interval of its key, and the account with
-    the most events also has the longest history. So a long history is cut into equal cells of
-    time, as many as it needs, and the cell becomes part of the join key: an event meets only the
-    few intervals near it, and a hot key spreads over many tasks. A short history has one cell, and
-    if its key is hot all the same, adaptive execution splits it.
+    """Join events to the intervals of equal ``key`` that have ``valid_from <= at < valid_to``."""
+    place, limit, starts = [key], LONG_HISTORY, intervals
+    spread = intervals.where("valid_from < valid_to").selectExpr("*", "true AS _starts_here")
+    while len(place) <= MAX_CUTS and (grids := _grids(starts, place, limit)).num_rows:
+        lookup = F.broadcast(events.sparkSession.createDataFrame(grids))
+        own_grid, cell = F.expr(f"{key_hash(place)} = key_hash"), f"_cell{len(place)}"
+        place = [*place, cell]
+        events = events.join(lookup, own_grid, "left").selectExpr(*events.columns, f"{_cell(at)} AS {cell}")
+        spread = (
+            spread.join(lookup, own_grid, "left")
+            .selectExpr("*", f"posexplode(sequence({_cell('valid_from')}, {_cell('valid_to')})) AS (_step, {cell})")
+            .selectExpr(*intervals.columns, *place[1:], "_starts_here AND _step = 0 AS _starts_here")
+        )
+        if max(grids["key_rows"].to_pylist()) <= CROWDED_CELL:
+            break
+        limit, starts = CROWDED_CELL, spread.where("_starts_here")
+
+    theirs = {name: f"_of_{name}" for name in place}
+    same_place = " AND ".join(f"`{name}` = `{other}`" for name, other in theirs.items())
+    holds = F.expr(f"{same_place} AND `{at}` >= valid_from AND `{at}` < valid_to")
+    return events.join(spread.withColumnsRenamed(theirs), holds, how).drop("_starts_here", *place[1:], *theirs.values())
+
+
+def _grids(intervals: DataFrame, place: list[str], more_than: int) -> pa.Table:
+    """Origin, number and width of the cells of each place to be cut: at most MAX_BUSY_KEYS rows of five numbers.
+
+    A place gets no more cells than that either, so the next cut can take on all of them.
     """
-    grids, own_grid = F.broadcast(_grids(intervals, key)), F.expr(f"{key_hash([key])} = key_hash")
-    located = events.join(grids, own_grid, "left").selectExpr(*events.columns, f"{_cell(at)} AS _cell")
-    spread = (
-        intervals.where("valid_from < valid_to")
-        .join(grids, own_grid, "left")
-        .selectExpr(*intervals.columns, f"explode(sequence({_cell('valid_from')}, {_cell('valid_to')})) AS _covers")
-        .withColumnRenamed(key, "_owner")
-    )
-    holds = F.expr(f"`{key}` = _owner AND _cell = _covers AND `{at}` >= valid_from AND `{at}` < valid_to")
-    return located.join(spread, holds, how).drop("_owner", "_cell", "_covers")
-
-
-def _grids(intervals: DataFrame, key: str) -> DataFrame:
-    """Origin, number and width of the cells of each long history: at most MAX_BUSY_KEYS rows of four numbers."""
-    histories, start = intervals.groupBy(F.expr(f"{key_hash([key])} AS key_hash")), "unix_micros(valid_from)"
-    spans = largest_groups(histories, LONG_HISTORY, f"min({start}) AS _origin", f"max({start}) AS _end")
-    cells = f"least(key_rows DIV {INTERVALS_PER_CELL}, {MAX_CELLS})"
-    return spans.selectExpr("key_hash", "_origin", f"{cells} AS _cells", f"(_end - _origin) DIV {cells} + 1 AS _width")
+    places, start = intervals.groupBy(F.expr(f"{key_hash(place)} AS key_hash")), "unix_micros(valid_from)"
+    spans = largest_groups(places, more_than, f"min({start}) AS _origin", f"max({start}) AS _end")
+    cells = f"least(key_rows DIV {INTERVALS_PER_CELL}, {MAX_BUSY_KEYS})"
+    layout = ["_origin", f"{cells} AS _cells", f"(_end - _origin) DIV {cells} + 1 AS _width"]
+    return spans.where("_end > _origin").selectExpr("key_hash", "key_rows", *layout).toArrow()
 
 
 def _cell(time: str) -> str:

@@ -25,6 +25,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # A small mart spans hundreds of date folders; do not leave all of them to one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    # Cached rows of a small batch need not keep every shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A few compressed megabytes are a lot of rows; let idle cores share their row groups.
     "spark.sql.files.openCostInBytes": "1MB",
     # Let a step that recurs from batch to batch use the code that was compiled for it before.

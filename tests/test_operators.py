@@ -96,6 +96,21 @@ def test_each_event_meets_the_interval_that_holds_it_in_short_and_long_histories
     assert values(joined, "n", "valid_from") == [*expected, (600, None)]
 
 
+def test_a_burst_of_intervals_long_after_the_first_is_cut_again(spark, capsys):
+    start = "timestamp_millis(1700000000000 + id * {})"
+    intervals = spark.range(3000).selectExpr(
+        "'hot' AS key",
+        f"if(id = 0, TIMESTAMP '1970-01-01', {start.format(10)}) AS valid_from",
+        f"if(id = 2999, TIMESTAMP '9999-12-31', {start.format('10 + 10')}) AS valid_to",
+        "id AS number",
+    )
+    events = spark.range(-5, 10_005).selectExpr("'hot' AS key", f"{start.format(3)} AS time", "id")
+    joined = join_valid_at(events, intervals, "key", "time")
+    assert values(joined, "id", "number") == [(n, min(max(3 * n // 10, 0), 2999)) for n in range(-5, 10_005)]
+    joined.explain()
+    assert "_cell2" in capsys.readouterr().out
+
+
 def test_percentiles_and_medians_are_those_of_the_sorted_values(spark, either_way):
     draw = Random(4)
 

@@ -30,7 +30,7 @@ def test_the_fact_has_no_pairing_no_python_and_drops_repeats_before_its_shuffle(
     plan = plan_of(Dataset(spark, odd_folder)["fct_transactions"])
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|SinglePartition", plan)
     assert re.search(r"WindowGroupLimit .*txn_id.* Partial", plan)
-    assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject(limit=10000")
+    assert plan.count("BroadcastExchange") == plan.count("LocalTableScan [key_hash") > 0
 
 
 @pytest.mark.parametrize(
