@@ -7,6 +7,8 @@ over many tasks. Where intervals come in bursts, the crowded cells are cut in tu
 a short history is left to adaptive execution to split. Cutting never changes the result.
 """
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,26 +24,27 @@ MAX_CUTS = 6
 
 def join_valid_at(events: DataFrame, intervals: DataFrame, key: str, at: str, how: str = "inner") -> DataFrame:
     """Join events to the intervals of equal ``key`` that have ``valid_from <= at < valid_to``."""
-    place, limit, starts = [key], LONG_HISTORY, intervals
-    spread = intervals.where("valid_from < valid_to").selectExpr("*", "true AS _starts_here")
+    place, limit = [key], LONG_HISTORY
+    starts, spread = intervals.selectExpr(key, "valid_from"), intervals.where("valid_from < valid_to")
     while len(place) <= MAX_CUTS and (grids := _grids(starts, place, limit)).num_rows:
-        lookup = F.broadcast(events.sparkSession.createDataFrame(grids))
-        own_grid, cell = F.expr(f"{key_hash(place)} = key_hash"), f"_cell{len(place)}"
-        place = [*place, cell]
-        events = events.join(lookup, own_grid, "left").selectExpr(*events.columns, f"{_cell(at)} AS {cell}")
-        spread = (
-            spread.join(lookup, own_grid, "left")
-            .selectExpr("*", f"posexplode(sequence({_cell('valid_from')}, {_cell('valid_to')})) AS (_step, {cell})")
-            .selectExpr(*intervals.columns, *place[1:], "_starts_here AND _step = 0 AS _starts_here")
-        )
+        add_cell = partial(_add_cell, F.broadcast(events.sparkSession.createDataFrame(grids)), place)
+        events = add_cell(events, _cell(at))
+        spread = add_cell(spread, f"explode(sequence({_cell('valid_from')}, {_cell('valid_to')}))")
+        place = [*place, events.columns[-1]]
         if max(grids["key_rows"].to_pylist()) <= CROWDED_CELL:
             break
-        limit, starts = CROWDED_CELL, spread.where("_starts_here")
+        starts, limit = add_cell(starts, _cell("valid_from")), CROWDED_CELL
 
     theirs = {name: f"_of_{name}" for name in place}
     same_place = " AND ".join(f"`{name}` = `{other}`" for name, other in theirs.items())
     holds = F.expr(f"{same_place} AND `{at}` >= valid_from AND `{at}` < valid_to")
-    return events.join(spread.withColumnsRenamed(theirs), holds, how).drop("_starts_here", *place[1:], *theirs.values())
+    return events.join(spread.withColumnsRenamed(theirs), holds, how).drop(*place[1:], *theirs.values())
+
+
+def _add_cell(grids: DataFrame, place: list[str], rows: DataFrame, cell: str) -> DataFrame:
+    """Append the column ``cell``, worked out in the grid of the row's place: its key and its cells so far."""
+    located = rows.join(grids, F.expr(f"{key_hash(place)} = key_hash"), "left")
+    return located.selectExpr(*rows.columns, f"{cell} AS _cell{len(place)}")
 
 
 def _grids(intervals: DataFrame, place: list[str], more_than: int) -> pa.Table:
