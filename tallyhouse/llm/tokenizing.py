@@ -26,10 +26,10 @@ from tallyhouse.llm.text import (
     text_slices,
 )
 
-# A worker forgets half of the words that it knows once they take more memory than this.
-_CACHE_BYTES = 24_000_000
+# A worker forgets a quarter of the words that it knows once they take more memory than this.
+_CACHE_BYTES = 14_000_000
 # Text that is looked up among the known words at a time, and text that the library is given at a time.
-_BYTES_PER_LOOKUP, _BYTES_PER_CALL = 40_000_000, 4_000
+_BYTES_PER_LOOKUP, _BYTES_PER_CALL = 20_000_000, 4_000
 # Encoding word by word must agree with encoding whole on this text.
 _PROBE = "  It's one, two.\n\nThree\t(4.5),  été... _a_ - b. "
 
@@ -81,7 +81,7 @@ class TextEncoder:
         """The ids of the words of each vocabulary. Words that are new are encoded first."""
         if self._known_words.nbytes > _CACHE_BYTES:
             # The first words to be met tend to be the most common ones.
-            kept = np.arange(len(self._known_words) // 2)
+            kept = np.arange(len(self._known_words) * 3 // 4)
             self._known_words, self._known_ids = self._known_words.take(kept), self._known_ids.take(kept)
         listed = [self._known_words, *vocabularies]
         numbered = pa.concat_arrays(listed).dictionary_encode()
