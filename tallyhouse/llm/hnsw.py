@@ -33,8 +33,8 @@ def single_precision(vectors: np.ndarray, axis: int | None = None) -> np.ndarray
 class Graph(NamedTuple):
     """Vectors, and the neighbour rows of all layers, bottom first.
 
-    A row has ``2 * degree`` places for near nodes and a last one for the node's successor. That ring
-    keeps every node reachable, whatever the others have been pruned to.
+    A row has ``2 * degree`` places for near nodes and a last one for the node's successor, unless it
+    is among them. That ring keeps every node reachable, whatever the others have been pruned to.
     """
 
     vectors: np.ndarray
@@ -54,7 +54,8 @@ class Graph(NamedTuple):
                 graph._insert(batch, level, breadth)
                 inserted += len(batch)
         for layer in graph.layers():
-            layer[:, -1] = np.roll(np.arange(len(layer)), -1)
+            successors = np.roll(np.arange(len(layer)), -1)
+            layer[:, -1] = np.where((layer == successors[:, None]).any(axis=1), NO_NODE, successors)
         return graph
 
     def layers(self) -> list[np.ndarray]:
