@@ -116,7 +116,8 @@ def _merge_sort(bucket_sizes: np.ndarray, compare: Callable[[np.ndarray, np.ndar
             high[undecided[before]], low[undecided[~before]] = probe[before], probe[~before] + 1
 
         places, is_free = ranges(middle - width, sizes + width), np.ones(len(order), bool)
-        landing = low + right - left_end
+        # Even after comparisons that contradict each other, no two items may land in one place.
+        landing = np.maximum.accumulate(low) + right - left_end
         is_free[landing] = False
         left = ranges(middle - width, np.full_like(middle, width))
         order[landing], order[places[is_free[places]]] = order[right], order[left]
