@@ -7,7 +7,7 @@ import numpy as np
 _BINS = 64
 _LEARNING_RATE = 0.2
 # Added to a leaf's curvature; it shrinks leaves that rest on few rows.
-_RIDGE = 1.0
+_RIDGE = 5.0
 
 
 class BoostedTrees(NamedTuple):
