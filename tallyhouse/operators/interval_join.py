@@ -37,7 +37,9 @@ def join_valid_at(events: DataFrame, intervals: DataFrame, key: str, at: str, ho
 
     theirs = {name: f"_of_{name}" for name in place}
     same_place = " AND ".join(f"`{name}` = `{other}`" for name, other in theirs.items())
-    holds = F.expr(f"{same_place} AND `{at}` >= valid_from AND `{at}` < valid_to")
+    # As in ``look_up``, the hash keeps the shuffle of intervals that are already partitioned by their key.
+    same_hash = f"{key_hash([key])} = {key_hash([theirs[key]])}"
+    holds = F.expr(f"{same_hash} AND {same_place} AND `{at}` >= valid_from AND `{at}` < valid_to")
     return events.join(spread.withColumnsRenamed(theirs), holds, how).drop(*place[1:], *theirs.values())
 
 

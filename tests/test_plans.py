@@ -6,12 +6,19 @@ import pytest
 
 from tallyhouse.analytics import queries as analytics
 from tallyhouse.models.dataset import Dataset
+from tallyhouse.models.fact import with_kyc_level
+from tallyhouse.models.kyc_history import kyc_history
 from tallyhouse.operators.joins import look_up
 from tallyhouse.quality import queries as quality
 from tallyhouse.rates import queries as rates
 from tests.support.tables import settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
+SMALL_TASKS = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
+}
 
 
 @pytest.fixture
@@ -63,12 +70,22 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filter(spark, odd_folder
 
 def test_a_hot_key_is_split_when_it_meets_an_aggregated_lookup(spark, plan_of):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "sha1(string(id)) AS text")
-    small_tasks = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
-    }
-    with settings(spark, small_tasks):
+    with settings(spark, SMALL_TASKS):
         joined = look_up(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_user_with_a_short_derived_history_is_split(spark, plan_of, how):
+    trades = spark.range(0, 60_000, 1, 8).selectExpr(
+        "string(if(id % 3 = 0, 0, id % 5000)) AS user_id", "timestamp_seconds(id) AS created_at", "sha1(string(id)) AS txn_id"
+    )
+    times = [f"timestamp_seconds(id DIV 5000 * 10000) AS {name}" for name in ("updated_at", "loaded_at")]
+    snapshot = spark.range(15_000).selectExpr(
+        "string(id % 5000) AS user_id", "1 AS kyc_level", *times, "timestamp(NULL) AS snapshot_valid_to"
+    )
+    with settings(spark, SMALL_TASKS):
+        joined = with_kyc_level(trades, kyc_history(snapshot), how)
+        assert len(joined.collect()) == 60_000
+        assert "skew=true" in plan_of(joined)
