@@ -68,12 +68,12 @@ def fifo_cost_basis(transactions: DataFrame, usdt: str = USDT) -> DataFrame:
     over purchases so far, and the lots are used up from the front by the total that was matched.
     Both follow from running sums and maxima.
     """
-    kept = filled(completed(transactions), "user_id", "created_at")
+    kept, quantity = filled(completed(transactions), "user_id", "created_at"), F.col("quantity")
     trades, order = _coin_trades(without_repeats(kept), usdt), ["created_at", "is_sale", "quantity", "usdt"]
+    signed = trades.withColumn("outflow", F.when(F.col("is_sale"), quantity).otherwise(negated(quantity)))
     return (
-        Timelines.of(trades, ["user_id", "currency"], order, like=_coin_trades(kept, usdt))
-        .measure(bought=running_sum("if(is_sale, 0, quantity)"), sold=running_sum("if(is_sale, quantity, 0)"))
-        .transform(lambda rows: rows.withColumn("excess", amount_difference(F.col("sold"), F.col("bought"))))
+        Timelines.of(signed, ["user_id", "currency"], order, like=_coin_trades(kept, usdt))
+        .measure(excess=running_sum("outflow"), sold=running_sum("if(is_sale, quantity, 0)"))
         .measure(earlier_excess=earlier_max("excess"), peak_excess=overall_max("excess"), all_sold=overall_max("sold"))
         .transform(_holdings)
         .rows()
@@ -83,21 +83,26 @@ def fifo_cost_basis(transactions: DataFrame, usdt: str = USDT) -> DataFrame:
 def _holdings(trades: DataFrame) -> DataFrame:
     """Each holder's cost-basis figures, from trades with their running totals."""
     quantity, is_sale, zero = F.col("quantity"), F.col("is_sale"), F.lit(0).cast(AMOUNT)
-
-    def usdt_for(part: Column) -> Column:
-        share = F.least(F.greatest(part, zero), quantity).cast("double") / quantity.cast("double")
-        return F.col("usdt").cast("double") * share
-
-    unmatched = F.greatest("peak_excess", zero)
-    matched = amount_difference(F.col("all_sold"), unmatched)
-    uncovered = amount_difference(F.col("excess"), F.greatest("earlier_excess", zero))
-    left_in_lot = amount_difference(F.col("bought"), matched)
-    return trades.groupBy("user_id", "currency").agg(
-        F.max(matched).alias("matched_quantity"),
-        F.max(unmatched).alias("unmatched_quantity"),
-        F.max(left_in_lot).alias("held_quantity"),
-        sum_or_zero(F.when(is_sale, usdt_for(amount_difference(quantity, uncovered)))).alias("proceeds_usdt"),
-        sum_or_zero(F.when(~is_sale, usdt_for(amount_difference(quantity, left_in_lot)))).alias("cost_usdt"),
+    unmatched_before = F.greatest("earlier_excess", zero)
+    uncovered = amount_difference(F.greatest("excess", unmatched_before), unmatched_before)
+    # What a sale leaves unmatched, or what is left of a lot in the end.
+    unused = F.when(is_sale, uncovered).otherwise(F.least(F.greatest("held_so_far", zero), quantity))
+    used_share = amount_difference(quantity, F.col("unused")).cast("double") / quantity.cast("double")
+    return (
+        trades.withColumn("unmatched", F.greatest("peak_excess", zero))
+        .withColumn("matched", amount_difference(F.col("all_sold"), F.col("unmatched")))
+        .withColumn("sold_beyond", amount_difference(F.col("sold"), F.col("matched")))
+        .withColumn("held_so_far", amount_difference(F.col("sold_beyond"), F.col("excess")))
+        .withColumn("unused", unused)
+        .withColumn("used_usdt", F.col("usdt").cast("double") * used_share)
+        .groupBy("user_id", "currency")
+        .agg(
+            F.max("matched").alias("matched_quantity"),
+            F.max("unmatched").alias("unmatched_quantity"),
+            F.max("held_so_far").alias("held_quantity"),
+            sum_or_zero(F.when(is_sale, F.col("used_usdt"))).alias("proceeds_usdt"),
+            sum_or_zero(F.when(~is_sale, F.col("used_usdt"))).alias("cost_usdt"),
+        )
     )
 
 

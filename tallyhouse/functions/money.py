@@ -28,11 +28,17 @@ def negated(amount: Column) -> Column:
 def amount_difference(minuend: Column, subtrahend: Column) -> Column:
     """Subtract two amounts and keep all ten places.
 
-    Spark makes room for the carry of a 38-digit subtraction by giving up the tenth decimal place,
-    so the operands are narrowed by one leading digit first. They must be below 10**27.
+    Spark makes room for the carry of a 38-digit subtraction by giving up the tenth decimal place. So
+    operands are narrowed by a leading digit, and those that need it are subtracted as whole units.
     """
-    narrow = DecimalType(AMOUNT.precision - 1, AMOUNT.scale)
-    return minuend.cast(narrow) - subtrahend.cast(narrow)
+    narrow, whole = DecimalType(AMOUNT.precision - 1, AMOUNT.scale), DecimalType(AMOUNT.precision, 0)
+    all_digits = F.lit(f"S{'0' * (AMOUNT.precision - AMOUNT.scale)}.{'0' * AMOUNT.scale}")
+
+    def units(amount: Column) -> Column:
+        return F.replace(F.to_char(amount, all_digits), F.lit(".")).cast(whole)
+
+    by_units = F.concat((units(minuend) - units(subtrahend)).cast("string"), F.lit(f"E-{AMOUNT.scale}")).cast(AMOUNT)
+    return F.coalesce(minuend.try_cast(narrow) - subtrahend.try_cast(narrow), by_units)
 
 
 def sum_or_zero(value: Column | str) -> Column:

@@ -15,8 +15,8 @@ from tallyhouse.storage.folder import Folder
 
 # A user is active with a transaction in the last ACTIVE_DAYS, and churns without one in the next HORIZON_DAYS.
 ACTIVE_DAYS, HORIZON_DAYS = 60, 30
-# The model learns from this many earlier cutoffs, one horizon apart.
-_TRAINING_CUTOFFS = 3
+# The default number of earlier cutoffs, one horizon apart, that the model learns from.
+TRAINING_CUTOFFS = 3
 
 _FEATURES = ("silence", "missed_days", "tenure", "recent_days", "active_days", "trades")
 
@@ -34,9 +34,13 @@ class ChurnModel:
     regression: Logistic
 
     @classmethod
-    def fit(cls, activity: DataFrame, cutoff: date) -> ChurnModel:
-        """Learn from the days before ``cutoff`` alone, by replaying earlier cutoffs whose outcome is known."""
-        earlier = [cutoff - timedelta(days=HORIZON_DAYS * steps) for steps in range(1, _TRAINING_CUTOFFS + 1)]
+    def fit(cls, activity: DataFrame, cutoff: date, training_cutoffs: int = TRAINING_CUTOFFS) -> ChurnModel:
+        """Learn from the days before ``cutoff`` alone, by replaying earlier cutoffs whose outcome is known.
+
+        Each of the ``training_cutoffs`` gives one labelled row per user who was active then. The features
+        of a row draw on the user's whole history before its cutoff.
+        """
+        earlier = [cutoff - timedelta(days=HORIZON_DAYS * steps) for steps in range(1, training_cutoffs + 1)]
         examples = _users_at(activity.where(F.col("day") < cutoff), earlier)
         return cls(Logistic.fit(examples, "churned", _FEATURES, categories={}, penalty=1))
 

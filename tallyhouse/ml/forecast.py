@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.selection import filled
 
-# Whole weeks before the cutoff that the forecast learns from.
-_TRAINING_WEEKS = 8
+# The weight of a day at the cutoff. Weights are whole numbers, and the oldest day still has 1.
+_FULL_WEIGHT = 10**9
 
 
 def daily_demand(transactions: DataFrame) -> DataFrame:
@@ -17,25 +17,27 @@ def daily_demand(transactions: DataFrame) -> DataFrame:
     return timed.groupBy("source_currency", F.to_date("created_at").alias("day")).agg(F.count("*").alias("rows"))
 
 
-def forecast_demand(demand: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
+def forecast_demand(demand: DataFrame, cutoff: date, days: int = 28, half_life_days: float = 21) -> DataFrame:
     """Forecast each known currency's next ``days`` from the days before ``cutoff``, beside the actual counts.
 
     Most currencies are too thinly traded to show a weekly rhythm of their own, so the forecast works
     top down: the exchange's median total for the weekday times the currency's mean daily share, so
     that no single rally or outage sways it. The count given is the median of a Poisson variable
-    with that mean, which is the forecast with the least absolute error.
+    with that mean, which is the forecast with the least absolute error. Every day before the cutoff
+    counts, with a weight that halves every ``half_life_days``.
     ``demand`` is read several times; pass in stored rows.
     """
     past = demand.where(F.col("day") < cutoff)
-    totals = _daily_totals(past, cutoff)
-    trading_days = totals.agg(F.count_if(F.col("total") > 0)).scalar()
+    totals = _daily_totals(past, cutoff, half_life_days)
+    trading_days = totals.agg(F.sum(F.when(F.col("total") > 0, F.col("weight")))).scalar()
     shares = (
         past.join(totals, "day", "left")
         .groupBy("source_currency")
-        .agg(F.sum(F.col("rows") / F.col("total")).alias("daily_shares"))
+        .agg(F.sum(F.col("rows") / F.col("total") * F.col("weight")).alias("daily_shares"))
         .withColumn("share", F.try_divide("daily_shares", trading_days))
     )
-    typical = totals.groupBy(F.dayofweek("day").alias("weekday")).agg(F.median("total").alias("typical_total"))
+    weekdays = totals.groupBy(F.dayofweek("day").alias("weekday"))
+    typical = weekdays.agg(F.percentile("total", 0.5, F.col("weight")).alias("typical_total"))
     horizon = F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days=days - 1)))
     expected = F.zeroifnull(F.col("share") * F.col("typical_total"))
     return (
@@ -52,12 +54,13 @@ def forecast_demand(demand: DataFrame, cutoff: date, days: int = 28) -> DataFram
     )
 
 
-def _daily_totals(past: DataFrame, cutoff: date) -> DataFrame:
-    """The ``total`` of each day of the training weeks. Silent days since trading began count as 0."""
-    first_day = F.greatest(F.min("day"), F.lit(cutoff - timedelta(weeks=_TRAINING_WEEKS)))
-    calendar = past.agg(F.sequence(first_day, F.lit(cutoff - timedelta(days=1))).alias("days"))
+def _daily_totals(past: DataFrame, cutoff: date, half_life_days: float) -> DataFrame:
+    """The ``total`` and ``weight`` of each day before the cutoff. Silent days since trading began count as 0."""
+    calendar = past.agg(F.sequence(F.min("day"), F.lit(cutoff - timedelta(days=1))).alias("days"))
     totals = past.groupBy("day").agg(F.sum("rows").alias("total"))
-    return calendar.select(F.explode("days").alias("day")).join(totals, "day", "left").fillna(0)
+    weight = F.ceil(_FULL_WEIGHT * 0.5 ** (F.datediff(F.lit(cutoff), "day") / half_life_days))
+    days = calendar.select(F.explode("days").alias("day")).withColumn("weight", F.greatest(weight, F.lit(1)))
+    return days.join(totals, "day", "left").fillna(0)
 
 
 def _poisson_median(mean: Column) -> Column:

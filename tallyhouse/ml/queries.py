@@ -33,12 +33,19 @@ def transaction_failure_model(
 
 
 def user_churn_model(
-    spark: SparkSession, folder: str, warehouse: str | None = None, cutoff: date = date(2025, 4, 1)
+    spark: SparkSession,
+    folder: str,
+    warehouse: str | None = None,
+    cutoff: date = date(2025, 4, 1),
+    training_cutoffs: int = churn.TRAINING_CUTOFFS,
 ) -> DataFrame:
-    """Predict which users who were active before the cutoff make no transaction in the 30 days after it."""
+    """Predict which users who were active before the cutoff make no transaction in the 30 days after it.
+
+    The model learns from the users who were active at ``training_cutoffs`` earlier dates, 30 days apart.
+    """
     data = Dataset.for_job(spark, folder, warehouse)
     activity = materialize(churn.daily_activity(data["stg_transactions"]), "activity")
-    model = churn.ChurnModel.fit(activity, cutoff)
+    model = churn.ChurnModel.fit(activity, cutoff, training_cutoffs)
     data.warehouse.files(FITTED, "user_churn").replace(partial(model.save, spark))
     return model.score(activity, cutoff)
 

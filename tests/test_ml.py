@@ -128,7 +128,14 @@ def test_one_wild_day_does_not_sway_the_forecast(spark):
     days = [date(2025, 4, 3) - timedelta(days=ago) for ago in range(1, 57)]
     demand = [("AAA", day, 100) for day in days] + [("BBB", days[40], 1_000_000)]
     forecast = forecast_demand(spark.createDataFrame(demand, ["source_currency", "day", "rows"]), date(2025, 4, 3))
-    assert set(values(forecast, "source_currency", "forecast_count")) == {("AAA", 98), ("BBB", 2)}
+    assert set(values(forecast, "source_currency", "forecast_count")) == {("AAA", 99), ("BBB", 1)}
+
+
+def test_a_currency_that_was_traded_only_long_ago_still_counts_a_little(spark):
+    days = [date(2025, 4, 3) - timedelta(days=ago) for ago in range(1, 120)]
+    demand = [("OLD" if ago > 62 else "NEW", day, 1000) for ago, day in enumerate(days)]
+    forecast = forecast_demand(spark.createDataFrame(demand, ["source_currency", "day", "rows"]), date(2025, 4, 3))
+    assert 100 < dict(values(forecast, "source_currency", "forecast_count"))["OLD"] < 125
 
 
 def test_the_same_trading_is_suspicious_at_a_low_level_and_ordinary_at_a_high_one(spark, tmp_path):
