@@ -13,6 +13,9 @@ from tallyhouse.functions.times import DAY, floor_time
 _MOMENTS = """first string, second string, n bigint, mean_x double, mean_y double, xx double, yy double, xy double,
     min_x double, max_x double, min_y double, max_y double"""
 
+# Values that agree to within this share of one plus their size differ only by the rounding of doubles.
+_ROUNDING = 1e-15
+
 
 def correlation_matrix(
     points: DataFrame, min_common: int, series_per_band: int = 64, block: timedelta = 30 * DAY
@@ -21,7 +24,8 @@ def correlation_matrix(
 
     ``points`` holds at most one non-null ``value`` per ``series`` and ``time``. Returns ``first``,
     ``second`` (ordered by code point), the number of ``common`` times and the ``correlation``, which
-    is null if either series is constant there. Pairs with fewer than ``min_common`` times are left out.
+    is null if either series is constant there but for rounding. Pairs with fewer than ``min_common``
+    times are left out.
 
     A self-join on time would produce a row per pair and time. Here the series are hashed into
     bands and time is cut into blocks. A task gets one block of two bands as a small dense matrix
@@ -69,6 +73,6 @@ def _merge(moments: DataFrame) -> DataFrame:
     means = {axis: F.sum(F.col("n") * F.col(f"mean_{axis}")).over(pair) / F.sum("n").over(pair) for axis in "xy"}
     shifted = moments.withColumns({f"shift_{axis}": F.col(f"mean_{axis}") - mean for axis, mean in means.items()})
     xx, yy, xy = (f"sum({a}{b} + n * shift_{a} * shift_{b})" for a, b in ("xx", "yy", "xy"))
-    both_vary = "min(min_x) < max(max_x) AND min(min_y) < max(max_y)"
+    both_vary = " AND ".join(f"max(max_{it}) - min(min_{it}) > {_ROUNDING} * (1 + abs(max(max_{it})))" for it in "xy")
     correlation = f"CASE WHEN {both_vary} THEN greatest(-1, least(1, {xy} / sqrt({xx} * {yy}))) END"
     return shifted.groupBy("first", "second").agg(F.sum("n").alias("common"), F.expr(correlation).alias("correlation"))

@@ -4,7 +4,7 @@ SELECT
     b.base_currency AS currency_b,
     count(*) AS common_hours,
     CASE
-        WHEN min(a.log_return) < max(a.log_return) AND min(b.log_return) < max(b.log_return)
+        WHEN least(max(a.log_return) - min(a.log_return), max(b.log_return) - min(b.log_return)) > 1e-15
             THEN corr(a.log_return, b.log_return)
     END AS correlation
 FROM moves a
