@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import activity, estimates, flows, kyc, pricing, volume
+from tallyhouse.analytics import activity, estimates, flows, kyc, limits, pricing, volume
 from tallyhouse.models.dataset import Dataset
 from tallyhouse.models.selection import completed
 from tallyhouse.rates.series import hourly_prices
 from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.upsert import upsert
 from tallyhouse.storage.warehouse import MARTS, Warehouse
 
 
@@ -89,7 +90,13 @@ def kyc_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
 def user_rolling_24h_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Each completed transaction with its user's count and USD volume over the trailing 24 hours."""
     names = {"trailing_count": "count_24h", "trailing_usd": "usd_24h"}
-    return volume.trailing_volume(_fact(spark, folder)).withColumnsRenamed(names)
+    return volume.trailing_volume(_fact(spark, folder)).withColumnsRenamed(names).drop("usd_value_estimated")
+
+
+def kyc_limit_breaches(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The completed transactions that take or keep a user's 24-hour volume above the limit of their KYC level."""
+    data = Dataset.for_job(spark, folder, warehouse or folder)
+    return limits.limit_breaches(data["fct_transactions"], data["kyc_limits"])
 
 
 def calendar_volume_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +158,7 @@ def trading_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def approx_active_users(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Store a small sketch of each day's users, and estimate days, months and quarters from those."""
     sketches = Warehouse(spark, warehouse).table(MARTS, "daily_user_sketches", key=["day"])
-    sketches.upsert(estimates.daily_user_sketches(_transactions(spark, folder)))
+    upsert(sketches, estimates.daily_user_sketches(_transactions(spark, folder)))
     return estimates.active_users_from_sketches(sketches.read())
 
 

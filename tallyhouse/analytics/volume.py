@@ -25,7 +25,7 @@ def trailing_volume(fact: DataFrame, period: timedelta = DAY) -> DataFrame:
     usd = "usd_value_estimated"
     trades = completed(fact).select("txn_id", "user_id", "created_at", "historical_kyc_level", usd)
     stored = materialize(trades, "trades")
-    return with_trailing_sums(stored, ["user_id"], "created_at", period, trailing_count="1", trailing_usd=usd).drop(usd)
+    return with_trailing_sums(stored, ["user_id"], "created_at", period, trailing_count="1", trailing_usd=usd)
 
 
 def calendar_rollup(fact: DataFrame) -> DataFrame:

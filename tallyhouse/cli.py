@@ -14,7 +14,7 @@ from tallyhouse.models.dataset import Dataset
 from tallyhouse.models.valuation import INVERSE, RATE_MODES
 from tallyhouse.named_queries import named_queries
 from tallyhouse.plans.nightly import rebuild_tagged, run_nightly
-from tallyhouse.plans.publish import publish
+from tallyhouse.plans.publish import attach, publish
 from tallyhouse.quality.suite import CheckReport, run_suite
 from tallyhouse.session import create_session
 from tallyhouse.settings import USDT
@@ -86,8 +86,24 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _publish(options: argparse.Namespace) -> None:
-    """Show the stored models in Spark's catalog, as marts.fct_transactions and so on."""
-    print(*publish(Warehouse(create_session(), options.warehouse), options.schema_prefix), sep="\n")
+    """Give the tables lasting names, such as marts.fct_transactions, which are kept in the warehouse."""
+    data = Dataset.for_job(create_session(), options.inputs or options.warehouse, options.warehouse)
+    print(*publish(data), sep="\n")
+
+
+def _attach(options: argparse.Namespace) -> None:
+    """Point views in the cluster's metastore at the published tables as they are now, for BI tools."""
+    spark = create_session()
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        options.usage_error("this session's catalog would end with it; without a metastore, use the sql command")
+    print(*attach(spark, options.warehouse, options.schema_prefix), sep="\n")
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run a statement over the published tables."""
+    spark = create_session()
+    attach(spark, options.warehouse)
+    _show(spark.sql(options.statement))
 
 
 def _superseded(options: argparse.Namespace) -> None:
@@ -156,7 +172,15 @@ def _parser() -> argparse.ArgumentParser:
 
     publishing = command(_publish)
     publishing.add_argument("warehouse")
-    publishing.add_argument("--schema-prefix", default="", help="text to put before each schema's name")
+    publishing.add_argument("--inputs", help="the landing folder, if the warehouse has no raw tables yet")
+
+    attaching = command(_attach)
+    attaching.add_argument("warehouse")
+    attaching.add_argument("--schema-prefix", default="", help="text to put before each schema's name")
+
+    sql = command(_sql)
+    sql.add_argument("warehouse")
+    sql.add_argument("statement")
 
     command(_superseded).add_argument("warehouse")
     return parser

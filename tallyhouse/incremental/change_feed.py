@@ -1,7 +1,7 @@
 """The append-only feed of new and corrected transactions, taken in daily batches."""
 
-from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,19 @@ from tallyhouse.operators.joins import overlaid
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.sources.schemas import INPUT_TABLES, TRANSACTION_COLUMNS
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.table import Progress, Table
 
-_LATEST_FIRST = "arrived_at DESC, change_id DESC"
+
+class Backlog(NamedTuple):
+    """The batches that a table has yet to take, as one.
+
+    ``latest`` holds each id's last change, ``rejected`` the changes without an id, and ``progress`` is what the
+    table records with them: every day of the feed with its number of messages.
+    """
+
+    latest: DataFrame
+    rejected: DataFrame
+    progress: Progress
 
 
 def clean_changes(feed: DataFrame) -> DataFrame:
@@ -21,49 +31,37 @@ def clean_changes(feed: DataFrame) -> DataFrame:
     return clean(feed, INPUT_TABLES["transaction_changes"]).withColumn("arrival_date", F.to_date("arrived_at"))
 
 
-def last_changes_per_day(changes: DataFrame) -> DataFrame:
-    """Each day's last change of each non-null ``txn_id``. A change holds the transaction's whole new state."""
-    identified = changes.where("txn_id IS NOT NULL")
-    return first_per_key(identified, ["txn_id", "arrival_date"], _LATEST_FIRST)
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The last change of each non-null ``txn_id``. A change holds the transaction's whole new state."""
+    return first_per_key(changes.where("txn_id IS NOT NULL"), ["txn_id"], "arrived_at DESC, change_id DESC")
 
 
 def transactions_as_of(transactions: DataFrame, feed: DataFrame, time: datetime) -> DataFrame:
     """The staged transactions with each id replaced by its last change that had arrived by ``time``."""
-    arrived = clean_changes(feed).where(F.col("txn_id").isNotNull() & (F.col("arrived_at") <= time))
-    latest = first_per_key(arrived, ["txn_id"], _LATEST_FIRST)
+    latest = last_changes(clean_changes(feed).where(F.col("arrived_at") <= time))
     return overlaid(transactions.select(TRANSACTION_COLUMNS), latest.select(TRANSACTION_COLUMNS), ["txn_id"])
 
 
-def apply_daily_batches(
-    feed: DataFrame, target: Table, to_rows: Callable[[DataFrame], DataFrame], delete_if: str = "false"
-) -> list[str]:
-    """Upsert the days of the feed that ``target`` has yet to take, oldest first, and return those days.
+def backlog_of(target: Table, feed: DataFrame) -> Backlog | None:
+    """The days of the feed that the target lacks; None if it is up to date.
 
-    ``to_rows`` turns cleaned changes into at most one row per key and ``arrival_date``. It runs once
-    over the whole backlog, so what it joins to is read once and not once a day. Each day is then
-    committed together with its number of messages, which is how a restart knows where to go on.
+    Taking them oldest first leaves each id with its last change, so they can be applied in one
+    write, and a date that several of them touch is rewritten only once.
     """
-    counts = feed.groupBy(F.expr("string(to_date(arrived_at))")).count()
-    sizes = dict(sorted(counts.collect()))
+    sizes = dict(sorted(feed.groupBy(F.expr("string(to_date(arrived_at))")).count().collect()))
     applied = target.progress.get("batches", {})
-    due = _due_days(sizes, applied)
-    if not due:
-        return []
-
-    rows = materialize(to_rows(clean_changes(feed.where(f"arrived_at >= TIMESTAMP '{due[0]}'"))), "backlog")
-    applied = {day: size for day, size in applied.items() if day < due[0]}
-    for day in due:
-        applied = applied | {day: sizes[day]}
-        batch = rows.where(f"arrival_date = DATE '{day}'").drop("arrival_date")
-        target.upsert(batch, {"batches": applied}, delete_if)
-    return due
+    first = _first_due_day(sizes, applied)
+    if first is None:
+        return None
+    changes = clean_changes(feed.where(f"arrived_at >= TIMESTAMP '{first}'"))
+    batches = dict(sorted((applied | {day: size for day, size in sizes.items() if day >= first}).items()))
+    latest = materialize(last_changes(changes), "backlog")
+    return Backlog(latest, changes.where("txn_id IS NULL").distinct(), {"batches": batches})
 
 
-def _due_days(sizes: dict[str, int], applied: dict[str, int]) -> list[str]:
-    """The first day that is new or has grown and all after it, so that a straggler cannot undo a later change."""
+def _first_due_day(sizes: dict[str, int], applied: dict[str, int]) -> str | None:
+    """The first day that is new or has grown. All after it are taken again, so a straggler undoes no later change."""
     first = next((day for day, size in sizes.items() if size > applied.get(day, 0)), None)
-    if first is None:
-        return []
-    if gone := [day for day, size in applied.items() if day > first and sizes.get(day, 0) < size]:
+    if first and (gone := [day for day, size in applied.items() if day > first and sizes.get(day, 0) < size]):
         raise ValueError(f"changes of {first} came late, and those of {', '.join(gone)} are no longer in the feed")
-    return [day for day in sizes if day >= first]
+    return first

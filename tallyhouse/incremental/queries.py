@@ -1,37 +1,61 @@
 """Named jobs for late and corrected data.
 
-They update the warehouse at ``warehouse``, or a scratch one, and first build any starting table that it lacks.
+They update the warehouse at ``warehouse``, or a scratch one. They first build any starting table that
+it lacks, and keep all other tables that it has in step.
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.incremental import rates, transactions, users
+from tallyhouse.incremental import rates, repair, transactions, users
+from tallyhouse.incremental.update import FACT_AND_SOURCES, refresh_stale, update_warehouse
+from tallyhouse.models.catalog import MODELS, SNAPSHOT
 from tallyhouse.models.dataset import Dataset
 from tallyhouse.models.kyc_history import kyc_history
 from tallyhouse.models.snapshot import merge_snapshot
 from tallyhouse.models.staging import stage_users
-from tallyhouse.session import side_by_side
+from tallyhouse.plans.build import build_missing
+from tallyhouse.plans.measures import measure_months
 from tallyhouse.settings import DEFAULT_RUN_TIME
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.storage.scratch import materialize
 
 
+def warehouse_incremental_update(
+    spark: SparkSession, folder: str, warehouse: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Apply whatever has landed of profiles, candles and changes to all tables, and report their monthly totals."""
+    data = Dataset.for_job(spark, folder, warehouse, run_time=run_time)
+    build_missing(data, MODELS.keys() - {SNAPSHOT.name})
+    landed = {
+        users.capture_profiles: data.inputs.has("raw_users") or data.inputs.has_export("users"),
+        rates.merge_candles: data.inputs.has("candle_pages"),
+        transactions.merge_changes: data.inputs.has("transaction_changes"),
+    }
+    update_warehouse(data, *filter(landed.get, landed))
+    return measure_months(data.warehouse)
+
+
 def transactions_upsert(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The staged transactions after merging the daily batches of the change feed."""
-    return transactions.upsert_transactions(Dataset.for_job(spark, folder, warehouse)).read()
+    current = transactions.upsert_transactions(Dataset.for_job(spark, folder, warehouse))
+    return current.read().drop(transactions.FILED_UNDER)
 
 
 def fct_incremental_merge(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The stored fact after merging the daily batches of the change feed."""
-    return transactions.merge_fact_changes(Dataset.for_job(spark, folder, warehouse)).read()
+    data = Dataset.for_job(spark, folder, warehouse)
+    update_warehouse(data, transactions.merge_changes)
+    return data["fct_transactions"]
 
 
 def agg_daily_incremental_refresh(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The stored daily mart after refreshing the dates that the change feed touches."""
-    return transactions.merge_daily_mart_changes(Dataset.for_job(spark, folder, warehouse)).read()
+    data = Dataset.for_job(spark, folder, warehouse)
+    build_missing(data, [*FACT_AND_SOURCES, "agg_daily_transactions"])
+    update_warehouse(data, transactions.merge_changes)
+    return data["agg_daily_transactions"]
 
 
 def rates_upsert(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -41,18 +65,22 @@ def rates_upsert(spark: SparkSession, folder: str, warehouse: str | None = None)
 
 def late_rate_revaluation(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Revalue the stored fact with the landed candles, and list the transactions whose value changes."""
-    data = Dataset.for_job(spark, folder, warehouse)
-    merged, _ = side_by_side(spark, partial(rates.upsert_rates, data), partial(transactions.stored_fact, data))
-    return rates.revalue_fact(data, merged.read())
+    return rates.revalue_fact(Dataset.for_job(spark, folder, warehouse))
 
 
 def snapshot_catch_up(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The type-2 history of user profiles after working off the backlog of daily exports."""
     data = Dataset.for_job(spark, folder, warehouse)
     users.catch_up_snapshot(data)
+    refresh_stale(data)
     return data["snapshot_users"]
 
 
+def snapshot_repair(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Mend the stored KYC snapshot, and list every row of it with its verdict and repaired end."""
+    return repair.repair_snapshot(Dataset.for_job(spark, folder, warehouse))
+
+
 def kyc_fact_restatement(
     spark: SparkSession, folder: str, warehouse: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

@@ -1,88 +1,62 @@
-"""Applying the change feed to the staged transactions, the fact and the daily mart.
+"""Applying the change feed to stored transactions.
 
-A batch and the note that it was applied are one commit, so each job can be stopped at any point
-and started again.
+A backlog and the note of its batches are one commit, so each job can be stopped at any point and
+started again. A table that is written afresh from a later export loses that note, and takes the
+whole feed again.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from tallyhouse.incremental.change_feed import apply_daily_batches, last_changes_per_day
+from tallyhouse.incremental.change_feed import Backlog, backlog_of
 from tallyhouse.models.dataset import Dataset
-from tallyhouse.models.fact import as_fact, preferred_rows, with_kyc_level, with_possible_values
-from tallyhouse.models.marts import daily_volume
-from tallyhouse.session import side_by_side
-from tallyhouse.sources.schemas import TRANSACTION_COLUMNS
+from tallyhouse.models.staging import clean, stage_transactions
+from tallyhouse.operators.joins import matching
+from tallyhouse.sources.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
+from tallyhouse.storage.dates import dates_in
 from tallyhouse.storage.table import Table
+from tallyhouse.storage.upsert import upsert
 from tallyhouse.storage.warehouse import QUARANTINE, STAGING
 
+# The date under which a current transaction is stored; one without a time needs a folder too.
+FILED_UNDER = "filed_under"
+_FILING_DATE = f"coalesce(to_date(created_at), DATE '1970-01-01') AS {FILED_UNDER}"
+
 
 def upsert_transactions(data: Dataset) -> Table:
-    """Keep ``staging.current_transactions``: the export, with each changed id replaced by its last change.
+    """Keep ``staging.current_transactions``: the latest export, with each changed id replaced by its last change.
 
-    Changes without a ``txn_id`` go to ``quarantine.transaction_changes``.
+    Only the dates that changed transactions leave or enter are rewritten.
     """
-    target = data.warehouse.table(STAGING, "current_transactions", key=["txn_id"])
-    quarantine = data.warehouse.table(QUARANTINE, "transaction_changes", key=["change_id"])
-    if not target.exists():
-        target.replace(data["stg_transactions"].selectExpr(*TRANSACTION_COLUMNS, "bigint(NULL) AS last_change_id"))
-
-    def accepted(changes: DataFrame) -> DataFrame:
-        quarantine.upsert(changes.where("txn_id IS NULL").distinct())
-        columns = [*TRANSACTION_COLUMNS, "change_id AS last_change_id", "arrival_date"]
-        return last_changes_per_day(changes).selectExpr(columns)
-
-    apply_daily_batches(data["transaction_changes"], target, accepted)
+    target = data.warehouse.table(STAGING, "current_transactions", FILED_UNDER, key=["txn_id"])
+    export = data.delivery("raw_transactions")
+    if target.progress.get("export") != export:
+        rows = clean(data["raw_transactions"], TRANSACTIONS)
+        target.replace(rows.selectExpr("*", "bigint(NULL) AS last_change_id", _FILING_DATE), {"export": export})
+    if backlog := _accepted_backlog(data, target):
+        rows = backlog.latest.selectExpr(*TRANSACTION_COLUMNS, "change_id AS last_change_id", _FILING_DATE)
+        old_and_new = matching(target.read(), rows, target.key).unionByName(rows)
+        upsert(target, rows, dates_in(old_and_new, FILED_UNDER), backlog.progress)
     return target
 
 
-def merge_fact_changes(data: Dataset) -> Table:
-    """Value each changed transaction afresh and put it into the stored fact.
-
-    A transaction that no longer finds a KYC level leaves the fact, and one whose time was corrected
-    moves to its new date.
-    """
-    fact = stored_fact(data)
-
-    def fact_rows(changes: DataFrame) -> DataFrame:
-        levelled = with_kyc_level(last_changes_per_day(changes), data["int_user_kyc_history"], "left")
-        valued = with_possible_values(levelled, data["int_usdt_rates"], data.parameters.usdt)
-        return as_fact(preferred_rows(valued, within=["arrival_date"]), "arrival_date")
-
-    apply_daily_batches(data["transaction_changes"], fact, fact_rows, delete_if="historical_kyc_level IS NULL")
-    return fact
+def merge_changes(data: Dataset) -> DataFrame | None:
+    """Update step: replace the staged transactions by their last changes, and add the new ones.
 
-
-def refresh_daily_mart(data: Dataset) -> Table:
-    """Aggregate anew just those dates on which the stored fact has changed since the mart was made from it.
-
-    The mart is built in full if it does not exist, or if the fact has been rebuilt in the meantime.
-    """
-    fact, mart = stored_fact(data), data.table("agg_daily_transactions")
-    reflected = mart.progress.get("made_from", {}).get("fct_transactions", 0)
-    if reflected == fact.version:
-        return mart
-    progress = {"made_from": {"fct_transactions": fact.version}, "batches": fact.progress.get("batches", {})}
-    dates = fact.dates_changed_since(reflected)
-    if dates is None:
-        mart.replace(daily_volume(fact.read()), progress)
-    else:
-        mart.replace_dates(daily_volume(fact.read_dates(dates)), dates, progress)
-    return mart
-
-
-def merge_daily_mart_changes(data: Dataset) -> Table:
-    """Apply the pending batches to the fact, then refresh the mart's dates that any of them touched.
-
-    Working off a backlog thus rewrites a date once, not once per batch.
+    In the fact, a transaction that no longer finds a KYC level then leaves, and one whose time was
+    corrected moves to its new date.
     """
-    refresh_daily_mart(data)
-    merge_fact_changes(data)
-    return refresh_daily_mart(data)
-
-
-def stored_fact(data: Dataset) -> Table:
-    """The fact's table. It is built first if need be, after the rates and history that belong to it."""
-    side_by_side(data.spark, partial(data.stored, "int_usdt_rates"), partial(data.stored, "int_user_kyc_history"))
-    return data.stored("fct_transactions")
+    staged = data.stored("stg_transactions")
+    backlog = _accepted_backlog(data, staged)
+    if backlog is None:
+        return None
+    rows, ids = stage_transactions(backlog.latest, data.parameters.run_time), backlog.latest.select("txn_id")
+    upsert(staged, rows, progress=backlog.progress, instead_of=ids)
+    return ids
+
+
+def _accepted_backlog(data: Dataset, target: Table) -> Backlog | None:
+    """The target's backlog, once its changes without a ``txn_id`` are in ``quarantine.transaction_changes``."""
+    backlog = backlog_of(target, data["transaction_changes"])
+    if backlog:
+        upsert(data.warehouse.table(QUARANTINE, "transaction_changes", key=["change_id"]), backlog.rejected)
+    return backlog

@@ -1,17 +1,23 @@
 """Daily user exports: catching the snapshot up with them, and what they change."""
 
+import logging
 from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.dataset import Dataset
 from tallyhouse.models.fact import preferred_rows, with_kyc_level
-from tallyhouse.models.snapshot import update_snapshot
+from tallyhouse.models.snapshot import is_past, snapshot_runs, update_snapshot
 from tallyhouse.models.staging import clean
-from tallyhouse.operators.joins import look_up, matching
+from tallyhouse.operators.joins import differences, look_up, matching
 from tallyhouse.sources.schemas import INPUT_TABLES, TRANSACTION_COLUMNS
 from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.upsert import upsert
+from tallyhouse.storage.warehouse import AUDIT
+
+log = logging.getLogger(__name__)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -27,15 +33,40 @@ def export_times(extracts: DataFrame) -> list[datetime]:
     return sorted(_EPOCH + timedelta(microseconds=since_epoch) for (since_epoch,) in times)
 
 
-def catch_up_snapshot(data: Dataset) -> list[datetime]:
-    """Merge each export that the stored snapshot has not seen yet, oldest first; return their times."""
+class CatchUp(NamedTuple):
+    """The times of the exports that were merged now, and of those that came too late ever to be."""
+
+    applied: list[datetime]
+    missed: list[datetime]
+
+
+def catch_up_snapshot(data: Dataset) -> CatchUp:
+    """Merge each export that is newer than the stored snapshot, oldest first.
+
+    History cannot be slipped in behind a later run. Exports that have been overtaken so are logged
+    and listed, with their number of rows, in ``audit.missed_exports``.
+    """
     extracts = clean_extracts(data["user_extracts"])
-    snapshot, inherited = data.table("snapshot_users"), data["snapshot_users"]
+    snapshot, inherited, times = data.table("snapshot_users"), data["snapshot_users"], export_times(extracts)
     applied = []
-    for taken_at in export_times(extracts):
+    for taken_at in times:
         if update_snapshot(snapshot, extracts.where(F.col("extract_at") == taken_at), taken_at, inherited):
             applied.append(taken_at)
-    return applied
+    if missed := sorted(set(times) - snapshot_runs(snapshot)):
+        log.warning("exports that a later run has overtaken were never applied: %s", ", ".join(map(str, missed)))
+        sizes = extracts.where(F.col("extract_at").isin(missed)).groupBy("extract_at").count()
+        upsert(data.warehouse.table(AUDIT, "missed_exports", key=["extract_at"]), sizes)
+    return CatchUp(applied, missed)
+
+
+def capture_profiles(data: Dataset) -> DataFrame | None:
+    """Update step: stage the landed users export and merge it into the snapshot, unless that has seen the run."""
+    if is_past(data.table("snapshot_users"), data.parameters.run_time):
+        return None
+    before = data["int_user_kyc_history"]
+    for name in ("stg_users", "snapshot_users", "int_user_kyc_history"):
+        data.build(name)
+    return _ids_after_parting(data["stg_transactions"], before, data["int_user_kyc_history"])
 
 
 def extract_changes(extracts: DataFrame) -> DataFrame:
@@ -76,8 +107,8 @@ def fact_restatement(transactions: DataFrame, old_history: DataFrame, new_histor
     both = old_history.withColumn("is_new", F.lit(False)).unionByName(new_history.withColumn("is_new", F.lit(True)))
     histories = materialize(both, "histories")
     rows = transactions.selectExpr(TRANSACTION_COLUMNS)
-    affected = look_up(rows, _first_differences(histories), ["user_id"], "inner").where("created_at >= parted_at")
-    candidates = matching(rows, materialize(affected.select("txn_id").distinct(), "restated-ids"), ["txn_id"])
+    affected = _ids_after_parting(rows, *(histories.where(side).drop("is_new") for side in ("NOT is_new", "is_new")))
+    candidates = matching(rows, materialize(affected.distinct(), "restated-ids"), ["txn_id"])
     kept = preferred_rows(with_kyc_level(candidates, histories), within=["is_new"])
     row = F.struct("user_id", "created_at", F.col("historical_kyc_level").alias("kyc_level"))
     sides = [_side(~F.col("is_new"), row).alias("old"), _side(F.col("is_new"), row).alias("new")]
@@ -91,11 +122,11 @@ def fact_restatement(transactions: DataFrame, old_history: DataFrame, new_histor
     return changes.where("change_type IS NOT NULL")
 
 
-def _first_differences(histories: DataFrame) -> DataFrame:
-    """Per user whose histories differ: ``parted_at``, the start of the first version that only one of them has."""
-    versions = histories.where("valid_from < valid_to").groupBy("user_id", "valid_from", "kyc_level")
-    in_one_only = versions.agg(F.expr("min(is_new) = max(is_new) AS differs")).where("differs")
-    return in_one_only.groupBy("user_id").agg(F.min("valid_from").alias("parted_at"))
+def _ids_after_parting(transactions: DataFrame, old_history: DataFrame, new_history: DataFrame) -> DataFrame:
+    """The ``txn_id`` of each row from the time on at which its user first has a version in only one of two histories."""
+    versions = [it.where("valid_from < valid_to").drop("valid_to", "is_current") for it in (old_history, new_history)]
+    partings = differences(*versions).groupBy("user_id").agg(F.min("valid_from").alias("parted_at"))
+    return look_up(transactions, partings, ["user_id"], "inner").where("created_at >= parted_at").select("txn_id")
 
 
 def _side(belongs: Column, value: Column) -> Column:

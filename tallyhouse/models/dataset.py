@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from copy import copy
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.models.catalog import MODELS, SNAPSHOT, Parameters
 from tallyhouse.models.fact import fact_from_staging
 from tallyhouse.models.snapshot import update_snapshot
+from tallyhouse.privacy.pseudonyms import MASKINGS, Pseudonyms
+from tallyhouse.sources.csv_exports import accepted_rows
 from tallyhouse.sources.inputs import Inputs
-from tallyhouse.sources.schemas import USER_SNAPSHOTS
+from tallyhouse.sources.schemas import RAW_TABLES, USER_SNAPSHOTS
 from tallyhouse.storage.table import Progress, Table
 from tallyhouse.storage.warehouse import RAW, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class Dataset:
     """The input tables and the models over them: ``dataset["fct_transactions"]``.
 
-    A model is read from the warehouse if it is stored there, and otherwise composed from its inputs
-    as one plan. Without a warehouse of its own the dataset looks into ``folder``, which may thus be
-    a landing folder or a built warehouse.
+    A model is read from the warehouse if it is stored there and not stale, and otherwise composed from
+    its inputs as one plan. Without a warehouse of its own the dataset looks into ``folder``, which may
+    thus be a landing folder or a built warehouse. Users that the warehouse has erased arrive under
+    their pseudonyms.
     """
 
     def __init__(
@@ -30,6 +37,9 @@ class Dataset:
         self.inputs = Inputs(spark, folder)
         self.warehouse = warehouse or Warehouse(spark, folder)
         self.parameters = parameters or Parameters()
+        self.pseudonyms = Pseudonyms(self.warehouse)
+        self._tables = {name: model.table(self.warehouse) for name, model in MODELS.items()}
+        self._tables |= {name: self.warehouse.table(RAW, export) for name, export in RAW_TABLES.items()}
 
     @classmethod
     def for_job(cls, spark: SparkSession, folder: str, warehouse: str | None, **parameters: Any) -> Dataset:
@@ -42,24 +52,40 @@ class Dataset:
         inherited = {name: recorded[name] for name in ("usdt", "rate_mode") if name in recorded}
         return cls(spark, folder, target, Parameters(**inherited | parameters))
 
+    def without(self, *tables: str) -> Dataset:
+        """The same dataset as if some tables had not been delivered."""
+        narrowed = copy(self)
+        narrowed.inputs = Inputs(self.spark, self.inputs.folder.location, tables)
+        return narrowed
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._resolve(name, {})
 
+    def has_raw(self, name: str) -> bool:
+        """Whether a raw input is to be had: as a table, as CSV files or in the warehouse."""
+        return self.inputs.has(name) or self.inputs.has_export(RAW_TABLES[name]) or self.table(name).exists()
+
+    def delivery(self, name: str) -> str:
+        """A text that changes when a raw input is delivered or loaded anew."""
+        return f"load {self._edition(name)}" if self._is_loaded(name) else self.inputs.stamp(name)
+
     def table(self, name: str) -> Table:
         """The warehouse's table for a model or a raw input, whether or not it has been written."""
-        if name in MODELS:
-            return MODELS[name].table(self.warehouse)
-        return self.warehouse.table(RAW, name.removeprefix("raw_"))
+        return self._tables[name]
 
     def origin(self, name: str) -> Progress:
-        """What a table records if it is written now: the run's parameters and the versions of its inputs."""
-        sources = MODELS[name].inputs if name in MODELS else ()
-        return self.parameters.as_json() | {"made_from": {source: self.table(source).version for source in sources}}
+        """What a table records if it is written now: the run's parameters and the editions of its sources."""
+        return self.parameters.as_json() | {"made_from": self._source_editions(name)}
 
     def is_current(self, name: str) -> bool:
         """Whether this run has written the table, from its inputs as they are now."""
         return self.origin(name).items() <= self.table(name).progress.items()
 
+    def is_stale(self, name: str) -> bool:
+        """Whether the table is stored, but something that it was made from has been written since."""
+        sources = self.table(name).progress.get("made_from", {})
+        return any(self._edition(source) != edition or self.is_stale(source) for source, edition in sources.items())
+
     def build(self, name: str) -> Table:
         """Store the model as its inputs give it now. The snapshot is merged into; any other table is replaced."""
         table, rows = self.table(name), self._derive(name, {})
@@ -72,36 +98,66 @@ class Dataset:
         return table
 
     def stored(self, name: str) -> Table:
-        """The model's table, which is built first if the warehouse lacks it."""
-        table = self.table(name)
-        return table if table.exists() else self.build(name)
+        """The model's table, which is built first if it is missing or stale, after any stale model that it needs."""
+        if self._is_usable(name):
+            return self.table(name)
+        for source in filter(self.is_stale, self._source_editions(name)):
+            self.stored(source)
+        return self.build(name)
+
+    def _is_usable(self, name: str) -> bool:
+        return self.table(name).exists() and not self.is_stale(name)
+
+    def _edition(self, name: str) -> int:
+        """A number that every write of the table raises, except an erasure, which changes all tables alike."""
+        return self.table(name).version - self.table(name).progress.get(MASKINGS, 0)
+
+    def _source_editions(self, name: str) -> dict[str, int]:
+        """The editions of a model's inputs, and for each that is not stored, those of its own."""
+        editions = {}
+        for source in MODELS[name].inputs if name in MODELS and name != SNAPSHOT.name else ():
+            if source in MODELS or self._is_loaded(source):
+                editions[source] = self._edition(source)
+            if editions.get(source) == 0:
+                editions |= self._source_editions(source)
+        return editions
 
     def _resolve(self, name: str, known: dict[str, DataFrame]) -> DataFrame:
         if name not in MODELS:
             return self._input(name)
         if name not in known:
             table = self.table(name)
-            known[name] = table.read() if table.exists() else self._derive(name, known)
+            is_stored = table.exists()
+            if is_stale := is_stored and self.is_stale(name):
+                log.warning("the stored %s is older than its inputs and is passed over", name)
+            known[name] = table.read() if is_stored and not is_stale else self._derive(name, known)
         return known[name]
 
     def _derive(self, name: str, known: dict[str, DataFrame]) -> DataFrame:
         if name == SNAPSHOT.name:
             return self._inherited_snapshot()
-        if name == "fct_transactions" and not self.table("int_transactions_with_usd").exists():
+        if name == "fct_transactions" and not self._is_usable("int_transactions_with_usd"):
             sources = ("stg_transactions", "int_usdt_rates", "int_user_kyc_history")
             return fact_from_staging(*(self._resolve(source, known) for source in sources), self.parameters.usdt)
         return MODELS[name].compute([self._resolve(source, known) for source in MODELS[name].inputs], self.parameters)
 
     def _input(self, name: str) -> DataFrame:
-        """A delivered table, or else what the warehouse has loaded of it from CSV files."""
         if self.inputs.has(name):
-            return self.inputs.table(name)
-        if not self.table(name).exists():
+            return self.pseudonyms.mask(self.inputs.table(name))
+        if name not in RAW_TABLES or not self.has_raw(name):
             raise FileNotFoundError(f"{self.inputs.folder.location} has no {name}.parquet")
-        return self.table(name).read()
+        if self._is_loaded(name):
+            return self.table(name).read()
+        return self.pseudonyms.mask(accepted_rows(self.inputs, RAW_TABLES[name]))
+
+    def _is_loaded(self, name: str) -> bool:
+        """Whether a raw input is taken from the warehouse: this run has loaded it, or nothing newer has landed."""
+        if self.inputs.has(name) or not self.table(name).exists():
+            return False
+        return self.is_current(name) or not self.inputs.has_export(RAW_TABLES[name])
 
     def _inherited_snapshot(self) -> DataFrame:
         """The history that earlier runs have left among the inputs; empty if there is none."""
         if self.inputs.has("user_snapshots"):
-            return self.inputs.table("user_snapshots")
-        return self.spark.createDataFrame([], USER_SNAPSHOTS)
+            return self.pseudonyms.mask(self.inputs.table("user_snapshots"), exact=True)
+        return self.spark.createDataFrame([], USER_SNAPSHOTS).limit(0)

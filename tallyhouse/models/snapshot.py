@@ -63,10 +63,15 @@ def _differing_users(open_versions: DataFrame, users: DataFrame) -> DataFrame:
     return differing.selectExpr("user_id", "profile.*", *verdicts)
 
 
-def last_snapshot_run(table: Table) -> datetime | None:
-    """The run time of the last export that the stored snapshot has absorbed."""
-    recorded = table.progress.get("run_time")
-    return datetime.fromisoformat(recorded) if recorded else None
+def snapshot_runs(table: Table) -> set[datetime]:
+    """The run times of the exports that the stored snapshot has absorbed."""
+    recorded = {*table.progress.get("runs", []), table.progress.get("run_time")} - {None}
+    return set(map(datetime.fromisoformat, recorded))
+
+
+def is_past(table: Table, run_time: datetime) -> bool:
+    """Whether the stored snapshot has absorbed this run or a later one."""
+    return any(run >= run_time for run in snapshot_runs(table))
 
 
 def update_snapshot(table: Table, users: DataFrame, run_time: datetime, inherited: DataFrame | None = None) -> bool:
@@ -75,11 +80,11 @@ def update_snapshot(table: Table, users: DataFrame, run_time: datetime, inherite
     A table that does not exist yet starts from the ``inherited`` history, or from an empty one.
     Returns whether the export was applied.
     """
-    last_run = last_snapshot_run(table)
-    if last_run is not None and last_run >= run_time:
+    if is_past(table, run_time):
         return False
     history = table.read() if table.exists() else inherited
     if history is None:
         history = users.sparkSession.createDataFrame([], USER_SNAPSHOTS)
-    table.replace(merge_snapshot(history, users, run_time), {"run_time": run_time.isoformat()})
+    runs = [*table.progress.get("runs", []), run_time.isoformat()]
+    table.replace(merge_snapshot(history, users, run_time), {"run_time": runs[-1], "runs": runs})
     return True

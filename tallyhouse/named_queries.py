@@ -6,7 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-AREAS = ("plans", "sources", "models", "rates", "quality", "incremental", "analytics", "streaming", "ml")
+AREAS = ("plans", "sources", "models", "rates", "quality", "incremental", "privacy", "analytics", "streaming", "ml")
 
 Query = Callable[..., DataFrame]
 

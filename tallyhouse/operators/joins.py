@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import HOUR, WEEK, interval
 from tallyhouse.operators.skew import key_hash
 
 
@@ -34,6 +35,20 @@ def overlaid(rows: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFram
     return not_matching(rows, newer, keys).unionByName(newer)
 
 
+def differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each distinct row that one table has more often than the other, and whether that is the new one: ``is_new``."""
+    both = old.withColumn("_surplus", F.lit(-1)).unionByName(new.withColumn("_surplus", F.lit(1)))
+    counted = both.groupBy(old.columns).agg(F.sum("_surplus").alias("_surplus")).where("_surplus != 0")
+    return counted.withColumn("is_new", F.col("_surplus") > 0).drop("_surplus")
+
+
+def every_hour(rows: DataFrame, hour: str, first: Column, last: Column) -> DataFrame:
+    """Each row once per ``hour`` from ``first`` through ``last``. Weeks come first, so no array gets long."""
+    weeks = rows.withColumn(hour, F.explode(F.sequence(first, last, interval(WEEK))))
+    last_of_week = F.least(F.col(hour) + interval(WEEK - HOUR), last)
+    return weeks.withColumn(hour, F.explode(F.sequence(hour, last_of_week, interval(HOUR))))
+
+
 def every_day(daily: DataFrame, day: str, is_active: str) -> DataFrame:
     """Daily counts for each date from the first through the last that ``is_active``; zeros where there are none."""
     span = daily.where(is_active).selectExpr(f"sequence(min({day}), max({day})) AS days")

@@ -1,29 +1,59 @@
-"""Showing the stored models to SQL users and BI tools as ``layer.table`` in Spark's catalog."""
+"""Lasting names, such as ``marts.fct_transactions``, under which SQL users find the warehouse's tables.
+
+The names are kept in the warehouse itself, so they need no metastore. ``attach`` gives them to any
+session that knows the warehouse's location, and they then show the tables as they are at that moment.
+"""
 
 from collections import defaultdict
 
+from pyspark.sql import SparkSession
+
 from tallyhouse.models.catalog import MODELS
+from tallyhouse.models.dataset import Dataset
+from tallyhouse.plans.build import load_raw
+from tallyhouse.sources.schemas import RAW_TABLES
 from tallyhouse.storage.dates import date_of, is_among
+from tallyhouse.storage.manifest import Manifest
 from tallyhouse.storage.table import Table
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import RAW, Warehouse
+
+_CATALOG = "_catalog"
+
+
+def publish(data: Dataset) -> list[str]:
+    """Record a name for each raw table and model, and return the names.
+
+    Raw inputs that the warehouse has no copy of are loaded first, and later builds keep them current.
+    Nothing is recorded if a model is missing or stale.
+    """
+    if missing := [name for name in MODELS if not data.table(name).exists() or data.is_stale(name)]:
+        raise FileNotFoundError(f"{data.warehouse.folder.location} has no current {', '.join(missing)}")
+    for name in RAW_TABLES:
+        if not data.table(name).exists():
+            load_raw(data, name)
+    names = [f"{RAW}.{export}" for export in RAW_TABLES.values()] + [f"{it.layer}.{it.name}" for it in MODELS.values()]
+    catalog = Manifest(data.warehouse.folder.subfolder(_CATALOG))
+    if catalog.current().get("names") != names:
+        catalog.update(names=names)
+    return names
 
 
-def publish(warehouse: Warehouse, schema_prefix: str = "") -> list[str]:
-    """Point one view per stored model at its current files, and return the views' names.
+def attach(spark: SparkSession, location: str, schema_prefix: str = "") -> list[str]:
+    """Make a warehouse's published names known to a session, as views, and return the views' names.
 
-    A view keeps showing that state while the next build runs, until it is published again.
+    A view keeps showing the same rows while the next build runs, until the warehouse is attached again.
     """
-    views = []
-    for model in MODELS.values():
-        table = model.table(warehouse)
-        if not table.exists():
-            continue
-        table.fold_changes()
-        schema = f"{schema_prefix}{model.layer}"
-        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(schema)}")
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(schema)}.{model.name} AS {_select_statement(table)}")
-        views.append(f"{schema}.{model.name}")
-    return views
+    warehouse = Warehouse(spark, location)
+    catalog = warehouse.folder.subfolder(_CATALOG)
+    names = Manifest(catalog).current().get("names")
+    if not names:
+        raise FileNotFoundError(f"{location} has not been published")
+    for layer, name in (name.split(".") for name in names):
+        # The schema gets an empty folder of its own, so that dropping it cannot touch any table.
+        schema, home = _quoted(schema_prefix + layer), catalog.path(layer).replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{home}'")
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {_select_statement(warehouse.table(layer, name))}")
+    return [schema_prefix + name for name in names]
 
 
 def _select_statement(table: Table) -> str:

@@ -1,13 +1,16 @@
 """Named jobs that run whole builds, into the warehouse at ``warehouse`` or a scratch one."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.catalog import MODELS
 from tallyhouse.models.dataset import Dataset
-from tallyhouse.plans.build import build_models
-from tallyhouse.plans.nightly import rebuild_tagged, run_nightly
+from tallyhouse.plans.build import build_missing, build_models
+from tallyhouse.plans.measures import measure_columns
+from tallyhouse.plans.nightly import build_from_files, rebuild_tagged, run_nightly
+from tallyhouse.plans.publish import attach, publish
 from tallyhouse.settings import DEFAULT_RUN_TIME
 from tallyhouse.storage.warehouse import MARTS
 
@@ -35,3 +38,27 @@ def model_build_by_tag(
 ) -> DataFrame:
     """Build only the models with a tag and those they are made from, and report their row counts."""
     return rebuild_tagged(Dataset.for_job(spark, folder, warehouse), tag)
+
+
+def csv_to_marts_build(
+    spark: SparkSession, folder: str, warehouse: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Set up a warehouse from CSV exports and landed market responses alone, and return its fact."""
+    data = Dataset.for_job(spark, folder, warehouse, run_time=run_time)
+    build_from_files(data)
+    return data.table("fct_transactions").read()
+
+
+def warehouse_publish(
+    spark: SparkSession, folder: str, warehouse: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Give every table a lasting name, and list the columns, rows and nulls that a session finds under each."""
+
+    def columns_of(name: str) -> DataFrame:
+        schema, table = name.split(".")
+        return measure_columns(spark.table(name)).selectExpr(f"'{schema}' schema_name", f"'{table}' table_name", "*")
+
+    data = Dataset.for_job(spark, folder, warehouse, run_time=run_time)
+    build_missing(data, MODELS)
+    publish(data)
+    return reduce(DataFrame.union, map(columns_of, attach(spark, data.warehouse.folder.location)))

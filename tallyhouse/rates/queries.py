@@ -6,7 +6,7 @@ from tallyhouse.models.dataset import Dataset
 from tallyhouse.rates import acquisition, cross_rates, series
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.market import parse_candles, usdt_listings
-from tallyhouse.sources.rate_files import parse_rate_lines
+from tallyhouse.sources.rate_files import CURRENCY_EXPORT, parse_rate_lines
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -19,21 +19,30 @@ def _candles(spark: SparkSession, folder: str) -> DataFrame:
     return parse_candles(Inputs(spark, folder).table("candle_pages"))
 
 
+def _plan(data: Dataset) -> DataFrame:
+    return acquisition.fetch_plan(data["raw_transactions"], usdt_listings(data["exchange_listings"]))
+
+
 def rate_fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Which bought currencies can get rates, under which symbol and for which days."""
-    data = Dataset(spark, folder)
-    return acquisition.fetch_plan(data["raw_transactions"], usdt_listings(data["exchange_listings"]))
+    return _plan(Dataset(spark, folder))
 
 
-def rate_request_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The requests, of up to 30 days each, that would fetch the candles which have not landed yet."""
-    return acquisition.request_plan(rate_fetch_plan(spark, folder), _candles(spark, folder))
+def rate_request_plan(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The requests, of up to 30 days each, for the hours that have neither a rate nor a finished candle yet."""
+    data = Dataset.for_job(spark, folder, warehouse or folder)
+    has_rates = data.has_raw("raw_rates") or data.table("stg_rates").exists()
+    prices = series.hourly_prices(data["stg_rates"]) if has_rates else None
+    return acquisition.request_plan(_plan(data), _candles(spark, folder), prices)
 
 
 def rates_acquisition(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Run the whole rates job and return the rows of the combined CSV."""
-    plan, candles = rate_fetch_plan(spark, folder), _candles(spark, folder)
-    return acquisition.acquire_rates(plan, candles, Warehouse(spark, warehouse)).combined.rates
+    """Run the whole rates job and return the rows of the combined CSV.
+
+    The transactions may be a landed table, landed CSV files, or the warehouse's raw table.
+    """
+    data = Dataset.for_job(spark, folder, warehouse)
+    return acquisition.acquire_rates(_plan(data), _candles(spark, folder), data.warehouse).combined.rates
 
 
 def rate_acquisition_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,8 +52,11 @@ def rate_acquisition_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rate_files_combine(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Combine the per-currency JSON-lines files into one typed CSV and return its rows."""
-    rates = parse_rate_lines(Inputs(spark, folder).rate_file_lines())
+    """Combine the per-currency JSON-lines files into one typed CSV and return its rows.
+
+    If ``folder`` is a warehouse, they are the ones that its rates job has written.
+    """
+    rates = parse_rate_lines(Inputs(spark, Warehouse(spark, folder).exported(CURRENCY_EXPORT)).rate_file_lines())
     return acquisition.combine_rates(rates, Warehouse(spark, warehouse)).rates
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import HOUR, interval, is_on_the_hour, micros, whole_elapsed
 from tallyhouse.models.selection import filled
 from tallyhouse.operators.correlation import correlation_matrix
+from tallyhouse.operators.joins import every_hour
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.operators.smoothing import exponentially_smoothed
 from tallyhouse.settings import USDT
@@ -53,7 +54,7 @@ def forward_fill(prices: DataFrame, max_age_hours: int | None = None) -> DataFra
         horizon = F.col("hour_start") + interval(max_age_hours * HOUR)
     before_next = F.lead("hour_start").over(_by_hour()) - interval(HOUR)
     lasting = prices.withColumn("last_hour", F.least(before_next, horizon)).withColumnRenamed("hour_start", "quoted")
-    hours = lasting.withColumn("hour_start", F.explode(F.sequence("quoted", "last_hour", interval(HOUR))))
+    hours = every_hour(lasting, "hour_start", F.col("quoted"), F.col("last_hour"))
     age = whole_elapsed("quoted", "hour_start", HOUR)
     return hours.select("base_currency", "hour_start", "close_rate", age.alias("age_hours"))
 

@@ -31,6 +31,11 @@ PREFERRED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1MB",
     # Let a step that recurs from batch to batch use the code that was compiled for it before.
     "spark.sql.codegen.useIdInClassName": "false",
+    # A stream's state has a row per transaction id, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -66,6 +71,6 @@ def is_local(spark: SparkSession) -> bool:
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at the same time, so that small ones leave no cores idle; return their results."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

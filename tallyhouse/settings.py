@@ -17,3 +17,6 @@ KYC_LEVELS = (0, 1, 2, 3, 4)
 
 # The run time that a named query assumes unless it is given one, so that its result is repeatable.
 DEFAULT_RUN_TIME = datetime(2025, 5, 1, 2, tzinfo=UTC)
+
+# What pseudonyms are made with unless the session names a secret of its own, as it should for real users.
+DEFAULT_ERASURE_SECRET = "erasure-1:"

@@ -7,13 +7,14 @@ accepted only if its shape and all of its values are right.
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_csv_value, split_csv_line, unquote_csv_field
+from tallyhouse.privacy.pseudonyms import Pseudonyms
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.schemas import CSV_EXPORTS
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table import Progress, Table
 from tallyhouse.storage.warehouse import QUARANTINE, RAW, Warehouse
 
@@ -47,17 +48,19 @@ def judge_lines(lines: DataFrame, export: str) -> DataFrame:
     return typed.select("file_name", "line", verdict.alias("verdict"), *names)
 
 
+def accepted_rows(inputs: Inputs, export: str) -> DataFrame:
+    """The typed rows of an export's accepted lines, straight from its files."""
+    return _accepted(judge_lines(inputs.csv_lines(export), export))
+
+
 def load_export(inputs: Inputs, export: str, warehouse: Warehouse, progress: Progress | None = None) -> Table:
     """Replace the export's raw table with its accepted lines, and its quarantine with the others."""
-    table, is_accepted = warehouse.table(RAW, export), F.col("verdict") == ACCEPTED
-    judged = judge_lines(inputs.csv_lines(export), export).withColumn("line", F.when(~is_accepted, F.col("line")))
-    judged.persist(StorageLevel.DISK_ONLY)
-    try:
-        rejected = judged.where(~is_accepted).selectExpr("file_name", "line", "verdict AS reason")
-        warehouse.table(QUARANTINE, f"{export}_csv").replace(rejected)
-        table.replace(judged.where(is_accepted).drop("file_name", "line", "verdict"), progress)
-    finally:
-        judged.unpersist()
+    table, is_rejected, pseudonyms = warehouse.table(RAW, export), F.col("verdict") != ACCEPTED, Pseudonyms(warehouse)
+    judged = judge_lines(inputs.csv_lines(export), export).withColumn("line", F.when(is_rejected, F.col("line")))
+    judged = materialize(judged, "judged-lines")
+    rejected = judged.where(is_rejected).selectExpr("file_name", "line", "verdict AS reason")
+    warehouse.table(QUARANTINE, f"{export}_csv").replace(pseudonyms.mask(rejected))
+    table.replace(pseudonyms.mask(_accepted(judged)), progress)
     return table
 
 
@@ -70,3 +73,7 @@ def load_report(lines: DataFrame) -> DataFrame:
     counts = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (ACCEPTED, BAD_SHAPE, BAD_VALUE)]
     by_file = reduce(DataFrame.unionByName, verdicts).groupBy("file_name", "target_table")
     return by_file.agg(F.count("verdict").alias("data_lines"), *counts)
+
+
+def _accepted(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("verdict") == ACCEPTED).drop("file_name", "line", "verdict")

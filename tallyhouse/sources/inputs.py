@@ -1,42 +1,48 @@
 """The folder in which inputs land."""
 
+from collections.abc import Collection, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import prepare
+from tallyhouse.sources.rate_files import CURRENCY_FILES
 from tallyhouse.sources.schemas import INPUT_TABLES
 from tallyhouse.storage.folder import Folder
 
 RATE_FILE_SUFFIX = "_rates.json"
 
-# Makes the CSV reader hand over whole lines. Unlike the text reader, it knows which line of a
-# split file is the header.
-_WHOLE_LINES = {"header": "true", "sep": "\u0000\u001f\u0000", "quote": "", "escape": ""}
-
-# Tables of text that costs far more to parse than to read. Within these sizes in bytes, such a table
-# is worth sharing out but may have too few row groups to keep all cores busy.
-_TEXT_TABLES = ("candle_pages", "csv_lines", "rate_file_lines")
-_SPREAD_FROM, _SPREAD_UP_TO_PER_CORE = 2**17, 2**24
-
 
 class Inputs:
     """A landing folder. A table in it is ``NAME.parquet``, either one file or a folder of files.
 
     Text files may lie in the folder as they are, or be archived in a table with one row per line.
+    Tables that are ``ignored`` count as not delivered.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, ignored: Collection[str] = ()):
         self.spark = prepare(spark)
         self.folder = Folder(spark, location)
+        self._ignored = ignored
 
     def has(self, name: str) -> bool:
         """Whether the table has been delivered."""
-        return self.folder.exists(f"{name}.parquet")
+        return name not in self._ignored and self.folder.exists(f"{name}.parquet")
+
+    def has_export(self, export: str) -> bool:
+        """Whether there are CSV files of the export, or an archive of CSV files."""
+        return self.has("csv_lines") or bool(self.folder.names(_csv_pattern(export)))
+
+    def stamp(self, name: str) -> str:
+        """A text that changes when an input is delivered anew, be it as a table or as CSV files."""
+        as_csv = "csv_lines.parquet" if self.has("csv_lines") else _csv_pattern(name.removeprefix("raw_"))
+        return self.folder.stamp(f"{name}.parquet" if self.has(name) else as_csv)
 
     def table(self, name: str) -> DataFrame:
         """Read a table with its declared schema."""
-        rows = self.spark.read.schema(INPUT_TABLES[name]).parquet(self.folder.path(f"{name}.parquet"))
-        return self._spread(name, rows)
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.folder.path(f"{name}.parquet"))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as they arrive, with its declared schema."""
@@ -46,34 +52,57 @@ class Inputs:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a plain path for a folder; a glob matches a single file too.
-        return self._spread(name, reader.parquet(self.folder.path(f"{name}.{{parquet}}")))
+        return reader.parquet(self.folder.path(f"{name}.{{parquet}}"))
 
     def csv_lines(self, export: str | None = None) -> DataFrame:
-        """``file_name`` and ``line`` of the CSV files, with a null line in place of each header.
+        """``file_name`` and ``line`` of the CSV files, with a null line in place of each file's first.
 
-        If an export is named, the files of others may be left out, and it is an error if it has none:
-        taking a missing export for an empty one would make the snapshot close every user.
-        In real files Spark passes over lines that hold nothing but white space.
+        A file may also be a folder of parts, as Spark writes one. If an export is named, the files
+        of others may be left out, and it is an error if it has none: taking a missing export for an
+        empty one would make the snapshot close every user.
         """
+        if export and not self.has_export(export):
+            raise FileNotFoundError(f"{self.folder.location} holds no {export} export")
         if self.has("csv_lines"):
             # In an archive only the parts, NAME_*.csv, count as an export.
             parts = self.table("csv_lines").where("contains(file_name, '_')")
             return parts.selectExpr("file_name", "if(line_no = 1, NULL, line) AS line")
-        pattern = f"{export}{{,_*}}.csv" if export else "*.csv"
-        if export and not self.folder.names(pattern):
-            raise FileNotFoundError(f"{self.folder.location} holds no {export} export")
-        lines = self.spark.read.load(self.folder.location, "csv", "line string", pathGlobFilter=pattern, **_WHOLE_LINES)
-        files = self.spark.read.load(self.folder.location, "binaryFile", pathGlobFilter=pattern)
-        return lines.select("_metadata.file_name", "line").union(files.selectExpr("_metadata.file_name", "NULL"))
+        folder_name = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+        lines = self._text(_csv_pattern(export) if export else "*.csv").selectExpr(
+            f"if(startswith(_metadata.file_name, 'part-'), {folder_name}, _metadata.file_name) AS file_name",
+            "value AS line",
+            "if(_metadata.file_block_start = 0, _metadata.file_path, '') AS opens",
+        )
+        return _without_headers(lines)
 
     def rate_file_lines(self) -> DataFrame:
-        """The ``line`` column of the JSON-lines files named ``CURRENCY_rates.json``."""
+        """The ``line`` column of JSON-lines files: those named ``CURRENCY_rates.json``, and the rates job's own."""
         if self.has("rate_file_lines"):
             return self.table("rate_file_lines").where(F.col("file_name").endswith(RATE_FILE_SUFFIX)).select("line")
-        return self.spark.read.text(self.folder.location, pathGlobFilter=f"*{RATE_FILE_SUFFIX}").toDF("line")
+        return self._text(f"*{RATE_FILE_SUFFIX}", CURRENCY_FILES).selectExpr("value AS line")
+
+    def _text(self, *patterns: str) -> DataFrame:
+        paths = [self.folder.path(pattern) for pattern in patterns if self.folder.names(pattern)]
+        return self.spark.read.text(paths, recursiveFileLookup=True)
+
+
+def _csv_pattern(export: str) -> str:
+    return f"{export}{{,_*}}.csv"
+
+
+def _without_headers(lines: DataFrame) -> DataFrame:
+    """Blank the first line of each split that ``opens`` a file.
+
+    Spark's CSV reader would pass over blank lines, and SQL could look at the row before only after a
+    shuffle. As an inner function the task travels by value, so executors need not have the library.
+    """
+
+    def blank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = pa.array([""])
+        for batch in batches:
+            opens = batch["opens"].cast(pa.string())
+            is_header = pc.and_(pc.not_equal(opens, ""), pc.not_equal(opens, pa.concat_arrays([last, opens[:-1]])))
+            last = opens[-1:]
+            yield pa.record_batch({"file_name": batch["file_name"], "line": pc.if_else(is_header, None, batch["line"])})
 
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        if name not in _TEXT_TABLES or not self.has(name):
-            return rows
-        size, cores = self.folder.size(f"{name}.parquet"), self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if _SPREAD_FROM <= size < _SPREAD_UP_TO_PER_CORE * cores else rows
+    return lines.mapInArrow(blank, "file_name string, line string")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources import market
 from tallyhouse.sources.csv_exports import load_export, load_report
 from tallyhouse.sources.inputs import Inputs
+from tallyhouse.sources.rate_files import CSV_EXPORT
 from tallyhouse.storage.warehouse import Warehouse
 
 
@@ -19,8 +20,12 @@ def load_users_csv(spark: SparkSession, folder: str, warehouse: str | None = Non
 
 
 def load_rates_csv(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Load the candle CSV files into the typed raw table, setting malformed lines aside."""
-    return load_export(Inputs(spark, folder), "rates", Warehouse(spark, warehouse)).read()
+    """Load the candle CSV files into the typed raw table, setting malformed lines aside.
+
+    If ``folder`` is a warehouse, they are the ones that its rates job has combined.
+    """
+    files = Inputs(spark, Warehouse(spark, folder).exported(CSV_EXPORT))
+    return load_export(files, "rates", Warehouse(spark, warehouse)).read()
 
 
 def csv_load_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tallyhouse.functions.parsing import json_document, parse_json_value
 from tallyhouse.sources.schemas import RATES
 
+# The rates job's two exports, and where the files lie in the folder of each.
+CURRENCY_EXPORT, CURRENCY_FILES = "rates_by_currency", "currency=*/*.json"
+CSV_EXPORT, CSV_FILE = "rates_csv", "rates.csv"
+
 _TIMES = ("open_time", "close_time")
 
 # Standard quoting, text kept as it is and times to the millisecond, so that nothing is lost on the way.

@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from tallyhouse.functions.money import AMOUNT
+from tallyhouse.functions.money import AMOUNT, USD
 
 TEXT, TIME, INT, LONG = StringType(), TimestampType(), IntegerType(), LongType()
 
@@ -64,7 +64,11 @@ INPUT_TABLES = {
     "candle_pages": StructType(_fields(page_id=LONG, symbol=TEXT, fetched_at=TIME, payload=TEXT)),
     "rate_file_lines": FILE_LINES,
     "csv_lines": FILE_LINES,
+    "kyc_limits": StructType(_fields(kyc_level=INT, daily_limit_usd=USD, valid_from=TIME, valid_to=TIME)),
+    "erasure_requests": StructType(_fields(request_id=LONG, user_id=TEXT, requested_at=TIME)),
 }
 
 # The exports that may arrive as CSV files named NAME.csv or NAME_*.csv.
 CSV_EXPORTS = {"transactions": TRANSACTIONS, "users": USERS, "rates": RATES}
+# The input table that each export stands for.
+RAW_TABLES = {f"raw_{export}": export for export in CSV_EXPORTS}

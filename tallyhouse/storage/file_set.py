@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from tallyhouse.storage.folder import Folder
-from tallyhouse.storage.manifest import Manifest, fresh_folder
+from tallyhouse.storage.manifest import Manifest
 
 
 class FileSet:
@@ -13,9 +13,13 @@ class FileSet:
         self._folder = folder
         self._manifest = Manifest(folder)
 
+    def exists(self) -> bool:
+        """Whether any ``replace`` has finished."""
+        return self._manifest.current()["version"] > 0
+
     def replace(self, write: Callable[[str], object]) -> str:
         """Let ``write`` fill a fresh folder, then make that the current one and return it."""
-        name = fresh_folder()
+        name = self._manifest.fresh_folder()
         write(self._folder.path(name))
         self._manifest.update(data=[name])
         return self._folder.path(name)

@@ -18,6 +18,7 @@ class Folder:
         self.location = str(location).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._entry("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def path(self, name: str) -> str:
         """The full path of an entry."""
@@ -33,9 +34,12 @@ class Folder:
         """Whether the entry exists."""
         return self._files.exists(self._entry(name))
 
-    def size(self, name: str) -> int:
-        """The bytes of a file, or of all files below a folder."""
-        return self._files.getContentSummary(self._entry(name)).getLength()
+    def stamp(self, pattern: str) -> str:
+        """A text that changes with the number, size or time of the entries that match a glob pattern."""
+        found = self._files.globStatus(self._entry(pattern)) or []
+        size = sum(self._files.getContentSummary(status.getPath()).getLength() for status in found)
+        changed = max((status.getModificationTime() for status in found), default=0)
+        return f"{self.path(pattern)}: {len(found)} entries, {size} bytes, changed at {changed}"
 
     def names(self, pattern: str) -> list[str]:
         """The last path element of every entry that matches a glob pattern, sorted."""
@@ -64,9 +68,20 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"another job has written {self.path(name)}")
 
+    def fresh_name(self, prefix: str) -> str:
+        """A name that nothing has yet. What is written under it is this object's own, and its subfolders'."""
+        name = f"{prefix}{uuid4().hex}"
+        self._own.add(self.path(name))
+        return name
+
+    def remove_if_own(self, path: str) -> bool:
+        """Remove a folder if it has, or lies directly in, a name that ``fresh_name`` gave out; return whether it did."""
+        is_own = path in self._own or path.rpartition("/")[0] in self._own
+        return is_own and self._files.delete(self._hadoop_path(path), True)
+
     def new_temporary_folder(self, prefix: str) -> Folder:
         """Make a subfolder with a fresh name, which is removed again when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
+        name = self.fresh_name(f"{prefix}-")
         made = self._entry(name)
         self._files.mkdirs(made)
         self._files.deleteOnExit(made)

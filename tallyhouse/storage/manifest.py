@@ -6,23 +6,22 @@ complete does a new manifest point to it.
 """
 
 from typing import Any
-from uuid import uuid4
 
 from tallyhouse.storage.folder import Folder
 
 
-def fresh_folder(area: str = "data") -> str:
-    """A name for the folder of one write, relative to the table."""
-    return f"{area}/write={uuid4().hex}"
-
-
 class Manifest:
     """A JSON document kept as ``_manifest/00000001.json`` and so on. The highest ``version`` is current."""
 
     def __init__(self, folder: Folder):
+        self._owner = folder
         self._folder = folder.subfolder("_manifest")
         self._known: dict[str, Any] = {"version": 0}
 
+    def fresh_folder(self) -> str:
+        """A name for the folder of one write, relative to the table."""
+        return self._owner.fresh_name("data/write=")
+
     def current(self) -> dict[str, Any]:
         """The current content. Before the first write it holds only the version, 0."""
         version = self._known["version"]

@@ -2,13 +2,11 @@
 
     _manifest/00000003.json                       which folders are current, and the writer's progress
     data/write=4f2a/transaction_date=2025-01-31/  rows
-    changes/write=9c1e/                           recent upserts, not yet folded into data/
 
-Rows and progress (a run, a batch) become visible together, so a restarted job repeats nothing.
-Files are never changed or removed. A table takes one writer at a time.
+The current folders alone hold the table's rows. Rows and progress (a run, a batch) become visible
+together, so a restarted job repeats nothing. Files are never changed. A table takes one writer at a time.
 """
 
-from collections import Counter
 from collections.abc import Collection, Sequence
 from datetime import date
 from typing import Any
@@ -16,27 +14,28 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.changes import as_changes, change_schema, reconciled, touched_rows
-from tallyhouse.storage.dates import date_of, dates_in, is_among
+from tallyhouse.storage.dates import date_of, is_among
 from tallyhouse.storage.folder import Folder
-from tallyhouse.storage.manifest import Manifest, fresh_folder
+from tallyhouse.storage.manifest import Manifest
 from tallyhouse.storage.parquet import write_parquet
 
-# After this many small writes, the dates that they touch are rewritten into one folder each.
-WRITES_BETWEEN_MERGES = 16
-
 Progress = dict[str, Any]
 
 
 class Table:
-    """A stored table, optionally partitioned by a never-null date column and upserted by a key."""
+    """A stored table, optionally partitioned by a never-null date column."""
 
     def __init__(self, folder: Folder, partition_by: str | None = None, key: Sequence[str] = ()):
         self.folder = folder
-        self.partition_by = partition_by
         self.key = list(key)
+        self._partition_by = partition_by
         self._manifest = Manifest(folder)
 
+    @property
+    def partition_by(self) -> str | None:
+        """The date column: the one given, or else the one that the table was written with."""
+        return self._partition_by or self._state.get("partition_by")
+
     @property
     def version(self) -> int:
         """How many writes have finished."""
@@ -53,87 +52,50 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. The frame stays valid, and the same, while the table moves on."""
-        state = self._state
-        if state["version"] == 0:
+        if not self.exists():
             raise FileNotFoundError(f"no table has been stored at {self.folder.location}")
-        rows = self._read_data(state)
-        return reconciled(rows, self._read_changes(state), state["key"]) if state["changes"] else rows
+        return self._read(self._state["data"])
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:
-        """The current rows of some dates; the files of other dates are not opened."""
-        return self.read().where(is_among(self.partition_by, dates))
+        """The current rows of some dates. The files of other dates are not even listed."""
+        wanted = set(dates)
+        return self._read([folder for folder in self.data_folders() if date_of(folder) in wanted])
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace all rows, and the recorded progress with them."""
-        self._manifest.update(
-            schema=rows.schema.jsonValue(),
-            data=[self._write_data(rows)],
-            changes=[],
-            replaced_in=self.version + 1,
-            dates_replaced_in={},
-            progress=progress or {},
-        )
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": self.partition_by}
+        self._manifest.update(**layout, data=[self._write(rows)], progress=progress or {})
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date], progress: Progress | None = None) -> None:
         """Make ``rows`` the whole content of the given dates. The files of other dates stay as they are."""
-        self.fold_changes()
-        self._swap_dates(rows, dates, progress)
+        data = self._state["data"]
+        if dates:
+            kept = [folder for folder in self.data_folders() if date_of(folder) not in dates]
+            data = [*kept, self._write(rows.where(is_among(self.partition_by, dates)))]
+        self._manifest.update(data=data, progress=self.progress | (progress or {}))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows."""
-        if not self.exists():
+        if self.exists():
+            data = [*self._state["data"], self._write(rows)]
+            self._manifest.update(data=data, progress=self.progress | (progress or {}))
+        else:
             self.replace(rows, progress)
-            return
-        self.fold_changes()
-        self._advance(progress, data=[*self._state["data"], self._write_data(rows)])
-        if self.version % WRITES_BETWEEN_MERGES == 0:
-            self._merge_small_writes()
-
-    def upsert(self, rows: DataFrame, progress: Progress | None = None, delete_if: str = "false") -> None:
-        """Let each row take the place of all rows with its key, or just delete them if ``delete_if`` holds for it.
-
-        ``rows`` has at most one row per key. Corrections are few but scattered over nearly all dates,
-        so they are stored beside the data: an upsert costs what its batch costs, not what the table does.
-        """
-        if not self.key:
-            raise ValueError(f"{self.folder.location} has no key to upsert by")
-        if not self.exists():
-            self.replace(rows.where(f"({delete_if}) IS NOT TRUE"), progress)
-            return
-        folder = fresh_folder("changes")
-        write_parquet(as_changes(rows, self.version + 1, delete_if), self.folder.path(folder))
-        self._advance(progress, key=self.key, changes=[*self._state["changes"], folder])
-        if len(self._state["changes"]) >= WRITES_BETWEEN_MERGES:
-            self._merge_small_writes()
-
-    def fold_changes(self) -> None:
-        """Fold pending upserts into the data, rewriting only the dates that rows leave or enter."""
-        if self._state["changes"]:
-            self._merge_small_writes()
-
-    def dates_changed_since(self, version: int) -> list[date] | None:
-        """The dates that have been replaced or upserted into after a version; None if the whole table was replaced."""
-        state = self._state
-        if state["replaced_in"] > version:
-            return None
-        replaced = [date.fromisoformat(day) for day, last in state["dates_replaced_in"].items() if last > version]
-        return sorted({*replaced, *self._upserted_dates(version)})
 
     def data_folders(self) -> list[str]:
-        """The folders, relative to the table, that hold the current data files; one per date if partitioned."""
-        folders = []
+        """The folders, relative to the table, that hold the current data files; each of one date if partitioned."""
+        column, folders = self.partition_by, []
         for folder in self._state["data"]:
-            if self.partition_by is None or f"/{self.partition_by}=" in folder:
+            if column is None or f"/{column}=" in folder:
                 folders.append(folder)
             else:
-                folders += self.folder.entries(folder, f"{self.partition_by}=*")
+                folders += self.folder.entries(folder, f"{column}=*")
         return folders
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to clear between runs."""
-        used = {*self._state.get("data", ()), *self._state.get("changes", ())}
-        unused = []
-        for write in {*self.folder.entries("data", "write=*"), *self.folder.entries("changes", "write=*")} - used:
+        used, unused = set(self._state.get("data", ())), []
+        for write in set(self.folder.entries("data", "write=*")) - used:
             dates = set(self.folder.entries(write, "*=*"))
             unused += dates - used if dates & used else [write]
         return sorted(map(self.folder.path, unused))
@@ -142,43 +104,14 @@ class Table:
     def _state(self) -> dict[str, Any]:
         return self._manifest.current()
 
-    def _advance(self, progress: Progress | None, **entries: Any) -> None:
-        self._manifest.update(progress=self.progress | (progress or {}), **entries)
-
-    def _read_data(self, state: dict[str, Any]) -> DataFrame:
-        schema = StructType.fromJson(state["schema"])
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._state["schema"])
         columns = [f"`{name}`" for name in schema.names]
         reader = self.folder.spark.read.schema(schema.add("write", "string"))
-        rows = reader.option("basePath", self.folder.path("data")).parquet(*map(self.folder.path, state["data"]))
+        rows = reader.option("basePath", self.folder.path("data")).parquet(*map(self.folder.path, folders))
         return rows.selectExpr(columns)
 
-    def _read_changes(self, state: dict[str, Any]) -> DataFrame:
-        schema = change_schema(StructType.fromJson(state["schema"]))
-        return self.folder.spark.read.schema(schema).parquet(*map(self.folder.path, state["changes"]))
-
-    def _write_data(self, rows: DataFrame) -> str:
-        folder = fresh_folder()
+    def _write(self, rows: DataFrame) -> str:
+        folder = self._manifest.fresh_folder()
         write_parquet(rows, self.folder.path(folder), self.partition_by)
         return folder
-
-    def _swap_dates(self, rows: DataFrame, dates: Collection[date], progress: Progress | None = None) -> None:
-        data = self._state["data"]
-        if dates:
-            kept = [folder for folder in self.data_folders() if date_of(folder) not in dates]
-            data = [*kept, self._write_data(rows.where(is_among(self.partition_by, dates)))]
-        versions = self._state["dates_replaced_in"] | dict.fromkeys(map(date.isoformat, dates), self.version + 1)
-        self._advance(progress, data=data, changes=[], dates_replaced_in=versions)
-
-    def _merge_small_writes(self) -> None:
-        if self.partition_by is None:
-            self.replace(self.read(), self.progress)
-            return
-        scattered = [day for day, folders in Counter(map(date_of, self.data_folders())).items() if folders > 1]
-        self._swap_dates(self.read(), {*scattered, *self._upserted_dates(0)})
-
-    def _upserted_dates(self, after_version: int) -> list[date]:
-        state = self._state
-        if not state["changes"]:
-            return []
-        touched = touched_rows(self._read_data(state), self._read_changes(state), state["key"], after_version)
-        return dates_in(touched, self.partition_by)

@@ -34,11 +34,19 @@ class Warehouse:
         """A file set of the warehouse, whether or not it has been written yet."""
         return FileSet(self.folder.subfolder(f"{schema}/{name}"))
 
+    def exported(self, name: str) -> str:
+        """The current folder of an export; if there is none, the location is taken for a plain folder of such files."""
+        files = self.files(EXPORTS, name)
+        return files.current() if files.exists() else self.folder.location
+
+    def stored_tables(self) -> dict[str, Table]:
+        """Every table that has been written, by ``schema.name``."""
+        tables = {f"{schema}.{name}": self.table(schema, name) for schema, name in self._places()}
+        return {name: it for name, it in tables.items() if not name.startswith((EXPORTS, FITTED)) and it.exists()}
+
     def superseded_folders(self) -> list[str]:
         """The folders that earlier versions and unfinished writes have left. Ask while no job is writing."""
-        return [
-            folder
-            for schema in self.folder.names("*")
-            for name in self.folder.names(f"{schema}/*")
-            for folder in self.table(schema, name).superseded_folders()
-        ]
+        return [folder for place in self._places() for folder in self.table(*place).superseded_folders()]
+
+    def _places(self) -> list[tuple[str, str]]:
+        return [(schema, name) for schema in self.folder.names("[a-z]*") for name in self.folder.names(f"{schema}/*")]

@@ -1,9 +1,10 @@
 """The streaming job over landed candle responses."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.market import newest_readings, parse_candles
-from tallyhouse.streaming.job import MicroBatch, StreamJob, with_stored
+from tallyhouse.streaming.job import MicroBatch, StreamJob
 
 
 class CandleIngest(StreamJob):
@@ -12,11 +13,14 @@ class CandleIngest(StreamJob):
     name = "candles"
     source = "candle_pages"
     key = ("symbol", "open_time")
-    hidden = ("candle_no",)
+    partition_by = dated_by = "open_date"
+    hidden = ("candle_no", "open_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         prices = ["open", "high", "low", "close", "volume"]
-        return parse_candles(stream).select(*self.key, *prices, "page_id", "fetched_at", "candle_no")
+        candles = parse_candles(stream).select(*self.key, *prices, "page_id", "fetched_at", "candle_no")
+        # A time beyond the calendar is null, and needs a folder too.
+        return candles.withColumn("open_date", F.expr("coalesce(to_date(open_time), DATE '1970-01-01')"))
 
     def apply(self, batch: MicroBatch) -> None:
-        batch.upsert(self.table, newest_readings(with_stored(batch.rows, self.table, self.key), self.key))
+        batch.upsert(self.table, newest_readings(batch.with_stored(batch.rows, self.table, self.key), self.key))

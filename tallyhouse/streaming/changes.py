@@ -9,7 +9,7 @@ from tallyhouse.operators.joins import look_up
 from tallyhouse.settings import OUTCOMES, PENDING
 from tallyhouse.sources.schemas import TRANSACTION_COLUMNS
 from tallyhouse.storage.warehouse import LIVE
-from tallyhouse.streaming.job import MicroBatch, StreamJob, unseen, with_stored
+from tallyhouse.streaming.job import MicroBatch, StreamJob
 
 
 class TransactionState(StreamJob):
@@ -22,7 +22,8 @@ class TransactionState(StreamJob):
     name = "transaction_state"
     source = "transaction_changes"
     key = ("txn_id",)
-    partition_by = "arrival_date"
+    track = "txn_id"
+    partition_by = dated_by = "arrival_date"
     hidden = ("arrival_date",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ class TransactionState(StreamJob):
 
     def apply(self, batch: MicroBatch) -> None:
         log = self.data.warehouse.table(LIVE, "transaction_state_log", partition_by="arrival_date")
-        messages = unseen(batch.rows.distinct(), log, ["change_id"])
+        messages = batch.unseen(batch.rows.distinct(), log, ["change_id"])
         states = messages.selectExpr(
             *TRANSACTION_COLUMNS,
             "change_id AS last_change_id",
@@ -41,7 +42,7 @@ class TransactionState(StreamJob):
         )
         latest = F.struct("last_arrived_at", "last_change_id", "arrival_date", *TRANSACTION_COLUMNS[1:])
         merged = (
-            with_stored(states, self.table, self.key)
+            batch.with_stored(states, self.table, self.key)
             .groupBy("txn_id")
             .agg(
                 F.max(latest).alias("latest"),
@@ -64,6 +65,7 @@ class SettlementTimes(StreamJob):
     name = "settlement_times"
     source = "transaction_changes"
     key = ("txn_id",)
+    track, dated_by = "txn_id", "arrival_date"
     partition_by = "pending_date"
     hidden = ("pending_date",)
 
@@ -76,7 +78,7 @@ class SettlementTimes(StreamJob):
 
     def apply(self, batch: MicroBatch) -> None:
         log = self.data.warehouse.table(LIVE, "settlement_log", partition_by="arrival_date")
-        batch.upsert(self.table, self._match(with_stored(batch.rows, log, self.key)))
+        batch.upsert(self.table, self._match(batch.with_stored(batch.rows, log, self.key)))
         batch.append(log, batch.rows)
 
     def _match(self, messages: DataFrame) -> DataFrame:

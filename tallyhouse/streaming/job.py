@@ -1,47 +1,69 @@
 """What the streaming jobs share: reading landed files, and writing each micro-batch exactly once.
 
-Rows arrive days late here and none may be dropped, so there is no watermark behind which Spark
-could forget its state. A job whose state grows with the transactions therefore keeps it in stored
-tables, of which a batch takes only its own dates or keys, instead of in the executors' state store.
+Rows arrive days late here and none may be dropped, so there is no watermark behind which Spark could
+forget anything. A job therefore keeps its rows in tables that are partitioned by date, and a batch
+reads and rewrites only the dates that its keys can lie on. Where a key does not tell its date,
+Spark's state store remembers the dates on which the key has been seen.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.models.dataset import Dataset
 from tallyhouse.operators.joins import matching, not_matching
 from tallyhouse.storage.dates import dates_in
 from tallyhouse.storage.table import Progress, Table
+from tallyhouse.storage.upsert import upsert
 from tallyhouse.storage.warehouse import LIVE
 
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """A batch's rows, and writes that take effect once even if Spark hands the batch over again.
+    """A batch's rows, the dates that it concerns, and writes that take effect once even if it is handed over again.
 
     The batch's stream and number are committed together with the rows, and a table that has them
     ignores the write.
     """
 
     rows: DataFrame
+    dates: list[date]
     stream_id: str
     number: int
 
+    def on_dates(self, dates: list[date]) -> MicroBatch:
+        """The same batch, for reading and writing other dates."""
+        return replace(self, dates=dates)
+
+    def with_stored(self, rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
+        """The given rows, together with the table's rows that have the keys of one of the batch's."""
+        return rows.unionByName(matching(table.read_dates(self.dates), self.rows, keys)) if table.exists() else rows
+
+    def unseen(self, rows: DataFrame, log: Table, keys: Sequence[str]) -> DataFrame:
+        """Those of the batch's distinct ``rows`` whose keys the log lacks.
+
+        The log is cut down to the batch's keys first, so that a small batch never makes it shuffle.
+        """
+        return not_matching(rows, matching(log.read_dates(self.dates), self.rows, keys), keys) if log.exists() else rows
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table, unless it has taken this batch already."""
         if self._is_new_to(table):
             table.append(rows, self._progress())
 
-    def upsert(self, table: Table, rows: DataFrame, delete_if: str = "false") -> None:
-        """Upsert rows into the table, unless it has taken this batch already."""
+    def upsert(self, table: Table, rows: DataFrame, instead_of: DataFrame | None = None) -> None:
+        """Make ``rows`` all that the table has of the batch's keys, or of the keys ``instead_of``; also only once."""
         if self._is_new_to(table):
-            table.upsert(rows, self._progress(), delete_if)
+            replaced = self.rows.select(table.key) if instead_of is None else instead_of
+            upsert(table, rows, self.dates, self._progress(), replaced)
 
     def _progress(self) -> Progress:
         return {"stream": self.stream_id, "batch": self.number}
@@ -57,13 +79,17 @@ class MicroBatch:
 class StreamJob(ABC):
     """Streams the input table ``source`` into the table ``live.<name>``, resuming from its checkpoint.
 
-    ``hidden`` names columns that the table keeps only for the job's own use.
+    A batch concerns the dates of its column ``dated_by``. If the job names a column to ``track``, it also
+    concerns all earlier dates of that column's values. ``hidden`` names columns that the table keeps
+    only for the job's own use.
     """
 
     name: str
     source: str
+    partition_by: str
+    dated_by: str
     key: Sequence[str] = ()
-    partition_by: str | None = None
+    track: str | None = None
     hidden: Sequence[str] = ()
 
     def __init__(self, data: Dataset):
@@ -85,16 +111,15 @@ class StreamJob(ABC):
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Start the stream. It polls at the interval ``every``, or without one ends when it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        checkpoint = self.table.folder.subfolder("_checkpoint")
-
-        def apply(rows: DataFrame, number: int) -> None:
-            self.apply(MicroBatch(rows, checkpoint.read_json("metadata")["id"], number))
-
+        stream = self.prepare(self.data.inputs.stream(self.source, files_per_batch))
+        if self.track:
+            # Two keys with the same hash merely share their dates.
+            seen = stream.groupBy(F.xxhash64(self.track)).agg(F.collect_set(F.to_date(self.dated_by)).alias("_dates"))
+            stream = stream.unionByName(seen.select("_dates"), allowMissingColumns=True)
         return (
-            self.prepare(self.data.inputs.stream(self.source, files_per_batch))
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint.location)
-            .foreachBatch(apply)
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", self.table.folder.path("_checkpoint"))
+            .foreachBatch(self._take)
             .trigger(**trigger)
             .start()
         )
@@ -104,26 +129,21 @@ class StreamJob(ABC):
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
-
-def with_stored(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
-    """The rows, together with the table's rows that share their keys.
-
-    In a partitioned table the keys alone are searched first, and only dates that hold one are read in full.
-    """
-    if not table.exists():
-        return rows
-    stored, wanted = table.read(), rows.select(*keys).distinct()
-    if table.partition_by:
-        stored = table.read_dates(dates_in(matching(stored, wanted, keys), table.partition_by))
-    return rows.unionByName(matching(stored, wanted, keys))
-
-
-def unseen(rows: DataFrame, log: Table, keys: Sequence[str]) -> DataFrame:
-    """Those of the distinct ``rows`` whose keys the log lacks. Equal keys must imply an equal date.
-
-    Only the rows' own dates are read from the log, and they are cut down to the rows' keys before
-    the anti-join, so that a small batch never makes the log shuffle.
-    """
-    if not log.exists():
-        return rows
-    return not_matching(rows, matching(log.read_dates(dates_in(rows, log.partition_by)), rows, keys), keys)
+    def _take(self, batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            if self.track:
+                dates = dates_in(batch.selectExpr("explode(_dates) AS day"), "day")
+                rows = batch.where("_dates IS NULL").drop("_dates")
+            else:
+                dates, rows = dates_in(batch, self.dated_by), batch
+            stream_id = self.table.folder.read_json("_checkpoint/metadata")["id"]
+            self.apply(MicroBatch(self.data.pseudonyms.mask(rows), dates, stream_id, number))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute some rows of a batch only once while it is being applied. If they are lost, Spark computes them again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

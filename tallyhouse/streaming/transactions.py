@@ -16,7 +16,7 @@ from tallyhouse.settings import COMPLETED
 from tallyhouse.sources.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
 from tallyhouse.storage.dates import dates_in
 from tallyhouse.storage.warehouse import LIVE, QUARANTINE
-from tallyhouse.streaming.job import MicroBatch, StreamJob, unseen, with_stored
+from tallyhouse.streaming.job import MicroBatch, StreamJob
 
 
 class TransactionIngest(StreamJob):
@@ -24,7 +24,7 @@ class TransactionIngest(StreamJob):
 
     name = "transactions"
     source = "raw_transactions"
-    partition_by = "transaction_date"
+    partition_by, dated_by = "transaction_date", "created_at"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean(stream, TRANSACTIONS)
@@ -36,7 +36,7 @@ class TransactionIngest(StreamJob):
         side_by_side(
             self.data.spark,
             lambda: batch.append(quarantine, missing_fields(batch.rows, required)),
-            lambda: batch.append(self.table, unseen(rows, self.table, TRANSACTION_COLUMNS)),
+            lambda: batch.append(self.table, batch.unseen(rows, self.table, TRANSACTION_COLUMNS)),
         )
 
 
@@ -50,7 +50,8 @@ class FactEnrichment(StreamJob):
     name = "fct_transactions"
     source = "raw_transactions"
     key = ("txn_id",)
-    partition_by = "transaction_date"
+    track = "txn_id"
+    partition_by, dated_by = "transaction_date", "created_at"
     hidden = ("kyc_valid_from",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ class FactEnrichment(StreamJob):
     def apply(self, batch: MicroBatch) -> None:
         rates, history = (self.data.stored(name).read() for name in ("int_usdt_rates", "int_user_kyc_history"))
         valued = with_possible_values(with_kyc_level(batch.rows, history), rates, self.data.parameters.usdt)
-        candidates = with_stored(as_fact(valued, "kyc_valid_from"), self.table, self.key)
+        candidates = batch.with_stored(as_fact(valued, "kyc_valid_from"), self.table, self.key)
         batch.upsert(self.table, preferred_rows(candidates))
 
 
@@ -73,6 +74,8 @@ class HourlyPairVolume(StreamJob):
     name = "hourly_pair_volume"
     source = "raw_transactions"
     key = ("hour_start", "source_currency", "destination_currency")
+    partition_by, dated_by = "day", "hour_start"
+    hidden = ("day",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_completed = F.col("status") == COMPLETED
@@ -85,9 +88,7 @@ class HourlyPairVolume(StreamJob):
         )
 
     def apply(self, batch: MicroBatch) -> None:
-        # Written even when the batch is handed over again: the rows are whole totals, so that does
-        # no harm, and the state store only advances if they are consumed.
-        self.table.upsert(batch.rows)
+        batch.upsert(self.table, batch.rows.withColumn("day", F.to_date("hour_start")))
 
 
 class VelocityAlerts(StreamJob):
@@ -100,6 +101,8 @@ class VelocityAlerts(StreamJob):
     name = "velocity_alerts"
     source = "raw_transactions"
     key = ("user_id", "period_start")
+    partition_by, dated_by = "day", "created_at"
+    hidden = ("day",)
 
     period, slide = "10 minutes", "5 minutes"
     min_transactions = 5
@@ -110,20 +113,21 @@ class VelocityAlerts(StreamJob):
     def apply(self, batch: MicroBatch) -> None:
         log = self.data.warehouse.table(LIVE, "velocity_log", partition_by="transaction_date")
         evidence = self._by_period(batch.rows)
+        touched = evidence.select(*self.key).distinct()
+        # A period around midnight reaches into a date on which the batch has no row.
+        batch = batch.on_dates(dates_in(evidence.selectExpr("explode(array(period_start, period_end)) bound"), "bound"))
         if log.exists():
-            touched = evidence.select(*self.key, "period_end").distinct()
-            bounds = touched.select(F.explode(F.array("period_start", "period_end")).alias("bound"))
-            earlier = self._by_period(log.read_dates(dates_in(bounds, "bound")))
-            evidence = evidence.union(matching(earlier, touched, self.key))
+            evidence = evidence.union(matching(self._by_period(log.read_dates(batch.dates)), touched, self.key))
         counts = evidence.groupBy(*self.key, "period_end").agg(
             F.count_distinct("txn_id").alias("transaction_count"),
             F.min("created_at").alias("first_at"),
             F.max("created_at").alias("last_at"),
         )
+        alerts = counts.where(F.col("transaction_count") >= self.min_transactions)
         # Ids are counted distinctly, so it does no harm if a repeated batch finds itself in the log.
         side_by_side(
             self.data.spark,
-            lambda: batch.upsert(self.table, counts.where(F.col("transaction_count") >= self.min_transactions)),
+            lambda: batch.upsert(self.table, alerts.withColumn("day", F.to_date("period_start")), touched),
             lambda: batch.append(log, batch.rows.withColumn("transaction_date", F.to_date("created_at"))),
         )
 

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import month_of
 from tallyhouse.incremental.users import clean_extracts
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.operators.timeline import Timelines, previous
+from tallyhouse.storage.dates import dates_in
 from tallyhouse.storage.warehouse import LIVE
-from tallyhouse.streaming.job import MicroBatch, StreamJob, with_stored
+from tallyhouse.streaming.job import MicroBatch, StreamJob, cached
 
 
 class KycChangeAlerts(StreamJob):
@@ -22,22 +24,25 @@ class KycChangeAlerts(StreamJob):
     name = "kyc_change_alerts"
     source = "user_extracts"
     key = ("user_id", "updated_at")
+    track = "user_id"
+    partition_by = dated_by = "month"
+    hidden = ("month",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_extracts(stream).selectExpr("user_id", "updated_at", "extract_at AS seen_at", "kyc_level").dropna()
+        sightings = clean_extracts(stream).selectExpr("user_id", "updated_at", "extract_at AS seen_at", "kyc_level")
+        return sightings.dropna().withColumn("month", month_of("updated_at"))
 
     def apply(self, batch: MicroBatch) -> None:
-        known = self.data.warehouse.table(LIVE, "kyc_versions", key=self.key)
-        sightings = with_stored(batch.rows.withColumn("batch", F.lit(batch.number)), known, ["user_id"])
-        versions = first_per_key(sightings, self.key, "seen_at, kyc_level DESC, batch").persist()
-        try:
+        known = self.data.warehouse.table(LIVE, "kyc_versions", self.partition_by, self.key)
+        sightings = batch.with_stored(batch.rows.withColumn("batch", F.lit(batch.number)), known, ["user_id"])
+        with cached(first_per_key(sightings, self.key, "seen_at, kyc_level DESC, batch")) as versions:
             news = versions.where(F.col("batch") == batch.number)
-            affected = look_up(versions, news.select("user_id").distinct(), ["user_id"], "left_semi")
+            users = news.select("user_id").distinct()
+            affected = look_up(versions, users, ["user_id"], "left_semi")
+            alerts = with_direction(affected).where("direction IS NOT NULL").withColumn("month", month_of("updated_at"))
             # The versions go last: after a stop in between, the same ones still count as news.
-            batch.upsert(self.table, with_direction(affected), delete_if="direction IS NULL")
-            batch.upsert(known, news)
-        finally:
-            versions.unpersist()
+            batch.on_dates(dates_in(affected, "month")).upsert(self.table, alerts, instead_of=users)
+            batch.on_dates(dates_in(news, "month")).upsert(known, news, instead_of=news.select(*self.key))
 
 
 def with_direction(versions: DataFrame) -> DataFrame:

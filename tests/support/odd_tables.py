@@ -25,6 +25,11 @@ PAIRS = [
     *(("CCC", "AAA"), ("CCC", "BBB"), ("AAA", "CCC"), ("CCC", "DDD"), ("EEE", "DDD"), ("USDT", "FFF"), ("XXX", "YYY")),
 ]
 
+ERASURE_REQUESTS = [
+    *((user, START) for user in ("u1", "u1", " u2", "", "gone", "nobody", None)),
+    *(("u3", "2025-05-01 02:00"), ("u4", "2025-05-01 02:00:00.000001"), ("u5", None)),
+]
+
 _ROW = "2025-03-30T10:00:00Z,1.5,2,1,1.75,10,2025-03-30 10:59:59.999,17.5,3,4,7,0,AAAUSDT,AAA,USDT"
 CSV_FILES = {
     "users_1.csv": [
@@ -73,6 +78,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "candle_pages": _candle_pages(draw),
         "rate_file_lines": _lines(_rate_files(draw)),
         "csv_lines": _lines(CSV_FILES),
+        "kyc_limits": _with_repeats(draw, [_limit(draw) for _ in range(80)]),
+        "erasure_requests": _with_repeats(draw, [(number, *it) for number, it in enumerate(ERASURE_REQUESTS)]),
     }
 
 
@@ -114,6 +121,10 @@ def _version(draw: Random) -> tuple:
     return user, draw.choice(LEVELS), _time(draw), edited, _time(draw) or START, start, end
 
 
+def _limit(draw: Random) -> tuple:
+    return draw.choice(LEVELS), draw.choice([0, 2, "3.5", 10, None]), _time(draw), draw.choice([None, _time(draw)])
+
+
 def _rates(draw: Random) -> list[tuple]:
     rows = []
     for base, quote in [*PAIRS, (" BBB", "USDT "), (None, "USDT"), ("AAA", "usdt"), ("AAA", None)]:

@@ -1,5 +1,6 @@
 """Building small input tables from plain Python values."""
 
+import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.operators.skew import BUSY_KEY_ROWS_SETTING
-from tallyhouse.sources.schemas import INPUT_TABLES
+from tallyhouse.sources.schemas import CSV_EXPORTS, INPUT_TABLES
 
 # With these a few rows take the ways meant for many: hot keys are sliced and joins are shuffled.
 AS_IF_LARGE = {BUSY_KEY_ROWS_SETTING: "6", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -49,6 +50,14 @@ def land(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def write_exports(folder: Path, **lines: Sequence[str]) -> str:
+    """Make a landing folder with one CSV file per export, each with its header and any given lines."""
+    folder.mkdir()
+    for name, schema in CSV_EXPORTS.items():
+        (folder / f"{name}.csv").write_text("\n".join([",".join(schema.names), *lines.get(name, [])]))
+    return str(folder)
+
+
 def trade(txn_id, created_at, user="u1", pays=(1, "USDT"), gets=(1, "AAA"), status="completed") -> tuple:
     """A row of ``raw_transactions``."""
     return txn_id, user, status, pays[1], gets[1], created_at, pays[0], gets[0]
@@ -59,6 +68,19 @@ def candle(base, open_time, close, quote="USDT") -> tuple:
     return open_time, close, close, close, close, 1, open_time, 1, 1, 1, 1, 0, f"{base}{quote}", base, quote
 
 
+def listing(*bases: str) -> tuple:
+    """A row of ``exchange_listings`` in which the currencies trade against USDT."""
+    pairs = [{"symbol": f"{base}USDT", "status": "TRADING", "baseAsset": base, "quoteAsset": "USDT"} for base in bases]
+    return 1, "2025-01-01", json.dumps({"symbols": pairs})
+
+
+def page(page_id, base, fetched_at, closes: dict) -> tuple:
+    """A row of ``candle_pages`` with one candle per open time and close."""
+    millis = {int(utc(str(opened)).timestamp()) * 1000: close for opened, close in closes.items()}
+    candles = [[opened, *[close] * 4, 1, opened + 3_599_999, 1, 1, 1, 1, 0] for opened, close in millis.items()]
+    return page_id, f"{base}USDT", fetched_at, json.dumps(candles)
+
+
 def version(user, level, start, end=None) -> tuple:
     """A row of ``user_snapshots``."""
     return user, level, "2024-01-01", start, start or "2024-01-01", start, end

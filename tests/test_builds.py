@@ -10,13 +10,15 @@ from tallyhouse.models.dataset import Dataset
 from tallyhouse.named_queries import named_queries
 from tallyhouse.plans import build
 from tallyhouse.plans.nightly import rebuild_tagged, run_nightly
-from tallyhouse.plans.publish import publish
+from tallyhouse.plans.publish import attach, publish
+from tallyhouse.plans.queries import csv_to_marts_build, warehouse_publish
 from tallyhouse.quality.queries import data_quality_suite
 from tallyhouse.quality.suite import SUITE
-from tallyhouse.sources.schemas import CSV_EXPORTS
+from tallyhouse.rates.queries import rate_files_combine, rates_acquisition
+from tallyhouse.sources.queries import load_rates_csv
 from tallyhouse.storage.warehouse import AUDIT, MARTS, QUARANTINE
 from tests.support.compare import assert_same_rows, expected_rows
-from tests.support.tables import utc, values
+from tests.support.tables import land, listing, page, trade, utc, values, version, write_exports
 
 
 @pytest.fixture(autouse=True)
@@ -42,13 +44,6 @@ def versions(data):
     return {name: data.table(name).version for name in MODELS}
 
 
-def write_exports(folder, **lines):
-    folder.mkdir()
-    for name, schema in CSV_EXPORTS.items():
-        (folder / f"{name}.csv").write_text("\n".join([",".join(schema.names), *lines.get(name, [])]))
-    return str(folder)
-
-
 def test_a_stopped_build_resumes_and_a_tag_then_rebuilds_only_its_own_models(spark, odd_folder, warehouse):
     with pytest.raises(ConnectionError):
         run_nightly(Unreliable(spark, odd_folder, warehouse, failing="fct_transactions", failures=4))
@@ -100,6 +95,7 @@ def test_two_nights_from_csv_files_on_the_command_line(spark, tmp_path, warehous
     orphans = warehouse.table(AUDIT, "stg_transactions__user_id__relationships")
     assert values(orphans.read(), "txn_id") == [("t2",)]
     assert values(warehouse.table(QUARANTINE, "transactions_csv").read(), "line") == [("cut,off",)]
+    assert cli.main(["publish", location]) == 0
 
     second = write_exports(
         tmp_path / "second",
@@ -109,7 +105,7 @@ def test_two_nights_from_csv_files_on_the_command_line(spark, tmp_path, warehous
     )
     assert cli.main(["nightly", second, location, "--run-time", "2025-01-03T02:00"]) == 0
     assert orphans.read().isEmpty()
-    assert "test_marts.dim_users" in publish(warehouse, "test_")
+    assert "test_marts.dim_users" in attach(spark, location, "test_")
     then_and_now = spark.table("test_marts.transactions_with_historical_kyc")
     columns = ["txn_id", "usd_value_estimated", "historical_kyc_level", "kyc_change_status"]
     assert values(then_and_now, *columns) == [("t1", 20, 1, "changed"), ("t3", 3, 2, "unchanged")]
@@ -120,6 +116,63 @@ def test_two_nights_from_csv_files_on_the_command_line(spark, tmp_path, warehous
     assert values(spark.read.parquet(str(tmp_path / "top")), "total_usd_volume") == [(3,), (20,)]
 
 
+def test_published_names_show_all_rows_and_follow_later_builds(spark, tmp_path, warehouse, capsys):
+    trades = [trade("t1", "2025-01-01"), trade("", None)]
+    folder = land(tmp_path, raw_transactions=trades, raw_users=[("u1", 1, None, "2024-01-01")], raw_rates=[])
+    location = warehouse.folder.location
+    with pytest.raises(FileNotFoundError, match="no current stg_users"):
+        publish(Dataset(spark, folder, warehouse))
+    with pytest.raises(FileNotFoundError, match="not been published"):
+        attach(spark, location)
+
+    listed = {row[:3]: row[3:] for row in values(warehouse_publish(spark, folder, location))}
+    assert len({names[:2] for names in listed}) == 15
+    assert listed["raw", "transactions", "txn_id"] == ("string", 2, 0)
+    assert listed["raw", "rates", "ignore"] == ("int", 0, 0)
+    assert listed["staging", "stg_transactions", "created_at"] == ("timestamp", 2, 1)
+    assert listed["marts", "fct_transactions", "transaction_date"] == ("date", 1, 0)
+    assert listed["marts", "dim_users", "total_usd_volume"] == ("decimal(38,6)", 1, 0)
+
+    land(tmp_path, raw_transactions=[trade("tomorrow's", "2025-01-02")])
+    build.build_models(Dataset.for_job(spark, folder, location, run_time=utc("2025-05-02")), list(MODELS.values()))
+    for schema in {names[0] for names in listed}:
+        spark.sql(f"DROP DATABASE {schema} CASCADE")
+    assert cli.main(["sql", location, "SELECT txn_id FROM raw.transactions JOIN marts.fct_transactions USING (txn_id)"]) == 0
+    assert "tomorrow's" in capsys.readouterr().out
+
+
+def test_views_are_refused_in_a_catalog_that_ends_with_the_command(spark, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["attach", "anywhere"])
+    assert "would end with it" in capsys.readouterr().err
+
+
+@pytest.fixture
+def files_only(tmp_path) -> str:
+    """CSV exports and market responses from which one transaction is worth 16 USD."""
+    purchases = [f"t-{coin},u1,completed,EUR,{coin},2025-01-01T10:30:00Z,10,8" for coin in ("ZZZ", "AAA", "YYY")]
+    (tmp_path / "transactions.csv").write_text("\n".join(["header", *purchases]))
+    (tmp_path / "users.csv").write_text("header\nu1,1,,2024-01-01 00:00:00")
+    pages = [page(1, "AAA", "2025-01-02", {"2025-01-01 10:00": "0.5"})]
+    return land(tmp_path, exchange_listings=[listing("AAA")], candle_pages=pages)
+
+
+def test_each_rate_step_takes_up_the_files_of_the_one_before(spark, files_only, warehouse):
+    location = warehouse.folder.location
+    acquired = rates_acquisition(spark, files_only, location)
+    assert_same_rows(rate_files_combine(spark, location, location), acquired)
+    assert_same_rows(load_rates_csv(spark, location, location), acquired)
+    land(Path(files_only), user_snapshots=[version("u1", 1, "2024-01-01")])
+    fact = Dataset(spark, files_only, warehouse)["fct_transactions"]
+    assert values(fact, "txn_id", "usd_value_estimated") == [("t-AAA", 16), ("t-YYY", None), ("t-ZZZ", None)]
+
+
+def test_a_warehouse_is_set_up_from_files_alone(spark, files_only, caplog):
+    with caplog.at_level("INFO", "tallyhouse"):
+        assert values(csv_to_marts_build(spark, files_only), "usd_value_estimated") == [(None,), (None,), (16,)]
+    assert {"supported: AAA (AAAUSDT)", "unsupported: YYY, ZZZ"} <= set(caplog.messages)
+
+
 def test_an_option_that_a_query_does_not_take_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "daily_candles", "anywhere", "--cutoff", "2025-01-01"])

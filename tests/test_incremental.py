@@ -1,34 +1,41 @@
 """Incremental jobs reach the result of a full rebuild however they are interrupted, and touch little."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tallyhouse.incremental.queries import kyc_fact_restatement
+from tallyhouse.incremental import queries
 from tallyhouse.incremental.rates import revalue_fact, upsert_rates
-from tallyhouse.incremental.transactions import (
-    merge_daily_mart_changes,
-    refresh_daily_mart,
-    stored_fact,
-    upsert_transactions,
-)
+from tallyhouse.incremental.transactions import FILED_UNDER, merge_changes, upsert_transactions
+from tallyhouse.incremental.update import FACT_AND_SOURCES, update_warehouse
+from tallyhouse.incremental.users import capture_profiles
+from tallyhouse.models.catalog import MODELS, SNAPSHOT
 from tallyhouse.models.dataset import Dataset
+from tallyhouse.plans.build import build_missing, build_models
+from tallyhouse.quality.queries import daily_layer_reconciliation
+from tallyhouse.session import side_by_side
 from tallyhouse.storage.warehouse import QUARANTINE
 from tests.support.compare import assert_same_rows, expected_rows
 from tests.support.faults import Stopped, stopping_before_commit
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import candle, frame, land, trade, values, version
+from tests.support.tables import candle, frame, land, listing, page, trade, utc, values, version
+
+DAYS = ["2025-01-01", "2025-01-02", "2025-01-03"]
+
+
+def sale(txn_id, day, amount=8):
+    return trade(txn_id, day, pays=(amount, "AAA"), gets=(1, "BBB"))
 
 
 @pytest.fixture
 def three_days(spark, tmp_path, warehouse):
     """One transaction and one rate on each of three days."""
-    days = ["2025-01-01", "2025-01-02", "2025-01-03"]
     folder = land(
         tmp_path,
-        raw_transactions=[trade(f"t{n}", day, pays=(8, "AAA"), gets=(1, "BBB")) for n, day in enumerate(days, 1)],
-        raw_rates=[candle("AAA", day, 2) for day in days],
+        raw_transactions=[sale(f"t{n}", day) for n, day in enumerate(DAYS, 1)],
+        raw_rates=[candle("AAA", day, 2) for day in DAYS],
         user_snapshots=[version("u1", 1, "2024-01-01")],
     )
     return Dataset(spark, folder, warehouse)
@@ -38,29 +45,68 @@ def kept_dates(before, table):
     return [Path(folder).name[-10:] for folder in table.data_folders() if folder in before]
 
 
+def assert_in_step(data):
+    """Every stored model holds what its stored inputs give."""
+
+    def compare(model):
+        rebuilt = model.compute([data[source] for source in model.inputs], data.parameters)
+        assert_same_rows(data.table(model.name).read(), rebuilt)
+
+    assert not any(map(data.is_stale, MODELS))
+    derived = [it for it in MODELS.values() if it is not SNAPSHOT and it.inputs[0] in MODELS]
+    side_by_side(data.spark, *(partial(compare, model) for model in derived))
+
+
 def test_an_upsert_goes_on_after_a_stop_without_repeating_a_batch(spark, odd_folder, warehouse):
     data = Dataset(spark, odd_folder, warehouse)
-    with stopping_before_commit("current_transactions", 3), pytest.raises(Stopped):
+    with stopping_before_commit("current_transactions", 2), pytest.raises(Stopped):
         upsert_transactions(data)
     table = upsert_transactions(data)
     assert list(table.progress["batches"]) == ["2025-05-01", "2025-05-02", "2025-05-03"]
-    assert upsert_transactions(data).version == 4
-    assert_same_rows(table.read(), expected_rows("transactions_upsert", odd_folder))
+    assert upsert_transactions(data).version == 2
+    assert_same_rows(table.read().drop(FILED_UNDER), expected_rows("transactions_upsert", odd_folder))
 
     nameless = sorted({(change_id,) for change_id, _, txn, *_ in odd_tables()["transaction_changes"] if txn is None})
     assert nameless == values(warehouse.table(QUARANTINE, "transaction_changes").read(), "change_id") != []
 
 
-def test_stragglers_and_redeliveries_end_in_the_fact_and_mart_of_a_full_rebuild(spark, tmp_path, warehouse):
+def test_stragglers_redeliveries_and_a_stop_end_in_the_tables_of_a_full_rebuild(spark, tmp_path, warehouse):
     tables = odd_tables(seed=1)
     changes = tables.pop("transaction_changes")
     data = Dataset(spark, land(tmp_path, **tables, transaction_changes=changes[:100]), warehouse)
+    build_missing(data, MODELS.keys() - {SNAPSHOT.name})
     with stopping_before_commit("agg_daily_transactions", 2), pytest.raises(Stopped):
-        merge_daily_mart_changes(data)
+        update_warehouse(data, merge_changes)
+    assert data.is_stale("agg_daily_transactions")
+    assert_same_rows(data["agg_daily_transactions"], expected_rows("agg_daily_incremental_refresh", tmp_path))
+
     land(tmp_path, transaction_changes=changes[70:])
-    mart = merge_daily_mart_changes(data)
+    update_warehouse(data, merge_changes)
     assert_same_rows(data["fct_transactions"], expected_rows("fct_incremental_merge", tmp_path))
-    assert_same_rows(mart.read(), expected_rows("agg_daily_incremental_refresh", tmp_path))
+    assert_in_step(data)
+    reconciled = daily_layer_reconciliation(spark, warehouse.folder.location)
+    assert reconciled.where("dropped_rows < 0 OR rate_fan_out < 0").isEmpty()
+
+
+def test_updates_after_a_later_night_keep_its_transactions_and_rates(spark, three_days, tmp_path):
+    locations = str(tmp_path), three_days.warehouse.folder.location
+    land(
+        tmp_path,
+        raw_users=[("u1", 1, None, "2024-01-01")],
+        exchange_listings=[listing("AAA")],
+        candle_pages=[page(1, "AAA", "2025-01-09", {"2025-01-02": 4})],
+        transaction_changes=[(1, "2025-05-01", *sale("t1", "2025-01-01", 6))],
+    )
+    for night, exported in (("2025-05-01", 3), ("2025-05-02", 4)):
+        if exported == 4:
+            land(tmp_path, raw_transactions=[sale("t4", "2025-01-04")], raw_rates=[candle("AAA", "2025-01-04", 8)])
+        data = Dataset.for_job(spark, *locations, run_time=utc(night))
+        build_models(data, list(MODELS.values()))
+        assert values(queries.late_rate_revaluation(spark, *locations), "txn_id", "new_usd_value") == [("t2", 2)]
+        assert queries.rates_upsert(spark, *locations).count() == exported
+        assert values(queries.transactions_upsert(spark, *locations), "source_amount") == [(6,), *[(8,)] * (exported - 1)]
+    assert values(data["fct_transactions"], "txn_id", "usd_value_estimated") == [("t1", 4), ("t2", 2), ("t3", 4), ("t4", 1)]
+    assert_in_step(data)
 
 
 def test_a_straggler_is_refused_if_the_later_changes_are_gone_from_the_feed(spark, tmp_path, warehouse):
@@ -68,22 +114,38 @@ def test_a_straggler_is_refused_if_the_later_changes_are_gone_from_the_feed(spar
         change = (1, arrived, *trade("t1", "2025-01-01"))
         return Dataset(spark, land(tmp_path / name, raw_transactions=[], transaction_changes=[change]), warehouse)
 
-    upsert_transactions(feed("recent", "2025-05-02"))
+    merge_changes(feed("recent", "2025-05-02"))
     with pytest.raises(ValueError, match="came late"):
-        upsert_transactions(feed("late", "2025-05-01"))
+        merge_changes(feed("late", "2025-05-01"))
+
+
+def test_a_moved_transaction_rewrites_its_two_dates_and_no_other(three_days, tmp_path):
+    land(tmp_path, transaction_changes=[])
+    build_missing(three_days, [*FACT_AND_SOURCES, "agg_daily_transactions"])
+    mart = three_days.table("agg_daily_transactions")
+    tables = [mart, three_days.table("fct_transactions"), upsert_transactions(three_days)]
+    before = [table.data_folders() for table in tables]
+    land(tmp_path, transaction_changes=[(1, "2025-05-01", *sale("t1", "2025-01-02", 2))])
+    update_warehouse(three_days, merge_changes)
+    upsert_transactions(three_days)
+    assert list(map(kept_dates, before, tables)) == [["2025-01-03"]] * 3
+    assert values(mart.read(), "transaction_date", "total_usd_volume") == [(date(2025, 1, 2), 5), (date(2025, 1, 3), 4)]
+    assert update_warehouse(three_days, merge_changes).isEmpty() and mart.version == 2
 
 
-def test_a_moved_transaction_rewrites_its_two_dates_of_the_mart_and_no_other(three_days, tmp_path):
-    before = refresh_daily_mart(three_days).data_folders()
-    moved = trade("t1", "2025-01-02", pays=(2, "AAA"), gets=(1, "BBB"))
-    land(tmp_path, transaction_changes=[(1, "2025-05-01", *moved)])
-    mart = merge_daily_mart_changes(three_days)
-    assert kept_dates(before, mart) == ["2025-01-03"]
-    assert values(mart.read(), "transaction_date", "total_usd_volume") == [(date(2025, 1, 2), 5), (date(2025, 1, 3), 4)]
+def test_a_late_profile_change_rewrites_only_the_dates_after_it(three_days, tmp_path):
+    build_missing(three_days, FACT_AND_SOURCES)
+    fact = three_days.table("fct_transactions")
+    before = fact.data_folders()
+    land(tmp_path, raw_users=[("u1", 2, None, "2025-01-03")])
+    update_warehouse(three_days, capture_profiles)
+    assert kept_dates(before, fact) == DAYS[:2]
+    assert values(fact.read(), "historical_kyc_level", "kyc_version") == [(1, 1), (1, 1), (2, 2)]
 
 
 def test_a_revised_rate_rewrites_one_date_of_the_fact_once(spark, three_days):
-    fact = stored_fact(three_days)
+    build_missing(three_days, FACT_AND_SOURCES)
+    fact = three_days.table("fct_transactions")
     before = fact.data_folders()
     closes = {"2025-01-01": 2, "2025-01-02": 4, "2025-01-03": 2}
     rates = frame(spark, "raw_rates", [*(candle("AAA", *it) for it in closes.items()), candle("CCC", "2025-01-03", 9)])
@@ -95,9 +157,9 @@ def test_a_revised_rate_rewrites_one_date_of_the_fact_once(spark, three_days):
 
 def test_a_later_job_values_the_way_the_warehouse_was_built(spark, three_days):
     locations = three_days.inputs.folder.location, three_days.warehouse.folder.location
-    stored_fact(Dataset.for_job(spark, *locations, rate_mode="direct"))
+    build_missing(Dataset.for_job(spark, *locations, rate_mode="direct"), FACT_AND_SOURCES)
     for close in (3, 5):
-        rates = frame(spark, "raw_rates", [candle("AAA", f"2025-01-0{day}", close) for day in (1, 2, 3)])
+        rates = frame(spark, "raw_rates", [candle("AAA", day, close) for day in DAYS])
         assert values(revalue_fact(Dataset.for_job(spark, *locations), rates), "new_usd_value") == [(8 * close,)] * 3
 
 
@@ -106,7 +168,7 @@ def test_a_restatement_previews_a_new_export_against_the_stored_snapshot(spark,
     for name in ("stg_users", "stg_transactions", "snapshot_users"):
         three_days.build(name)
     tomorrow = land(tmp_path / "tomorrow", raw_users=[("u1", 2, None, "2025-01-03")])
-    preview = kyc_fact_restatement(spark, tomorrow, three_days.warehouse.folder.location)
+    preview = queries.kyc_fact_restatement(spark, tomorrow, three_days.warehouse.folder.location)
     assert values(preview, "txn_id", "change_type", "new_kyc_level") == [("t3", "relevelled", 2)]
     assert three_days.table("snapshot_users").version == 1
 
@@ -115,3 +177,11 @@ def test_merging_the_same_candles_again_changes_nothing(spark, odd_folder, wareh
     data = Dataset(spark, odd_folder, warehouse)
     upsert_rates(data)
     assert_same_rows(upsert_rates(data).read(), expected_rows("rates_upsert", odd_folder))
+
+
+def test_a_page_that_lands_late_does_not_undo_a_newer_reading(spark, tmp_path, warehouse):
+    for number, (fetched_at, closes) in enumerate([("2025-01-09", {DAYS[0]: 5}), ("2025-01-08", dict.fromkeys(DAYS, 7))]):
+        tables = {"raw_rates": [candle("AAA", DAYS[0], 1), candle(" AAA", DAYS[0], 2), candle("BBB", DAYS[0], 3)]}
+        tables |= {"exchange_listings": [listing("AAA")], "candle_pages": [page(number, "AAA", fetched_at, closes)]}
+        rates = upsert_rates(Dataset(spark, land(tmp_path / str(number), **tables), warehouse)).read()
+    assert values(rates, "base_currency", "close") == [("AAA", 5), ("AAA", 7), ("AAA", 7), ("BBB", 3)]

@@ -3,16 +3,20 @@
 from collections import Counter
 from datetime import datetime
 
+from tallyhouse.incremental.repair import repair_snapshot
 from tallyhouse.incremental.users import catch_up_snapshot
 from tallyhouse.models import queries
 from tallyhouse.models.catalog import SNAPSHOT
 from tallyhouse.models.dataset import Dataset
 from tallyhouse.models.snapshot import merge_snapshot, update_snapshot
+from tallyhouse.quality.queries import dq_snapshot_integrity
 from tallyhouse.settings import DEFAULT_RUN_TIME
 from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.warehouse import AUDIT, QUARANTINE
 from tests.support.compare import assert_same_rows
+from tests.support.faults import Stopped, stopping_before_commit
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import frame, land, utc, values
+from tests.support.tables import frame, land, utc, values, version
 
 
 def test_a_user_is_added_changed_ignored_deleted_and_returns(spark, warehouse):
@@ -48,14 +52,38 @@ def test_catching_up_in_two_goes_equals_one_plain_run_per_export(spark, tmp_path
     folder = land(tmp_path, user_snapshots=history)
     for landed in (times[:2], times[2:], []):
         land(tmp_path, user_extracts=[row for row in extracts if row[0] in landed])
-        applied = catch_up_snapshot(Dataset(spark, folder, warehouse))
-        assert [time.replace(tzinfo=None) for time in applied] == landed
+        applied, missed = catch_up_snapshot(Dataset(spark, folder, warehouse))
+        assert [time.replace(tzinfo=None) for time in applied] == landed and missed == []
 
     for time in times:
         history = run_by_hand(history, [row[1:] for row in extracts if row[0] == time], time)
     assert Counter(values(SNAPSHOT.table(warehouse).read())) == Counter(history)
 
 
+def test_an_export_that_a_later_run_has_overtaken_is_reported(spark, tmp_path, warehouse, caplog):
+    profile = ("u1", 1, None, "2025-01-01")
+    extracts = [(day, *profile) for day in ("2025-04-30", "2025-05-02")]
+    data = Dataset(spark, land(tmp_path, raw_users=[profile], user_extracts=extracts), warehouse)
+    data.build("snapshot_users")
+    assert [[time.day for time in times] for times in catch_up_snapshot(data)] == [[2], [30]]
+    assert "2025-04-30" in caplog.text and warehouse.table(AUDIT, "missed_exports").read().count() == 1
+
+
+def test_a_repair_survives_a_stop_keeps_the_originals_and_leaves_nothing_to_repair(spark, tmp_path, warehouse):
+    starts = ["2025-01-01", "2025-02-01", "2025-02-01", None]
+    history = [version("u1", level, start) for level, start in enumerate(starts)]
+    data = Dataset(spark, land(tmp_path, user_snapshots=history), warehouse)
+    with stopping_before_commit("snapshot_users", 1), pytest.raises(Stopped):
+        repair_snapshot(data)
+    assert data["snapshot_users"].count() == 4
+
+    judged = repair_snapshot(data).selectExpr("kyc_level", "verdict", "month(repaired_valid_to)")
+    assert values(judged) == [(0, "shortened", 2), (1, "superseded", None), (2, "kept", None), (3, "invalid", None)]
+    assert values(repair_snapshot(data), "verdict") == [("kept",)] * 2 and data.table("snapshot_users").version == 1
+    assert values(warehouse.table(QUARANTINE, "snapshot_versions").read(), "kyc_level") == [(0,), (1,), (3,)]
+    assert dq_snapshot_integrity(spark, warehouse.folder.location).isEmpty()
+
+
 def run_by_hand(history, export, run_time):
     def recency(row):
         _, level, created, updated = row

@@ -89,11 +89,23 @@ def test_csv_files_load_like_their_archived_lines_even_when_split(spark, tmp_pat
     assert_same_rows(loaded, expected_rows(f"load_{export}_csv", odd_folder))
 
     rejected = values(warehouse.table(QUARANTINE, f"{export}_csv").read(), "file_name", "line")
-    data_lines = [(f"{export}_1.csv", line) for line in CSV_FILES[f"{export}_1.csv"][1:] if line.strip()]
+    data_lines = [(f"{export}_1.csv", line) for line in CSV_FILES[f"{export}_1.csv"][1:] if line]
     assert set(rejected) <= set(data_lines)
     assert loaded.count() + len(rejected) == len(data_lines)
 
 
+@pytest.mark.parametrize("split_bytes", ["9", "128MB"])
+def test_blank_lines_of_real_files_are_accounted_for_like_archived_ones(spark, tmp_path, split_bytes):
+    files = {"users_1.csv": ["", "u1,1,,", " ", "\t", "", "u2,1,,"], "users_2.csv": ["u3,1,,", "u3,1,,"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    archive = land(tmp_path / "archive", csv_lines=[(name, *it) for name in files for it in enumerate(files[name], 1)])
+    small = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
+    with settings(spark, small):
+        reports = [values(load_report(Inputs(spark, folder).csv_lines())) for folder in (str(tmp_path), archive)]
+    assert reports == [[("users_1.csv", "users", 4, 2, 2, 0), ("users_2.csv", "users", 1, 1, 0, 0)]] * 2
+
+
 def test_the_report_shows_a_real_file_that_has_only_its_header(spark, tmp_path):
     (tmp_path / "users_2.csv").write_text("user_id,kyc_level,created_at,updated_at\n")
     assert values(load_report(Inputs(spark, str(tmp_path)).csv_lines())) == [("users_2.csv", "users", 0, 0, 0, 0)]

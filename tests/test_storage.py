@@ -1,14 +1,16 @@
 """Stored tables change all at once, and touch no more files than they must."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyhouse.storage import table as table_module
 from tallyhouse.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from tallyhouse.storage.upsert import upsert
+from tallyhouse.storage.warehouse import Warehouse
 from tests.support.tables import values
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 1, day) for day in (6, 7, 8))
@@ -38,9 +40,9 @@ def test_a_missing_table_is_an_error_not_an_empty_one(warehouse):
 def test_a_failed_write_leaves_rows_and_progress_as_they_were(table):
     before = values(table.read())
     broken = table.read().selectExpr("id", "day", "if(n = 2, raise_error('stopped'), n) AS n")
-    for write in (table.replace, table.append, table.upsert):
+    for write in (table.replace, table.append, partial(upsert, table)):
         with pytest.raises(PySparkException):
-            write(broken, {"run": 2})
+            write(broken, progress={"run": 2})
     assert (values(table.read()), table.progress) == (before, {"run": 1})
 
 
@@ -50,50 +52,25 @@ def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_version(ta
     assert (earlier.count(), values(table.read())) == (3, [(None, WEDNESDAY, 3)])
 
 
-def test_upserts_insert_move_and_delete_and_the_last_one_wins(table, rows, warehouse):
-    table.upsert(rows(("a", TUESDAY, 10), ("c", MONDAY, 4), (None, MONDAY, 5)))
-    table.upsert(rows(("a", TUESDAY, 11), ("b", TUESDAY, -1), ("c", MONDAY, -1)), {"batch": 7}, delete_if="n < 0")
-    expected = [(None, MONDAY, 5), ("a", TUESDAY, 11)]
-    assert values(warehouse.table("marts", "things").read()) == expected
-    table.fold_changes()
-    assert (values(table.read()), table.progress) == (expected, {"run": 1, "batch": 7})
+def test_upserts_insert_move_and_delete(table, rows, warehouse):
+    upsert(table, rows(("a", TUESDAY, 10), ("c", MONDAY, 4), (None, MONDAY, 5)))
+    replaced = rows(("a", TUESDAY, 0), ("b", TUESDAY, 0), ("c", MONDAY, 0)).select("id")
+    upsert(table, rows(("a", TUESDAY, 11)), [MONDAY, TUESDAY], {"batch": 7}, instead_of=replaced)
+    assert values(warehouse.table("marts", "things").read()) == [(None, MONDAY, 5), ("a", TUESDAY, 11)]
+    assert table.progress == {"run": 1, "batch": 7}
 
 
-def test_folding_rewrites_only_the_dates_that_rows_leave_or_enter(table, rows):
+def test_after_an_upsert_the_date_folders_alone_hold_the_rows_and_other_dates_keep_theirs(spark, table, rows):
     before = set(table.data_folders())
-    table.upsert(rows(("a", TUESDAY, 10)))
-    assert table.dates_changed_since(1) == [MONDAY, TUESDAY]
-    table.fold_changes()
-    assert table.dates_changed_since(1) == [MONDAY, TUESDAY]
+    upsert(table, rows(("a", TUESDAY, 10)), [MONDAY, TUESDAY])
     assert [Path(folder).name for folder in before & set(table.data_folders())] == [f"day={WEDNESDAY}"]
+    assert values(spark.read.parquet(*table.read().inputFiles()), "id", "n") == [(None, 3), ("a", 10), ("b", 2)]
 
 
-def test_changed_dates_follow_a_row_that_moves_twice_and_are_unknown_after_a_rebuild(table, rows):
-    thursday = date(2025, 1, 9)
-    table.upsert(rows(("new", thursday, 4)))
-    table.upsert(rows(("new", MONDAY, 4)))
-    assert (table.dates_changed_since(2), table.dates_changed_since(3)) == ([MONDAY, thursday], [])
-    table.fold_changes()
-    assert table.dates_changed_since(2) == [MONDAY, thursday]
-    table.replace(table.read())
-    assert table.dates_changed_since(4) is None
-
-
-def test_upserts_do_not_pile_up(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "WRITES_BETWEEN_MERGES", 2)
-    for n in (10, 11):
-        table.upsert(rows(("a", MONDAY, n)))
-    assert not any("/changes/" in file for file in table.read().inputFiles())
-    assert values(table.read_dates([MONDAY])) == [("a", MONDAY, 11)]
-
-
-def test_appends_end_up_in_one_folder_per_date(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "WRITES_BETWEEN_MERGES", 3)
-    before = set(table.data_folders())
-    for n in (10, 11):
-        table.append(rows(("a", MONDAY, n)))
-    assert (len(table.data_folders()), len(before & set(table.data_folders()))) == (3, 2)
-    assert values(table.read(), "n") == [(1,), (2,), (3,), (10,), (11,)]
+def test_appended_rows_are_found_under_their_date(table, rows):
+    table.append(rows(("a", MONDAY, 10), ("c", TUESDAY, 11)))
+    assert values(table.read_dates([MONDAY]), "n") == [(1,), (10,)]
+    assert len(table.read_dates([MONDAY]).inputFiles()) == 2 and table.read_dates([]).isEmpty()
 
 
 def test_replacing_dates_can_empty_one(table, rows):
@@ -103,14 +80,21 @@ def test_replacing_dates_can_empty_one(table, rows):
 
 def test_superseded_folders_are_exactly_those_without_a_current_file(table, rows, warehouse):
     table.replace(table.read())
-    table.upsert(rows(("a", TUESDAY, 10)))
-    table.fold_changes()
-    table.upsert(rows(("b", TUESDAY, 20)))
+    upsert(table, rows(("a", TUESDAY, 10)), [MONDAY, TUESDAY])
+    table.append(rows(("b", TUESDAY, 20)))
     current = {Path(file.removeprefix("file://")) for file in table.read().inputFiles()}
     superseded = {file for folder in warehouse.superseded_folders() for file in Path(folder).rglob("*.parquet")}
     assert superseded == set(Path(table.folder.location).rglob("*.parquet")) - current
 
 
+def test_only_the_run_that_wrote_a_folder_can_remove_it(spark, table, warehouse):
+    table.replace(table.read())
+    (superseded,) = table.superseded_folders()
+    assert not Warehouse(spark, warehouse.folder.location).folder.remove_if_own(superseded)
+    assert not table.folder.remove_if_own(table.folder.location) and Path(superseded).exists()
+    assert table.folder.remove_if_own(superseded) and not Path(superseded).exists()
+
+
 def test_a_file_set_shows_its_last_complete_write(warehouse):
     files = warehouse.files("exports", "notes")
     complete = files.replace(lambda folder: Path(folder).mkdir(parents=True))

@@ -1,6 +1,7 @@
 """A stream's result depends neither on the order of arrival, nor on batch boundaries, nor on restarts."""
 
 import shutil
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -12,7 +13,7 @@ from tallyhouse.streaming.queries import STREAM_JOBS, stream_transaction_ingest
 from tests.support.compare import assert_same_rows, expected_rows
 from tests.support.faults import stopping_before_commit
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import land, settings, trade, values
+from tests.support.tables import land, page, settings, trade, values, version
 
 # Per job: the statement of its result, and the table that a batch writes last.
 CASES = {
@@ -44,6 +45,36 @@ def test_shuffled_batches_and_a_crash_give_the_result_of_one_pass(spark, tmp_pat
     assert_same_rows(result, expected_rows(statement, folder))
 
 
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_a_small_batch_neither_reads_nor_rewrites_other_dates(spark, tmp_path, warehouse, name):
+    def arrivals(number, day):
+        time, ids = f"{day} 12:00", [f"{day}/{n}" for n in range(5)]
+        status = ["pending", "completed"][number // 10]
+        return {
+            "raw_transactions": [trade(txn_id, time, status=status) for txn_id in ids],
+            "transaction_changes": [(number, time, *trade(ids[0], time, status=status))],
+            "user_extracts": [(time, day, n + number, None, f"{day} 12:{number:02}:0{n}") for n in range(2)],
+            "candle_pages": [page(number, "AAA", time, {time: number})],
+        }[job.source]
+
+    job, days = STREAM_JOBS[name], [f"2025-0{month}-01" for month in range(1, 7)]
+    data = Dataset(spark, land(tmp_path, raw_rates=[], user_snapshots=[version("u1", 1, "2024-01-01")]), warehouse)
+    land(tmp_path, **{job.source: [row for number, day in enumerate(days) for row in arrivals(number, day)]})
+    job(data).catch_up()
+
+    # Any read of the other dates would fail on these files, which are damaged for the test.
+    files = Path(warehouse.folder.path("live")).glob("*/data/*/*/*.parquet")
+    others = {file: file.read_bytes() for file in files if days[2] not in file.parent.name}
+    for file in others:
+        file.write_bytes(b"not to be read")
+    land(tmp_path, **{job.source: arrivals(10, days[2])})
+    job(data).catch_up()
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert len(others) >= 5
+    assert_same_rows(job(data).result(), expected_rows(CASES[name][0], tmp_path))
+
+
 def test_an_incomplete_row_is_quarantined_once_although_its_batch_runs_twice(spark, tmp_path, warehouse):
     data = Dataset(spark, land(tmp_path, raw_transactions=[trade("t1", "2025-01-01"), trade(None, None)]), warehouse)
     with stopping_before_commit("transactions", 1), pytest.raises(StreamingQueryException):
