@@ -8,6 +8,8 @@ _BINS = 64
 _LEARNING_RATE = 0.2
 # Added to a leaf's curvature; it shrinks leaves that rest on few rows.
 _RIDGE = 5.0
+# Without this, every tree would fence off the same few mislabelled rows, and their like would never be learned.
+_MIN_LEAF_ROWS = 10
 
 
 class BoostedTrees(NamedTuple):
@@ -91,11 +93,14 @@ def _best_splits(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per node, the feature and the last bin on the left of the split that gains most."""
 
-    def up_to_each_bin(weights: np.ndarray) -> np.ndarray:
+    def up_to_each_bin(weights: np.ndarray | None) -> np.ndarray:
         sums = [np.bincount(feature, weights, nodes * _BINS).reshape(nodes, _BINS) for feature in cells]
         return np.stack(sums, axis=1).cumsum(axis=2)
 
-    slopes, curvatures = up_to_each_bin(slope), up_to_each_bin(curvature)
+    slopes, curvatures, rows = map(up_to_each_bin, (slope, curvature, None))
     left = slopes**2 / (curvatures + _RIDGE)
     right = (slopes[..., -1:] - slopes) ** 2 / (curvatures[..., -1:] - curvatures + _RIDGE)
-    return np.divmod((left + right).reshape(nodes, -1).argmax(axis=1), _BINS)
+    is_allowed = np.minimum(rows, rows[..., -1:] - rows) >= _MIN_LEAF_ROWS
+    # Splitting after the last bin leaves the node whole.
+    is_allowed[..., -1] = True
+    return np.divmod(np.where(is_allowed, left + right, -np.inf).reshape(nodes, -1).argmax(axis=1), _BINS)
