@@ -9,11 +9,12 @@ never change, a smaller target always takes a subset of what a larger one takes.
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import attach, spare_name
-from tallyhouse.llm.text import SPACED_WORD, word_count
+from tallyhouse.llm.text import SPACED_WORD, map_texts, split_words
 from tallyhouse.storage.scratch import materialize
 
 # Bits of a draw, and how many more of them each histogram tells apart.
@@ -72,7 +73,10 @@ def mix(
 
 
 def _size_or_words(size: Column | None) -> Column:
-    return word_count(F.col("text"), SPACED_WORD) if size is None else F.greatest(size.cast("long"), F.lit(0))
+    if size is not None:
+        return F.greatest(size.cast("long"), F.lit(0))
+    # Spark's own count would build a string for every word.
+    return map_texts(F.col("text"), lambda texts: pa.array(split_words(texts, SPACED_WORD).counts), "long")
 
 
 def _targets(sizes: DataFrame, weight: Column, share: float, max_epochs: int) -> DataFrame:
