@@ -39,7 +39,7 @@ def test_texts_of_few_distinct_words_agree_with_brute_force_in_any_number_of_blo
 
 def test_odd_rows_and_the_places_of_the_longest_matches(spark):
     words = prose(1, 30).split()
-    items = [(7, " ".join(words)), (7, " ".join(words)), (3, " ".join(words[:10])), (None, "No id"), (5, None), (6, "?")]
+    items = [*[(7, " ".join(words))] * 2, (3, " ".join(words[:10])), (None, "No id"), (5, None), (6, "?")]
     rows = [
         (1, " ".join(words[:9])),
         (2, " ".join(words[9:18])),

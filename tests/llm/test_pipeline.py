@@ -33,7 +33,8 @@ def test_each_filter_drops_what_was_planted_for_it_and_nothing_else(spark, folde
     for (name, stage), expected in zip(corpus_pipeline.STAGES, survivors):
         kept = materialize(stage(spark, docs, folder), name)
         rows = kept.collect()
-        assert kept.columns == docs.columns and sorted((row.doc_id for row in rows), key=str) == sorted(expected, key=str)
+        assert kept.columns == docs.columns
+        assert sorted((row.doc_id for row in rows), key=str) == sorted(expected, key=str)
         assert_columns_kept(rows)
         docs = kept
 

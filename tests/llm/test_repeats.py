@@ -23,10 +23,10 @@ def by_document(rows) -> dict:
 
 def test_the_sample_loses_what_brute_force_removes(spark, sample, sample_rows):
     texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
-    expected = {
-        doc_id: (len(texts[doc_id].encode()), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, (spans, kept) in brute_force.without_repeats(texts, 100).items()
-    }
+    expected = {}
+    for doc_id, (spans, kept) in brute_force.without_repeats(texts, 100).items():
+        removed = sum(end - start for start, end in spans)
+        expected[doc_id] = (len(texts[doc_id].encode()), removed, len(spans), hashlib.sha256(kept).hexdigest())
     assert {row[0]: row[1:] for row in queries.substring_dedup(spark, sample).collect()} == expected
 
 

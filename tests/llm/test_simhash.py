@@ -68,7 +68,7 @@ def test_a_tree_search_finds_all_values_of_its_key_within_the_radius(radius):
     stored = np.array([2**64 - 1, *{flipped(0, draw, draw.choice([0, 2, 3, 30])) for _ in range(500)}], np.uint64)
     keys = (np.bitwise_count(stored) % 2).astype(np.int64)
     forest = Forest.build(keys, stored)
-    found = [pair for probes, nodes in forest.search(keys, stored, radius) for pair in zip(probes, forest.values[nodes])]
+    found = [hit for probes, nodes in forest.search(keys, stored, radius) for hit in zip(probes, forest.values[nodes])]
     near = (np.bitwise_count(stored[:, None] ^ stored) <= radius) & (keys[:, None] == keys)
     assert sorted(found) == sorted((probe, stored[other]) for probe, other in np.argwhere(near))
 
@@ -77,4 +77,5 @@ def test_a_tree_search_finds_all_values_of_its_key_within_the_radius(radius):
 def test_at_any_corpus_size_near_fingerprints_share_a_tree(fingerprints, trees):
     masks, draw = block_masks(fingerprints, 4), Random(0)
     assert len(masks) == trees
-    assert all(any(mask & difference == 0 for mask in masks) for difference in (flipped(0, draw, 4) for _ in range(2000)))
+    for difference in (flipped(0, draw, 4) for _ in range(2000)):
+        assert any(mask & difference == 0 for mask in masks)

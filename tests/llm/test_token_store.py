@@ -36,8 +36,8 @@ def test_the_sample_makes_the_round_trip(spark, sample, sample_rows, ids_of):
 
 
 def test_odd_rows_over_many_shards_and_blocks(spark, tmp_path, ids_of):
-    rows = [(-5, None), (0, ""), (1, prose(0, 20_000)), *[(2, "Twice.")] * 400, *((n, prose(n, 50)) for n in range(3, 99))]
-    rows.append((None, "no id <|endoftext|>"))
+    rows = [(-5, None), (0, ""), (1, prose(0, 20_000)), *[(2, "Twice.")] * 400]
+    rows += [*((n, prose(n, 50)) for n in range(3, 99)), (None, "no id <|endoftext|>")]
     docs = with_clashing_columns(documents(spark, rows[::-1]))
     write_token_store(docs, str(tmp_path), recipe.tokenizer_file(), 1, shard_tokens=10_000, block_tokens=1000)
 
@@ -45,8 +45,8 @@ def test_odd_rows_over_many_shards_and_blocks(spark, tmp_path, ids_of):
     read = store.documents().orderBy("start").collect()
     assert [(row.doc_id, bytes(row.ids)) for row in read] == [(it[0], ids.tobytes()) for it, ids in zip(rows, expected)]
     assert [*(row.start for row in read), store.n_tokens] == list(accumulate(map(len, expected), initial=0))
-    start, stop = 100, store.n_tokens - 7
-    assert b"".join(ids for _, ids in values(store.tokens(start, stop))) == np.concatenate(expected)[start:stop].tobytes()
+    inner = values(store.tokens(100, store.n_tokens - 7))
+    assert b"".join(ids for _, ids in inner) == np.concatenate(expected)[100:-7].tobytes()
     with pytest.raises(FileExistsError):
         write_token_store(docs, str(tmp_path), recipe.tokenizer_file(), 1)
 

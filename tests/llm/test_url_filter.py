@@ -47,9 +47,10 @@ def test_the_longest_rule_decides_and_odd_rows_are_kept(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    odd_rules = [("block", "TIE.org", "/"), ("allow", "tie.org", "/"), ("block", "", ""), (None, "net", "/"), ("block",)]
+    tied = [("block", "TIE.org", "/"), ("allow", "tie.org", "/")]
+    unusable = [("block", "", ""), (None, "net", "/"), ("block",)]
     pages = with_clashing_columns(table(spark, PAGES, [(url, None) for url in [*expected, *expected]]))
-    rows = with_url_verdicts(pages, rule_table(spark, [*recipe.URL_RULES, *odd_rules])).collect()
+    rows = with_url_verdicts(pages, rule_table(spark, [*recipe.URL_RULES, *tied, *unusable])).collect()
     assert len(rows) == 2 * len(expected)
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == expected
     assert_columns_kept(rows, "rule")
