@@ -17,7 +17,7 @@ ranked AS (
 repaired AS (
     SELECT
         *,
-        CASE WHEN survives THEN least(snapshot_valid_to, lead(snapshot_valid_from) OVER in_time) END AS repaired_valid_to
+        if(survives, least(snapshot_valid_to, lead(snapshot_valid_from) OVER in_time), NULL) AS repaired_valid_to
     FROM ranked
     WINDOW in_time AS (PARTITION BY survives, user_id ORDER BY snapshot_valid_from)
 )

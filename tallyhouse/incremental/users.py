@@ -123,7 +123,7 @@ def fact_restatement(transactions: DataFrame, old_history: DataFrame, new_histor
 
 
 def _ids_after_parting(transactions: DataFrame, old_history: DataFrame, new_history: DataFrame) -> DataFrame:
-    """The ``txn_id`` of each row from the time on at which its user first has a version in only one of two histories."""
+    """The ``txn_id`` of each row at or after the first version of its user that only one of two histories has."""
     versions = [it.where("valid_from < valid_to").drop("valid_to", "is_current") for it in (old_history, new_history)]
     partings = differences(*versions).groupBy("user_id").agg(F.min("valid_from").alias("parted_at"))
     return look_up(transactions, partings, ["user_id"], "inner").where("created_at >= parted_at").select("txn_id")

@@ -75,7 +75,7 @@ class Folder:
         return name
 
     def remove_if_own(self, path: str) -> bool:
-        """Remove a folder if it has, or lies directly in, a name that ``fresh_name`` gave out; return whether it did."""
+        """Remove a folder only if ``fresh_name`` gave out its name or its parent's; return whether it did."""
         is_own = path in self._own or path.rpartition("/")[0] in self._own
         return is_own and self._files.delete(self._hadoop_path(path), True)
 

@@ -137,7 +137,8 @@ def test_published_names_show_all_rows_and_follow_later_builds(spark, tmp_path,
     build.build_models(Dataset.for_job(spark, folder, location, run_time=utc("2025-05-02")), list(MODELS.values()))
     for schema in {names[0] for names in listed}:
         spark.sql(f"DROP DATABASE {schema} CASCADE")
-    assert cli.main(["sql", location, "SELECT txn_id FROM raw.transactions JOIN marts.fct_transactions USING (txn_id)"]) == 0
+    statement = "SELECT txn_id FROM raw.transactions JOIN marts.fct_transactions USING (txn_id)"
+    assert cli.main(["sql", location, statement]) == 0
     assert "tomorrow's" in capsys.readouterr().out
 
 

@@ -230,7 +230,8 @@ def test_an_alert_needs_five_ids_within_less_than_ten_minutes(given):
 
 def test_an_outcome_settles_from_the_pending_message_to_exactly_a_day_later(given):
     waits = {"at once": 0 * HOUR, "before": -TICK, "in a day": 24 * HOUR, "late": 24 * HOUR + TICK}
-    messages = [(NOON, name, "pending") for name in waits] + [(NOON + wait, name, "failed") for name, wait in waits.items()]
+    messages = [(NOON, name, "pending") for name in waits]
+    messages += [(NOON + wait, name, "failed") for name, wait in waits.items()]
     changes = [(n, time, *trade(name, NOON, status=status)) for n, (time, name, status) in enumerate(messages)]
     assert given(transaction_changes=changes)("stream_settlement_times", "txn_id", "outcome", "wait_seconds") == [
         ("at once", "failed", 0),

@@ -1,4 +1,4 @@
-"""An erased user leaves every table and never returns. The users, broken lines and secrets are made up for the tests."""
+"""An erased user leaves every table and never returns. Users, broken lines and secrets are made up for the tests."""
 
 import hashlib
 import shutil
@@ -50,7 +50,8 @@ def test_no_file_keeps_the_id_after_a_stop_a_rerun_and_another_night(spark, tmp_
     next_night = Dataset.for_job(spark, folder, warehouse.folder.location, run_time=utc("2025-05-02"))
     build_models(next_night, list(MODELS.values()))
     assert files_naming("leaver", warehouse) == [] and "leaver" in Path(folder, "users.csv").read_text()
-    assert values(fact.read(), "user_id", "usd_value_estimated", "kyc_version") == [(PSEUDONYM, 10, 1), ("stayer", 10, 1)]
+    rebuilt = values(fact.read(), "user_id", "usd_value_estimated", "kyc_version")
+    assert rebuilt == [(PSEUDONYM, 10, 1), ("stayer", 10, 1)]
 
 
 def test_files_of_an_earlier_run_are_reported_and_streams_mask_the_id(spark, tmp_path, warehouse):

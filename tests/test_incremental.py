@@ -104,8 +104,10 @@ def test_updates_after_a_later_night_keep_its_transactions_and_rates(spark, thre
         build_models(data, list(MODELS.values()))
         assert values(queries.late_rate_revaluation(spark, *locations), "txn_id", "new_usd_value") == [("t2", 2)]
         assert queries.rates_upsert(spark, *locations).count() == exported
-        assert values(queries.transactions_upsert(spark, *locations), "source_amount") == [(6,), *[(8,)] * (exported - 1)]
-    assert values(data["fct_transactions"], "txn_id", "usd_value_estimated") == [("t1", 4), ("t2", 2), ("t3", 4), ("t4", 1)]
+        current = queries.transactions_upsert(spark, *locations)
+        assert values(current, "source_amount") == [(6,), *[(8,)] * (exported - 1)]
+    valued = values(data["fct_transactions"], "txn_id", "usd_value_estimated")
+    assert valued == [("t1", 4), ("t2", 2), ("t3", 4), ("t4", 1)]
     assert_in_step(data)
 
 
@@ -180,7 +182,8 @@ def test_merging_the_same_candles_again_changes_nothing(spark, odd_folder, wareh
 
 
 def test_a_page_that_lands_late_does_not_undo_a_newer_reading(spark, tmp_path, warehouse):
-    for number, (fetched_at, closes) in enumerate([("2025-01-09", {DAYS[0]: 5}), ("2025-01-08", dict.fromkeys(DAYS, 7))]):
+    readings = [("2025-01-09", {DAYS[0]: 5}), ("2025-01-08", dict.fromkeys(DAYS, 7))]
+    for number, (fetched_at, closes) in enumerate(readings):
         tables = {"raw_rates": [candle("AAA", DAYS[0], 1), candle(" AAA", DAYS[0], 2), candle("BBB", DAYS[0], 3)]}
         tables |= {"exchange_listings": [listing("AAA")], "candle_pages": [page(number, "AAA", fetched_at, closes)]}
         rates = upsert_rates(Dataset(spark, land(tmp_path / str(number), **tables), warehouse)).read()

@@ -79,7 +79,9 @@ def test_a_hot_key_is_split_when_it_meets_an_aggregated_lookup(spark, plan_of):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_user_with_a_short_derived_history_is_split(spark, plan_of, how):
     trades = spark.range(0, 60_000, 1, 8).selectExpr(
-        "string(if(id % 3 = 0, 0, id % 5000)) AS user_id", "timestamp_seconds(id) AS created_at", "sha1(string(id)) AS txn_id"
+        "string(if(id % 3 = 0, 0, id % 5000)) AS user_id",
+        "timestamp_seconds(id) AS created_at",
+        "sha1(string(id)) AS txn_id",
     )
     times = [f"timestamp_seconds(id DIV 5000 * 10000) AS {name}" for name in ("updated_at", "loaded_at")]
     snapshot = spark.range(15_000).selectExpr(

@@ -3,6 +3,8 @@
 from collections import Counter
 from datetime import datetime
 
+import pytest
+
 from tallyhouse.incremental.repair import repair_snapshot
 from tallyhouse.incremental.users import catch_up_snapshot
 from tallyhouse.models import queries
