@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import attach, literal_table
 from tallyhouse.llm.license_templates import KNOWN_LICENSES, Template
-from tallyhouse.llm.text import ALPHANUMERIC_WORD, ascii_lower
+from tallyhouse.llm.text import ALPHANUMERIC_WORD, lowered_words
 
 # Templates are broadcast, so all together may have at most this many words.
 MAX_TEMPLATE_WORDS = 200_000
@@ -72,7 +72,7 @@ def _index(spark: SparkSession, templates: Sequence[Template], k: int) -> tuple[
 
 def _hits(docs: DataFrame, grams: DataFrame, widths: list[int]) -> DataFrame:
     """One row for each ``place`` in a document and place in a template at which the same run of words starts."""
-    all_words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(ALPHANUMERIC_WORD), 0)
+    all_words = lowered_words(F.col("text"), ALPHANUMERIC_WORD)
     split = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), all_words.alias("words"))
     shifted = [F.slice("words", shift + 1, F.size("words")).alias(f"word{shift}") for shift in range(widths[-1])]
     runs = split.select("doc_id", "text_hash", F.posexplode_outer(F.arrays_zip(*shifted)).alias("place", "run"))

@@ -13,7 +13,7 @@ from tallyhouse.llm.neighbours import build_index, nearest_neighbours
 from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.tables import is_held_out, read_table
-from tallyhouse.llm.text import ALPHANUMERIC_WORD, word_count
+from tallyhouse.llm.text import ALPHANUMERIC_WORD, lowered_words
 from tallyhouse.llm.token_store import write_token_store
 from tallyhouse.llm.toxicity import fit_toxicity_model, toxicity
 from tallyhouse.llm.url_filter import rule_table, with_url_verdicts
@@ -95,8 +95,8 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     def labels(spans: str) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(F.col(spans)["label"])), ",")
 
-    docs = read_table(spark, folder, "documents")
-    counted = docs.select("doc_id", "text", word_count(F.col("text"), ALPHANUMERIC_WORD).alias("n_words"))
+    n_words = F.size(lowered_words(F.col("text"), ALPHANUMERIC_WORD)).cast("long").alias("n_words")
+    counted = read_table(spark, folder, "documents").select("doc_id", "text", n_words)
     base_templates = [KNOWN_LICENSES.index(phrase) for phrase in BASE_PHRASES]
     scanned = with_license_spans(counted, KNOWN_LICENSES)
     scanned = scanned.withColumn("base", F.filter("license_spans", lambda span: span["template"].isin(base_templates)))

@@ -27,9 +27,14 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def word_count(text: Column, word: str) -> Column:
-    """How often the pattern ``word`` matches the text; 0 for null."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(word)).cast("long")
+def lowered_words(text: Column, word: str) -> Column:
+    """The matches of one of this module's word patterns, with A to Z in lower case; none for null.
+
+    Translating the separators and splitting at spaces takes half the time of matching the pattern.
+    """
+    separators = "".join(character for character in map(chr, range(128)) if not re.fullmatch(word, character))
+    spaced = F.translate(text, string.ascii_uppercase + separators, string.ascii_lowercase + " " * len(separators))
+    return F.array_remove(F.split(F.coalesce(spaced, F.lit("")), " "), "")
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[pa.Array]:

@@ -34,7 +34,7 @@ def test_odd_rows_get_the_places_of_their_own_text(spark):
     rows = [
         (1, "CC-BY, cc by", "a"),
         (1, "x General Public\nLICENSE", "b"),
-        *[(None, "all rights reserved", "c")] * 2,
+        *[(None, "\x00all\x7f_rights\\reserved", "c")] * 2,
         (2, prose(0, 100_000) + " cc by", "d"),
         (3, "acc by cc byé all rights general license", "e"),
         (4, None, "f"),
