@@ -1,5 +1,6 @@
 """Small cases whose answers were worked out by hand, with times exactly on and just beyond each bound."""
 
+import hashlib
 import json
 import math
 from datetime import date, timedelta
@@ -70,6 +71,42 @@ def test_marts_and_volume_reports(given):
     assert [active[day] for day in (1, 7, 8, 30, 31)] == [[2, 2, 2, 2], [0, 2, 2, 0], *[[0, 0, 2, 0]] * 2, [1, 1, 1, 0]]
 
 
+def test_reports_on_how_transactions_are_valued(given):
+    sales = [trade(f"t{usdt}", NOON, pays=(8, "AAA"), gets=(usdt, "USDT")) for usdt in (12, 16)]
+    unpriced = [trade("late", NOON + HOUR, "u1", (8, "AAA"), (5, "USDT")), trade("odd", NOON, "u1", (1, "X"), (1, "Y"))]
+    rows = given(
+        raw_users=[("u1", 3, None, None)],
+        raw_transactions=sales + unpriced,
+        raw_rates=[candle("AAA", NOON, 2), candle("USDT", NOON, 1)],
+    )
+    assert rows("valuation_coverage") == [(MARCH, "AAA", "USDT", 3, 2, 1, 0, 1), (MARCH, "X", "Y", 1, 0, 0, 1, 0)]
+    assert rows("execution_spread") == [(MARCH, "AAA", "USDT", 2, 32, 28, 0.875, 0.75)]
+    assert rows("valuation_market_gap") == [(MARCH, "AAA", 3, 2, 13, 37, -24)]
+    assert rows("volume_by_kyc_level") == [(MARCH, 1, 3, 4, 1, 13)]
+
+
+def test_the_funnel_counts_skipped_levels_and_a_sample_weighs_its_stratum(given):
+    ids = [f"t{number}" for number in range(30)]
+    rows = given(
+        raw_users=[(user, 0, "2025-01-01", None) for user in ("u1", "u2", "u3", "u4")],
+        user_snapshots=[version("u1", 2, "2025-01-02"), version("u2", 1, "2025-01-05"), version("u3", 0, "2025-01-01")],
+        raw_transactions=[trade(txn_id, NOON) for txn_id in ids],
+    )
+    assert rows("kyc_verification_funnel") == [(JANUARY, 1, 4, 2, 0.5, 2.5), (JANUARY, 2, 4, 1, 0.25, 1)]
+    drawn = sorted(ids, key=lambda txn_id: hashlib.sha256(f"audit-1:{txn_id}".encode()).digest())[:25]
+    assert rows("kyc_audit_sample", "txn_id", "stratum_size", "weight") == [(it, 30, 1.2) for it in sorted(drawn)]
+
+
+def test_a_pending_transaction_changes_band_after_exactly_a_day(given):
+    run_time = at("2025-05-01 02:00")
+    ages = {"a day": 24 * HOUR, "not yet": 24 * HOUR - TICK, "settled": HOUR}
+    rows = given(
+        raw_transactions=[payment(name, run_time - age, 3, status="pending") for name, age in ages.items()],
+        transaction_changes=[(1, run_time, *payment("settled", NOON, 3)), (2, run_time + TICK, *trade("a day", NOON))],
+    )
+    assert [row[:4] for row in rows("pending_transaction_aging")] == [("USDT", 1, 1, 3), ("USDT", 24, 1, 3)]
+
+
 def test_a_session_survives_a_pause_of_exactly_30_minutes(given):
     times = [NOON, NOON + 30 * MINUTE, NOON + HOUR + TICK]
     rows = given(raw_transactions=[trade(f"t{n}", time) for n, time in enumerate(times)] * 2)
