@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -130,7 +130,7 @@ class StreamJob(ABC):
         return self.result()
 
     def _take(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
+        with _adaptive_like(self.data.spark, batch.sparkSession), cached(batch):
             if self.track:
                 dates = dates_in(batch.selectExpr("explode(_dates) AS day"), "day")
                 rows = batch.where("_dates IS NULL").drop("_dates")
@@ -147,3 +147,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _adaptive_like(job: SparkSession, stream: SparkSession) -> Iterator[None]:
+    """Give a batch's own queries the job's adaptive execution, which Spark turns off for a stream with state.
+
+    Without it no hot key is split, and every task writes a file for every date.
+    """
+    setting = "spark.sql.adaptive.enabled"
+    before = stream.conf.get(setting)
+    stream.conf.set(setting, job.conf.get(setting))
+    try:
+        yield
+    finally:
+        stream.conf.set(setting, before)

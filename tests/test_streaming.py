@@ -106,6 +106,12 @@ def test_within_a_batch_a_busy_date_is_split_and_a_quiet_one_gathered(spark, tmp
         assert len(stream_transaction_ingest(spark, str(tmp_path)).inputFiles()) == 1
 
 
+def test_a_stream_with_state_gathers_a_quiet_date_too(spark, tmp_path, warehouse):
+    changes = [(number, "2025-05-01", *trade(f"t{number}", "2025-01-01")) for number in range(50)]
+    data = Dataset(spark, land(tmp_path, transaction_changes=changes), warehouse)
+    assert len(STREAM_JOBS["transaction_state"](data).catch_up().inputFiles()) == 1
+
+
 def test_a_late_version_moves_a_kyc_alert(spark, tmp_path, warehouse):
     def alerts_after(*versions):
         extracts = [("2025-05-01", "u1", level, None, f"2025-01-0{day}") for day, level in versions]
