@@ -112,7 +112,7 @@ def _search_shard(item_ids: pa.Array, items: Words, window: int, texts: pa.Array
     # Per place in the documents: the longest match that starts there, and its place in the items.
     longest, source = np.zeros_like(index.order), np.zeros_like(index.order)
     windows = [np.zeros((3, 0), np.int64)]
-    for length, starts, low, high in index.match(items):
+    for length, starts, low, high in index.match(items, window):
         windows.append(np.stack([in_items.text[starts], low, high])[:, needed[starts] == length])
         long_enough = np.flatnonzero(needed[starts] <= length)
         first = long_enough[np.unique(low[long_enough], return_index=True)[1]]

@@ -1,6 +1,7 @@
 """A suffix array over the words of one shard of documents."""
 
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import count
 from typing import NamedTuple
 
@@ -49,8 +50,13 @@ class SuffixArray:
         self._tokens = np.insert(tokens, words.bounds[1:], np.arange(1, texts + 1))
         self.order = _sort_by_doubling(self._tokens)
 
-    def match(self, probes: Words) -> Iterator[Matches]:
-        """Binary-search every suffix of every probe, one word further at a time, for as long as any still occurs."""
+    def match(self, probes: Words, exhaustive_up_to: int) -> Iterator[Matches]:
+        """Binary-search every suffix of every probe, one word further at a time, for as long as any still occurs.
+
+        Beyond ``exhaustive_up_to`` words, a suffix is left once all its occurrences follow the word that it
+        follows in the probe. Whatever else it would match lies within a match of the suffix before it.
+        So no maximal match is lost, and a passage costs steps in proportion to its length, not its square.
+        """
         known = pc.index_in(probes.values, self._vocabulary)
         tokens = pc.fill_null(pc.add(known, self._first_word), _ABSENT).to_numpy()
         tokens = np.insert(tokens, probes.bounds[1:], _ABSENT)
@@ -59,12 +65,23 @@ class SuffixArray:
         for depth in count():
             low = self._first_from(tokens[starts + depth], depth, low, high)
             high = self._first_from(tokens[starts + depth] + 1, depth, low, high)
-            occurs = low < high
-            if not occurs.any():
+            kept = np.flatnonzero(low < high)
+            if depth >= exhaustive_up_to and len(kept):
+                kept = kept[~self._all_follow(tokens[starts[kept] - 1], low[kept], high[kept])]
+            if not len(kept):
                 return
-            starts, low, high = starts[occurs], low[occurs], high[occurs]
+            starts, low, high = starts[kept], low[kept], high[kept]
             yield Matches(depth + 1, starts, low, high)
 
+    @cached_property
+    def _runs(self) -> np.ndarray:
+        """Numbers the runs of suffixes in ``order`` that follow the same token."""
+        return np.cumsum(starts_run(self._tokens[self.order - 1]))
+
+    def _all_follow(self, token: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """For each range of ``order``, whether the token stands before all of its suffixes."""
+        return (self._runs[low] == self._runs[high - 1]) & (self._tokens[self.order[low] - 1] == token)
+
     def _first_from(self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """In each range of ``order``, the first suffix whose token at ``depth`` is at least the wanted one."""
         low, high = low.copy(), high.copy()

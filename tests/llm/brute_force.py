@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from os.path import commonprefix
 
 import numpy as np
 import xxhash
@@ -54,6 +55,23 @@ def contamination(texts: list[str | None], items: list[tuple], window: int) -> l
     return result
 
 
+def longest_matches(text: str | None, items: list[tuple], window: int) -> list[tuple[int, int, int, int]]:
+    """Start, length, item and start in the item of each longest match that does not lie within an earlier one."""
+    words, matches, reached = alphanumeric_words(text), [], 0
+    item_words = [(item_id, alphanumeric_words(item)) for item_id, item in sorted(items)]
+    for start in range(len(words)):
+        found = [
+            (length, item_id, place)
+            for item_id, item in item_words
+            for place in range(len(item))
+            if (length := len(commonprefix([words[start:], item[place:]]))) >= min(window, len(item))
+        ]
+        if found and start + (longest := max(found, key=lambda match: match[0]))[0] > reached:
+            matches.append((start, *longest))
+            reached = start + longest[0]
+    return matches
+
+
 def simhash(text: str | None, shingle_words: int = 4) -> int:
     words = spaced_words(text)
     starts = range(max(1, len(words) - shingle_words + 1) if words else 0)

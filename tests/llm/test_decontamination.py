@@ -3,10 +3,13 @@
 import hashlib
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.decontamination import remove_contaminated, with_benchmark_matches
+from tallyhouse.llm.suffix_array import SuffixArray
+from tallyhouse.llm.text import ALPHANUMERIC_WORD, split_words
 from tests.llm import brute_force
 from tests.llm.corpus import assert_columns_kept, documents, prose, table, with_clashing_columns
 from tests.support.tables import values
@@ -37,6 +40,24 @@ def test_texts_of_few_distinct_words_agree_with_brute_force_in_any_number_of_blo
     assert [row[1:] for row in found] == brute_force.contamination(texts, items, 5)
 
 
+@pytest.mark.parametrize("window", [1, 4])
+def test_overlapping_and_periodic_matches_are_located_as_by_brute_force(spark, window):
+    draw = Random(window)
+    texts = [" ".join(draw.choices("ab", k=draw.randint(0, 40))) for _ in range(60)] + ["a " * 30, "a b " * 20]
+    items = [*enumerate(text[-30:] for text in texts[:8]), (8, "a " * 12), (9, "b a " * 25)]
+    found = with_benchmark_matches(documents(spark, enumerate(texts)), table(spark, ITEMS, items), window).collect()
+    expected = [brute_force.longest_matches(row.text, items, window) for row in found]
+    assert [list(map(tuple, row.matches)) for row in found] == expected
+
+
+def test_a_long_passage_is_traced_by_one_suffix():
+    passage = prose(1, 3000)
+    index = SuffixArray(split_words(pa.array([f"before {passage}", f"{passage} after"]), ALPHANUMERIC_WORD))
+    steps = list(index.match(split_words(pa.array([passage]), ALPHANUMERIC_WORD), exhaustive_up_to=10))
+    assert len(steps[9].starts) == 2991 and steps[-1].length == 3000
+    assert all(step.starts.tolist() == [0] and step.high - step.low == 2 for step in steps[10:])
+
+
 def test_odd_rows_and_the_places_of_the_longest_matches(spark):
     words = prose(1, 30).split()
     items = [*[(7, " ".join(words))] * 2, (3, " ".join(words[:10])), (None, "No id"), (5, None), (6, "?")]
