@@ -10,6 +10,8 @@ _LEARNING_RATE = 0.2
 _RIDGE = 5.0
 # Without this, every tree would fence off the same few mislabelled rows, and their like would never be learned.
 _MIN_LEAF_ROWS = 10
+# Where one label is so rare that it could not fill this many such leaves, smaller ones are allowed.
+_LEAVES_PER_LABEL = 3
 
 
 class BoostedTrees(NamedTuple):
@@ -39,11 +41,12 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int, depth: int) -> B
     model = BoostedTrees(prior, np.zeros(inner, np.int64), np.zeros(inner), np.zeros((trees, 2**depth)))
 
     margins, row = np.full(len(labels), prior), np.arange(len(labels))
+    leaf_rows = np.clip(np.bincount(labels, minlength=2).min() // _LEAVES_PER_LABEL, 1, _MIN_LEAF_ROWS)
     for tree in range(trees):
         expected = 1 / (1 + np.exp(-margins))
         slope, curvature, node = labels - expected, expected * (1 - expected), np.zeros_like(row)
         for nodes in 2 ** np.arange(depth):
-            feature, last_bin = _best_splits(node * _BINS + bins, nodes, slope, curvature)
+            feature, last_bin = _best_splits(node * _BINS + bins, nodes, slope, curvature, leaf_rows)
             level = slice(nodes - 1, 2 * nodes - 1)
             model.features[tree, level], model.thresholds[tree, level] = feature, cuts[feature, last_bin]
             node = 2 * node + (bins[feature[node], row] > last_bin[node])
@@ -89,7 +92,7 @@ def _cut_points(values: np.ndarray) -> np.ndarray:
 
 
 def _best_splits(
-    cells: np.ndarray, nodes: int, slope: np.ndarray, curvature: np.ndarray
+    cells: np.ndarray, nodes: int, slope: np.ndarray, curvature: np.ndarray, leaf_rows: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per node, the feature and the last bin on the left of the split that gains most."""
 
@@ -100,7 +103,7 @@ def _best_splits(
     slopes, curvatures, rows = map(up_to_each_bin, (slope, curvature, None))
     left = slopes**2 / (curvatures + _RIDGE)
     right = (slopes[..., -1:] - slopes) ** 2 / (curvatures[..., -1:] - curvatures + _RIDGE)
-    is_allowed = np.minimum(rows, rows[..., -1:] - rows) >= _MIN_LEAF_ROWS
+    is_allowed = np.minimum(rows, rows[..., -1:] - rows) >= leaf_rows
     # Splitting after the last bin leaves the node whole.
     is_allowed[..., -1] = True
     return np.divmod(np.where(is_allowed, left + right, -np.inf).reshape(nodes, -1).argmax(axis=1), _BINS)

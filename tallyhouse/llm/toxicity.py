@@ -17,16 +17,11 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.boosting import BoostedTrees, Calibration, fit_isotonic, fit_trees
 from tallyhouse.llm.shingles import smallest_shingle_hashes
 from tallyhouse.llm.text import map_texts
-from tallyhouse.llm.toxicity_features import INSULTS, STEM_MARK, Lexicons, dense_features, distinct_terms
+from tallyhouse.llm.toxicity_features import Lexicons, dense_features
+from tallyhouse.llm.toxicity_lexicons import FOLDS, TermCounts
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.storage.scratch import materialize
 
-FOLDS = 5
-# For each of these log-likelihood ratios, the terms that reach it form a lexicon, and so do the stems.
-EVIDENCE_LEVELS = (3.5, 7.0, 14.0)
-# The ratio weighs a term that multiplies the odds of toxicity by this against one that says nothing.
-_TOXIC_TERM_ODDS = 150
-
 
 class ToxicityModel(NamedTuple):
     """What turns a text into a probability."""
@@ -56,7 +51,7 @@ def fit_toxicity_model(
     copied text would fill the lexicons. With no labelled document, every score is 0.
     """
     sample = _training_sample(docs, labels, max_documents)
-    counts = _TermCounts.of(sample, max_terms)
+    counts = TermCounts.of(sample, max_terms)
 
     def features_of_fold(fold: int) -> DataFrame:
         features = map_texts(F.col("text"), partial(_feature_lists, counts.lexicons(without=fold)), "array<double>")
@@ -87,42 +82,6 @@ def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
     return docs.where(toxicity(F.col("text"), model) < threshold)
 
 
-class _TermCounts(NamedTuple):
-    """How many documents hold each term, and how many there are, by label and fold."""
-
-    terms: np.ndarray
-    holding: np.ndarray
-    documents: np.ndarray
-
-    @classmethod
-    def of(cls, sample: DataFrame, max_terms: int) -> "_TermCounts":
-        def by_fold(label: int) -> Column:
-            return F.array(*(F.expr(f"count_if(fold = {fold} AND toxic = {label})") for fold in range(FOLDS)))
-
-        term = F.explode(map_texts(F.col("text"), distinct_terms, "array<string>")).alias("term")
-        tallies = [by_fold(0).alias("in_clean"), by_fold(1).alias("in_toxic")]
-        lead = F.expr("sum(2 * toxic - 1) AS lead")
-        counted = sample.select("fold", "toxic", term).groupBy("term").agg(*tallies, lead)
-        # No fold's lexicon may depend on that fold's labels, so the worst fold is not held against a term.
-        promising = counted.withColumn("lead", F.expr("lead + array_max(in_clean)")).where("lead > 1 AND term != ''")
-        table = promising.orderBy(F.desc("lead"), "term").limit(max_terms).toArrow()
-        holding = np.stack([table[name].combine_chunks().flatten().to_numpy() for name in ("in_clean", "in_toxic")])
-        return cls(table["term"].to_numpy(), holding.reshape(2, -1, FOLDS), np.array(sample.agg(*tallies).first()[:]))
-
-    def lexicons(self, without: int | None = None) -> Lexicons:
-        """The fixed lexicon and the learned ones, from all folds or from all but one."""
-        folds = [fold for fold in range(FOLDS) if fold != without]
-        clean, toxic = self.holding[..., folds].sum(axis=-1)
-        all_clean, all_toxic = self.documents[:, folds].sum(axis=-1) + 1
-        odds = all_toxic / all_clean
-        cost_per_document = np.log((1 + _TOXIC_TERM_ODDS * odds) / (1 + odds))
-        evidence = toxic * np.log(_TOXIC_TERM_ODDS) - (toxic + clean) * cost_per_document
-        learned = [self.terms[(evidence >= level) & (toxic > clean + 1)] for level in EVIDENCE_LEVELS]
-        terms = [[term for term in lexicon if not term.endswith(STEM_MARK)] for lexicon in learned]
-        stems = [[term for term in lexicon if term.endswith(STEM_MARK)] for lexicon in learned]
-        return Lexicons([INSULTS, *terms], stems)
-
-
 def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     usable = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     once = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))

@@ -1,13 +1,14 @@
 """The dense features by which a text's toxicity is judged."""
 
 import string
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.arrays import owners, starts_run
+from tallyhouse.llm.arrays import owners, run_lengths, starts_run
 from tallyhouse.llm.text import SPACED_WORD, flat_bytes, followed_by, from_flat_bytes, is_any_of, split_words
 
 # Common English insults, known before any training. Other languages' terms are learned from the labels.
@@ -24,25 +25,21 @@ LOOKALIKES = (b"013457@$!", b"oieastasi")
 
 # A second-person word is near a lexicon term up to this many words away.
 NEAR_WORDS = 5
-# A term's stem, which stands for all its inflections, is so many of its letters and this mark.
-STEM_LETTERS, STEM_MARK = 5, "-"
+# A stem, which stands for all inflections, is so many of a term's first letters and this mark. Languages differ in
+# where their endings begin, so the labels choose among the lengths.
+STEM_LETTERS, STEM_MARK = (4, 5, 6, 7), "-"
 
 _DISGUISED = r"\pL[0-9@$!*._]+\pL"
 
-
-class Lexicons(NamedTuple):
-    """Lists of terms, and lists of stems. Each list gives features of its own."""
-
-    terms: list[list[str]]
-    stems: list[list[str]]
+# Lists of terms and stems. Each list gives features of its own.
+Lexicons = Sequence[Sequence[str]]
 
 
 class Terms(NamedTuple):
-    """The distinct ``spellings`` in some texts, with term and stem; per word, ``which`` one it is and its ``text``."""
+    """The distinct ``spellings`` in some texts, and their ``terms``; per word, ``which`` one it is and its ``text``."""
 
     spellings: pa.Array
     terms: pa.Array
-    stems: pa.Array
     which: np.ndarray
     text: np.ndarray
 
@@ -56,32 +53,49 @@ class Terms(NamedTuple):
         letters = np.frombuffer(data.tobytes().translate(bytes.maketrans(*LOOKALIKES)), np.uint8)
         marks = _places(letters, string.punctuation)
         terms = from_flat_bytes(np.delete(letters, marks), bounds - np.searchsorted(marks, bounds), pa.large_string())
-        stems = followed_by(pc.utf8_slice_codeunits(terms, 0, STEM_LETTERS), STEM_MARK.encode())
-        return cls(encoded.dictionary, terms, stems, encoded.indices.to_numpy().astype(np.intp), owners(words.counts))
+        return cls(encoded.dictionary, terms, encoded.indices.to_numpy().astype(np.intp), owners(words.counts))
+
+    def with_stems(self) -> tuple[pa.Array, np.ndarray]:
+        """All distinct terms and stems, and per spelling a column with the numbers of its term and its stems.
+
+        The number is -1 where the term has fewer letters than the stem needs.
+        """
+        forms, length = [self.terms], pc.utf8_length(self.terms)
+        for letters in STEM_LETTERS:
+            stems = followed_by(pc.utf8_slice_codeunits(self.terms, 0, letters), STEM_MARK.encode())
+            forms.append(pc.if_else(pc.less(length, letters), None, stems))
+        encoded = pa.concat_arrays(forms).dictionary_encode()
+        return encoded.dictionary, pc.fill_null(encoded.indices, -1).to_numpy().reshape(len(forms), -1)
 
-    def where(self, holds: pa.Array) -> np.ndarray:
+    def where(self, holds: pa.Array | np.ndarray) -> np.ndarray:
         """The places of the words for whose spelling a condition holds."""
-        return np.flatnonzero(holds.to_numpy(zero_copy_only=False)[self.which])
+        return np.flatnonzero(np.asarray(holds)[self.which])
 
 
 def distinct_terms(texts: pa.Array) -> pa.Array:
-    """The list of each text's terms and stems, each once."""
+    """The list of each text's terms and stems, each once: the ``term``, and in how many ``forms`` the text has it."""
     words = Terms.of(texts)
-    terms = pa.concat_arrays([words.terms, words.stems]).cast(pa.string()).dictionary_encode()
-    pairs = np.sort(words.text * len(terms) + terms.indices.to_numpy().reshape(2, -1)[:, words.which], axis=None)
-    text, term = np.divmod(pairs[starts_run(pairs)], len(terms))
-    return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), terms.dictionary.take(term))
+    names, numbers = words.with_stems()
+    spelling_of = np.zeros(len(names), np.intp)
+    spelling_of[numbers[0]] = np.arange(len(words.terms))
+
+    text, term, _ = _tally(words.text, numbers[0, words.which])
+    held = numbers[:, spelling_of[term]]
+    text, name, forms = _tally(np.broadcast_to(text, held.shape)[held >= 0], held[held >= 0])
+    entries = pa.StructArray.from_arrays([names.cast(pa.string()).take(name), pa.array(forms)], ["term", "forms"])
+    return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), entries)
 
 
 def dense_features(texts: pa.Array, lexicons: Lexicons) -> np.ndarray:
     """One row per text, all zeros for an empty one.
 
-    The columns: hits and density of each lexicon; density of second-person words, of hits near one,
-    and the closeness of the nearest pair; shares of words in capitals, of disguised words and of
+    The columns: hits, density and distinct terms of each lexicon; density of second-person words, of hits
+    near one, and the closeness of the nearest pair; shares of words in capitals, of disguised words and of
     disguised hits; shares of bytes that are capitals, ``!``, ``?`` and punctuation; the number of words.
     """
     words, (data, bounds) = Terms.of(texts), flat_bytes(texts)
     word_counts = np.bincount(words.text, minlength=len(texts))
+    names, numbers = words.with_stems()
 
     def count(places: np.ndarray) -> np.ndarray:
         return np.bincount(words.text[places], minlength=len(texts))
@@ -89,22 +103,25 @@ def dense_features(texts: pa.Array, lexicons: Lexicons) -> np.ndarray:
     def density(places: np.ndarray) -> np.ndarray:
         return count(places) / np.maximum(word_counts, 1)
 
+    def variety(places: np.ndarray) -> np.ndarray:
+        return np.bincount(_tally(words.text[places], numbers[0, words.which[places]])[0], minlength=len(texts))
+
     def share_of_bytes(characters: str) -> np.ndarray:
         return np.diff(np.searchsorted(_places(data, characters), bounds)) / np.maximum(np.diff(bounds), 1)
 
-    def listed(forms: pa.Array, lexicon: list[str]) -> np.ndarray:
-        return words.where(pc.is_in(forms, pa.array(lexicon, forms.type)))
+    def listed(lexicon: Sequence[str]) -> np.ndarray:
+        is_listed = np.append(pc.is_in(names, pa.array(lexicon, names.type)), False)
+        return words.where(is_listed[numbers].any(axis=0))
 
-    hits_by_lexicon = [listed(words.terms, lexicon) for lexicon in lexicons.terms]
-    hits_by_lexicon += [listed(words.stems, lexicon) for lexicon in lexicons.stems]
-    hits, addressing = np.unique(np.concatenate(hits_by_lexicon)), listed(words.terms, SECOND_PERSON)
+    hits_by_lexicon = list(map(listed, lexicons))
+    hits, addressing = np.unique(np.concatenate(hits_by_lexicon)), listed(SECOND_PERSON)
     distances, closeness = _distances(hits, addressing, words.text), np.zeros(len(texts))
     np.maximum.at(closeness, words.text[hits], 1 / (1 + distances))
     in_capitals = pc.and_(pc.utf8_is_upper(words.spellings), pc.greater(pc.utf8_length(words.terms), 1))
     disguised = words.where(pc.match_substring_regex(words.spellings, _DISGUISED))
     return np.column_stack(
         [
-            *(measure(places) for places in hits_by_lexicon for measure in (count, density)),
+            *(measure(places) for places in hits_by_lexicon for measure in (count, density, variety)),
             density(addressing),
             density(hits[distances <= NEAR_WORDS]),
             closeness,
@@ -117,6 +134,13 @@ def dense_features(texts: pa.Array, lexicons: Lexicons) -> np.ndarray:
     )
 
 
+def _tally(text: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of text and term, in order, and how often each occurs."""
+    width = int(term.max(initial=0)) + 1
+    pairs = np.sort(text * width + term)
+    return *np.divmod(pairs[starts_run(pairs)], width), run_lengths(pairs)
+
+
 def _places(data: np.ndarray, characters: str) -> np.ndarray:
     return np.flatnonzero(is_any_of(data, characters))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import queries
 from tallyhouse.llm.boosting import fit_isotonic, fit_trees
 from tallyhouse.llm.toxicity import fit_toxicity_model, remove_toxic, toxicity
-from tallyhouse.llm.toxicity_features import Lexicons, dense_features
+from tallyhouse.llm.toxicity_features import INSULTS, dense_features, distinct_terms
 from tests.llm.corpus import assert_columns_kept, documents, prose, table, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
@@ -48,7 +48,7 @@ def test_odd_rows_are_scored_by_their_whole_text_and_keep_their_columns(spark, m
 
 
 def test_near_copies_do_not_put_their_words_into_the_strongest_lexicon(model):
-    assert sorted(model.lexicons.terms[-1]) == ["grubnik", "snarfle", "zorblax"]
+    assert model.lexicons[-1] == sorted([*INSULTS, "grubnik", "snarfle", "zorblax"])
 
 
 def test_without_labels_every_score_is_zero(spark):
@@ -58,9 +58,35 @@ def test_without_labels_every_score_is_zero(spark):
 
 
 def test_features_of_a_short_text():
-    features = dense_features(pa.array(["YOU are an 1d10t!", "", "idiot"]), Lexicons([["idiot"]], []))
-    expected = [1, 1 / 4, 1 / 4, 1 / 4, 1 / 4, 1 / 4, 1 / 4, 1 / 4, 3 / 17, 1 / 17, 0, 1 / 17, 4]
-    assert features.tolist() == [pytest.approx(expected), [0] * 13, [1, 1, *[0] * 10, 1]]
+    features = dense_features(pa.array(["YOU are an 1d10t!", "", "idiot"]), [["idiot"]])
+    expected = [1, 1 / 4, 1, 1 / 4, 1 / 4, 1 / 4, 1 / 4, 1 / 4, 1 / 4, 3 / 17, 1 / 17, 0, 1 / 17, 4]
+    assert features.tolist() == [pytest.approx(expected), [0] * 14, [1, 1, 1, *[0] * 10, 1]]
+
+
+def test_a_stem_stands_for_all_its_forms():
+    texts = pa.array(["Zorbla zorbla zorbl ah", ""])
+    listed = [{entry["term"]: entry["forms"] for entry in entries} for entries in distinct_terms(texts).to_pylist()]
+    assert listed == [{"zorbla": 1, "zorbl": 1, "ah": 1, "zorb-": 2, "zorbl-": 2, "zorbla-": 1}, {}]
+    assert distinct_terms(texts[1:]).to_pylist() == [[]]
+    assert dense_features(texts, [["zorbl-"]])[0, :3].tolist() == [3, 3 / 4, 2]
+
+
+def test_a_few_examples_teach_the_insults_of_another_language(spark):
+    def foreign(seed: int) -> str:
+        return f"{prose(seed, 40)} " + " ".join(f"zorbl{ending}" for ending in prose(-seed, 3).split())
+
+    texts = [*map(foreign, range(1, 6)), *(f"{prose(n, 40)} stupid pathetic moron" for n in range(6, 30))]
+    rows = [(n, texts[n] if n < len(texts) else prose(100 + n, 43), int(n < len(texts))) for n in range(300)]
+    labelled = table(spark, "doc_id long, text string, toxic int", rows)
+    model = fit_toxicity_model(labelled.drop("toxic"), labelled.drop("text"))
+    assert min(model.scores(pa.array(map(foreign, range(1000, 1020)))).to_pylist()) >= 0.5
+    assert max(model.scores(pa.array(prose(n, 43) for n in range(1000, 1020))).to_pylist()) < 0.5
+
+
+def test_trees_single_out_a_label_of_few_rows():
+    labels = (np.arange(60) < 7).astype(int)
+    rows = labels[:, None].astype(float)
+    assert ((fit_trees(rows, labels, trees=50, depth=3).margins(rows) > 0) == labels).all()
 
 
 def test_trees_learn_an_interaction():
