@@ -67,14 +67,17 @@ def remove_near_duplicates(
     """One row, with all its columns, of each of the ``near_duplicate_groups``.
 
     It is the one with the smallest id, null last. Hashes of the text and the other columns break ties.
+    The rows are shuffled once, and a task sends on only one of the repeats of a row that it sees.
     """
 
     def identity(text_hash: Column) -> Column:
-        return F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", text_hash.alias("text_hash"))
+        # Spark would cast a struct for the join, and then shuffle the rows again after the window.
+        return F.concat_ws(" ", text_hash, "doc_id")
 
     key, place = spare_name(docs, "identity"), spare_name(docs, "place")
     groups = _grouped(docs, shingle_words, max_distance, shard_size).groupBy("group")
-    keepers = groups.agg(F.min(identity(F.col("text_hash"))).alias(key)).select(key)
+    firsts = groups.agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")).select("first.*")
+    keepers = firsts.select(identity(F.col("text_hash")).alias(key))
 
     other_columns = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
     keyed = docs.withColumns({key: identity(F.xxhash64("text")), place: other_columns})

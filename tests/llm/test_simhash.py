@@ -1,5 +1,6 @@
 """SimHash groups are the connected components of all pairs within the bit distance."""
 
+import re
 from random import Random
 
 import numpy as np
@@ -10,7 +11,7 @@ from tallyhouse.llm.bk_tree import Forest
 from tallyhouse.llm.simhash import block_masks, near_duplicate_groups, remove_near_duplicates, spanning_links
 from tests.llm import brute_force
 from tests.llm.corpus import assert_columns_kept, documents, prose, table, with_clashing_columns
-from tests.support.tables import values
+from tests.support.tables import settings, values
 
 LONG = prose(1, 50_000)
 ODD_ROWS = [
@@ -58,6 +59,13 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_columns_kept(kept)
 
 
+def test_removal_shuffles_the_texts_once(spark, tmp_path, capsys):
+    documents(spark, ODD_ROWS[:6]).write.parquet(str(tmp_path / "docs"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        remove_near_duplicates(spark.read.parquet(str(tmp_path / "docs"))).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", capsys.readouterr().out)) == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
