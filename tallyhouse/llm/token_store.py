@@ -1,7 +1,7 @@
 """A corpus as entropy-coded token ids, in files that can be decoded in parallel::
 
-    manifest.json   the shared frequency table and the tokens of each shard; written last
-    blocks/         one Parquet file per shard, with one row per block
+    manifest.json   the shared frequency table, the blocks' folder and the tokens of each shard; written last
+    blocks-4f2a/    one Parquet file per shard, with one row per block
 
 A row holds a block in the format of ``rans``, its ``shard`` and token ``offset`` within that, and the ids
 and lengths of its documents. Parquet is only the envelope: it brings Spark's commit protocol, so a
@@ -25,9 +25,9 @@ from tallyhouse.llm.text import flat_bytes, from_flat_bytes
 from tallyhouse.llm.tokenizing import Tokenization
 from tallyhouse.storage.folder import Folder
 
-FORMAT = "rans-1"
+FORMAT = "rans-2"
 
-_MANIFEST, _BLOCKS = "manifest.json", "blocks"
+_MANIFEST = "manifest.json"
 _BLOCK_SCHEMA = "shard int, offset long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, block binary"
 _COUNTED_AT_ONCE = 2**20
 
@@ -44,7 +44,7 @@ class TokenStore:
             raise ValueError(f"{location} has the unknown format {manifest['format']}")
         self._frequencies = np.array(manifest["frequencies"])
         self._shard_starts = bounds_of(manifest["shard_tokens"])
-        self._blocks = spark.read.schema(_BLOCK_SCHEMA).parquet(folder.path(_BLOCKS))
+        self._blocks = spark.read.schema(_BLOCK_SCHEMA).parquet(folder.path(manifest["blocks"]))
 
     @property
     def n_tokens(self) -> int:
@@ -67,6 +67,12 @@ class TokenStore:
         return blocks.mapInArrow(decode, "start long, ids binary")
 
 
+def require_no_store(spark: SparkSession, location: str) -> None:
+    """Raise if the folder holds a finished store. What a stopped write has left there is no obstacle."""
+    if Folder(spark, location).exists(_MANIFEST):
+        raise FileExistsError(f"{location} already holds a token store")
+
+
 def write_token_store(
     docs: DataFrame,
     location: str,
@@ -80,13 +86,12 @@ def write_token_store(
     Shards hold about ``shard_tokens`` ids. A block holds whole documents of up to ``block_tokens`` ids
     together, or one longer document. Null and empty texts are just the end id. Every row is written,
     also a repeated one; rows without an id come last, and rows that share one are ordered by a hash
-    of their text. Other columns are ignored, and an empty table gives a valid, empty store. An
-    existing store is never overwritten.
+    of their text. Other columns are ignored, and an empty table gives a valid, empty store. A
+    finished store is never overwritten, and a write that was stopped can be started again.
     """
     spark = docs.sparkSession
+    require_no_store(spark, location)
     folder, tokenization = Folder(spark, location), Tokenization(spark, tokenizer_file, end_id)
-    if folder.exists(_BLOCKS):
-        raise FileExistsError(f"{location} already holds token blocks")
     # The row number lets even the copies of one row spread over several shards.
     columns = [F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("row")]
     encoded = docs.select(F.col("doc_id").cast("long"), *columns, tokenization.ids(F.col("text")).alias("ids"))
@@ -99,13 +104,14 @@ def write_token_store(
     ordered = shards.sortWithinPartitions(*order).select(F.spark_partition_id().alias("shard"), "doc_id", "ids")
     encode = partial(_encode_blocks, frequencies, tokenization.id_type, block_tokens)
     writer = ordered.mapInArrow(encode, _BLOCK_SCHEMA).write.options(**LARGE_ROW_OPTIONS)
-    writer.parquet(folder.path(_BLOCKS), compression="none")
+    blocks = folder.fresh_name("blocks-")
+    writer.parquet(folder.path(blocks), compression="none")
 
-    written = spark.read.schema(_BLOCK_SCHEMA).parquet(folder.path(_BLOCKS))
+    written = spark.read.schema(_BLOCK_SCHEMA).parquet(folder.path(blocks))
     sizes = dict(written.groupBy("shard").sum("n_tokens").collect())
     in_order = [sizes.get(shard, 0) for shard in range(max(sizes, default=-1) + 1)]
-    manifest = {"format": FORMAT, "end_id": end_id, "frequencies": frequencies.tolist(), "shard_tokens": in_order}
-    folder.publish_json(_MANIFEST, manifest)
+    coding = {"format": FORMAT, "end_id": end_id, "frequencies": frequencies.tolist()}
+    folder.publish_json(_MANIFEST, coding | {"blocks": blocks, "shard_tokens": in_order})
     return TokenStore(spark, location)
 
 

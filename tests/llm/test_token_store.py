@@ -2,6 +2,7 @@
 
 import zlib
 from itertools import accumulate
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,9 @@ from tokenizers import Tokenizer
 from tallyhouse.llm import queries, recipe, tokenizing
 from tallyhouse.llm.rans import Coder, scaled_frequencies
 from tallyhouse.llm.token_store import TokenStore, write_token_store
+from tallyhouse.storage.folder import Folder
 from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.support.faults import Stopped
 from tests.support.tables import values
 
 
@@ -58,6 +61,13 @@ def test_an_empty_table_gives_an_empty_store_but_an_unfinished_one_is_refused(sp
     assert (store.n_tokens, store.documents().collect()) == (0, [])
 
 
+def test_a_stopped_write_can_be_repeated_and_leaves_no_ids_in_the_store(spark, tmp_path, ids_of):
+    with patch.object(Folder, "publish_json", side_effect=Stopped), pytest.raises(Stopped):
+        write_token_store(documents(spark, [(1, "the first try")]), str(tmp_path), recipe.tokenizer_file(), 1)
+    store = write_token_store(documents(spark, [(2, "once more")]), str(tmp_path), recipe.tokenizer_file(), 1)
+    assert values(store.documents().select("doc_id", "ids")) == [(2, ids_of("once more").tobytes())]
+
+
 @settings(database=None, deadline=None)
 @given(texts=st.lists(st.text("aAsΣİé\u0301'.,!7 \t\n\x0b\x1c\u00a0\U0001f600", max_size=30), min_size=1, max_size=5))
 def test_encoding_word_by_word_equals_encoding_whole(encoder, ids_of, texts):
