@@ -34,6 +34,16 @@ URL_RULES = (
 QUERY_EVERY, NEIGHBOURS = 20, 20
 
 
+def selection_settings() -> dict[str, object]:
+    """The settings that decide which rows the pipeline keeps. A run reuses stored stages only if they are the same."""
+    return {
+        "toxicity": TOXICITY_THRESHOLD,
+        "near_duplicates": (SHINGLE_WORDS, MAX_BIT_DISTANCE),
+        "benchmark": BENCHMARK_WINDOW,
+        "mix": (SOURCE_WEIGHTS, MIX_SHARE, MAX_EPOCHS),
+    }
+
+
 def tokenizer_file(folder: str | None = None) -> Path:
     """The tokenizer's file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
