@@ -4,8 +4,15 @@ A stage takes the session, the documents that the stage before it kept, and the
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given,
 whatever their names. Every stage reads whole texts, treats a null text as an empty one, and turns an
 empty table into an empty table. The settings are those of ``tallyhouse.llm.recipe``.
+
+    spark-submit corpus_pipeline.py /data/corpus /data/tokens --work /data/stages
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +20,13 @@ from tallyhouse.llm import recipe
 from tallyhouse.llm.decontamination import remove_contaminated
 from tallyhouse.llm.mixing import mix, repeating_weights
 from tallyhouse.llm.simhash import remove_near_duplicates
+from tallyhouse.llm.stage_outputs import StageOutputs
 from tallyhouse.llm.tables import is_held_out, read_table
-from tallyhouse.llm.token_store import write_token_store
+from tallyhouse.llm.token_store import TokenStore, require_no_store, write_token_store
 from tallyhouse.llm.toxicity import fit_toxicity_model, remove_toxic
-from tallyhouse.storage.scratch import materialize, scratch_folder
+from tallyhouse.session import create_session
+from tallyhouse.storage.folder import Folder
+from tallyhouse.storage.scratch import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,13 +71,43 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, store: str | None = None, work: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents; ``store`` is where the last one leaves its files.
 
     Each stage's rows are written to the shared folder as Parquet, and the next reads them from there.
+    If ``work`` names a folder they are kept in that, and a run that is started again with the same
+    tables and settings skips the stages that have finished.
     """
+    if store:
+        require_no_store(spark, store)
+    outputs = StageOutputs.lasting(spark, work, _made_from(spark, sf_dir)) if work else StageOutputs.temporary(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = outputs.once(name, partial(stage, spark, docs, sf_dir))
     _, last_stage = STAGES[-1]
     return last_stage(spark, docs, sf_dir, store)
+
+
+def _made_from(spark: SparkSession, sf_dir: str) -> dict[str, object]:
+    corpus = Folder(spark, sf_dir)
+    tables = [corpus.stamp(f"{name}.parquet") for name in ("documents", "labels", "benchmark")]
+    return {"tables": tables, "stages": [name for name, _ in STAGES], "settings": recipe.selection_settings()}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, logging how many rows each stage keeps."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and mix a corpus, and write its token ids.")
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("store", help="the folder for the token store")
+    parser.add_argument("--work", help="keep each stage's rows here, so that a stopped run can be resumed")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
+
+    spark = create_session()
+    run(spark, options.corpus, options.store, options.work)
+    print(f"{TokenStore(spark, options.store).n_tokens} tokens in {options.store}")
+
+
+if __name__ == "__main__":
+    main()
