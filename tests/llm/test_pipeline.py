@@ -1,5 +1,7 @@
 """Each stage's decisions reach the token store. The corpus, its insults and its benchmark are made up for the tests."""
 
+from unittest.mock import Mock, patch
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -9,6 +11,7 @@ from tallyhouse.llm import recipe
 from tallyhouse.llm.token_store import TokenStore
 from tallyhouse.storage.scratch import materialize
 from tests.llm.corpus import assert_columns_kept, documents, prose, table, with_clashing_columns
+from tests.support.faults import Stopped
 
 CLEAN = {n: prose(n, 60) for n in range(100)} | {100: prose(100, 30_000), 101: None, None: prose(102, 60)}
 TOXIC = {n: f"{prose(n, 30)} you stupid idiot {prose(-n, 30)}" for n in range(200, 240)}
@@ -49,6 +52,21 @@ def test_the_whole_run_stores_the_mix_of_the_clean_documents(spark, folder, tmp_
     assert TokenStore(spark, str(tmp_path)).n_tokens == sum(row.n_tokens for row in rows)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, capsys):
+    store = str(tmp_path / "tokens")
+    command = [folder, store, "--work", str(tmp_path / "stages")]
+    with patch.object(corpus_pipeline, "mix", side_effect=Stopped), pytest.raises(Stopped):
+        corpus_pipeline.main(command)
+    finished = ("fit_toxicity_model", "remove_near_duplicates", "remove_contaminated")
+    with patch.multiple(corpus_pipeline, **dict.fromkeys(finished, Mock(side_effect=AssertionError))):
+        corpus_pipeline.main(command)
+        with pytest.raises(FileExistsError):
+            corpus_pipeline.run(spark, folder, store)
+    written = TokenStore(spark, store)
+    assert {row.doc_id for row in written.documents().collect()} == set(CLEAN)
+    assert capsys.readouterr().out == f"{written.n_tokens} tokens in {store}\n"
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_turns_an_empty_table_into_an_empty_one(spark, folder, name, stage):
     assert stage(spark, materialize(documents(spark, []), name), folder).collect() == []
