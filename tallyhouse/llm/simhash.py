@@ -5,9 +5,11 @@ a large part of it. But if fingerprints are cut into blocks, two that differ in
 but ``k`` blocks. So there is a small tree for each choice of blocks and their content, and a
 fingerprint searches only the trees that it belongs to. No link is missed.
 
-Trees are packed into shards. A shard that a large group of near copies overfills is cut into parts,
-and each part's trees are sent to the tasks of the other parts as well. A task reduces the links that
-it finds to one per fingerprint, and these are joined into connected components.
+Trees are packed into shards, and a shard that a crowd of near copies overfills is cut into parts.
+Every fingerprint searches its own part. A task reduces the links that it finds to one per fingerprint,
+and these are joined into connected components. That already connects nearly all of a crowd, and more
+links within a component would add nothing. So only the *strays*, which are outside the largest
+component of their tree, go on to search the other parts.
 """
 
 import math
@@ -17,7 +19,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import owners
@@ -32,7 +34,8 @@ from tallyhouse.storage.scratch import materialize
 # unless that would put each fingerprint into more trees than the second number.
 _TREE_SIZE, _MAX_TREES_PER_FINGERPRINT = 512, 128
 
-_PART_SCHEMA = "shard long, part long, keys binary, values binary, edges binary, probe_keys binary, probes binary"
+_PROBE_SCHEMA = "shard long, part long, probe_keys binary, probes binary"
+_PART_SCHEMA = f"{_PROBE_SCHEMA}, keys binary, values binary, edges binary"
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
@@ -99,16 +102,23 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, shard_size: int)
     shards = max(1, math.ceil(2 * count * len(masks) / shard_size))
     keys = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
     entries = distinct.withColumn("key", F.explode(keys)).withColumn("shard", F.pmod("key", shards))
-    sizes = materialize(entries.groupBy("shard").agg(F.ceil(F.count("*") / shard_size).alias("parts")), "shards")
-    dealt = attach(entries, sizes, shard=F.col("shard")).withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
-    parts = dealt.drop("parts").groupBy("shard", "part").applyInArrow(_build_part, _PART_SCHEMA)
-    parts = materialize_large_rows(parts, "bk-trees")
+    parts = materialize_large_rows(_by_part(entries, shard_size).applyInArrow(_build_part, _PART_SCHEMA), "bk-trees")
+
+    def search(probes: DataFrame, searched_part: str) -> DataFrame:
+        sent = probes.selectExpr("shard", "part AS origin", f"{searched_part} AS part", "probe_keys", "probes")
+        # Spark broadcasts the trees if their stored size is below its threshold, and shuffles them if not.
+        searches = sent.join(parts.select("shard", "part", *Forest._fields), ["shard", "part"])
+        spread = searches.repartition("shard", "part", "origin")
+        return spread.mapInArrow(partial(_search_parts, max_distance), "left long, right long")
 
-    # Spark broadcasts the trees if their stored size is below its threshold, and shuffles them if not.
-    trees = parts.select("shard", "part", *Forest._fields)
-    probes = parts.selectExpr("shard", "explode(sequence(0, part)) AS part", "part AS origin", "probe_keys", "probes")
-    searches = probes.join(trees, ["shard", "part"]).repartition("shard", "part", "origin")
-    return searches.mapInArrow(partial(_search_parts, max_distance), "left long, right long")
+    links = search(parts, "part")
+    if parts.where("part > 0").isEmpty():
+        return links
+    cut_shards = materialize(parts.where("part > 0").groupBy("shard").agg(F.max("part").alias("last_part")), "shards")
+    components = materialize(connected_components(links, "left", "right"), "components")
+    strays = materialize(_strays(entries.join(cut_shards, "shard", "left_semi"), components), "strays")
+    probes = _by_part(strays, shard_size).applyInArrow(_pack_probes, _PROBE_SCHEMA).join(cut_shards, "shard")
+    return search(probes, "explode(sequence(0, last_part))").union(components.select("node", "component"))
 
 
 def block_masks(fingerprints: int, max_distance: int) -> list[int]:
@@ -129,10 +139,30 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, shard_size:
     hashes = [F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")]
     rows = materialize(docs.select("doc_id", *hashes), "fingerprints")
     components = connected_components(spanning_links(rows, max_distance, shard_size), "left", "right")
+    return _with_group(rows, components)
+
+
+def _with_group(rows: DataFrame, components: DataFrame) -> DataFrame:
     located = attach(rows, components, node=F.col("fingerprint"))
     return located.withColumn("group", F.coalesce("component", "fingerprint")).drop("component")
 
 
+def _by_part(entries: DataFrame, shard_size: int) -> GroupedData:
+    """The entries by ``shard`` and ``part``, a hash dealing each shard into parts of at most about ``shard_size``."""
+    sizes = materialize(entries.groupBy("shard").agg(F.ceil(F.count("*") / shard_size).alias("parts")), "shards")
+    # With the key in the hash, each tree of a crowd is cut differently, and its parts tie those of the others together.
+    part = F.pmod(F.xxhash64("key", "fingerprint"), "parts")
+    return attach(entries, sizes, shard=F.col("shard")).withColumn("part", part).drop("parts").groupBy("shard", "part")
+
+
+def _strays(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """The entries outside the largest component of their key. A link between two components has one at an end."""
+    members = _with_group(entries, components)
+    sizes = members.groupBy("key", "group").count()
+    largest = sizes.groupBy("key").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
+    return attach(members, largest, key=F.col("key")).where("group != largest").select(entries.columns)
+
+
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     hashes, counts = shingle_hashes(texts, shingle_words)
     # Counting the values of each byte takes an eighth of the steps of counting each bit.
@@ -142,10 +172,17 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     return pa.array(np.packbits(2 * np.hstack(ones) > counts[:, None]).view(np.int64))
 
 
+def _probes(entries: pa.Table) -> dict[str, np.ndarray]:
+    return {"probe_keys": entries["key"].to_numpy(), "probes": entries["fingerprint"].to_numpy().view(np.uint64)}
+
+
+def _pack_probes(entries: pa.Table) -> pa.Table:
+    return packed_row(entries.select(["shard", "part"]), _probes(entries))
+
+
 def _build_part(entries: pa.Table) -> pa.Table:
-    keys, values = entries["key"].to_numpy(), entries["fingerprint"].to_numpy().view(np.uint64)
-    arrays = Forest.build(keys, values)._asdict() | {"probe_keys": keys, "probes": values}
-    return packed_row(entries.select(["shard", "part"]), arrays)
+    probes = _probes(entries)
+    return packed_row(entries.select(["shard", "part"]), probes | Forest.build(*probes.values())._asdict())
 
 
 def _search_parts(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,6 +44,26 @@ def test_a_crowd_of_near_copies_is_cut_into_parts_without_losing_a_link(spark):
     assert brute_force.components(signed, links) == brute_force.hamming_components({it: it for it in signed}, 4)
 
 
+def test_a_connected_crowd_does_not_search_all_of_its_parts(spark):
+    crowd = range(2**11)
+    links = values(spanning_links(table(spark, "fingerprint long", zip(crowd)), 4, shard_size=128))
+    assert set(brute_force.components(set(crowd), links).values()) == {0}
+    assert len(links) < 2 * len(crowd)
+
+
+def test_chains_in_one_crowded_tree_are_linked_across_its_parts(spark):
+    # Each step changes a bit in every block but the first, so only that block's tree can find it.
+    draw, prints = Random(1), set()
+    for _ in range(20):
+        value = draw.getrandbits(60) & ~block_masks(0, 4)[0]
+        for _ in range(15):
+            value ^= sum(1 << draw.randrange(block, 60, 5) for block in range(1, 5))
+            prints.add(value)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        links = values(spanning_links(table(spark, "fingerprint long", zip(prints)), 4, shard_size=40))
+    assert brute_force.components(prints, links) == brute_force.hamming_components({it: it for it in prints}, 4)
+
+
 def test_odd_rows_all_get_a_group(spark):
     found = near_duplicate_groups(with_clashing_columns(documents(spark, ODD_ROWS))).collect()
     groups = [5, 5, 5, 8, 8, 8, 1, 1, 3, 3, None]
