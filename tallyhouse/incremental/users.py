@@ -12,6 +12,7 @@ from tallyhouse.models.fact import preferred_rows, with_kyc_level
 from tallyhouse.models.snapshot import is_past, snapshot_runs, update_snapshot
 from tallyhouse.models.staging import clean
 from tallyhouse.operators.joins import differences, look_up, matching
+from tallyhouse.operators.sieve import sieve_of, sift
 from tallyhouse.sources.schemas import INPUT_TABLES, TRANSACTION_COLUMNS
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.upsert import upsert
@@ -125,8 +126,10 @@ def fact_restatement(transactions: DataFrame, old_history: DataFrame, new_histor
 def _ids_after_parting(transactions: DataFrame, old_history: DataFrame, new_history: DataFrame) -> DataFrame:
     """The ``txn_id`` of each row at or after the first version of its user that only one of two histories has."""
     versions = [it.where("valid_from < valid_to").drop("valid_to", "is_current") for it in (old_history, new_history)]
-    partings = differences(*versions).groupBy("user_id").agg(F.min("valid_from").alias("parted_at"))
-    return look_up(transactions, partings, ["user_id"], "inner").where("created_at >= parted_at").select("txn_id")
+    first_differences = differences(*versions).groupBy("user_id").agg(F.min("valid_from").alias("parted_at"))
+    partings = materialize(first_differences, "partings")
+    theirs = sift(transactions, sieve_of(partings, ["user_id"]), ["user_id"]).caught
+    return look_up(theirs, partings, ["user_id"], "inner").where("created_at >= parted_at").select("txn_id")
 
 
 def _side(belongs: Column, value: Column) -> Column:
