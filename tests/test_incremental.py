@@ -20,6 +20,7 @@ from tallyhouse.storage.warehouse import QUARANTINE
 from tests.support.compare import assert_same_rows, expected_rows
 from tests.support.faults import Stopped, stopping_before_commit
 from tests.support.odd_tables import odd_tables
+from tests.support.shuffles import MANY, busy_days, large_shuffles
 from tests.support.tables import candle, frame, land, listing, page, trade, utc, values, version
 
 DAYS = ["2025-01-01", "2025-01-02", "2025-01-03"]
@@ -188,3 +189,16 @@ def test_a_page_that_lands_late_does_not_undo_a_newer_reading(spark, tmp_path, w
         tables |= {"exchange_listings": [listing("AAA")], "candle_pages": [page(number, "AAA", fetched_at, closes)]}
         rates = upsert_rates(Dataset(spark, land(tmp_path / str(number), **tables), warehouse)).read()
     assert values(rates, "base_currency", "close") == [("AAA", 5), ("AAA", 7), ("AAA", 7), ("BBB", 3)]
+
+
+def test_a_revaluation_shuffles_only_the_transactions_of_the_revised_hours(spark, tmp_path, warehouse):
+    tables = busy_days()
+    tables["raw_transactions"] += [sale("late", "2025-01-02 05:30"), sale(None, "2025-01-03 05:30")]
+    data = Dataset(spark, land(tmp_path, **tables), warehouse)
+    build_missing(data, FACT_AND_SOURCES)
+    rates = frame(spark, "raw_rates", [candle("AAA", f"{day} 05:00", 4) for day in DAYS])
+    with large_shuffles(spark) as shuffles:
+        changed = revalue_fact(data, rates)
+    assert shuffles == []
+    assert values(changed, "txn_id", "old_usd_value", "new_usd_value") == [(None, None, 2), ("late", None, 2)]
+    assert data.table("fct_transactions").read().count() == MANY + 2
