@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.catalog import MODELS
 from tallyhouse.models.dataset import Dataset
+from tallyhouse.operators.sieve import sieve_of, sift
 from tallyhouse.plans.measures import totals
-from tallyhouse.privacy.pseudonyms import MASKINGS, personal_column
+from tallyhouse.privacy.pseudonyms import MASKINGS, PREFIX, personal_column
 from tallyhouse.session import side_by_side
 from tallyhouse.storage.dates import dates_in
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.upsert import upsert
 from tallyhouse.storage.warehouse import AUDIT
@@ -75,13 +77,18 @@ def rows_by_user(data: Dataset) -> DataFrame:
 
 
 def _replace_ids(data: Dataset, name: str, table: Table) -> None:
-    exact, progress = name in _WITH_EXACT_IDS, table.progress | {MASKINGS: table.progress.get(MASKINGS, 0) + 1}
-    exposed = data.pseudonyms.exposed(table.read(), exact)
+    """Only rows that may name an erased user meet the register. The sieve that finds them holds no id."""
+    exact, progress = name in _WITH_EXACT_IDS, {MASKINGS: table.progress.get(MASKINGS, 0) + 1}
+    stored, dates = table.read(), None
+    key = [personal_column(stored)]
+    sieve = materialize(sieve_of(data.pseudonyms.exposed(stored.select(key).distinct(), exact), key), "erasure-sieve")
+    if sieve.isEmpty():
+        return
     if table.partition_by:
-        if dates := dates_in(exposed, table.partition_by):
-            table.replace_dates(data.pseudonyms.mask(table.read_dates(dates), exact), dates, progress)
-    elif not exposed.isEmpty():
-        table.replace(data.pseudonyms.mask(table.read(), exact), progress)
+        dates = dates_in(data.pseudonyms.exposed(sift(stored, sieve, key).caught, exact), table.partition_by)
+        stored = table.read_dates(dates)
+    passed, caught = sift(stored, sieve, key)
+    table.rewrite(passed, data.pseudonyms.mask(caught, exact), dates, progress)
 
 
 def _clear_superseded(data: Dataset, name: str, table: Table) -> list[str]:
@@ -96,7 +103,8 @@ def _clear_superseded(data: Dataset, name: str, table: Table) -> list[str]:
 
 def _outcomes(data: Dataset, requests: DataFrame, tables: list[DataFrame], if_found: str) -> DataFrame:
     ids = [rows.select("user_id") for rows in [requests.limit(0), *tables] if "user_id" in rows.columns]
-    stored = reduce(DataFrame.union, ids).toDF("pseudonym").join(data.pseudonyms.registered(), "pseudonym").distinct()
+    masked = reduce(DataFrame.union, ids).toDF("pseudonym").where(F.col("pseudonym").startswith(PREFIX))
+    stored = masked.distinct().join(data.pseudonyms.registered(), "pseudonym")
     outcome = (
         F.when(F.col("user_id").isNull() | F.col("is_due").isNull(), INVALID)
         .when(~F.col("is_due"), NOT_DUE)

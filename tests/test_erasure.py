@@ -15,6 +15,7 @@ from tallyhouse.privacy.erasure import erase_users
 from tallyhouse.privacy.pseudonyms import SECRET_SETTING
 from tallyhouse.streaming.transactions import TransactionIngest
 from tests.support.faults import Stopped, stopping_before_commit
+from tests.support.shuffles import MANY, busy_days, large_shuffles
 from tests.support.tables import frame, land, settings, trade, utc, values, write_exports
 
 PSEUDONYM = "erased-" + hashlib.sha256(b"erasure-1:leaver").hexdigest()
@@ -69,3 +70,15 @@ def test_files_of_an_earlier_run_are_reported_and_streams_mask_the_id(spark, tmp
     assert values(TransactionIngest(new_run()).catch_up(), "user_id") == [(PSEUDONYM,)]
     with settings(spark, {SECRET_SETTING: "another"}), pytest.raises(ValueError, match="differs"):
         new_run().build("stg_transactions")
+
+
+def test_an_erasure_shuffles_only_the_rows_of_erased_users(spark, tmp_path, warehouse):
+    data = Dataset(spark, land(tmp_path, **busy_days()), warehouse)
+    build_models(data, list(MODELS.values()))
+    fact = data.table("fct_transactions")
+    theirs = values(fact.read().where("user_id = 'u7'"), "txn_id")
+    with large_shuffles(spark) as shuffles:
+        erasure = erase_users(data, frame(spark, "erasure_requests", [(1, "u7", "2025-01-01")]))
+    assert shuffles == files_naming("u7", warehouse) == []
+    assert values(erasure.outcomes) == [(1, "erased")] and fact.read().count() == MANY
+    assert values(fact.read().where("user_id LIKE 'erased-%'"), "txn_id") == theirs != []
