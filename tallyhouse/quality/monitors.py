@@ -1,5 +1,6 @@
 """Monitors of volume, freshness and completeness."""
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping
 from datetime import datetime
@@ -14,6 +15,7 @@ from tallyhouse.functions.times import HOUR, SECOND, whole_elapsed
 from tallyhouse.models.selection import filled
 from tallyhouse.operators.joins import every_day, look_up
 from tallyhouse.operators.ranking import first_per_key
+from tallyhouse.operators.skew import key_hash, largest_groups
 from tallyhouse.settings import OUTCOMES, PENDING
 
 # A day is a spike above, and a drop below, these multiples of its baseline.
@@ -22,23 +24,33 @@ SPIKE_FACTOR, DROP_FACTOR = 1.5, 0.5
 # Where the age bands of pending transactions start: at once, after an hour, a day, a week and 30 days.
 AGE_BAND_HOURS = (0, 1, 24, 168, 720)
 
+# A task that counts values keeps the distinct ones in memory, so it is given no more than about this many.
+VALUES_PER_TASK = 500_000
+# A value is common if a sample of about the first number of rows holds it more often than the second.
+_SAMPLED_ROWS, _COMMON_IN_SAMPLE = 20_000, 20
+_CELL = ("column_no", "value")
+
 
 def profile_tables(tables: Mapping[str, DataFrame], run_time: datetime) -> DataFrame:
     """Per column of each table: rows, nulls and exact distinct values; for times also the lag of the latest.
 
     Columns of one type are stacked and counted together, so a shuffled row is just a column's
-    number and one of its distinct values.
+    number and one of its values. Common values are counted where they are read. All others are first
+    dealt out over as many tasks as their number calls for, so no task's memory grows with the tables.
     """
     columns = [(table, field) for table, rows in tables.items() for field in rows.schema]
     stacks: dict[DataType, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
     for number, (table, field) in enumerate(columns):
         stacks[field.dataType][table].append(f"struct({number} AS column_no, `{field.name}` AS value)")
 
+    sizes = {table: rows.count() for table, rows in tables.items()}
+    is_common = _common_cells(tables, sizes, [(table, field.name) for table, field in columns])
     values = []
     for data_type, cells in stacks.items():
-        stacked = [tables[table].selectExpr(f"inline(array({', '.join(own)}))") for table, own in cells.items()]
+        parts = [tables[table].selectExpr(f"inline(array({', '.join(own)}))") for table, own in cells.items()]
+        size = sum(sizes[table] * len(own) for table, own in cells.items())
         time = "value" if data_type == TimestampType() else "timestamp(NULL)"
-        counted = reduce(DataFrame.union, stacked).groupBy("column_no", "value").count()
+        counted = _count_cells(reduce(DataFrame.union, parts), size, is_common)
         values.append(counted.selectExpr("column_no", "count AS copies", "value IS NULL AS is_null", f"{time} AS time"))
     # One blank row per column keeps the columns of an empty table in the result.
     blanks = values[0].sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id)", "0", "true", "NULL")
@@ -59,6 +71,23 @@ def profile_tables(tables: Mapping[str, DataFrame], run_time: datetime) -> DataF
     )
 
 
+def _common_cells(tables: Mapping[str, DataFrame], sizes: Mapping[str, int], columns: list[tuple[str, str]]) -> str:
+    """SQL for whether a value is common in its column. The sample decides only how work is shared out."""
+    samples = []
+    for table, rows in tables.items():
+        own = [f"xxhash64({number}, `{name}`)" for number, (owner, name) in enumerate(columns) if owner == table]
+        sample = rows.sample(_SAMPLED_ROWS / max(sizes[table], _SAMPLED_ROWS), seed=0)
+        samples.append(sample.selectExpr(f"explode(array({', '.join(own)})) AS key_hash"))
+    common = largest_groups(reduce(DataFrame.union, samples).groupBy("key_hash"), _COMMON_IN_SAMPLE).collect()
+    return f"{key_hash(_CELL)} IN ({', '.join(str(row.key_hash) for row in common)})" if common else "false"
+
+
+def _count_cells(cells: DataFrame, size: int, is_common: str) -> DataFrame:
+    """The exact ``count`` of each distinct cell among ``size`` cells."""
+    rare = cells.where(f"NOT {is_common}").repartition(max(1, math.ceil(size / VALUES_PER_TASK)), *_CELL)
+    return cells.where(is_common).groupBy(*_CELL).count().union(rare.groupBy(*_CELL).count())
+
+
 def reconcile_layers(staged: DataFrame, valued: DataFrame, fact: DataFrame) -> DataFrame:
     """Rows and USD per day in each layer, with the rows that repeated rates add and that the fact drops."""
     day = F.to_date("created_at").alias("transaction_date")

@@ -1,10 +1,12 @@
 """Checks count exactly the rows that they hand out, and monitors judge their boundaries rightly."""
 
+import re
 from datetime import date, timedelta
 
 from tallyhouse.models.dataset import Dataset
 from tallyhouse.quality import checks, monitors
 from tallyhouse.quality.suite import SUITE, run_suite
+from tests.support.shuffles import final_plan
 from tests.support.tables import frame, trade, utc, values
 
 
@@ -57,3 +59,13 @@ def test_a_pending_transaction_counts_once_unless_it_has_an_outcome(spark):
     ]
     ages = monitors.pending_by_age(frame(spark, "raw_transactions", rows), utc("2025-01-10"))
     assert values(ages, "min_age_hours", "pending_count") == [(0, 1), (24, 1)]
+
+
+def test_a_profile_takes_more_tasks_for_more_values_and_stays_exact(spark, monkeypatch):
+    monkeypatch.setattr(monitors, "VALUES_PER_TASK", 100)
+    for size, tasks in ((500, "10"), (1500, "30")):
+        rows = spark.range(size).selectExpr("id", "CASE id % 4 WHEN 0 THEN id WHEN 1 THEN -1 END AS mixed")
+        profile = monitors.profile_tables({"numbers": rows}, utc("2025-05-01"))
+        counts = {row.column_name: (row.row_count, row.null_count, row.distinct_count) for row in profile.collect()}
+        assert counts == {"id": (size, 0, size), "mixed": (size, size // 2, size // 4 + 1)}
+        assert re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", final_plan(profile)) == [tasks]
