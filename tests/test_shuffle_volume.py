@@ -21,6 +21,7 @@ from tests.test_incremental import assert_in_step
 
 
 def test_an_update_shuffles_no_whole_table_and_equals_a_rebuild(spark, tmp_path, warehouse):
+    land(tmp_path, raw_transactions=[trade("t9", "2025-01-03")])
     data = Dataset(spark, land(tmp_path, **busy_days()), warehouse)
     with large_shuffles(spark) as by_build:
         build_missing(data, MODELS.keys() - {SNAPSHOT.name})
